@@ -77,7 +77,8 @@ def holdout_drift(rows: DataFrame) -> DataFrame:
         return F.try_divide(F.coalesce(f"{side}_before", F.lit(0)) + in_slice, f"{side}_total")
 
     return (
-        counts.join(offsets, [*group, "slice"])
+        # The shuffle of this join is the one that the running sums need anyway.
+        counts.join(offsets.hint("shuffle_hash"), [*group, "slice"])
         .withColumn("gap", F.abs(share_up_to_value("train") - share_up_to_value("holdout")))
         .groupBy(SITE, F.lit(MEASURES)[F.col("feature_no")].alias("feature"))
         .agg(

@@ -1,6 +1,8 @@
 """How single series behave: regularity of demand, autocorrelation and a smoothed level."""
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.frequency import Frequency
@@ -13,7 +15,7 @@ from shelfcast.schema import DATE, SALES, SERIES
 INTERVAL_CUTOFF = 1.32
 VARIATION_CUTOFF = 0.49
 
-SMOOTHING_ALPHAS = [tenths / 10 for tenths in range(1, 10)]
+SMOOTHING_ALPHAS = np.arange(1, 10) / 10
 
 
 def classify_demand(days: DataFrame) -> DataFrame:
@@ -61,56 +63,84 @@ def classify_demand(days: DataFrame) -> DataFrame:
     )
 
 
+def _lagged_correlations(days: np.ndarray, sales: np.ndarray, lags: np.ndarray) -> list[dict]:
+    """Pair count and Pearson correlation of one series with itself, for each lag in days."""
+    by_day = np.full(days[-1] - days[0] + 1 + lags[-1], np.nan)
+    slots = days - days[0] + lags[-1]
+    by_day[slots] = sales
+    earlier = by_day[slots - lags[:, None]]
+    is_pair = ~np.isnan(earlier)
+    n_pairs = is_pair.sum(axis=1)
+
+    def centred(side: np.ndarray) -> np.ndarray:
+        # Shifting by one of its own values first makes a constant side exactly 0.
+        side = np.broadcast_to(side, earlier.shape)
+        first = np.take_along_axis(side, is_pair.argmax(axis=1)[:, None], axis=1)
+        shifted = np.where(is_pair, side - first, 0.0)
+        return (shifted - (shifted.sum(axis=1) / np.maximum(n_pairs, 1))[:, None]) * is_pair
+
+    x, y = centred(earlier), centred(sales)
+    spreads = np.sqrt(np.vecdot(x, x)) * np.sqrt(np.vecdot(y, y))
+    return [
+        {"n_pairs": count, "correlation": joint / spread if spread else None}
+        for count, joint, spread in zip(n_pairs, np.vecdot(x, y), spreads)
+    ]
+
+
 def autocorrelation(rows: DataFrame, frequency: Frequency, max_lag: int) -> DataFrame:
     """Per series and lag, the correlation of sales with those exactly that many periods earlier.
 
-    Each series is laid out as an array with a slot per calendar day, so that a lag is an offset
-    and needs no join.
+    All lags of a series are worked out on one array. As rows, they would be `max_lag` times the
+    size of the table.
     """
-    entry = F.when(is_finite(SALES), F.struct(DATE, SALES))
-    gap = f"coalesce(datediff(entry.{DATE}, get(entries, i - 1).{DATE}) - 1, 0)"
-    by_day = (
-        "flatten(transform(entries, (entry, i) -> "
-        f"array_append(array_repeat(double(NULL), {gap}), entry.{SALES})))"
-    )
-    pairs = (
-        rows.groupBy(*SERIES)
-        .agg(F.sort_array(F.collect_list(entry)).alias("entries"))
-        .selectExpr(*SERIES, f"explode(array({by_day})) AS by_day")
-        .selectExpr("*", f"explode(sequence(1, {max_lag})) AS lag_periods")
-        .selectExpr("*", "posexplode_outer(by_day) AS (day, later)")
-        .withColumn("earlier", F.expr(f"get(by_day, day - lag_periods * {frequency.days})"))
-    )
-    spread = F.sqrt(F.regr_sxx("later", "earlier") * F.regr_syy("later", "earlier"))
-    return pairs.groupBy(*SERIES, "lag_periods").agg(
-        F.regr_count("later", "earlier").alias("n_pairs"),
-        drop_noise(F.try_divide(F.regr_sxy("later", "earlier"), spread)).alias("correlation"),
-    )
+    lags = np.arange(1, max_lag + 1) * frequency.days
+    unpaired = [{"n_pairs": 0, "correlation": None}] * max_lag
+    result_type = pa.list_(pa.struct({"n_pairs": pa.int64(), "correlation": pa.float64()}))
 
+    @F.arrow_udf("array<struct<n_pairs: bigint, correlation: double>>")
+    def correlate(days: pa.Array, sales: pa.Array) -> pa.Array:
+        series = ((d.values.to_numpy(), s.values.to_numpy()) for d, s in zip(days, sales))
+        results = [_lagged_correlations(d, s, lags) if len(d) else unpaired for d, s in series]
+        return pa.array(results, result_type)
 
-def _smoothed(alpha: Column) -> Column:
-    """The final level and summed squared error of smoothing `values` with this weight."""
+    entry = F.when(is_finite(SALES), F.struct(F.unix_date(DATE).alias("day"), SALES))
+    return (
+        rows.groupBy(*SERIES)
+        .agg(F.sort_array(F.collect_list(entry)).alias("sold"))
+        .select(*SERIES, F.posexplode(correlate("sold.day", "sold.sales")).alias("position", "lag"))
+        .selectExpr(*SERIES, "position + 1 AS lag_periods", "lag.*")
+        .withColumn("correlation", drop_noise(F.col("correlation")))
+    )
 
-    def observe(state: Column, value: Column) -> Column:
-        error = value - state["level"]
-        return F.struct(
-            (state["level"] + alpha * error).alias("level"),
-            (state["squared_error"] + error * error).alias("squared_error"),
-        )
 
-    start = F.struct(F.col("values")[0].alias("level"), F.lit(0.0).alias("squared_error"))
-    return F.aggregate("values", start, observe, lambda end: end.withField("alpha", alpha))
+def _best_smoothing(series: pa.Array) -> pa.Array:
+    """Smooth a batch of non-empty series with every alpha at once, and keep each one's best."""
+    values, lengths = series.flatten().to_numpy(), series.value_lengths().to_numpy()
+    starts = np.cumsum(lengths) - lengths
+    levels = np.tile(values[starts, None], len(SMOOTHING_ALPHAS))
+    squares = np.zeros_like(levels)
+    running = np.arange(len(series))
+    for position in range(1, lengths.max()):
+        running = running[lengths[running] > position]
+        errors = values[starts[running] + position, None] - levels[running]
+        squares[running] += errors * errors
+        levels[running] += SMOOTHING_ALPHAS * errors
+    best = (squares <= squares.min(axis=1, keepdims=True) * (1 + NEGLIGIBLE)).argmax(axis=1)
+    chosen = np.arange(len(series)), best
+    return pa.StructArray.from_arrays(
+        [SMOOTHING_ALPHAS[best], squares[chosen], levels[chosen]],
+        ["alpha", "squared_error", "level"],
+    )
 
 
 def exponential_smoothing(rows: DataFrame) -> DataFrame:
     """The best-fitting simple exponential smoothing of each series' finite sales, gaps ignored."""
-    near_best = f"fit.squared_error <= array_min(fits.squared_error) * (1 + {NEGLIGIBLE}D)"
+    smooth = F.arrow_udf(_best_smoothing, "alpha double, squared_error double, level double")
     return (
         rows.where(is_finite(SALES))
         .groupBy(*SERIES)
-        .agg(F.count("*").alias("n_values"), in_date_order(SALES)[SALES].alias("values"))
-        .withColumn("fits", F.transform(F.lit(SMOOTHING_ALPHAS), _smoothed))
-        .withColumn("best", F.expr(f"filter(fits, fit -> {near_best})[0]"))
+        .agg(F.count("*").alias("n_values"), in_date_order(SALES)[SALES].alias("sold"))
+        .withColumn("best", smooth("sold"))
         .selectExpr(
             *SERIES,
             "n_values",

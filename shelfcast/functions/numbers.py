@@ -30,9 +30,9 @@ def covariate_vector() -> Column:
     return F.expr(f"CASE WHEN {usable} THEN array({values}) END")
 
 
-def has_no_nulls(values: Column | str) -> Column:
+def has_no_nulls(name: str) -> Column:
     """True where every element of an array is present."""
-    return F.forall(values, lambda value: value.isNotNull())
+    return F.expr(f"forall({name}, element -> element IS NOT NULL)")
 
 
 def round_clamp(prediction: Column | str) -> Column:

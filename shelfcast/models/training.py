@@ -1,7 +1,9 @@
 """Fitting gradient-boosted trees with MLlib, and converting them to the stored form."""
 
 from collections import defaultdict
-from dataclasses import dataclass
+from collections.abc import Sequence
+from dataclasses import dataclass, replace
+from itertools import chain, product
 from math import ceil
 
 from pyspark.ml.functions import array_to_vector
@@ -12,7 +14,7 @@ from pyspark.sql import functions as F
 from shelfcast.frequency import Frequency
 from shelfcast.models.ensemble import ModelInput, Node, Tree, TreeEnsemble, model_inputs
 from shelfcast.models.scoring import feature_vector
-from shelfcast.runtime import scratch_folder
+from shelfcast.runtime import cached, map_together, scratch_folder
 from shelfcast.schema import SALES
 
 # Boosting makes many short passes over the examples, so tasks must be neither tiny nor huge.
@@ -44,7 +46,7 @@ def fit_model(
 ) -> TreeEnsemble | None:
     """Fit one model on all `examples`, or return None if there are none.
 
-    The examples are read twice, so pass a materialized table. Their layout for the fit depends
+    The examples are read twice, so pass them cached. Their layout for the fit depends
     on their values alone, which makes the model reproducible.
     """
     spark = examples.sparkSession
@@ -61,7 +63,7 @@ def fit_model(
         .select(array_to_vector(F.col("features")).alias("features"), SALES)
     )
     leaf_size = min(settings.min_leaf_examples, ceil(settings.min_leaf_share * n_examples))
-    fitted = GBTRegressor(
+    regressor = GBTRegressor(
         labelCol=SALES,
         lossType="squared",
         maxIter=settings.n_trees,
@@ -70,8 +72,32 @@ def fit_model(
         maxBins=settings.max_bins,
         minInstancesPerNode=leaf_size,
         seed=settings.seed,
-    ).fit(laid_out)
-    return from_mllib(spark, fitted, frequency)
+    )
+    with cached(laid_out):
+        return from_mllib(spark, regressor.fit(laid_out), frequency)
+
+
+def validation_errors(
+    fitting: DataFrame,
+    validation: DataFrame,
+    frequency: Frequency,
+    depths: Sequence[int],
+    tree_counts: Sequence[int],
+) -> dict[tuple[int, int], float | None]:
+    """The validation RMSE for each tree depth and count; None where either side has no examples.
+
+    Boosting only ever adds trees, so one fit per depth holds the models of all tree counts.
+    """
+
+    def errors_at(depth: int) -> Sequence[float | None]:
+        longest = fit_model(fitting, frequency, Boosting(max(tree_counts), depth))
+        if longest is None:
+            return [None] * len(tree_counts)
+        models = (replace(longest, trees=longest.trees[:count]) for count in tree_counts)
+        return validation.agg(*(rmse(one_step_prediction(model)) for model in models)).first()
+
+    per_depth = map_together(fitting.sparkSession, errors_at, depths)
+    return dict(zip(product(depths, tree_counts), chain(*per_depth), strict=True))
 
 
 def _node_from(saved: Row, inputs: list[ModelInput]) -> Node:

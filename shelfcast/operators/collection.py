@@ -9,7 +9,12 @@ from pyspark.sql import functions as F
 from shelfcast.frequency import HOLDOUT_DIVISOR, Frequency
 from shelfcast.functions.dates import count_grid_dates, date_block, is_on_grid
 from shelfcast.functions.numbers import is_finite
-from shelfcast.operators.distribution import greatest_per_key, has_hot_key, sized_for_join
+from shelfcast.operators.distribution import (
+    HOT_MIN_ROWS,
+    greatest_per_key,
+    has_hot_key,
+    sized_for_join,
+)
 from shelfcast.operators.grid import by_date, whole_series
 from shelfcast.runtime import materialize
 from shelfcast.schema import DATE, LOAD_ID, MEASURES, PERIOD_KEY, SALES, SERIES
@@ -23,6 +28,18 @@ def keyed_rows(collection: DataFrame) -> DataFrame:
     return collection.where(" AND ".join(f"{name} IS NOT NULL" for name in PERIOD_KEY))
 
 
+def _latest_loads(rows: DataFrame, is_hot: bool) -> DataFrame:
+    if is_hot:
+        rows = greatest_per_key(rows, PERIOD_KEY, LOAD_ID, count=2)
+    load_order = f"OVER (PARTITION BY {', '.join(SERIES)} ORDER BY {DATE}, {LOAD_ID})"
+    marked = rows.selectExpr(
+        "*",
+        f"lag({DATE}) {load_order} <=> {DATE} AS is_repeated",
+        f"lead({DATE}) {load_order} <=> {DATE} AS is_replaced",
+    )
+    return marked.where("NOT is_replaced").drop(LOAD_ID, "is_replaced")
+
+
 def current_rows(collection: DataFrame, columns: Sequence[str] = MEASURES) -> DataFrame:
     """The latest load of each site, code and date; `is_repeated` marks dates loaded before.
 
@@ -30,14 +47,7 @@ def current_rows(collection: DataFrame, columns: Sequence[str] = MEASURES) -> Da
     make one series hot, they are thinned out where they are read, before that shuffle.
     """
     rows = keyed_rows(collection).selectExpr(*PERIOD_KEY, LOAD_ID, *columns)
-    if has_hot_key(rows, SERIES):
-        rows = greatest_per_key(rows, PERIOD_KEY, LOAD_ID, count=2)
-    in_load_order = Window.partitionBy(*SERIES).orderBy(DATE, LOAD_ID)
-    neighbours = {
-        "is_repeated": F.equal_null(F.lag(DATE).over(in_load_order), DATE),
-        "is_replaced": F.equal_null(F.lead(DATE).over(in_load_order), DATE),
-    }
-    return rows.withColumns(neighbours).where("NOT is_replaced").drop(LOAD_ID, "is_replaced")
+    return _latest_loads(rows, has_hot_key(rows, SERIES))
 
 
 def current_sales(collection: DataFrame, columns: Sequence[str] = ()) -> DataFrame:
@@ -46,11 +56,9 @@ def current_sales(collection: DataFrame, columns: Sequence[str] = ()) -> DataFra
 
 
 def as_documents(features: DataFrame) -> DataFrame:
-    """Give feature rows an id of 24 hex digits that is greater than those of earlier loads."""
-    seconds, microseconds = divmod(time.time_ns() // 1000, 10**6)
-    row_digits = f"lower(lpad(hex(xxhash64({', '.join(PERIOD_KEY)}) >>> 20), 11, '0'))"
-    load_id = f"concat('{seconds:08x}{microseconds:05x}', {row_digits})"
-    return features.selectExpr(f"{load_id} AS {LOAD_ID}", "*")
+    """Give feature rows an id of 24 hex digits that starts with the time of the load."""
+    row_number = "lpad(string(monotonically_increasing_id()), 16, '0')"
+    return features.selectExpr(f"'{int(time.time()):08x}' || {row_number} AS {LOAD_ID}", "*")
 
 
 def in_last_part(keys: Sequence[str], divisor: int = HOLDOUT_DIVISOR) -> Column:
@@ -132,9 +140,10 @@ def recent_rows(collection: DataFrame, frequency: Frequency, n_dates: int) -> Da
     """
     newest_first = Window.partitionBy(*SERIES).orderBy(F.desc("block"))
     n_later = F.sum("n_dates").over(newest_first) - F.col("n_dates")
-    blocks = _date_blocks(collection, frequency).select(*SERIES, "block", n_later.alias("n_later"))
-    last_blocks = materialize(blocks.where(F.col("n_later") < n_dates))
+    blocks = _date_blocks(collection, frequency).withColumn("n_later", n_later)
+    wanted = materialize(blocks.where(f"n_later < {n_dates}").select(*SERIES, "block", "n_rows"))
+    n_blocks, n_hot = wanted.selectExpr("count(*)", f"count_if(n_rows > {HOT_MIN_ROWS})").first()
     rows = collection.withColumn("block", date_block(DATE, BLOCK_DAYS)).join(
-        sized_for_join(last_blocks), [*SERIES, "block"], "left_semi"
+        sized_for_join(wanted, n_blocks), [*SERIES, "block"], "left_semi"
     )
-    return greatest_per_key(rows, PERIOD_KEY, LOAD_ID).drop(LOAD_ID, "block")
+    return _latest_loads(rows.drop("block"), is_hot=n_hot > 0)

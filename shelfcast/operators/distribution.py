@@ -74,10 +74,10 @@ def sized_for_join(rows: DataFrame, n_rows: int | None = None) -> DataFrame:
     return rows.hint("broadcast" if fits_broadcast(n_rows) else "merge")
 
 
-def spread(rows: DataFrame) -> DataFrame:
-    """Give every core a share of a scan that is small on disk but costly per row."""
+def spread(rows: DataFrame, key: str) -> DataFrame:
+    """Give every core a share of rows that are costly to process but lie in only a few files."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if rows.rdd.getNumPartitions() < cores else rows
+    return rows.repartition(cores, key) if len(rows.inputFiles()) < cores else rows
 
 
 def sorted_slices(rows: DataFrame, order_by: Sequence[str]) -> DataFrame:

@@ -65,31 +65,25 @@ def with_future_price(periods: DataFrame, price: Column) -> DataFrame:
     means = {}
     for name, span in ROLLING_PRICES.items():
         n_future = f"least(step, {span})"
-        means[name] = F.expr(
-            f"(stored_total_{span} + {n_future} * {PRICE}) / (n_stored_{span} + {n_future})"
-        )
+        stored = f"stored_prices[{span} - {n_future}]"
+        means[name] = F.expr(f"({stored}.total + {n_future} * {PRICE}) / ({stored}.n + {n_future})")
     return periods.withColumn(PRICE, price).withColumns(means)
 
 
-def _stored_price_shares() -> dict[str, Column]:
-    """Sum and count of the stored prices that each rolling mean still spans at a row's step."""
-    shares = {}
-    for span in ROLLING_PRICES.values():
-        newest_first = f"reverse(recent_prices.{PRICE})"
-        spanned = f"if(step < {span}, array_compact(slice({newest_first}, 1, {span} - step)), array())"
-        shares[f"stored_total_{span}"] = F.expr(f"aggregate({spanned}, 0D, (a, b) -> a + b)")
-        shares[f"n_stored_{span}"] = F.expr(f"size({spanned})")
-    return shares
-
-
 def future_periods(ends: DataFrame, calendar: RetailCalendar, frequency: Frequency) -> DataFrame:
     """One row per series end and `step` of the horizon, with all covariates at the last price."""
+    # Element k holds the total and the count of the finite prices in the last k stored rows.
+    stored_prices = f"""transform(sequence(0, {CARRIED_ROWS}), k -> aggregate(
+        array_compact(slice(reverse(recent_prices.{PRICE}), 1, k)),
+        struct(0D AS total, 0 AS n),
+        (so_far, price) -> struct(so_far.total + price AS total, so_far.n + 1 AS n)))"""
     periods = (
-        ends.withColumn("step", F.expr(f"explode(sequence(1, {frequency.horizon}))"))
+        ends.selectExpr("*", f"{stored_prices} AS stored_prices")
+        .selectExpr("*", f"explode(sequence(1, {frequency.horizon})) AS step")
         .withColumn(DATE, add_periods("last_date", F.col("step"), frequency))
-        .withColumns(_stored_price_shares() | date_columns())
     )
-    return with_future_price(with_flags(periods, calendar, frequency), F.col("last_price"))
+    flagged = with_flags(periods, calendar, frequency).withColumns(date_columns())
+    return with_future_price(flagged, F.col("last_price"))
 
 
 def future_windows(

@@ -124,40 +124,41 @@ def holdout_windows(
     return windows.unionByName(refused, allowMissingColumns=True)
 
 
-def backtest_windows(collection: DataFrame, frequency: Frequency) -> DataFrame:
-    """Complete windows of regular series, `fold` horizons before the series' end.
-
-    Each series is gathered once and cut up, so overlapping folds add nothing to the shuffle.
-    """
-    horizon = frequency.horizon
+def _regular_series(collection: DataFrame, frequency: Frequency) -> DataFrame:
+    """One row per regular series with its `last_date` and arrays of `sales` and `covariates`."""
     entries = in_date_order(finite(SALES).alias(SALES), covariate_vector().alias("covariates"))
-    is_sound = F.bool_and(is_on_grid(DATE, frequency) & ~F.col("is_repeated"))
-    n_rows = F.col("n_rows")
-    series = (
+    n_sound = F.count_if(is_on_grid(DATE, frequency) & ~F.col("is_repeated"))
+    return (
         current_rows(collection)
         .groupBy(*SERIES)
         .agg(
             entries.alias("periods"),
-            F.count("*").cast("int").alias("n_rows"),
             F.min(DATE).alias("first_date"),
             F.max(DATE).alias("last_date"),
-            is_sound.alias("is_sound"),
+            n_sound.alias("n_sound"),
         )
-        .where(F.col("is_sound") & (n_rows >= HISTORY_PERIODS + horizon))
-        .where(n_rows == count_grid_dates("first_date", "last_date", frequency))
+        .withColumn("n_due", count_grid_dates("first_date", "last_date", frequency))
+        .where("n_sound = n_due AND n_sound = size(periods)")
+        .select(*SERIES, "last_date", f"periods.{SALES}", "periods.covariates")
     )
-    folds = f"sequence(1, int((n_rows - {HISTORY_PERIODS}) div {horizon}))"
-    origin = f"n_rows - fold * {horizon}"
+
+
+def backtest_windows(collection: DataFrame, frequency: Frequency) -> DataFrame:
+    """Complete windows of regular series, `fold` horizons before the series' end.
+
+    Each series is gathered once and cut up, so overlapping folds add nothing to the shuffle.
+    """
+    horizon, shown = frequency.horizon, HISTORY_PERIODS
+    origin = f"size(sales) - fold * {horizon}"
+    folds = f"""transform(sequence(1, int((size(sales) - {shown}) div {horizon})), fold -> struct(
+        fold AS fold,
+        date_sub(last_date, fold * {horizon * frequency.days}) AS origin_date,
+        slice(sales, {origin} + 1 - {shown}, {shown}) AS history,
+        slice(sales, {origin} + 1, {horizon}) AS actuals,
+        slice(covariates, {origin}, {horizon + 1}) AS covariates))"""
     return (
-        series.withColumn("fold", F.explode(F.expr(folds)))
-        .withColumn("origin_date", add_periods("last_date", F.col("fold") * -horizon, frequency))
-        .selectExpr(
-            *SERIES,
-            "fold",
-            "origin_date",
-            f"slice(periods, {origin} + 1 - {HISTORY_PERIODS}, {HISTORY_PERIODS}).sales AS history",
-            f"slice(periods, {origin} + 1, {horizon}).sales AS actuals",
-            f"slice(periods, {origin}, {horizon + 1}).covariates AS covariates",
-        )
+        _regular_series(collection, frequency)
+        .where(f"size(sales) >= {shown + horizon}")
+        .selectExpr(*SERIES, f"inline({folds})")
         .where(has_no_nulls("history") & has_no_nulls("actuals") & has_no_nulls("covariates"))
     )

@@ -3,24 +3,22 @@
 Pass that folder as the location of model_trees, and the forecast jobs use the serving versions.
 """
 
-from dataclasses import replace
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.frequency import DAILY, PRESPLIT_FREQUENCIES, WEEKLY, Frequency
 from shelfcast.models.ensemble import TreeEnsemble
 from shelfcast.models.scoring import one_step_prediction, with_predictions
-from shelfcast.models.training import Boosting, fit_model, rmse
-from shelfcast.operators.collection import as_documents, in_last_part
-from shelfcast.operators.lags import collection_examples
+from shelfcast.models.training import Boosting, fit_model, rmse, validation_errors
+from shelfcast.operators.collection import in_last_part
+from shelfcast.operators.lags import INPUT_COLUMNS, collection_examples
 from shelfcast.operators.presplit import paired_periods, presplit_examples
 from shelfcast.operators.responses import flagged_timeline
 from shelfcast.operators.windows import holdout_windows
 from shelfcast.plans.features import build_daily_features
 from shelfcast.plans.ingest import scan_csv
-from shelfcast.runtime import map_together, materialize, small_table, together
-from shelfcast.schema import CODE, DATE, PERIOD_KEY, SALES, SERIES
+from shelfcast.runtime import cached, map_together, small_table, together
+from shelfcast.schema import SALES, SERIES
 from shelfcast.workspace import Inputs, Workspace
 
 # The last fifth of each series' training examples validates a tuning candidate.
@@ -40,23 +38,30 @@ def _previous_sales() -> Column:
     return F.col("sales_lags")[0]
 
 
+def _count_sides(examples: DataFrame, flag: str) -> tuple[int, int]:
+    """How many examples lack the flag, and how many have it."""
+    return tuple(examples.selectExpr(f"count_if(NOT {flag})", f"count_if({flag})").first())
+
+
 def _fit_and_score(
     work: Workspace, examples: DataFrame, frequency: Frequency, settings: Boosting
 ) -> DataFrame:
-    """Fit on the training examples, release the model, and score the held-out ones with it."""
-    examples = materialize(examples)
-    holdout = examples.where("is_holdout")
-    model = fit_model(examples.where("NOT is_holdout"), frequency, settings)
-    if model is None:
-        return holdout.withColumn("prediction", F.lit(0.0)).limit(0)
-    reloaded = work.registry().release(frequency, model)
-    return holdout.withColumn("prediction", one_step_prediction(reloaded))
+    """Fit on the training examples, release the model, and store its scores of the held-out ones."""
+    with cached(examples):
+        holdout = examples.where("is_holdout").withColumn("previous_sales", _previous_sales())
+        model = fit_model(examples.where("NOT is_holdout"), frequency, settings)
+        if model is None:
+            scored = holdout.withColumn("prediction", F.lit(None).cast("double")).limit(0)
+        else:
+            reloaded = work.registry().release(frequency, model)
+            scored = holdout.withColumn("prediction", one_step_prediction(reloaded))
+        scores = scored.drop("is_holdout", *INPUT_COLUMNS)
+        return work.publish(f"{frequency.model_name}_holdout_scores", scores)
 
 
 def _train_on_collection(work: Workspace, frequency: Frequency, settings: Boosting) -> DataFrame:
     examples = collection_examples(work.read(frequency.table), frequency)
-    scored = _fit_and_score(work, examples, frequency, settings)
-    return scored.select(*PERIOD_KEY, SALES, _previous_sales().alias("previous_sales"), "prediction")
+    return _fit_and_score(work, examples, frequency, settings)
 
 
 def train_daily_model(
@@ -91,8 +96,7 @@ def train_presplit_models(
 
     def train(frequency: Frequency) -> DataFrame:
         examples = presplit_examples(paired_periods(export_rows, frequency), frequency)
-        scored = _fit_and_score(work, examples, frequency, settings)
-        return scored.select(CODE, DATE, SALES, "prediction")
+        return _fit_and_score(work, examples, frequency, settings).drop("previous_sales")
 
     return work.per_frequency(train, PRESPLIT_FREQUENCIES)
 
@@ -106,11 +110,12 @@ def retrain_and_forecast(
     with its SKU dictionary, and `forecasts`: history and forecast beside the `actual` sales.
     """
     work = Workspace(spark, inputs, output)
-    collection = as_documents(build_daily_features(spark, inputs, work.output))
+    build_daily_features(spark, inputs, work.output)
+    collection = work.written(DAILY.table).read()
 
     def train() -> TreeEnsemble | None:
-        examples = materialize(collection_examples(collection, DAILY).where("NOT is_holdout"))
-        model = fit_model(examples, DAILY, settings)
+        with cached(collection_examples(collection, DAILY).where("NOT is_holdout")) as examples:
+            model = fit_model(examples, DAILY, settings)
         return model and work.registry().release(DAILY, model, work.read("sku_codes"))
 
     model, windows = together(spark, train, lambda: holdout_windows(collection, DAILY))
@@ -141,29 +146,16 @@ def tune_weekly_model(
     """
     work = Workspace(spark, inputs, output)
     training = collection_examples(work.read(WEEKLY.table), WEEKLY).where("NOT is_holdout")
-    examples = materialize(
-        training.withColumn("is_validation", in_last_part(SERIES, VALIDATION_DIVISOR))
-    )
-    fitting, validation = examples.where("NOT is_validation"), examples.where("is_validation")
-    n_fit, n_validation = together(spark, fitting.count, validation.count)
-
-    def validation_errors(depth: int) -> dict[tuple[int, int], float | None]:
-        if n_validation == 0:
-            return {(depth, count): None for count in tree_counts}
-        # Boosting only ever adds trees, so the longest model holds all the shorter ones.
-        longest = fit_model(fitting, WEEKLY, Boosting(max(tree_counts), depth))
-        models = [replace(longest, trees=longest.trees[:count]) for count in tree_counts]
-        scores = validation.agg(*(rmse(one_step_prediction(model)) for model in models)).first()
-        return {(depth, count): score for count, score in zip(tree_counts, scores, strict=True)}
-
-    errors = {}
-    for of_depth in map_together(spark, validation_errors, depths):
-        errors |= of_depth
-    best = min(errors, key=lambda setting: (errors[setting] or 0.0, setting))
-    model = fit_model(examples, WEEKLY, Boosting(tree_depth=best[0], n_trees=best[1]))
+    is_validation = in_last_part(SERIES, VALIDATION_DIVISOR)
+    with cached(training.withColumn("is_validation", is_validation)) as examples:
+        fitting, validation = examples.where("NOT is_validation"), examples.where("is_validation")
+        counts = _count_sides(examples, "is_validation")
+        errors = validation_errors(fitting, validation, WEEKLY, depths, tree_counts)
+        depth, n_trees = best = min(errors, key=lambda size: (errors[size] or 0.0, size))
+        model = fit_model(examples, WEEKLY, Boosting(n_trees, depth))
     if model is not None:
         work.registry().release(WEEKLY, model)
-    rows = [(*key, n_fit, n_validation, error, key == best) for key, error in errors.items()]
+    rows = [(*size, *counts, error, size == best) for size, error in errors.items()]
     return small_table(spark, rows, TUNING_SCHEMA)
 
 
@@ -185,22 +177,19 @@ def promote_model(
         return registry.load(frequency, version)
 
     def challenge(collection: DataFrame, frequency: Frequency) -> DataFrame:
-        examples, stored = together(
-            spark,
-            lambda: materialize(collection_examples(collection, frequency)),
-            lambda: serving_model(frequency),
-        )
-        training, holdout = examples.where("NOT is_holdout"), examples.where("is_holdout")
-        counts = together(spark, training.count, holdout.count)
-        if not all(counts):
-            return small_table(spark, [], PROMOTION_SCHEMA)
-        version = registry.save(frequency, fit_model(training, frequency, settings))
-        errors = holdout.agg(
-            rmse(one_step_prediction(stored)).alias("stored"),
-            rmse(_previous_sales()).alias("naive"),
-            rmse(one_step_prediction(registry.load(frequency, version))).alias("candidate"),
-        ).first()
-        is_promoted = errors.candidate < errors.stored
+        with cached(collection_examples(collection, frequency)) as examples:
+            counts, stored = together(
+                spark, lambda: _count_sides(examples, "is_holdout"), lambda: serving_model(frequency)
+            )
+            if not all(counts):
+                return small_table(spark, [], PROMOTION_SCHEMA)
+            fitted = fit_model(examples.where("NOT is_holdout"), frequency, settings)
+            version = registry.save(frequency, fitted)
+            candidate = registry.load(frequency, version)
+            rivals = one_step_prediction(stored), _previous_sales(), one_step_prediction(candidate)
+            errors = examples.where("is_holdout").agg(*map(rmse, rivals)).first()
+        stored_rmse, _, candidate_rmse = errors
+        is_promoted = candidate_rmse < stored_rmse
         if is_promoted:
             registry.serve(frequency, version)
         return small_table(spark, [(*counts, *errors, is_promoted)], PROMOTION_SCHEMA)

@@ -2,8 +2,9 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from functools import partial
 from typing import Any, TypeVar
 
@@ -40,6 +41,15 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep rows on the executors while a block reads them repeatedly. Lost parts are recomputed."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
+
+
 def small_table(spark: SparkSession, rows: Iterable[tuple], schema: str) -> DataFrame:
     """A few Python rows as a DataFrame, handed over by Arrow so that no Python task is needed."""
     layout = to_arrow_schema(StructType.fromDDL(schema))

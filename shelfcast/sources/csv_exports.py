@@ -19,7 +19,7 @@ FILE_COLUMNS = ["file_id", FREQUENCY, "file_role"]
 FIELD = r',((?:"[^"]*+(?:""[^"]*+)*+"?)?+[^,]*+)'
 QUOTED = r'(?s)\A"(.*)"([^"]*)\z'
 BLANKS = " \t\r"
-DECIMAL_NUMBER = r"\A[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\z"
+DECIMAL_CHARACTERS = r"\A[\d.eE+\s-]++\z"
 
 
 def split_fields(line: Column) -> Column:
@@ -29,18 +29,20 @@ def split_fields(line: Column) -> Column:
     return F.when(line.contains('"'), unquoted).otherwise(F.split(line, ","))
 
 
-def _column_positions(header: Column) -> Column:
-    """Where each declared column stands in a header, counted from 1; 0 if it is absent."""
+def _with_positions(files: DataFrame, header: Column) -> DataFrame:
+    """Add where each declared column stands in the header, counted from 0; -1 if it is absent."""
     names = split_fields(F.btrim(header, F.lit("\N{BYTE ORDER MARK}\r")))
-    return F.transform(F.lit(list(EXPORT_TYPES)), lambda name: F.array_position(names, name))
+    places = ", ".join(f"int(array_position(names, '{name}') - 1) AS {name}" for name in EXPORT_TYPES)
+    return files.withColumn("names", names).withColumn("positions", F.expr(f"struct({places})"))
 
 
 def _typed_field(text: str, kind: str) -> str:
+    """SQL for a field's value, or null if it is not of this kind. Casts ignore blanks around it."""
     if kind == "date":
-        return parse_date(text)
+        return parse_date(f"btrim({text}, '{BLANKS}')")
     if kind == "double":
         # A bare cast would also take "nan", "1f" and hexadecimal notation.
-        return f"CASE WHEN {text} RLIKE r'{DECIMAL_NUMBER}' THEN try_cast({text} AS double) END"
+        return f"CASE WHEN {text} RLIKE r'{DECIMAL_CHARACTERS}' THEN try_cast({text} AS double) END"
     return f"try_cast({text} AS {kind})"
 
 
@@ -48,8 +50,7 @@ def lines_of_texts(files: DataFrame) -> DataFrame:
     """The lines below the header of a table that holds one whole file per row, in `csv_text`."""
     header = F.substring_index("csv_text", "\n", 1)
     return (
-        spread(files)
-        .withColumn("positions", _column_positions(header))
+        _with_positions(spread(files, "file_id"), header)
         .select(
             *FILE_COLUMNS,
             "positions",
@@ -78,10 +79,9 @@ def lines_of_folder(spark: SparkSession, folder: str) -> DataFrame:
         .withColumn("read_order", F.monotonically_increasing_id())
         .groupBy("file_id")
         .agg(F.min_by("line", "read_order").alias("header"))
-        .withColumn("positions", _column_positions(F.col("header")))
     )
-    below_header = lines.join(headers, "file_id").where("line != header")
-    return below_header.select(*FILE_COLUMNS, "positions", "line")
+    bound = lines.join(_with_positions(headers, F.col("header")), "file_id")
+    return bound.where("line != header").select(*FILE_COLUMNS, "positions", "line")
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
@@ -89,10 +89,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
 
     `is_usable` tells whether the line has an integer code and a real date.
     """
-    texts = (
-        f"btrim(get(fields, positions[{index}] - 1), '{BLANKS}') AS {name}"
-        for index, name in enumerate(EXPORT_TYPES)
-    )
+    texts = (f"get(fields, positions.{name}) AS {name}" for name in EXPORT_TYPES)
     values = (f"{_typed_field(name, kind)} AS {name}" for name, kind in EXPORT_TYPES.items())
     decimals = [name for name, kind in EXPORT_TYPES.items() if kind == "double"]
     return (

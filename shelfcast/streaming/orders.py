@@ -10,15 +10,7 @@ from shelfcast.operators.features import revised_features
 from shelfcast.operators.grid import series_so_far
 from shelfcast.operators.lines import coded_lines, daily_totals, rejected_lines, usable_lines
 from shelfcast.plans.planning import future_steps
-from shelfcast.schema import (
-    COLLECTION_SCHEMA,
-    DATE,
-    LOAD_ID,
-    PERIOD_KEY,
-    SALES,
-    SERIES,
-    SKU_SERIES,
-)
+from shelfcast.schema import DATE, LOAD_ID, PERIOD_KEY, SALES, SERIES, SKU_SERIES
 from shelfcast.streaming.runner import appending, run_queries, upserting
 from shelfcast.workspace import Inputs, Workspace
 
@@ -68,7 +60,7 @@ def stream_daily_features(
     calendar = work.calendar()
     totals = daily_totals(coded_lines(work.stream("order_lines"), work.read("sku_codes")), SERIES)
     stored_totals = work.table("coded_totals", totals.schema, key=PERIOD_KEY)
-    collection = work.table(DAILY.table, COLLECTION_SCHEMA, key=PERIOD_KEY)
+    collection = work.written(DAILY.table)
 
     def revise(changed: DataFrame) -> None:
         series = _of_changed_series(stored_totals.read(), changed)

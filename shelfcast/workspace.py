@@ -94,9 +94,13 @@ class Workspace:
         )
         return self.publish(name, shelved, partition_by=["shelf"])
 
+    def written(self, table: str) -> VersionedTable:
+        """The output table that has the name and schema of a declared one."""
+        return versioned_table(self.spark, table, f"{self.output}/{table}")
+
     def collection_copy(self, frequency: Frequency) -> VersionedTable:
         """The output's own copy of an input collection, made on first use, for jobs to change."""
-        copy = versioned_table(self.spark, frequency.table, f"{self.output}/{frequency.table}")
+        copy = self.written(frequency.table)
         if not copy.live_versions():
             copy.replace(self.read(frequency.table))
         return copy
