@@ -6,22 +6,25 @@ other statements that it reads as tables.
 
 import re
 from importlib.resources import files
+from importlib.resources.abc import Traversable
 
 PACKAGES = ("shelfcast.plans", "shelfcast.streaming")
 NEEDS = re.compile(r"^-- needs: (.*)$", re.MULTILINE)
 
 
-def _statement(name: str) -> str:
-    for package in PACKAGES:
-        source = files(package) / "sql" / f"{name}.sql"
-        if source.is_file():
-            return source.read_text(encoding="utf-8")
-    raise KeyError(f"No SQL restates {name}")
+def _sources() -> dict[str, Traversable]:
+    folders = (files(package) / "sql" for package in PACKAGES)
+    return {file.name.removesuffix(".sql"): file for folder in folders for file in folder.iterdir()}
+
+
+def restated_names() -> set[str]:
+    """The names of all statements: those of jobs, and those of the steps that they share."""
+    return set(_sources())
 
 
 def restated_sql(name: str) -> str:
     """One self-contained query over the input tables, which must exist under their own names."""
-    statement = _statement(name)
+    statement = _sources()[name].read_text(encoding="utf-8")
     needs = [need.split(" AS ") for line in NEEDS.findall(statement) for need in line.split(", ")]
     if not needs:
         return statement
