@@ -87,6 +87,22 @@ def with_intervals(steps: DataFrame, bands: DataFrame) -> DataFrame:
     )
 
 
+def band_coverage(intervals: DataFrame) -> DataFrame:
+    """Per step, the shares of actual sales below, inside and above their band, and its width."""
+    return (
+        _with_errors(intervals)
+        .dropna(subset=["actual", "sales_low", "sales_high"])
+        .groupBy("step")
+        .agg(
+            F.expr("count(*) AS n_series"),
+            F.expr("avg(int(actual < sales_low)) AS share_below"),
+            F.expr("avg(int(actual BETWEEN sales_low AND sales_high)) AS share_inside"),
+            F.expr("avg(int(actual > sales_high)) AS share_above"),
+            F.expr("avg(sales_high - sales_low) AS mean_width"),
+        )
+    )
+
+
 def anomalies(residuals: DataFrame, cutoff: float = ANOMALY_CUTOFF) -> DataFrame:
     """Periods whose residual is far out for its series, as a spike or a drop.
 

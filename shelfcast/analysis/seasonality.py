@@ -5,7 +5,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.functions.numbers import array_sum
+from shelfcast.functions.numbers import array_sum, has_no_nulls
 from shelfcast.runtime import materialize
 from shelfcast.schema import DATE, SALES, SERIES
 
@@ -20,8 +20,8 @@ def seasonal_shapes(days: DataFrame) -> DataFrame:
         days.groupBy(*SERIES, F.month(DATE).alias("month"))
         .agg(F.avg(SALES).alias("mean"))
         .groupBy(*SERIES)
-        .agg(F.expr(f"array({means}) AS means"), F.avg("mean").alias("level"), F.count("*").alias("n"))
-        .where(f"n = {len(MONTHS)} AND level > 0")
+        .agg(F.expr(f"array({means}) AS means"), F.avg("mean").alias("level"))
+        .where(has_no_nulls("means") & (F.col("level") > 0))
         .selectExpr(*SERIES, "transform(means, mean -> mean / level) AS shape")
     )
 

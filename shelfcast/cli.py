@@ -16,6 +16,7 @@ from shelfcast.plans import (
     planning,
     sales,
     serving,
+    tracing,
     training,
 )
 from shelfcast.schema import TABLE_SCHEMAS
@@ -26,8 +27,19 @@ from shelfcast.workspace import Workspace
 Job = Callable[..., DataFrame]
 
 JOB_MODULES = (
-    *(serving, ingest, sales, features, inspection, evaluation, planning, insights, training),
-    *(responses, orders, documents),
+    serving,
+    tracing,
+    ingest,
+    sales,
+    features,
+    inspection,
+    evaluation,
+    planning,
+    insights,
+    training,
+    responses,
+    orders,
+    documents,
 )
 LOCATIONS = [*TABLE_SCHEMAS, "csv_folder"]
 
@@ -105,7 +117,9 @@ def main(argv: Sequence[str] | None = None) -> None:
     """Run one job. If it stores nothing itself, its result is stored under the job's name."""
     arguments = build_parser().parse_args(argv)
     job, inputs = jobs()[arguments.job], _locations(arguments)
-    options = {name: _option_value(arguments, name, value) for name, value in _defaults(job).items()}
+    options = {
+        name: _option_value(arguments, name, default) for name, default in _defaults(job).items()
+    }
     spark = build_session()
     result = job(spark, inputs, **options)
     if "output" not in options:

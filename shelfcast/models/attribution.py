@@ -59,8 +59,9 @@ def holdout_crossings(examples: DataFrame, frequency: Frequency) -> DataFrame:
 
     The result has the inputs of both, as `previous` and `current`.
     """
-    same_grid = F.pmod(F.unix_date(DATE), F.lit(frequency.days))
-    in_order = Window.partitionBy(*SERIES).orderBy(*([same_grid] if frequency.days > 1 else []), DATE)
+    # Sorting weeks by weekday first keeps rows a period apart together, despite off-grid dates.
+    order = [DATE] if frequency.days == 1 else [F.weekday(DATE), DATE]
+    in_order = Window.partitionBy(*SERIES).orderBy(*order)
     crosses = (
         F.col("is_holdout")
         & ~F.lag("is_holdout").over(in_order)

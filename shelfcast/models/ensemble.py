@@ -86,7 +86,8 @@ class TreeEnsemble:
     @property
     def split_inputs(self) -> list[ModelInput]:
         """The inputs that some tree splits on."""
-        return sorted({node.input for tree in self.trees for node in tree.nodes if not node.is_leaf})
+        nodes = (node for tree in self.trees for node in tree.nodes)
+        return sorted({node.input for node in nodes if not node.is_leaf})
 
     def predict(self, values: InputValues) -> np.ndarray:
         """Predict from one array per input. The arrays broadcast against each other."""

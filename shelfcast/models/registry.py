@@ -63,13 +63,11 @@ class ModelRegistry:
 
     def serve(self, frequency: Frequency, version: str) -> None:
         """Record that a saved version serves from now on. Naming an earlier one rolls back."""
-        record = self.spark.range(1, numPartitions=1).select(F.lit(version).alias("version"))
-        self._serving(frequency).replace(record)
+        self._versions(frequency).bookmark("serving", version)
 
     def serving_version(self, frequency: Frequency) -> str | None:
         """The version that serves, or None before the first one does."""
-        record = self._serving(frequency)
-        return record.read().first().version if record.live_versions() else None
+        return self._versions(frequency).bookmarked("serving")
 
     def load(self, frequency: Frequency, version: str) -> TreeEnsemble:
         """Read a saved version."""
@@ -88,10 +86,6 @@ class ModelRegistry:
         folder = f"{self.path}/{frequency.model_name}/trees"
         return VersionedTable(self.spark, folder, SAVED_MODEL_SCHEMA)
 
-    def _serving(self, frequency: Frequency) -> VersionedTable:
-        folder = f"{self.path}/{frequency.model_name}/serving"
-        return VersionedTable(self.spark, folder, "version string")
-
 
 def load_model(spark: SparkSession, location: str, frequency: Frequency) -> TreeEnsemble:
     """The frequency's model: the serving one of a registry, or the one in a table of trees."""

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.frequency import Frequency
 from shelfcast.models.ensemble import ModelInput, Node, Tree, TreeEnsemble, model_inputs
-from shelfcast.models.scoring import feature_vector
+from shelfcast.models.scoring import feature_vector, one_step_prediction
 from shelfcast.runtime import cached, map_together, scratch_folder
 from shelfcast.schema import SALES
 
@@ -107,14 +107,16 @@ def _node_from(saved: Row, inputs: list[ModelInput]) -> Node:
     return Node(*inputs[saved.split.featureIndex], threshold, saved.leftChild, saved.rightChild)
 
 
-def from_mllib(spark: SparkSession, fitted: GBTRegressionModel, frequency: Frequency) -> TreeEnsemble:
+def from_mllib(
+    spark: SparkSession, fitted: GBTRegressionModel, frequency: Frequency
+) -> TreeEnsemble:
     """The trees of an MLlib model. Python cannot see its nodes, but its saved form lists them."""
     folder = scratch_folder(spark, "fitted")
     fitted.save(folder)
     inputs = model_inputs(frequency.sales_lags)
     nodes = defaultdict(dict)
-    for tree_id, saved in spark.read.parquet(f"{folder}/data").select("treeID", "nodeData").collect():
-        nodes[tree_id][saved.id] = _node_from(saved, inputs)
+    for row in spark.read.parquet(f"{folder}/data").collect():
+        nodes[row.treeID][row.nodeData.id] = _node_from(row.nodeData, inputs)
     trees = (
         Tree(weight, tuple(node for _, node in sorted(nodes[tree_id].items())))
         for tree_id, weight in enumerate(fitted.treeWeights)

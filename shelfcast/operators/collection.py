@@ -67,6 +67,12 @@ def in_last_part(keys: Sequence[str], divisor: int = HOLDOUT_DIVISOR) -> Column:
     return F.row_number().over(by_date(keys)) > n_rows - F.floor(n_rows / divisor)
 
 
+def training_sales(collection: DataFrame) -> DataFrame:
+    """The dated sales of each series, without its held-out last tenth."""
+    rows = current_rows(collection, [SALES]).withColumn("is_holdout", in_last_part(SERIES))
+    return rows.where("NOT is_holdout").select(*PERIOD_KEY, SALES)
+
+
 def in_date_order(*values: Column | str) -> Column:
     """Aggregate the rows of a series, repeats resolved, into a list of dated entries."""
     return F.sort_array(F.collect_list(F.struct(DATE, *values)))

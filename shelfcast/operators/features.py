@@ -101,5 +101,5 @@ def merged_features(collection: DataFrame, changes: DataFrame) -> DataFrame:
         .withColumn(LOAD_ID, F.expr(f"concat(int(is_change), {LOAD_ID})"))
     )
     columns = [name for name in loads.columns if name not in (LOAD_ID, *PERIOD_KEY)]
-    outcome = "CASE WHEN NOT is_change THEN 'kept' WHEN is_repeated THEN 'updated' ELSE 'inserted' END"
+    outcome = "if(is_change, if(is_repeated, 'updated', 'inserted'), 'kept')"
     return current_rows(loads, columns).selectExpr(*FEATURE_COLUMNS, f"{outcome} AS outcome")

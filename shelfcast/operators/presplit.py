@@ -69,9 +69,9 @@ def presplit_examples(periods: DataFrame, frequency: Frequency) -> DataFrame:
 
     Lines that share their date with another line of the same side are left out.
     """
-    sides = (
-        "stack(2, false, if(n_train = 1, train_sales, NULL), true, if(n_full = 1, full_sales, NULL))"
-    )
+    sides = """stack(2,
+        false, if(n_train = 1, train_sales, NULL),
+        true, if(n_full = 1, full_sales, NULL))"""
     both = periods.withColumn("cut_date", _last_train_date()).selectExpr(
         CODE, DATE, "cut_date", "covariates", f"{sides} AS (is_holdout, {SALES})"
     )

@@ -16,7 +16,7 @@ def field_problem(fields: Sequence[str] = REQUEST_FIELDS) -> Column:
     return F.when(is_missing, "missing_field").when(~is_routable, "bad_frequency")
 
 
-def lookup_sku(
+def with_sku_codes(
     requests: DataFrame, sku_codes: DataFrame, fields: Sequence[str] = REQUEST_FIELDS
 ) -> DataFrame:
     """Add each request's SKU code, and as `problem` the first reason not to look for its series."""
@@ -24,7 +24,7 @@ def lookup_sku(
     return requests.join(sku_codes, SKU, "left").withColumn("problem", problem)
 
 
-def route_frequency(coded: DataFrame, frequency: Frequency) -> DataFrame:
+def requests_for(coded: DataFrame, frequency: Frequency) -> DataFrame:
     """The requests without a problem that ask for this frequency."""
     return coded.where(F.isnull("problem") & (F.col(FREQUENCY) == frequency.code))
 

@@ -51,20 +51,27 @@ def one_step_predictions(spark: SparkSession, inputs: Inputs) -> DataFrame:
     return work.per_frequency(lambda frequency: _residuals(work, frequency))
 
 
+def _intervals(work: Workspace, frequency: Frequency) -> DataFrame:
+    steps, residuals = together(
+        work.spark, lambda: holdout_steps(work, frequency), lambda: _residuals(work, frequency)
+    )
+    return errors.with_intervals(steps, errors.residual_bands(residuals.where("NOT is_holdout")))
+
+
 def forecast_intervals(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Put a band around each forecast from the series' own one-step errors on training rows."""
     work = Workspace(spark, inputs)
+    columns = [*SERIES, "step", DATE, SALES, "sales_low", "sales_high", "n_residuals"]
+    return work.per_frequency(lambda frequency: _intervals(work, frequency).select(*columns))
 
-    def intervals(frequency: Frequency) -> DataFrame:
-        steps, residuals = together(
-            spark, lambda: holdout_steps(work, frequency), lambda: _residuals(work, frequency)
-        )
-        bands = errors.residual_bands(residuals.where("NOT is_holdout"))
-        return errors.with_intervals(steps, bands).select(
-            *SERIES, "step", DATE, SALES, "sales_low", "sales_high", "n_residuals"
-        )
 
-    return work.per_frequency(intervals)
+def interval_coverage(spark: SparkSession, inputs: Inputs) -> DataFrame:
+    """Check how often held-out sales fall inside the forecast bands, step by step.
+
+    The bands span eight tenths of one-step errors; this shows how that holds up further ahead.
+    """
+    work = Workspace(spark, inputs)
+    return work.per_frequency(lambda frequency: errors.band_coverage(_intervals(work, frequency)))
 
 
 def sales_anomalies(spark: SparkSession, inputs: Inputs) -> DataFrame:

@@ -8,7 +8,7 @@ from shelfcast.analysis.cold_start import alternating_factors
 from shelfcast.analysis.seasonality import cluster_shapes, seasonal_shapes
 from shelfcast.frequency import DAILY, WEEKLY, Frequency
 from shelfcast.functions.numbers import finite
-from shelfcast.operators.collection import current_rows, current_sales, in_last_part, keyed_rows
+from shelfcast.operators.collection import current_rows, current_sales, keyed_rows, training_sales
 from shelfcast.operators.covariates import promotion_spells
 from shelfcast.operators.distribution import without_copies
 from shelfcast.operators.lines import usable_lines
@@ -47,12 +47,9 @@ def smoothing_baseline(spark: SparkSession, inputs: Inputs) -> DataFrame:
 
     Reads both collections.
     """
-
-    def smooth(collection: DataFrame, _: Frequency) -> DataFrame:
-        rows = current_rows(collection, [SALES]).withColumn("is_holdout", in_last_part(SERIES))
-        return patterns.exponential_smoothing(rows.where("NOT is_holdout"))
-
-    return Workspace(spark, inputs).per_collection(smooth)
+    return Workspace(spark, inputs).per_collection(
+        lambda collection, _: patterns.exponential_smoothing(training_sales(collection))
+    )
 
 
 def price_elasticity(spark: SparkSession, inputs: Inputs) -> DataFrame:

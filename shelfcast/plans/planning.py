@@ -4,6 +4,7 @@ Unless noted, they read daily_features, holiday_dates, promotions and model_tree
 """
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -79,7 +80,7 @@ def reconcile_forecasts(spark: SparkSession, inputs: Inputs) -> DataFrame:
     Also reads weekly_features.
     """
     work = Workspace(spark, inputs)
-    daily, weekly = map_together(spark, lambda frequency: future_steps(work, frequency), FREQUENCIES)
+    daily, weekly = map_together(spark, partial(future_steps, work), FREQUENCIES)
     return apportion_weeks(daily, weekly)
 
 

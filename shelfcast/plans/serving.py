@@ -1,14 +1,18 @@
 """Jobs that answer forecast requests from the stored collections and models."""
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfcast.analysis.patterns import exponential_smoothing
 from shelfcast.frequency import DAILY, PRESPLIT_FREQUENCIES, WEEKLY, Frequency
+from shelfcast.functions.numbers import round_clamp, total_units
 from shelfcast.models.scoring import with_predictions
+from shelfcast.operators.collection import training_sales
 from shelfcast.operators.presplit import paired_periods, presplit_windows
-from shelfcast.operators.requests import lookup_sku, route_frequency, with_answers
+from shelfcast.operators.requests import requests_for, with_answers, with_sku_codes
 from shelfcast.operators.responses import (
     flagged_timeline,
     forecast_entries,
@@ -16,9 +20,10 @@ from shelfcast.operators.responses import (
     history_entries,
     with_shelf,
 )
-from shelfcast.operators.windows import holdout_windows
+from shelfcast.operators.windows import holdout_windows, select_series
 from shelfcast.plans.ingest import scan_csv
-from shelfcast.schema import CODE, DATE, FREQUENCY, SALES, SERIES, SITE, SKU
+from shelfcast.runtime import materialize
+from shelfcast.schema import CODE, DATE, FREQUENCY, REQUEST_FIELDS, SALES, SERIES, SITE, SKU
 from shelfcast.workspace import Inputs, Workspace
 
 
@@ -43,13 +48,13 @@ def series_answers(
     return holdout_forecasts(work, frequency, wanted).select(*SERIES, "status", data.alias("data"))
 
 
-def coded_requests(work: Workspace) -> DataFrame:
+def coded_requests(work: Workspace, required: Sequence[str] = REQUEST_FIELDS) -> DataFrame:
     """The batch of requests, each with its SKU code and any problem of its own."""
-    return lookup_sku(work.read("forecast_requests"), work.read("sku_codes"))
+    return with_sku_codes(work.read("forecast_requests"), work.read("sku_codes"), required)
 
 
 def _answer_rows(work: Workspace, frequency: Frequency) -> DataFrame:
-    requests = route_frequency(coded_requests(work), frequency)
+    requests = requests_for(coded_requests(work), frequency)
     answers = series_answers(work, frequency, requests).where("status = 'ok'")
     rows = requests.join(answers, SERIES).select("request_id", SITE, SKU, F.inline_outer("data"))
     return rows.select("request_id", "date", SITE, SKU, SALES, "flag")
@@ -82,7 +87,7 @@ def request_status(spark: SparkSession, inputs: Inputs) -> DataFrame:
     requests = coded_requests(work)
 
     def statuses(frequency: Frequency) -> DataFrame:
-        wanted = route_frequency(requests, frequency)
+        wanted = requests_for(requests, frequency)
         windows = holdout_windows(work.read(frequency.table), frequency, wanted)
         return windows.select(*SERIES, "status")
 
@@ -98,7 +103,7 @@ def forecast_responses(spark: SparkSession, inputs: Inputs, output: str | None =
     work = Workspace(spark, inputs, output)
     requests = coded_requests(work)
     answers = work.per_frequency(
-        lambda frequency: series_answers(work, frequency, route_frequency(requests, frequency))
+        lambda frequency: series_answers(work, frequency, requests_for(requests, frequency))
     )
     responses = with_shelf(with_answers(requests, answers).select("request_id", "status", "data"))
     stored = work.publish("responses", responses, file_format="json", partition_by=["shelf"])
@@ -113,7 +118,7 @@ def presplit_forecast(spark: SparkSession, inputs: Inputs, output: str | None =
     """
     work = Workspace(spark, inputs, output)
     export_rows = scan_csv(spark, inputs, work.output)
-    requests = lookup_sku(work.read("forecast_requests"), work.read("sku_codes"), [SKU, FREQUENCY])
+    requests = coded_requests(work, required=[SKU, FREQUENCY])
 
     def answers(frequency: Frequency) -> DataFrame:
         windows = presplit_windows(paired_periods(export_rows, frequency), frequency)
@@ -139,3 +144,33 @@ def forecast_series(spark: SparkSession, inputs: Inputs) -> DataFrame:
     work = Workspace(spark, inputs)
     columns = [*SERIES, "step", DATE, "prediction", SALES]
     return work.per_frequency(lambda frequency: holdout_steps(work, frequency).select(*columns))
+
+
+def forecast_with_fallback(spark: SparkSession, inputs: Inputs) -> DataFrame:
+    """Give expected units over the horizon for every request whose series has any sales.
+
+    Reads forecast_requests, sku_codes, both collections and model_trees. `method` is model where
+    `status` is ok. For a series that the model refuses it is smoothing: the smoothed level of the
+    training sales, held flat. Other requests have neither method nor units.
+    """
+    work = Workspace(spark, inputs)
+    requests = coded_requests(work)
+
+    def estimates(frequency: Frequency) -> DataFrame:
+        forecasts = holdout_forecasts(work, frequency, requests_for(requests, frequency))
+        by_model = materialize(
+            forecasts.select(*SERIES, "status", total_units("predictions").alias("by_model"))
+        )
+        refused = select_series(work.read(frequency.table), by_model.where("status != 'ok'"))
+        by_smoothing = exponential_smoothing(training_sales(refused)).select(
+            *SERIES, round_clamp(F.col("forecast") * frequency.horizon).alias("by_smoothing")
+        )
+        return by_model.join(by_smoothing, SERIES, "left").selectExpr(
+            *SERIES,
+            "status",
+            "nvl2(by_model, 'model', nvl2(by_smoothing, 'smoothing', NULL)) AS method",
+            "coalesce(by_model, by_smoothing) AS units",
+        )
+
+    answered = with_answers(requests, work.per_frequency(estimates))
+    return answered.select("request_id", "status", "method", "units")

@@ -2,7 +2,8 @@
 -- the factors of codes, and even ones those of sites.
 -- needs: current_days
 WITH RECURSIVE levels AS (
-    SELECT site_id, product_item_sku_id_encoded::VARCHAR AS code, avg(sales) FILTER (has_sales) AS level
+    SELECT site_id, product_item_sku_id_encoded::VARCHAR AS code,
+           avg(sales) FILTER (has_sales) AS level
     FROM current_days
     GROUP BY ALL),
 factors AS (

@@ -11,7 +11,8 @@ WITH periods AS (
     SELECT prediction_frequency, period_days, site_id, product_item_sku_id_encoded,
            last_date + step * period_days, step, base_price
     FROM (SELECT prediction_frequency, period_days, site_id, product_item_sku_id_encoded,
-                 max(creation_date) AS last_date, unnest(generate_series(1, max(horizon)))::INT AS step,
+                 max(creation_date) AS last_date,
+                 unnest(generate_series(1, max(horizon)))::INT AS step,
                  arg_max(base_price, creation_date) FILTER (isfinite(base_price)) AS base_price
           FROM current_rows
           GROUP BY 1, 2, 3, 4))

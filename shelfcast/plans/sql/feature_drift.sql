@@ -16,8 +16,10 @@ shares AS (
     FROM cells
     WINDOW pool AS (PARTITION BY prediction_frequency, site_id, feature))
 SELECT prediction_frequency, site_id, feature,
-       count(value) FILTER (NOT is_holdout) AS n_train, count(value) FILTER (is_holdout) AS n_holdout,
-       avg(value) FILTER (NOT is_holdout) AS mean_train, avg(value) FILTER (is_holdout) AS mean_holdout,
+       count(value) FILTER (NOT is_holdout) AS n_train,
+       count(value) FILTER (is_holdout) AS n_holdout,
+       avg(value) FILTER (NOT is_holdout) AS mean_train,
+       avg(value) FILTER (is_holdout) AS mean_holdout,
        max(abs(gap)) AS ks_distance
 FROM shares
 GROUP BY ALL

@@ -3,7 +3,7 @@
 SELECT prediction_frequency, site_id, product_item_sku_id_encoded, step, creation_date, sales,
        if(n > 0, greatest(round_even(prediction + ranked[ceil(n / 10)::INT], 0), 0), NULL)::BIGINT
            AS sales_low,
-       if(n > 0, greatest(round_even(prediction + ranked[ceil(9 * n / 10)::INT], 0), 0), NULL)::BIGINT
+       if(n > 0, greatest(round_even(prediction + ranked[n - n // 10], 0), 0), NULL)::BIGINT
            AS sales_high,
        coalesce(n, 0) AS n_residuals
 FROM forecast_series

@@ -10,5 +10,6 @@ SELECT collection_name, site_id, product_item_sku_id_encoded, creation_date, fee
                     creation_date)
 FROM scan_documents d
 WHERE status = 'ok' AND collection_name IN ('daily', 'weekly')
-WINDOW versions AS (PARTITION BY collection_name, site_id, product_item_sku_id_encoded, creation_date)
+WINDOW versions
+    AS (PARTITION BY collection_name, site_id, product_item_sku_id_encoded, creation_date)
 QUALIFY feed_id = max(feed_id) OVER versions

@@ -3,7 +3,8 @@
 WITH scenarios AS (
     SELECT site_id, product_item_sku_id_encoded, price_percent, base_price,
            sum(units)::BIGINT AS units, sum(units) * base_price AS revenue,
-           max(sum(units) * base_price) OVER (PARTITION BY site_id, product_item_sku_id_encoded) AS top
+           max(sum(units) * base_price)
+               OVER (PARTITION BY site_id, product_item_sku_id_encoded) AS top
     FROM rolled_forward
     WHERE prediction_frequency = 'D' AND scenario = 'planned'
     GROUP BY 1, 2, 3, 4)

@@ -3,7 +3,8 @@
 WITH offers AS (
     SELECT *, {site: site_id, code: product_item_sku_id_encoded} AS series
     FROM promotions
-    WHERE site_id IS NOT NULL AND product_item_sku_id_encoded IS NOT NULL AND start_date <= end_date),
+    WHERE site_id IS NOT NULL AND product_item_sku_id_encoded IS NOT NULL
+      AND start_date <= end_date),
 starts AS (
     SELECT DISTINCT series, start_date AS run_start
     FROM offers o

@@ -18,7 +18,8 @@ cells AS (
           FROM lines l JOIN lines h ON h.file_id = l.file_id AND h.line_no = 1 AND l.line_no > 1))
 SELECT * EXCLUDE (line_no)
 FROM (SELECT file_id, prediction_frequency, file_role, line_no,
-             max(whole) FILTER (name = 'product_item_sku_id_encoded') AS product_item_sku_id_encoded,
+             max(whole) FILTER (name = 'product_item_sku_id_encoded')
+                 AS product_item_sku_id_encoded,
              max(day) FILTER (name = 'creation_date') AS creation_date,
              max(number) FILTER (name = 'sales') AS sales,
              max(number) FILTER (name = 'base_price') AS base_price,

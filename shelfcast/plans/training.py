@@ -17,7 +17,7 @@ from shelfcast.operators.responses import flagged_timeline
 from shelfcast.operators.windows import holdout_windows
 from shelfcast.plans.features import build_daily_features
 from shelfcast.plans.ingest import scan_csv
-from shelfcast.runtime import cached, map_together, small_table, together
+from shelfcast.runtime import cached, small_table, together
 from shelfcast.schema import SALES, SERIES
 from shelfcast.workspace import Inputs, Workspace
 
@@ -46,7 +46,7 @@ def _count_sides(examples: DataFrame, flag: str) -> tuple[int, int]:
 def _fit_and_score(
     work: Workspace, examples: DataFrame, frequency: Frequency, settings: Boosting
 ) -> DataFrame:
-    """Fit on the training examples, release the model, and store its scores of the held-out ones."""
+    """Fit on training examples, release the model, and store its scores of the held-out ones."""
     with cached(examples):
         holdout = examples.where("is_holdout").withColumn("previous_sales", _previous_sales())
         model = fit_model(examples.where("NOT is_holdout"), frequency, settings)
@@ -179,7 +179,9 @@ def promote_model(
     def challenge(collection: DataFrame, frequency: Frequency) -> DataFrame:
         with cached(collection_examples(collection, frequency)) as examples:
             counts, stored = together(
-                spark, lambda: _count_sides(examples, "is_holdout"), lambda: serving_model(frequency)
+                spark,
+                lambda: _count_sides(examples, "is_holdout"),
+                lambda: serving_model(frequency),
             )
             if not all(counts):
                 return small_table(spark, [], PROMOTION_SCHEMA)

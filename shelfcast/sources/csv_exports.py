@@ -32,8 +32,8 @@ def split_fields(line: Column) -> Column:
 def _with_positions(files: DataFrame, header: Column) -> DataFrame:
     """Add where each declared column stands in the header, counted from 0; -1 if it is absent."""
     names = split_fields(F.btrim(header, F.lit("\N{BYTE ORDER MARK}\r")))
-    places = ", ".join(f"int(array_position(names, '{name}') - 1) AS {name}" for name in EXPORT_TYPES)
-    return files.withColumn("names", names).withColumn("positions", F.expr(f"struct({places})"))
+    places = (f"int(array_position(names, '{name}') - 1) AS {name}" for name in EXPORT_TYPES)
+    return files.withColumn("names", names).withColumn("positions", F.struct(*map(F.expr, places)))
 
 
 def _typed_field(text: str, kind: str) -> str:

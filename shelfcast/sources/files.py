@@ -1,10 +1,10 @@
-"""Read-only questions to whichever file system a path is on."""
+"""Listing and marking, on whichever file system a path is on."""
 
 from pyspark.sql import SparkSession
 
 
 class Files:
-    """Looks at paths through the session's Hadoop configuration."""
+    """Reaches paths through the session's Hadoop configuration."""
 
     def __init__(self, spark: SparkSession):
         self._path_type = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
@@ -15,6 +15,11 @@ class Files:
         path = self._path_type(location)
         return path.getFileSystem(self._configuration).isFile(path)
 
+    def mark(self, location: str) -> None:
+        """Create an empty file, and fail if it exists."""
+        path = self._path_type(location)
+        path.getFileSystem(self._configuration).create(path, False).close()
+
     def matching(self, pattern: str) -> list[str]:
         """The sorted last names of the paths that match a glob pattern."""
         path = self._path_type(pattern)

@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.frequency import FREQUENCIES
@@ -11,7 +11,7 @@ from shelfcast.operators.requests import field_problem
 from shelfcast.schema import FEATURE_TYPES, PERIOD_KEY, REQUEST_FIELDS
 
 STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-END_MARK = "end_of_body"
+END_MARK = "_end_of_body_mark"
 
 
 def _typed_member(member: str, kind: str) -> str:
@@ -28,29 +28,37 @@ def _typed_member(member: str, kind: str) -> str:
     return f"CASE WHEN {accepted[kind]} THEN try_cast({member} AS {kind}) END"
 
 
+def _is_one_object() -> Column:
+    """Whether `body` is exactly one standard JSON object.
+
+    from_json ignores what follows the first value, and recovers from errors inside a member that
+    it was asked for. So the body is skipped over as the first element of a list, and is sound
+    only if the parser then arrives at the mark put behind it.
+    """
+    framed = F.expr(f"""concat('[', body, ',{{"{END_MARK}":"', xxhash64(body), '"}}]')""")
+    marks = F.from_json(framed, f"array<struct<{END_MARK}: string>>", STANDARD_JSON)
+    expected = F.expr(
+        f"array(struct(string(NULL) AS {END_MARK}), struct(string(xxhash64(body)) AS {END_MARK}))"
+    )
+    return marks == expected
+
+
 def with_members(rows: DataFrame, member_types: Mapping[str, str]) -> DataFrame:
     """Add a column for each named top-level member of `body`, and `is_malformed`.
 
     A member that is absent or of the wrong kind is null and leaves the others intact. A body
     that is not exactly one standard JSON object is malformed, and all its members are null.
     """
-    # from_json ignores whatever follows the first value. So the body is read as the first
-    # element of a list, and is whole only if the parser then arrives at the mark put behind it.
-    framed = F.expr(f"""concat('[', body, ',{{"{END_MARK}":', xxhash64(body), '}}]')""")
-    fields = ", ".join(f"{name}: variant" for name in [*member_types, END_MARK])
-    parsed = F.from_json(framed, f"array<struct<{fields}>>", STANDARD_JSON)
-    is_whole = (
-        "size(parsed) = 2 AND get(parsed, 0) IS NOT NULL "
-        f"AND try_cast(get(parsed, 1).{END_MARK} AS bigint) = xxhash64(body)"
-    )
-    members = (
+    fields = ", ".join(f"{name} variant" for name in member_types)
+    members = F.when(_is_one_object(), F.from_json("body", fields, STANDARD_JSON))
+    values = (
         f"{_typed_member(f'members.{name}', kind)} AS {name}" for name, kind in member_types.items()
     )
+    # Each generator keeps later filters from being pushed below it and repeating its work.
     return (
-        # Passing through a generator keeps later filters from parsing the body once more each.
-        rows.withColumn("parsed", F.explode(F.array(parsed)))
-        .withColumn("members", F.expr(f"CASE WHEN {is_whole} THEN get(parsed, 0) END"))
-        .selectExpr(*rows.columns, *members, "members IS NULL AS is_malformed")
+        rows.withColumn("members", F.explode(F.array(members)))
+        .selectExpr("*", f"inline(array(struct({', '.join(values)})))")
+        .selectExpr(*rows.columns, *member_types, "members IS NULL AS is_malformed")
     )
 
 

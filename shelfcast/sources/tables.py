@@ -9,6 +9,7 @@ from shelfcast.sources.files import Files
 from shelfcast.sources.versioned import VersionedTable
 
 FORMAT_BY_SUFFIX = {".json": "json", ".jsonl": "json", ".orc": "orc"}
+MONGO_SCHEMES = ("mongodb://", "mongodb+srv://")
 STRICT_READ = {"mode": "FAILFAST", "ignoreCorruptFiles": "false", "ignoreMissingFiles": "false"}
 
 # Tables that jobs change row by row, and the columns by which a change replaces a row.
@@ -28,7 +29,13 @@ def versioned_table(spark: SparkSession, name: str, location: str) -> VersionedT
 
 
 def read_table(spark: SparkSession, name: str, location: str) -> DataFrame:
-    """Read a declared table from another job's output, or from Parquet, ORC or JSON lines."""
+    """Read a declared table from another job's output, or from Parquet, ORC or JSON lines.
+
+    A `mongodb://host/database.collection` location needs the MongoDB Spark connector.
+    """
+    if location.startswith(MONGO_SCHEMES):
+        reader = spark.read.format("mongodb").option("connection.uri", location)
+        return reader.schema(TABLE_SCHEMAS[name]).load()
     written = versioned_table(spark, name, location)
     if not written.started_versions():
         return spark.read.load(location, _file_format(location), written.schema, **STRICT_READ)

@@ -7,11 +7,11 @@ Readers therefore see the old state or the new one, and nothing is overwritten o
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from shelfcast.operators.distribution import greatest_per_key
+from shelfcast.operators.distribution import greatest_per_key, sized_for_join
 from shelfcast.sources.files import Files
 
 NUMBER_DIGITS = 8
@@ -19,6 +19,10 @@ FULL = "full"
 UPSERT = "upsert"
 
 
+def _from_path(partition: str) -> Column:
+    return F.regexp_extract("_metadata.file_path", f".*/{partition}=([^/]*)/", 1)
+
+
 @dataclass(frozen=True)
 class VersionedTable:
     """A folder of versions: the newest full one, plus the changes written after it.
@@ -36,41 +40,42 @@ class VersionedTable:
     partition_by: Sequence[str] = ()
     max_changes: int = 32
 
-    def live_versions(self) -> list[str]:
-        """The finished versions that make up the current state, oldest first."""
+    def started_versions(self, label: str = "*") -> list[str]:
+        """Every version folder, finished or not, oldest first."""
+        return Files(self.spark).matching(f"{self.path}/v{'[0-9]' * NUMBER_DIGITS}-{label}")
+
+    def live_versions(self, as_of: str | None = None) -> list[str]:
+        """The finished versions that make up the state, now or `as_of` a version, oldest first."""
+        started = [name for name in self.started_versions() if as_of is None or name <= as_of]
         live = []
-        for version in self._finished(reversed(self.started_versions())):
+        for version in self._finished(reversed(started)):
             live.append(version)
             if version.endswith(FULL):
                 break
         return live[::-1]
 
-    def started_versions(self, label: str = "*") -> list[str]:
-        """Every version folder, finished or not, oldest first."""
-        return Files(self.spark).matching(f"{self.path}/v{'[0-9]' * NUMBER_DIGITS}-{label}")
-
-    def read(self) -> DataFrame:
-        """The current state; empty before the first finished write."""
-        versions = self.live_versions()
+    def read(self, as_of: str | None = None) -> DataFrame:
+        """The state, now or `as_of` a version; empty before the first finished write."""
+        versions = self.live_versions(as_of)
         if not self.key or len(versions) < 2:
             return self.read_versions(*versions)
         if not versions[0].endswith(FULL):
             return self._latest_changes(versions)
-        changes = self._latest_changes(versions[1:])
-        changed_keys = self.read_versions(*versions[1:]).select(*self.key)
+        changed_keys = sized_for_join(self.read_versions(*versions[1:]).select(*self.key))
         untouched = self.read_versions(versions[0]).join(changed_keys, list(self.key), "left_anti")
-        return changes.unionByName(untouched)
-
-    def read_first(self) -> DataFrame:
-        """The table as its first finished write left it."""
-        return self.read_versions(next(self._finished(self.started_versions())))
+        return self._latest_changes(versions[1:]).unionByName(untouched)
 
     def read_versions(self, *versions: str) -> DataFrame:
         """The rows of the named versions, as they were written."""
         if not versions:
             return self.spark.createDataFrame([], self.schema).limit(0)
+        folders = [f"{self.path}/{version}" for version in versions]
         reader = self.spark.read.format(self.file_format).schema(self.schema)
-        return reader.load([f"{self.path}/{version}" for version in versions], basePath=self.path)
+        if self.partition_by and len(versions) > 1:
+            # Spark finds partition folders under one root only, so take them from the file paths.
+            rows = reader.load(folders, recursiveFileLookup=True)
+            return rows.withColumns({name: _from_path(name) for name in self.partition_by})
+        return reader.load(folders)
 
     def replace(self, rows: DataFrame) -> str:
         """Make `rows` the whole table, and return the new version's name."""
@@ -93,6 +98,19 @@ class VersionedTable:
         rows.write.format("noop").mode("append").save()
         return earlier
 
+    def bookmark(self, name: str, version: str) -> None:
+        """Point a named bookmark at a version, in one step: by adding an empty, numbered file."""
+        number = len(self._marks(name)) + 1
+        Files(self.spark).mark(f"{self.path}/_{name}/{number:0{NUMBER_DIGITS}d}-{version}")
+
+    def bookmarked(self, name: str) -> str | None:
+        """The version at which a bookmark points, if it was ever set."""
+        marks = self._marks(name)
+        return marks[-1].partition("-")[2] if marks else None
+
+    def _marks(self, name: str) -> list[str]:
+        return Files(self.spark).matching(f"{self.path}/_{name}/[0-9]*")
+
     def _finished(self, versions: Iterable[str]) -> Iterator[str]:
         files = Files(self.spark)
         return (name for name in versions if files.is_file(f"{self.path}/{name}/_SUCCESS"))

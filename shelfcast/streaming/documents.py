@@ -15,6 +15,7 @@ from shelfcast.streaming.runner import appending, run_queries, upserting
 from shelfcast.workspace import Inputs, Workspace
 
 DOCUMENT_KEY = ["collection_name", *PERIOD_KEY]
+STREAM_START = "stream_start"
 
 
 def _newest_versions(documents: DataFrame) -> DataFrame:
@@ -50,6 +51,10 @@ def stream_feature_upserts(
     """
     work = Workspace(spark, inputs, output)
     copies = dict(zip(FREQUENCIES, map_together(spark, work.collection_copy, FREQUENCIES)))
+    for copy in copies.values():
+        if copy.bookmarked(STREAM_START) is None:
+            copy.bookmark(STREAM_START, copy.live_versions()[-1])
+
     parsed = parse_changes(work.stream("document_feed"))
     unusable = parsed.where("status != 'ok'").select("feed_id", "collection_name", "body", "status")
     newest = _newest_versions(parsed.where("status = 'ok'"))
@@ -72,8 +77,8 @@ def stream_feature_upserts(
     )
 
     def report(frequency: Frequency) -> DataFrame:
-        documents = _for_collection(table.read(), frequency)
-        return _with_was_stored(documents, copies[frequency].read_first())
+        original = copies[frequency].read(as_of=copies[frequency].bookmarked(STREAM_START))
+        return _with_was_stored(_for_collection(table.read(), frequency), original)
 
     reports = reduce(DataFrame.unionByName, map_together(spark, report, FREQUENCIES))
     return reports.select(*DOCUMENT_KEY, "feed_id", "n_versions", "was_stored", *MEASURES)

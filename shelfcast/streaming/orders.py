@@ -104,7 +104,8 @@ def stream_forecast_tracking(
 
     # Only lines of forecast days enter the state, so it stops growing when the horizon is over.
     lines = coded_lines(work.stream("order_lines"), work.read("sku_codes"))
-    forecast_days = sized_for_join(tracking.read_first().select(*PERIOD_KEY))
+    last_full_state = tracking.read(as_of=tracking.live_versions()[0])
+    forecast_days = sized_for_join(last_full_state.select(*PERIOD_KEY))
     totals = daily_totals(lines.join(forecast_days, PERIOD_KEY, "left_semi"), SERIES)
     sales = totals.select(*PERIOD_KEY, SALES)
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.operators.distribution import sized_for_join, without_copies
-from shelfcast.operators.requests import lookup_sku, with_answers
+from shelfcast.operators.requests import with_answers, with_sku_codes
 from shelfcast.operators.responses import with_shelf
 from shelfcast.plans.serving import series_answers
 from shelfcast.runtime import materialize
@@ -41,7 +41,7 @@ def stream_forecast_responses(
         # Joined as a stored table, the batch gets adaptive execution, which splits a hot question.
         stored = received.read_versions(received.append_batch(batch, batch_id))
         problem = F.expr("if(status = 'malformed', status, problem)")
-        coded = lookup_sku(stored, sku_codes).withColumn("problem", problem).drop("status")
+        coded = with_sku_codes(stored, sku_codes).withColumn("problem", problem).drop("status")
         questions = sized_for_join(coded.select(FREQUENCY, *SERIES), stored.count())
         asked = answers.join(questions, [FREQUENCY, *SERIES], "left_semi")
         documents = with_answers(coded, asked).selectExpr(

@@ -1,7 +1,8 @@
 -- Future forecasts against sales once every line has arrived.
 -- needs: future_forecast, rollup_daily
 SELECT *, sum(forecast - actual) OVER so_far AS cumulative_error,
-       abs(sum(forecast - actual) OVER so_far) > 4 * avg(abs(forecast - actual)) OVER so_far AS is_alert
+       abs(sum(forecast - actual) OVER so_far) > 4 * avg(abs(forecast - actual)) OVER so_far
+           AS is_alert
 FROM (SELECT site_id, product_item_sku_id_encoded, step, creation_date, f.sales AS forecast,
              coalesce(sold.sales, 0) AS actual
       FROM future_forecast f

@@ -20,8 +20,8 @@ from shelfcast.schema import (
 )
 from tests.building import day, feature_row, line, requests, series
 
-SITES = ["s1", "S1", "", "007", "café", "café"]
-CODES = {"A": 5, "a": 0, "": 2, "A ": -3, "～": 2**40, "\U0001f600": 7}
+SITES = ["s1", "S1", "", "007", "caf\u00e9", "cafe\u0301"]
+CODES = {"A": 5, "a": 0, "": 2, "A ": -3, "\uff5e": 2**40, "\U0001f600": 7}
 SENT_AT = datetime(2024, 1, 1)
 
 
@@ -101,7 +101,7 @@ def _order_lines(rng: Random) -> list[dict]:
             quantity=rng.choice([1.0, 2.0, 7.5, -2.0, 0.0, 3.0, nan, inf, None]),
             price=rng.choice([9.99, 10.5, 12.25, 0.0, nan, -inf, None]),
             site=rng.choice([*SITES, "new", None]),
-            sku=rng.choice([*CODES, "B", "퟿", "\U00010000", "�", "Z", "Y", None]),
+            sku=rng.choice([*CODES, "B", "\ud7ff", "\U00010000", "\ufffd", "Z", "Y", None]),
             days_late=rng.choice([0, 0, 1, 20]),
         )
         for _ in range(1500)
@@ -194,7 +194,8 @@ def model_trees() -> list[dict]:
                 exact = 0.0 if feature.startswith("is_") else float(rng.randint(1, 9))
                 threshold = rng.uniform(8, 13) if "price" in feature else exact
                 children = {"left_pos": 2 * position + 2, "right_pos": 2 * position + 1}
-                nodes.append(dict(feature=feature, lag_periods=lag, threshold=threshold, **children))
+                split = {"feature": feature, "lag_periods": lag, "threshold": threshold}
+                nodes.append(split | children)
             nodes += [{"leaf_value": rng.randint(-8, 14) / 2} for _ in range(n_splits + 1)]
             tree = {"model_name": frequency.model_name, "tree_weight": rng.choice([0.5, 1.0])}
             trees.append(tree | {"tree_id": len(trees), "nodes": nodes})

@@ -19,9 +19,21 @@ def restated(name: str, folder: str | Path) -> pa.Table:
     return pa.table(connection.sql(restated_sql(name)))
 
 
+def _as_arrow(rows: DataFrame | pa.Table) -> pa.Table:
+    return rows.toArrow() if isinstance(rows, DataFrame) else rows
+
+
 def records(rows: DataFrame | pa.Table) -> list[dict]:
     """Rows as dictionaries."""
-    return (rows.toArrow() if isinstance(rows, DataFrame) else rows).to_pylist()
+    return _as_arrow(rows).to_pylist()
+
+
+def grouped(rows: DataFrame | pa.Table, *keys: str) -> dict[tuple, list[dict]]:
+    """Rows by their values in `keys`, each group in the order of the input."""
+    groups = {}
+    for row in records(rows):
+        groups.setdefault(tuple(row[key] for key in keys), []).append(row)
+    return groups
 
 
 def is_close(left, right) -> bool:
@@ -46,7 +58,7 @@ def _in_order(table: pa.Table) -> list[dict]:
 
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """Both have the same columns, of the same plain types, and the same rows."""
-    tables = [side.toArrow() if isinstance(side, DataFrame) else side for side in (actual, expected)]
+    tables = [_as_arrow(actual), _as_arrow(expected)]
     layouts = [
         [(field.name, pa.types.is_nested(field.type) or field.type) for field in table.schema]
         for table in tables

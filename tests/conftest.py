@@ -9,6 +9,9 @@ from shelfcast.session import build_session
 from tests import awkward
 from tests.building import write_tables
 
+# The tables are tiny, so the optimizing compiler would never earn back its time.
+QUICK_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+
 
 @pytest.fixture(scope="session")
 def spark():
@@ -18,8 +21,7 @@ def spark():
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",
             "spark.driver.memory": "4g",
-            # The tables are tiny, so the optimizing compiler would never earn back its time.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.driver.extraJavaOptions": QUICK_JVM,
         }
     )
     session.sparkContext.setLogLevel("OFF")
