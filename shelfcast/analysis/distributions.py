@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.functions.numbers import finite
 from shelfcast.operators.collection import in_last_part
-from shelfcast.operators.distribution import sorted_slices
+from shelfcast.operators.distribution import sorted_slices, task_count
 from shelfcast.schema import MEASURES, SERIES, SITE
 
 # A cut's rank is off by at most one part in this many.
@@ -26,7 +26,9 @@ def quantile_cuts(rows: DataFrame, features: Sequence[str], n_bins: int) -> Data
         for name in features
     )
     return (
-        rows.agg(F.array(*summaries).alias("summaries"))
+        # One task merges the sketches, so their number must not grow with the number of files.
+        rows.coalesce(task_count(rows.sparkSession))
+        .agg(F.array(*summaries).alias("summaries"))
         .select(F.inline("summaries"))
         .select("*", F.posexplode("cuts").alias("position", "cut_value"))
         .selectExpr("feature", "position + 1 AS cut_no", "n_values", "cut_value")

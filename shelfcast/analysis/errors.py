@@ -4,12 +4,16 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcast.functions.numbers import array_sum, round_clamp, total_units
-from shelfcast.schema import PERIOD_KEY, SALES, SERIES, SITE
+from shelfcast.operators.grid import series_so_far
+from shelfcast.schema import DATE, PERIOD_KEY, SALES, SERIES, SITE
 
 # The modified z-score of Iglewicz and Hoaglin: its scale factor and customary cut-off.
 ROBUST_Z_SCALE = 0.6745
 ANOMALY_CUTOFF = 3.5
 
+# The customary limit of a tracking signal: cumulative error in mean absolute errors.
+TRACKING_LIMIT = 4
+
 
 def _with_errors(steps: DataFrame) -> DataFrame:
     paired = steps.withColumn("actual", F.element_at("actuals", F.col("step")))
@@ -103,6 +107,24 @@ def band_coverage(intervals: DataFrame) -> DataFrame:
     )
 
 
+def tracking_signals(steps: DataFrame) -> DataFrame:
+    """Accumulate `forecast` minus `actual` along each series, and mark a persistent lean."""
+    so_far = series_so_far(SERIES)
+    error = F.col("forecast") - F.col("actual")
+    cumulative = F.sum(error).over(so_far)
+    # Multiplying by the step in place of dividing keeps an exact tie exact.
+    is_alert = F.abs(cumulative) * F.col("step") > TRACKING_LIMIT * F.sum(F.abs(error)).over(so_far)
+    return steps.select(
+        *SERIES,
+        "step",
+        DATE,
+        "forecast",
+        "actual",
+        cumulative.alias("cumulative_error"),
+        is_alert.alias("is_alert"),
+    )
+
+
 def anomalies(residuals: DataFrame, cutoff: float = ANOMALY_CUTOFF) -> DataFrame:
     """Periods whose residual is far out for its series, as a spike or a drop.
 

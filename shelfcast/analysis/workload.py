@@ -57,10 +57,11 @@ def active_series(usable: DataFrame) -> DataFrame:
     )
 
 
-def frequent_questions(requests: DataFrame, one_in: int) -> DataFrame:
+def frequent_questions(tallies: DataFrame, one_in: int) -> DataFrame:
     """The combinations of request fields that make up at least one in `one_in` requests.
 
-    Counts combine before they are shuffled, so they can be exact.
+    Each row of `tallies` stands for `count` requests. Counts combine before they are shuffled,
+    so they can be exact.
     """
-    counts = materialize(requests.groupBy(*REQUEST_FIELDS).agg(F.count("*").alias("n_requests")))
+    counts = materialize(tallies.groupBy(*REQUEST_FIELDS).agg(F.sum("count").alias("n_requests")))
     return counts.where(F.col("n_requests") * one_in >= counts.agg(F.sum("n_requests")).scalar())

@@ -20,24 +20,24 @@ class RetailCalendar(NamedTuple):
     promotions: DataFrame
 
 
-def promotion_spells(promotions: DataFrame) -> DataFrame:
+def promotion_spells(promotions: DataFrame, keys: list[str] = SERIES) -> DataFrame:
     """Merge each series' overlapping or adjoining promotions into runs of covered days.
 
     Promotions are first combined by start date, so that the calendar bounds what is sorted.
     """
     starts = (
-        promotions.dropna(subset=SERIES)
+        promotions.dropna(subset=keys)
         .where("start_date <= end_date")
-        .groupBy(*SERIES, "start_date")
+        .groupBy(*keys, "start_date")
         .agg(F.max("end_date").alias("end_date"), F.count("*").alias("n_promotions"))
     )
-    in_order = Window.partitionBy(*SERIES).orderBy("start_date")
+    in_order = Window.partitionBy(*keys).orderBy("start_date")
     covered_until = F.max("end_date").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     follows_a_break = F.datediff("start_date", covered_until) > 1
     return (
         starts.withColumn("follows_a_break", follows_a_break)
         .withColumn("spell", F.count_if("follows_a_break").over(in_order))
-        .groupBy(*SERIES, "spell")
+        .groupBy(*keys, "spell")
         .agg(
             F.min("start_date").alias("start_date"),
             F.max("end_date").alias("end_date"),
@@ -48,7 +48,7 @@ def promotion_spells(promotions: DataFrame) -> DataFrame:
 
 
 def with_promotion_flag(
-    rows: DataFrame, promotions: DataFrame, frequency: Frequency = DAILY
+    rows: DataFrame, promotions: DataFrame, frequency: Frequency = DAILY, keys: list[str] = SERIES
 ) -> DataFrame:
     """Set `is_promotion` where a promotion of the series covers any day of the row's period.
 
@@ -56,13 +56,13 @@ def with_promotion_flag(
     open-ended promotion costs no more than a short one.
     """
     spells = (
-        promotion_spells(promotions)
-        .groupBy(*SERIES)
+        promotion_spells(promotions, keys)
+        .groupBy(*keys)
         .agg(F.collect_list(F.struct("start_date", "end_date")).alias("spells"))
     )
     overlaps = f"spell.start_date <= {DATE} AND spell.end_date > {DATE} - {frequency.days}"
     flag = F.expr(f"int(exists(spells, spell -> {overlaps}) IS TRUE)")
-    return rows.join(spells, SERIES, "left").withColumn("is_promotion", flag).drop("spells")
+    return rows.join(spells, keys, "left").withColumn("is_promotion", flag).drop("spells")
 
 
 def with_holiday_flag(

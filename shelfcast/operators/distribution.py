@@ -12,13 +12,18 @@ HOT_FACTOR = 4
 HOT_MIN_ROWS = 5_000
 MIN_BUCKETS = 64
 
+# A hot key gets one more salt for this many rows, until it reaches every task several times.
+ROWS_PER_SALT = 2_000
+SALTS_PER_TASK = 4
+
 # Most rows of keys and a few numbers that may be sent to every executor.
 BROADCAST_MAX_ROWS = 500_000
 
 
-def shuffle_partitions(spark: SparkSession) -> int:
-    """How many partitions a shuffle starts out with in this session."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+def task_count(spark: SparkSession) -> int:
+    """How many tasks keep the cluster busy: the shuffle partitions if set, or one per core."""
+    chosen = spark.conf.get("spark.sql.shuffle.partitions", None)
+    return int(chosen) if chosen else spark.sparkContext.defaultParallelism
 
 
 def has_hot_key(rows: DataFrame, keys: Sequence[str]) -> bool:
@@ -26,7 +31,7 @@ def has_hot_key(rows: DataFrame, keys: Sequence[str]) -> bool:
 
     This reads the key columns only, and shuffles one count per hash bucket.
     """
-    buckets = max(MIN_BUCKETS, shuffle_partitions(rows.sparkSession))
+    buckets = max(MIN_BUCKETS, task_count(rows.sparkSession))
     counted = rows.groupBy(F.pmod(F.hash(*keys), F.lit(buckets))).count()
     sizes = [bucket["count"] for bucket in counted.collect()]
     return max(sizes, default=0) > max(HOT_MIN_ROWS, HOT_FACTOR * sum(sizes) / buckets)
@@ -74,6 +79,28 @@ def sized_for_join(rows: DataFrame, n_rows: int | None = None) -> DataFrame:
     return rows.hint("broadcast" if fits_broadcast(n_rows) else "merge")
 
 
+def fan_out(
+    many: DataFrame, one: DataFrame, keys: list[str], id_column: str, how: str
+) -> DataFrame:
+    """Join many light rows to the one heavy row of their key, sharing hot keys among tasks.
+
+    Spark judges skew by the bytes that go into a join, but here the work is in what comes out.
+    So the most frequent keys, at most one per task, are salted in proportion to their counts.
+    """
+    n_tasks = task_count(many.sparkSession)
+    busiest = many.groupBy(*keys).count().orderBy(F.desc("count"), *keys).limit(n_tasks)
+    n_salts = f"least(count div {ROWS_PER_SALT} + 1, {SALTS_PER_TASK * n_tasks}) AS n_salts"
+    hot = F.broadcast(busiest.selectExpr(*keys, n_salts))
+
+    def salted(side: DataFrame, salt: str) -> DataFrame:
+        marked = side.join(hot, keys, "left").fillna({"n_salts": 1})
+        return marked.withColumn("salt", F.expr(salt)).drop("n_salts")
+
+    left = salted(many, f"pmod(xxhash64({id_column}), n_salts)").repartition(n_tasks, *keys, "salt")
+    right = salted(one, "explode(sequence(0L, n_salts - 1))")
+    return left.join(right.hint("merge"), [*keys, "salt"], how).drop("salt")
+
+
 def spread(rows: DataFrame, key: str) -> DataFrame:
     """Give every core a share of rows that are costly to process but lie in only a few files."""
     cores = rows.sparkSession.sparkContext.defaultParallelism

@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.functions.numbers import finite, is_finite
-from shelfcast.operators.distribution import cluster_unless_hot, without_copies
-from shelfcast.schema import CODE, DATE, PRICE, SALES, SITE, SKU, SKU_SERIES
+from shelfcast.operators.distribution import cluster_unless_hot, fits_broadcast, without_copies
+from shelfcast.schema import CODE, DATE, PRICE, SALES, SERIES, SITE, SKU, SKU_SERIES
 
 
 def _requirements() -> dict[str, Column]:
@@ -31,11 +31,6 @@ def usable_lines(lines: DataFrame) -> DataFrame:
     return lines.withColumn(DATE, F.col("ts").cast("date"))
 
 
-def coded_lines(lines: DataFrame, sku_codes: DataFrame) -> DataFrame:
-    """The usable lines of SKUs that are in the dictionary, each with its code."""
-    return usable_lines(lines).join(sku_codes, SKU)
-
-
 def rejected_lines(lines: DataFrame, sku_codes: DataFrame | None = None) -> DataFrame:
     """The lines that do not count, once each, with a `reason`.
 
@@ -82,3 +77,15 @@ def daily_totals(usable: DataFrame, keys: Sequence[str], **counted: Column) -> D
             *(F.count_if(name).alias(name) for name in counted),
         )
     )
+
+
+def coded_totals(lines: DataFrame, sku_codes: DataFrame) -> DataFrame:
+    """Daily totals by site and SKU code, for the SKUs that the dictionary lists.
+
+    A small dictionary is applied first, so that the totals come out partitioned by coded series.
+    A large one takes a shuffle, and so is joined only once the lines have been added up.
+    """
+    usable = usable_lines(lines)
+    if fits_broadcast(sku_codes.count()):
+        return daily_totals(usable.join(F.broadcast(sku_codes), SKU), SERIES)
+    return daily_totals(usable, SKU_SERIES).join(sku_codes, SKU).drop(SKU)

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.frequency import FREQUENCIES, Frequency
+from shelfcast.operators.distribution import fan_out
 from shelfcast.schema import CODE, FREQUENCY, REQUEST_FIELDS, SERIES, SKU
 
 
@@ -35,6 +36,7 @@ def with_answers(coded: DataFrame, answers: DataFrame) -> DataFrame:
     `answers` has one row per frequency and series, so a question is worked out once however
     often it is asked, and no request affects another.
     """
-    status = F.coalesce("problem", "status", F.lit("no_series"))
-    answered = coded.join(answers, [FREQUENCY, *SERIES], "left")
-    return answered.withColumn("status", status).drop("problem")
+    sound = coded.where(F.isnull("problem")).drop("problem")
+    answered = fan_out(sound, answers, [FREQUENCY, *SERIES], "request_id", "left")
+    refused = coded.where(F.isnotnull("problem")).withColumnRenamed("problem", "status")
+    return answered.fillna({"status": "no_series"}).unionByName(refused, allowMissingColumns=True)

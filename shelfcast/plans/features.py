@@ -12,10 +12,10 @@ from shelfcast.operators.collection import as_documents, current_rows
 from shelfcast.operators.covariates import RetailCalendar
 from shelfcast.operators.distribution import sized_for_join, without_copies
 from shelfcast.operators.future import series_ends
-from shelfcast.operators.lines import coded_lines, daily_totals, rejected_lines
+from shelfcast.operators.lines import coded_totals, rejected_lines, usable_lines
 from shelfcast.operators.sku_codes import assign_codes, extend_codes, sold_skus
 from shelfcast.runtime import map_together, materialize, together
-from shelfcast.schema import DATE, LOAD_ID, PRICE, SERIES
+from shelfcast.schema import DATE, LOAD_ID, PRICE, SERIES, SKU
 from shelfcast.sources.json_bodies import parse_changes
 from shelfcast.workspace import Inputs, Workspace
 
@@ -45,7 +45,7 @@ def _build_collection(
     lines, sku_codes = work.read("order_lines"), work.read("sku_codes")
 
     def build() -> DataFrame:
-        totals = daily_totals(coded_lines(lines, sku_codes), SERIES)
+        totals = coded_totals(lines, sku_codes)
         return work.publish_collection(frequency.table, derive(totals, work.calendar()))
 
     collection, _ = together(
@@ -87,14 +87,16 @@ def refresh_daily_features(
     """
     work = Workspace(spark, inputs, output)
     lines, sku_codes = work.read("order_lines"), work.read("sku_codes")
-    coded = coded_lines(lines, sku_codes)
     collection, totals = together(
-        spark, lambda: work.collection_copy(DAILY), lambda: materialize(daily_totals(coded, SERIES))
+        spark,
+        lambda: work.collection_copy(DAILY),
+        lambda: coded_totals(lines, sku_codes),
     )
     ends = materialize(series_ends(current_rows(collection.read(), [PRICE])))
 
     def set_aside() -> None:
         last_dates = sized_for_join(ends.select(*SERIES, "last_date"))
+        coded = usable_lines(lines).join(sku_codes, SKU)
         overdue = coded.join(last_dates, SERIES).where(f"{DATE} <= last_date")
         overdue = overdue.selectExpr(*lines.columns, "'already_stored' AS reason")
         rejected = rejected_lines(lines, sku_codes).unionByName(without_copies(overdue, "line_id"))

@@ -1,13 +1,11 @@
 """Jobs that turn raw text into typed rows and set aside what cannot be used."""
 
-from collections.abc import Mapping
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.operators.distribution import without_copies
 from shelfcast.schema import FEATURE_COLUMNS, REQUEST_FIELDS
-from shelfcast.sources import csv_exports
+from shelfcast.sources.csv_exports import EXPORT_TYPES, FILE_COLUMNS
 from shelfcast.sources.json_bodies import parse_documents, parse_requests
 from shelfcast.workspace import Inputs, Workspace
 
@@ -41,11 +39,5 @@ def scan_csv(spark: SparkSession, inputs: Inputs, output: str | None = None) ->
     `export_rows`, with lines that lack a valid code or date in quarantine.
     """
     work = Workspace(spark, inputs, output)
-    if isinstance(inputs, Mapping) and "csv_folder" in inputs:
-        lines = csv_exports.lines_of_folder(spark, work.location("csv_folder"))
-    else:
-        lines = csv_exports.lines_of_texts(work.read("csv_files"))
-    parsed = csv_exports.parse_lines(lines)
-    stored = work.publish_parsed("export_rows", parsed, F.col("is_usable"), raw="line")
-    accepted = stored.where("shelf = 'accepted'")
-    return accepted.select(*csv_exports.FILE_COLUMNS, *csv_exports.EXPORT_TYPES)
+    stored = work.publish_parsed("export_rows", work.export_rows(), F.col("is_usable"), raw="line")
+    return stored.where("shelf = 'accepted'").select(*FILE_COLUMNS, *EXPORT_TYPES)

@@ -143,5 +143,5 @@ def frequent_requests(spark: SparkSession, inputs: Inputs, one_in: int = 200) ->
     Reads request_log. A question qualifies with at least one in `one_in` valid requests.
     """
     log = Workspace(spark, inputs).read("request_log").drop("sent_at")
-    valid = parse_requests(without_copies(log, "request_id")).where("status = 'valid'")
-    return workload.frequent_questions(valid, one_in)
+    bodies = without_copies(log, "request_id").groupBy("body").count()
+    return workload.frequent_questions(parse_requests(bodies).where("status = 'valid'"), one_in)

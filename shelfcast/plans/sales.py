@@ -10,7 +10,7 @@ from shelfcast.operators.covariates import (
 )
 from shelfcast.operators.grid import fill_gaps, weekly_totals
 from shelfcast.operators.lines import daily_totals, selling_days, usable_lines
-from shelfcast.schema import DATE, PRICE, SKU, SKU_SERIES
+from shelfcast.schema import CODE, DATE, PRICE, SKU_SERIES
 from shelfcast.workspace import Inputs, Workspace
 
 
@@ -80,6 +80,5 @@ def promotion_flag(spark: SparkSession, inputs: Inputs) -> DataFrame:
     Reads order_lines, sku_codes and promotions. A SKU without a code is never on promotion.
     """
     work = Workspace(spark, inputs)
-    days = selling_days(work.read("order_lines")).join(work.read("sku_codes"), SKU, "left")
-    flagged = with_promotion_flag(days, work.read("promotions"))
-    return flagged.select(*SKU_SERIES, DATE, "is_promotion")
+    promotions = work.read("promotions").join(work.read("sku_codes"), CODE)
+    return with_promotion_flag(selling_days(work.read("order_lines")), promotions, keys=SKU_SERIES)

@@ -11,6 +11,7 @@ from shelfcast.frequency import DAILY, PRESPLIT_FREQUENCIES, WEEKLY, Frequency
 from shelfcast.functions.numbers import round_clamp, total_units
 from shelfcast.models.scoring import with_predictions
 from shelfcast.operators.collection import training_sales
+from shelfcast.operators.distribution import fan_out
 from shelfcast.operators.presplit import paired_periods, presplit_windows
 from shelfcast.operators.requests import requests_for, with_answers, with_sku_codes
 from shelfcast.operators.responses import (
@@ -21,7 +22,6 @@ from shelfcast.operators.responses import (
     with_shelf,
 )
 from shelfcast.operators.windows import holdout_windows, select_series
-from shelfcast.plans.ingest import scan_csv
 from shelfcast.runtime import materialize
 from shelfcast.schema import CODE, DATE, FREQUENCY, REQUEST_FIELDS, SALES, SERIES, SITE, SKU
 from shelfcast.workspace import Inputs, Workspace
@@ -56,7 +56,8 @@ def coded_requests(work: Workspace, required: Sequence[str] = REQUEST_FIELDS) ->
 def _answer_rows(work: Workspace, frequency: Frequency) -> DataFrame:
     requests = requests_for(coded_requests(work), frequency)
     answers = series_answers(work, frequency, requests).where("status = 'ok'")
-    rows = requests.join(answers, SERIES).select("request_id", SITE, SKU, F.inline_outer("data"))
+    answered = fan_out(requests, answers, SERIES, "request_id", "inner")
+    rows = answered.select("request_id", SITE, SKU, F.inline_outer("data"))
     return rows.select("request_id", "date", SITE, SKU, SALES, "flag")
 
 
@@ -117,8 +118,8 @@ def presplit_forecast(spark: SparkSession, inputs: Inputs, output: str | None =
     `presplit_responses` as JSON. A request that cannot be answered gives no row.
     """
     work = Workspace(spark, inputs, output)
-    export_rows = scan_csv(spark, inputs, work.output)
-    requests = coded_requests(work, required=[SKU, FREQUENCY])
+    export_rows = work.export_rows().where("is_usable")
+    requests = coded_requests(work, required=[SKU, FREQUENCY]).where(F.isnull("problem"))
 
     def answers(frequency: Frequency) -> DataFrame:
         windows = presplit_windows(paired_periods(export_rows, frequency), frequency)
@@ -128,11 +129,9 @@ def presplit_forecast(spark: SparkSession, inputs: Inputs, output: str | None =
             history_entries(frequency).alias("last_30_data"),
         )
 
-    responses = (
-        requests.where(F.isnull("problem"))
-        .join(work.per_frequency(answers, PRESPLIT_FREQUENCIES), [FREQUENCY, CODE])
-        .select("request_id", "pred_data", "last_30_data")
-    )
+    by_series = work.per_frequency(answers, PRESPLIT_FREQUENCIES)
+    answered = fan_out(requests, by_series, [FREQUENCY, CODE], "request_id", "inner")
+    responses = answered.select("request_id", "pred_data", "last_30_data")
     return work.publish("presplit_responses", responses, file_format="json")
 
 

@@ -16,7 +16,6 @@ from shelfcast.operators.presplit import paired_periods, presplit_examples
 from shelfcast.operators.responses import flagged_timeline
 from shelfcast.operators.windows import holdout_windows
 from shelfcast.plans.features import build_daily_features
-from shelfcast.plans.ingest import scan_csv
 from shelfcast.runtime import cached, small_table, together
 from shelfcast.schema import SALES, SERIES
 from shelfcast.workspace import Inputs, Workspace
@@ -92,7 +91,7 @@ def train_presplit_models(
     Reads csv_files (or csv_folder). Only the sales in training files reach the fit.
     """
     work = Workspace(spark, inputs, output)
-    export_rows = scan_csv(spark, inputs, work.output)
+    export_rows = work.export_rows().where("is_usable")
 
     def train(frequency: Frequency) -> DataFrame:
         examples = presplit_examples(paired_periods(export_rows, frequency), frequency)

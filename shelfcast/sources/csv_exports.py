@@ -94,7 +94,8 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     decimals = [name for name, kind in EXPORT_TYPES.items() if kind == "double"]
     return (
         lines.where(F.btrim("line", F.lit(BLANKS)) != "")
-        .withColumn("fields", split_fields(F.col("line")))
+        # The generator keeps later filters from being pushed below it and splitting once more.
+        .withColumn("fields", F.explode(F.array(split_fields(F.col("line")))))
         .selectExpr(*FILE_COLUMNS, "line", *texts)
         .selectExpr(*FILE_COLUMNS, "line", *values)
         .withColumns({name: finite(name) for name in decimals})

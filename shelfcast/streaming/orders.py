@@ -3,20 +3,18 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfcast.analysis.errors import tracking_signals
 from shelfcast.frequency import DAILY
 from shelfcast.operators.collection import as_documents
 from shelfcast.operators.distribution import sized_for_join
 from shelfcast.operators.features import revised_features
-from shelfcast.operators.grid import series_so_far
-from shelfcast.operators.lines import coded_lines, daily_totals, rejected_lines, usable_lines
+from shelfcast.operators.lines import daily_totals, rejected_lines, usable_lines
 from shelfcast.plans.planning import future_steps
-from shelfcast.schema import DATE, LOAD_ID, PERIOD_KEY, SALES, SERIES, SKU_SERIES
+from shelfcast.schema import DATE, LOAD_ID, PERIOD_KEY, SALES, SERIES, SKU, SKU_SERIES
 from shelfcast.streaming.runner import appending, run_queries, upserting
 from shelfcast.workspace import Inputs, Workspace
 
-# The customary limit of a tracking signal: cumulative error in mean absolute errors.
-TRACKING_LIMIT = 4
-
+SKU_DAY = [*SKU_SERIES, DATE]
 TRACKING_SCHEMA = (
     "site_id string, product_item_sku_id_encoded bigint, step int, creation_date date, "
     "forecast bigint, actual double, cumulative_error double, is_alert boolean"
@@ -34,7 +32,7 @@ def stream_daily_rollup(
     lines = work.stream("order_lines")
     is_late = F.col("received_at").cast("date") > F.col(DATE)
     totals = daily_totals(usable_lines(lines), SKU_SERIES, n_late=is_late)
-    table = work.table("daily_totals", totals.schema, key=[*SKU_SERIES, DATE])
+    table = work.table("daily_totals", totals.schema, key=SKU_DAY)
     run_queries(
         work,
         every,
@@ -44,8 +42,8 @@ def stream_daily_rollup(
     return table.read()
 
 
-def _of_changed_series(rows: DataFrame, changed: DataFrame) -> DataFrame:
-    return rows.join(sized_for_join(changed.select(*SERIES).distinct()), SERIES, "left_semi")
+def _of_changed_series(rows: DataFrame, changed: DataFrame, keys: list[str]) -> DataFrame:
+    return rows.join(sized_for_join(changed.select(*keys).distinct()), keys, "left_semi")
 
 
 def stream_daily_features(
@@ -54,40 +52,23 @@ def stream_daily_features(
     """Keep the daily feature collection current, revising later days when a late line arrives.
 
     Streams order_lines, and reads sku_codes, holiday_dates and promotions. Upserts
-    `coded_totals` and, for the series and days that a batch affects, `daily_features`.
+    `feature_totals` and, for the series and days that a batch affects, `daily_features`.
     """
     work = Workspace(spark, inputs, output)
-    calendar = work.calendar()
-    totals = daily_totals(coded_lines(work.stream("order_lines"), work.read("sku_codes")), SERIES)
-    stored_totals = work.table("coded_totals", totals.schema, key=PERIOD_KEY)
+    sku_codes, calendar = work.read("sku_codes"), work.calendar()
+    totals = daily_totals(usable_lines(work.stream("order_lines")), SKU_SERIES)
+    stored_totals = work.table("feature_totals", totals.schema, key=SKU_DAY)
     collection = work.written(DAILY.table)
 
     def revise(changed: DataFrame) -> None:
-        series = _of_changed_series(stored_totals.read(), changed)
-        collection.upsert(as_documents(revised_features(series, changed, calendar)))
+        series = _of_changed_series(stored_totals.read(), changed, SKU_SERIES).join(sku_codes, SKU)
+        revised = revised_features(series, changed.join(sku_codes, SKU), calendar)
+        collection.upsert(as_documents(revised))
 
-    run_queries(work, every, coded_totals=upserting(totals, stored_totals, then=revise))
+    run_queries(work, every, feature_totals=upserting(totals, stored_totals, then=revise))
     return collection.read().drop(LOAD_ID)
 
 
-def tracking_signals(steps: DataFrame) -> DataFrame:
-    """Accumulate `forecast` minus `actual` along each series, and mark a persistent lean."""
-    so_far = series_so_far(SERIES)
-    error = F.col("forecast") - F.col("actual")
-    cumulative = F.sum(error).over(so_far)
-    # Multiplying by the step in place of dividing keeps an exact tie exact.
-    is_alert = F.abs(cumulative) * F.col("step") > TRACKING_LIMIT * F.sum(F.abs(error)).over(so_far)
-    return steps.select(
-        *SERIES,
-        "step",
-        DATE,
-        "forecast",
-        "actual",
-        cumulative.alias("cumulative_error"),
-        is_alert.alias("is_alert"),
-    )
-
-
 def stream_forecast_tracking(
     spark: SparkSession, inputs: Inputs, output: str | None = None, every: str | None = None
 ) -> DataFrame:
@@ -102,17 +83,19 @@ def stream_forecast_tracking(
         unsold = future_steps(work, DAILY).selectExpr("*", f"{SALES} AS forecast", "0D AS actual")
         tracking.replace(tracking_signals(unsold))
 
-    # Only lines of forecast days enter the state, so it stops growing when the horizon is over.
-    lines = coded_lines(work.stream("order_lines"), work.read("sku_codes"))
-    last_full_state = tracking.read(as_of=tracking.live_versions()[0])
-    forecast_days = sized_for_join(last_full_state.select(*PERIOD_KEY))
-    totals = daily_totals(lines.join(forecast_days, PERIOD_KEY, "left_semi"), SERIES)
-    sales = totals.select(*PERIOD_KEY, SALES)
+    # Only lines within the forecast dates enter the state, so it stops growing after the last.
+    first_day, last_day = tracking.read().agg(F.min(DATE), F.max(DATE)).first()
+    if first_day is None:
+        return tracking.read()
+    lines = usable_lines(work.stream("order_lines")).where(F.col(DATE).between(first_day, last_day))
+    sales = daily_totals(lines, SKU_SERIES).select(*SKU_DAY, SALES)
+    sku_codes = work.read("sku_codes")
 
     def track(changed: DataFrame) -> None:
-        steps = _of_changed_series(tracking.read(), changed).join(changed, PERIOD_KEY, "left")
+        sold = changed.join(sku_codes, SKU)
+        steps = _of_changed_series(tracking.read(), sold, SERIES).join(sold, PERIOD_KEY, "left")
         tracking.upsert(tracking_signals(steps.withColumn("actual", F.coalesce(SALES, "actual"))))
 
-    stored_sales = work.table("tracked_sales", sales.schema, key=PERIOD_KEY)
+    stored_sales = work.table("tracked_sales", sales.schema, key=SKU_DAY)
     run_queries(work, every, tracked_sales=upserting(sales, stored_sales, then=track))
     return tracking.read()

@@ -6,6 +6,7 @@ from contextlib import ExitStack, contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from shelfcast.operators.distribution import task_count
 from shelfcast.sources.versioned import VersionedTable
 from shelfcast.workspace import Workspace
 
@@ -23,9 +24,11 @@ POLL_SECONDS = 1
 @contextmanager
 def _state_defaults(spark: SparkSession) -> Iterator[None]:
     """Apply the state settings that the session leaves open; a query copies them as it starts."""
-    unset = [name for name in STATE_SETTINGS if spark.conf.get(name, None) is None]
+    # State partitions are never merged at run time, so Spark's default of 200 suits few clusters.
+    defaults = STATE_SETTINGS | {"spark.sql.shuffle.partitions": str(task_count(spark))}
+    unset = [name for name in defaults if spark.conf.get(name, None) is None]
     for name in unset:
-        spark.conf.set(name, STATE_SETTINGS[name])
+        spark.conf.set(name, defaults[name])
     try:
         yield
     finally:

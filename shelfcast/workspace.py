@@ -14,6 +14,7 @@ from shelfcast.operators.collection import as_documents
 from shelfcast.operators.covariates import RetailCalendar
 from shelfcast.runtime import map_together, scratch_folder, together
 from shelfcast.schema import FREQUENCY, LOAD_ID
+from shelfcast.sources.csv_exports import lines_of_folder, lines_of_texts, parse_lines
 from shelfcast.sources.tables import read_table, stream_table, versioned_table
 from shelfcast.sources.versioned import VersionedTable
 
@@ -45,6 +46,12 @@ class Workspace:
         """An input table as a stream."""
         return stream_table(self.spark, table, self.location(table))
 
+    def export_rows(self) -> DataFrame:
+        """The parsed lines of the CSV exports: from csv_folder if it is given, else csv_files."""
+        if isinstance(self.inputs, Mapping) and "csv_folder" in self.inputs:
+            return parse_lines(lines_of_folder(self.spark, self.location("csv_folder")))
+        return parse_lines(lines_of_texts(self.read("csv_files")))
+
     def calendar(self) -> RetailCalendar:
         """The holiday and promotion inputs."""
         return RetailCalendar(self.read("holiday_dates"), self.read("promotions"))

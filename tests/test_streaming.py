@@ -63,7 +63,7 @@ def test_daily_totals(spark, arrivals):
 
 
 def test_daily_features(arrivals):
-    arrivals.replay("stream_daily_features", "order_lines", fail_after_writing="coded_totals")
+    arrivals.replay("stream_daily_features", "order_lines", fail_after_writing="feature_totals")
 
 
 def test_forecast_tracking(arrivals):
