@@ -1,7 +1,9 @@
 """Keeping work evenly spread: hot keys, copies, checked broadcasts and long sorted runs."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -58,11 +60,18 @@ def greatest_per_key(
 def without_copies(deliveries: DataFrame, id_column: str) -> DataFrame:
     """One row per id, where rows that share an id are equal in every column.
 
-    A stream remembers every id, because a copy may come however late.
+    A stream remembers every id, because a copy may come however late. Unlike `distinct`, that
+    does not combine copies before the shuffle, so they are first thinned out where they are read.
     """
-    if deliveries.isStreaming:
-        return deliveries.dropDuplicates([id_column])
-    return deliveries.distinct()
+    if not deliveries.isStreaming:
+        return deliveries.distinct()
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            _, first_of_id = np.unique(batch[id_column].to_numpy(), return_index=True)
+            yield batch.take(first_of_id)
+
+    return deliveries.mapInArrow(thin_out, deliveries.schema).dropDuplicates([id_column])
 
 
 def fits_broadcast(n_rows: int) -> bool:
@@ -73,7 +82,7 @@ def fits_broadcast(n_rows: int) -> bool:
 def sized_for_join(rows: DataFrame, n_rows: int | None = None) -> DataFrame:
     """Mark a narrow join side for broadcast if its row count allows, else for a shuffle join.
 
-    Rows are counted unless `n_rows` is given, so pass a materialized table.
+    Rows are counted unless `n_rows` is given, so they should be cheap to compute twice.
     """
     n_rows = rows.count() if n_rows is None else n_rows
     return rows.hint("broadcast" if fits_broadcast(n_rows) else "merge")

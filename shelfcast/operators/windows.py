@@ -31,8 +31,11 @@ from shelfcast.schema import DATE, MEASURES, SALES, SERIES
 
 
 def select_series(rows: DataFrame, wanted: DataFrame) -> DataFrame:
-    """Keep the rows of the series that `wanted` names. Series go by key, never by position."""
-    return rows.join(wanted.select(*SERIES).distinct(), SERIES, "left_semi")
+    """Keep the rows of the series that `wanted` names by site and code.
+
+    If they are few enough to broadcast, Spark pushes this below any aggregation, into the scan.
+    """
+    return rows.join(sized_for_join(wanted.select(*SERIES).distinct()), SERIES, "left_semi")
 
 
 def training_ends(

@@ -127,7 +127,7 @@ def upsert_feature_documents(
     and `documents` with the unusable ones in quarantine.
     """
     work = Workspace(spark, inputs, output)
-    parsed = parse_changes(without_copies(work.read("document_feed").drop("sent_at"), "feed_id"))
+    parsed = parse_changes(work.messages("document_feed", "feed_id"))
     stored = work.publish_parsed("documents", parsed, F.col("status") == "ok", raw="body")
 
     def merge(frequency: Frequency) -> DataFrame:

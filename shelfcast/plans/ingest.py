@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.operators.distribution import without_copies
 from shelfcast.schema import FEATURE_COLUMNS, REQUEST_FIELDS
 from shelfcast.sources.csv_exports import EXPORT_TYPES, FILE_COLUMNS
 from shelfcast.sources.json_bodies import parse_documents, parse_requests
@@ -16,7 +15,7 @@ def validate_requests(spark: SparkSession, inputs: Inputs, output: str | None =
     Reads request_log. Writes `requests`, with rejected ones and their bodies in quarantine.
     """
     work = Workspace(spark, inputs, output)
-    parsed = parse_requests(without_copies(work.read("request_log").drop("sent_at"), "request_id"))
+    parsed = parse_requests(work.messages("request_log", "request_id"))
     stored = work.publish_parsed("requests", parsed, F.col("status") == "valid", raw="body")
     return stored.select("request_id", *REQUEST_FIELDS, "status")
 
@@ -27,7 +26,7 @@ def scan_documents(spark: SparkSession, inputs: Inputs, output: str | None = Non
     Reads document_feed. Writes `documents`, with unusable ones and their bodies in quarantine.
     """
     work = Workspace(spark, inputs, output)
-    parsed = parse_documents(without_copies(work.read("document_feed").drop("sent_at"), "feed_id"))
+    parsed = parse_documents(work.messages("document_feed", "feed_id"))
     stored = work.publish_parsed("documents", parsed, F.col("status") == "ok", raw="body")
     return stored.select("feed_id", "collection_name", "status", *FEATURE_COLUMNS)
 

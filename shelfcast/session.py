@@ -9,8 +9,11 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     # Split a hot join partition even when that costs the next operator a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Recording the Python call site of every column expression triples the time to build a plan.
+    # Call sites of column expressions and formatted plan texts are slow to record.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.ui.explainMode": "simple",
+    # Streams and iterative jobs run the same generated code again; keep it compiled.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 

@@ -12,6 +12,7 @@ from shelfcast.models.ensemble import TreeEnsemble
 from shelfcast.models.registry import ModelRegistry, load_model
 from shelfcast.operators.collection import as_documents
 from shelfcast.operators.covariates import RetailCalendar
+from shelfcast.operators.distribution import spread, without_copies
 from shelfcast.runtime import map_together, scratch_folder, together
 from shelfcast.schema import FREQUENCY, LOAD_ID
 from shelfcast.sources.csv_exports import lines_of_folder, lines_of_texts, parse_lines
@@ -46,6 +47,10 @@ class Workspace:
         """An input table as a stream."""
         return stream_table(self.spark, table, self.location(table))
 
+    def messages(self, table: str, id_column: str) -> DataFrame:
+        """An input table of JSON bodies with each delivered once, spread out for parsing."""
+        return spread(without_copies(self.read(table).drop("sent_at"), id_column), id_column)
+
     def export_rows(self) -> DataFrame:
         """The parsed lines of the CSV exports: from csv_folder if it is given, else csv_files."""
         if isinstance(self.inputs, Mapping) and "csv_folder" in self.inputs:
