@@ -7,15 +7,10 @@ from pyspark.sql import functions as F
 
 from shelfcast.models.arrays import as_lists, by_row
 from shelfcast.models.ensemble import TreeEnsemble
-from shelfcast.operators.lags import INPUT_COLUMNS
+from shelfcast.operators.lags import INPUT_COLUMNS, feature_vector
 from shelfcast.schema import SALES
 
 
-def feature_vector() -> Column:
-    """An example's inputs as one array, in feature order."""
-    return F.concat(*INPUT_COLUMNS)
-
-
 def one_step_prediction(model: TreeEnsemble) -> Column:
     """The model's value for each example, from stored inputs alone."""
 

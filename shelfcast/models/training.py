@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from shelfcast.frequency import Frequency
 from shelfcast.models.ensemble import ModelInput, Node, Tree, TreeEnsemble, model_inputs
-from shelfcast.models.scoring import feature_vector, one_step_prediction
+from shelfcast.models.scoring import one_step_prediction
+from shelfcast.operators.lags import feature_vector
 from shelfcast.runtime import cached, map_together, scratch_folder
 from shelfcast.schema import SALES
 

@@ -139,17 +139,33 @@ def grid_profile(collection: DataFrame, frequency: Frequency) -> DataFrame:
     )
 
 
-def recent_rows(collection: DataFrame, frequency: Frequency, n_dates: int) -> DataFrame:
-    """Current rows for at least the last `n_dates` dates of each series.
+def recent_rows(
+    collection: DataFrame, frequency: Frequency, n_dates: int, plus_holdout: bool = False
+) -> DataFrame:
+    """Current rows for at least the last `n_dates` dates of each series, with `is_holdout`.
 
-    A pass over the keys finds the blocks of days that hold them, so older rows are never sorted.
+    With `plus_holdout`, the held-out dates come on top of that number. A pass over the keys finds
+    the blocks of days that hold them all, so older rows are never sorted.
     """
-    newest_first = Window.partitionBy(*SERIES).orderBy(F.desc("block"))
-    n_later = F.sum("n_dates").over(newest_first) - F.col("n_dates")
-    blocks = _date_blocks(collection, frequency).withColumn("n_later", n_later)
-    wanted = materialize(blocks.where(f"n_later < {n_dates}").select(*SERIES, "block", "n_rows"))
+    series = Window.partitionBy(*SERIES)
+    n_later = F.sum("n_dates").over(series.orderBy(F.desc("block"))) - F.col("n_dates")
+    blocks = _date_blocks(collection, frequency).select(
+        *SERIES,
+        "block",
+        "n_rows",
+        n_later.alias("n_later"),
+        F.floor(F.sum("n_dates").over(series) / HOLDOUT_DIVISOR).alias("n_holdout"),
+    )
+    n_wanted = F.col("n_holdout") + n_dates if plus_holdout else n_dates
+    wanted = materialize(blocks.where(F.col("n_later") < n_wanted))
     n_blocks, n_hot = wanted.selectExpr("count(*)", f"count_if(n_rows > {HOT_MIN_ROWS})").first()
+
     rows = collection.withColumn("block", date_block(DATE, BLOCK_DAYS)).join(
-        sized_for_join(wanted, n_blocks), [*SERIES, "block"], "left_semi"
+        sized_for_join(wanted.drop("n_rows", "n_later"), n_blocks), [*SERIES, "block"]
+    )
+    n_after = F.count("*").over(whole_series(SERIES)) - F.row_number().over(by_date(SERIES))
+    return (
+        _latest_loads(rows, is_hot=n_hot > 0)
+        .withColumn("is_holdout", n_after < F.col("n_holdout"))
+        .drop("block", "n_holdout")
     )
-    return _latest_loads(rows.drop("block"), is_hot=n_hot > 0)

@@ -113,7 +113,9 @@ def fan_out(
 def spread(rows: DataFrame, key: str) -> DataFrame:
     """Give every core a share of rows that are costly to process but lie in only a few files."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores, key) if len(rows.inputFiles()) < cores else rows
+    # Counted in the JVM, because fetching the names costs one call per file.
+    n_files = len(rows._jdf.inputFiles())
+    return rows.repartition(cores, key) if n_files < cores else rows
 
 
 def sorted_slices(rows: DataFrame, order_by: Sequence[str]) -> DataFrame:

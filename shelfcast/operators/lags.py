@@ -2,16 +2,22 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
 from shelfcast.frequency import Frequency
 from shelfcast.functions.numbers import covariate_vector, finite
-from shelfcast.operators.collection import current_rows, in_last_part
+from shelfcast.operators.collection import current_rows, in_last_part, recent_rows
 from shelfcast.schema import DATE, PERIOD_KEY, SALES, SERIES
 
 INPUT_COLUMNS = ["sales_lags", "future_covariates", "past_covariates"]
 
 
+def feature_vector() -> Column:
+    """An example's inputs as one array, in feature order."""
+    return F.concat(*INPUT_COLUMNS)
+
+
 def _earlier(column: str, periods: int, keys: Sequence[str], frequency: Frequency) -> str:
     """SQL for the column's value exactly `periods` periods before the row's date, or null."""
     series = f"PARTITION BY {', '.join(keys)} ORDER BY {DATE}"
@@ -44,13 +50,44 @@ def lag_examples(periods: DataFrame, keys: Sequence[str], frequency: Frequency)
     )
 
 
-def collection_examples(collection: DataFrame, frequency: Frequency) -> DataFrame:
-    """The examples in a stored collection, with `is_holdout` for each series' last tenth."""
-    periods = current_rows(collection).select(
+def _stored_examples(rows: DataFrame, frequency: Frequency) -> DataFrame:
+    periods = rows.select(
         *PERIOD_KEY,
         finite(SALES).alias(SALES),
         covariate_vector().alias("covariates"),
-        in_last_part(SERIES).alias("is_holdout"),
+        "is_holdout",
     )
     examples = lag_examples(periods, SERIES, frequency)
     return examples.select(*PERIOD_KEY, SALES, *INPUT_COLUMNS, "is_holdout")
+
+
+def collection_examples(collection: DataFrame, frequency: Frequency) -> DataFrame:
+    """The examples in a stored collection, with `is_holdout` for each series' last tenth."""
+    rows = current_rows(collection).withColumn("is_holdout", in_last_part(SERIES))
+    return _stored_examples(rows, frequency)
+
+
+def holdout_crossings(collection: DataFrame, frequency: Frequency) -> DataFrame:
+    """Per series, the first held-out example that comes one period after a training example.
+
+    The result has the feature vectors of both, as `previous` and `current`.
+    """
+    reach = (frequency.longest_lag + 1) * frequency.days
+    rows = recent_rows(collection, frequency, reach, plus_holdout=True)
+    # Sorting weeks by weekday first keeps rows a period apart together, despite off-grid dates.
+    order = [DATE] if frequency.days == 1 else [F.weekday(DATE), DATE]
+    in_order = Window.partitionBy(*SERIES).orderBy(*order)
+    crosses = (
+        F.col("is_holdout")
+        & ~F.lag("is_holdout").over(in_order)
+        & (F.datediff(DATE, F.lag(DATE).over(in_order)) == frequency.days)
+    )
+    return (
+        _stored_examples(rows, frequency)
+        .select(*PERIOD_KEY, "is_holdout", feature_vector().alias("current"))
+        .withColumns({"previous": F.lag("current").over(in_order), "crosses": crosses})
+        .where("crosses")
+        .groupBy(*SERIES)
+        .agg(F.min_by(F.struct(DATE, "previous", "current"), DATE).alias("earliest"))
+        .select(*SERIES, "earliest.*")
+    )

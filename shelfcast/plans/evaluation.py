@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.analysis import errors
 from shelfcast.frequency import Frequency
-from shelfcast.models.attribution import explain_changes, holdout_crossings
+from shelfcast.models.attribution import explain_changes
 from shelfcast.models.scoring import with_predictions, with_residuals
-from shelfcast.operators.lags import collection_examples
+from shelfcast.operators.lags import collection_examples, holdout_crossings
 from shelfcast.operators.windows import backtest_windows
 from shelfcast.plans.serving import holdout_steps
 from shelfcast.runtime import together
@@ -83,9 +83,6 @@ def sales_anomalies(spark: SparkSession, inputs: Inputs) -> DataFrame:
 def explain_forecasts(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Split the change from each series' last training prediction to the next among its inputs."""
     work = Workspace(spark, inputs)
-
-    def explain(frequency: Frequency) -> DataFrame:
-        examples, model = work.prepared_with_model(collection_examples, frequency)
-        return explain_changes(holdout_crossings(examples, frequency), model)
-
-    return work.per_frequency(explain)
+    return work.per_frequency(
+        lambda frequency: explain_changes(*work.prepared_with_model(holdout_crossings, frequency))
+    )

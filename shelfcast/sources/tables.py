@@ -3,6 +3,7 @@
 from pathlib import PurePosixPath
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from shelfcast.schema import PERIOD_KEY, TABLE_SCHEMAS
 from shelfcast.sources.files import Files
@@ -23,6 +24,18 @@ def _file_format(location: str) -> str:
     return FORMAT_BY_SUFFIX.get(PurePosixPath(location).suffix, "parquet")
 
 
+def _read_files(spark: SparkSession, name: str, location: str) -> DataFrame:
+    declared, file_format = StructType.fromDDL(TABLE_SCHEMAS[name]), _file_format(location)
+    if file_format == "json":
+        return spark.read.load(location, file_format, declared, **STRICT_READ)
+    # Imposing the schema would turn a missing column into nulls, and answers into silence.
+    found = spark.read.load(location, file_format, **STRICT_READ)
+    missing = [column for column in declared.names if column not in found.columns]
+    if missing:
+        raise ValueError(f"{location} cannot be read as {name}: it lacks {', '.join(missing)}")
+    return found.to(declared)
+
+
 def versioned_table(spark: SparkSession, name: str, location: str) -> VersionedTable:
     """The versioned form of a declared table, in which jobs write it for other jobs to read."""
     return VersionedTable(spark, location, TABLE_SCHEMAS[name], UPSERT_KEYS.get(name, ()))
@@ -38,7 +51,7 @@ def read_table(spark: SparkSession, name: str, location: str) -> DataFrame:
         return reader.schema(TABLE_SCHEMAS[name]).load()
     written = versioned_table(spark, name, location)
     if not written.started_versions():
-        return spark.read.load(location, _file_format(location), written.schema, **STRICT_READ)
+        return _read_files(spark, name, location)
     if not written.live_versions():
         raise FileNotFoundError(f"No write of {name} to {location} has finished")
     return written.read()

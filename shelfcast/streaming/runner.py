@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterator
 from contextlib import ExitStack, contextmanager
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
@@ -20,20 +21,20 @@ STATE_SETTINGS = {
 }
 POLL_SECONDS = 1
 
+_settings_lock = Lock()
+
 
 @contextmanager
 def _state_defaults(spark: SparkSession) -> Iterator[None]:
     """Apply the state settings that the session leaves open; a query copies them as it starts."""
     # State partitions are never merged at run time, so Spark's default of 200 suits few clusters.
     defaults = STATE_SETTINGS | {"spark.sql.shuffle.partitions": str(task_count(spark))}
-    unset = [name for name in defaults if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, defaults[name])
-    try:
+    with _settings_lock, ExitStack() as restore:
+        for name, value in defaults.items():
+            if spark.conf.get(name, None) is None:
+                spark.conf.set(name, value)
+                restore.callback(spark.conf.unset, name)
         yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)
 
 
 def upserting(

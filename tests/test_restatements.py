@@ -1,5 +1,7 @@
 """Every job that SQL can restate gives the same rows as that SQL does in DuckDB."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from shelfcast.cli import jobs
@@ -10,16 +12,41 @@ from tests.comparing import assert_same_rows, restated
 RESTATED_JOBS = sorted(set(jobs()) & restated_names())
 
 
-@pytest.mark.parametrize("name", RESTATED_JOBS)
-def test_on_awkward_tables(spark, awkward_tables, name):
-    expected = restated(name, awkward_tables)
-    assert expected.num_rows > 0
-    assert_same_rows(jobs()[name](spark, awkward_tables), expected)
+@pytest.fixture(scope="module")
+def results(request, spark):
+    """The pending result of each selected job and set of tables.
+
+    On tables this small a job keeps about one core busy, so several run ahead of their tests.
+    """
+
+    def run(job, folder):
+        return jobs()[job](spark, folder).toArrow()
+
+    selected = request.session.items
+    cases = [item.callspec.params for item in selected if "results" in item.fixturenames]
+    pool = ThreadPoolExecutor(4)
+    yield {
+        (case["job"], case["tables"]): pool.submit(
+            run, case["job"], request.getfixturevalue(case["tables"])
+        )
+        for case in cases
+    }
+    pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("name", RESTATED_JOBS)
-def test_on_sample_tables(spark, small_tables, name):
-    assert_same_rows(jobs()[name](spark, small_tables), restated(name, small_tables))
+@pytest.mark.parametrize("job", RESTATED_JOBS)
+@pytest.mark.parametrize("tables", ["awkward_tables", "small_tables"])
+def test_a_job_matches_its_sql(request, results, job, tables):
+    expected = restated(job, request.getfixturevalue(tables))
+    if tables == "awkward_tables":
+        assert expected.num_rows > 0
+    assert_same_rows(results[job, tables].result(), expected)
+
+
+@pytest.mark.parametrize("job", sorted(set(jobs()) - {"tune_weekly_model"}))
+@pytest.mark.parametrize("tables", ["empty_tables"])
+def test_empty_tables_give_no_rows(results, job, tables):
+    assert results[job, tables].result().num_rows == 0
 
 
 @pytest.mark.parametrize(
@@ -45,21 +72,3 @@ def test_running_totals_carry_across_slices(spark, awkward_tables, name):
     sliced = spark.newSession()
     sliced.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     assert_same_rows(jobs()[name](sliced, awkward_tables), restated(name, awkward_tables))
-
-
-@pytest.mark.parametrize(
-    "name",
-    [
-        "forecast_responses",
-        "presplit_forecast",
-        "extend_sku_codes",
-        "refresh_daily_features",
-        "upsert_feature_documents",
-        "feature_drift",
-        "frequent_requests",
-        "stream_daily_features",
-        *sorted(set(jobs()) - restated_names() - {"tune_weekly_model"}),
-    ],
-)
-def test_empty_tables_give_no_rows(spark, empty_tables, name):
-    assert jobs()[name](spark, empty_tables).collect() == []

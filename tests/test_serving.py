@@ -119,6 +119,8 @@ def test_a_rerun_leaves_one_document_per_request(spark, shop, tmp_path):
 def test_a_failed_read_fails_the_job(spark, shop, tmp_path):
     with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
         daily_forecast(spark, locations(shop, daily_features=tmp_path / "absent"))
+    with pytest.raises(ValueError, match="lacks _id, site_id, creation_date"):
+        daily_forecast(spark, locations(shop, daily_features=f"{shop}/sku_codes.parquet"))
     # A deliberately broken file, made up for the test.
     (tmp_path / "broken.parquet").write_text("not parquet")
     with pytest.raises(Py4JJavaError, match="FAILED_READ_FILE"):
