@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from shelfcast.models.arrays import as_lists, by_row
 from shelfcast.models.ensemble import TreeEnsemble
-from shelfcast.operators.distribution import task_count
 from shelfcast.schema import COVARIATES, PRICE, ROLLING_PRICES, SERIES
 
 # Candidate paths that a task weighs at once, over all series in hand; this bounds its memory.
@@ -99,9 +98,5 @@ def with_best_prices(windows: DataFrame, model: TreeEnsemble, search: PriceSearc
         lists = [as_lists(np.hstack(parts), like=history) for parts in zip(*found)]
         return pa.StructArray.from_arrays(lists, fields)
 
-    # Windows are small but the search is long, so the tasks must not be merged by their bytes.
-    return (
-        windows.repartition(task_count(windows.sparkSession), F.xxhash64(*SERIES))
-        .withColumn("path", best_path("history", "recent_prices", "covariates"))
-        .select(*SERIES, "origin_date", PRICE, "path.*")
-    )
+    paths = windows.withColumn("path", best_path("history", "recent_prices", "covariates"))
+    return paths.select(*SERIES, "origin_date", PRICE, "path.*")

@@ -11,6 +11,7 @@ from shelfcast.functions.dates import count_grid_dates, date_block, is_on_grid
 from shelfcast.functions.numbers import is_finite
 from shelfcast.operators.distribution import (
     HOT_MIN_ROWS,
+    cluster_by,
     greatest_per_key,
     has_hot_key,
     sized_for_join,
@@ -32,7 +33,7 @@ def _latest_loads(rows: DataFrame, is_hot: bool) -> DataFrame:
     if is_hot:
         rows = greatest_per_key(rows, PERIOD_KEY, LOAD_ID, count=2)
     load_order = f"OVER (PARTITION BY {', '.join(SERIES)} ORDER BY {DATE}, {LOAD_ID})"
-    marked = rows.selectExpr(
+    marked = cluster_by(rows, SERIES).selectExpr(
         "*",
         f"lag({DATE}) {load_order} <=> {DATE} AS is_repeated",
         f"lead({DATE}) {load_order} <=> {DATE} AS is_replaced",

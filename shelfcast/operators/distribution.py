@@ -39,13 +39,18 @@ def has_hot_key(rows: DataFrame, keys: Sequence[str]) -> bool:
     return max(sizes, default=0) > max(HOT_MIN_ROWS, HOT_FACTOR * sum(sizes) / buckets)
 
 
+def cluster_by(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Partition by `keys` into tasks that are not merged for being small, as much work follows."""
+    return rows.repartition(task_count(rows.sparkSession), *keys)
+
+
 def cluster_unless_hot(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Partition by `keys` up front, so that all later steps within a key share one shuffle.
 
     With a hot key the rows stay where they are. Later aggregates then combine them before
     shuffling on their own, finer keys: more shuffles, but no overloaded task.
     """
-    return rows if has_hot_key(rows, keys) else rows.repartition(*keys)
+    return rows if has_hot_key(rows, keys) else cluster_by(rows, keys)
 
 
 def greatest_per_key(
@@ -105,7 +110,7 @@ def fan_out(
         marked = side.join(hot, keys, "left").fillna({"n_salts": 1})
         return marked.withColumn("salt", F.expr(salt)).drop("n_salts")
 
-    left = salted(many, f"pmod(xxhash64({id_column}), n_salts)").repartition(n_tasks, *keys, "salt")
+    left = cluster_by(salted(many, f"pmod(xxhash64({id_column}), n_salts)"), [*keys, "salt"])
     right = salted(one, "explode(sequence(0L, n_salts - 1))")
     return left.join(right.hint("merge"), [*keys, "salt"], how).drop("salt")
 

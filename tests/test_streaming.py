@@ -83,6 +83,11 @@ def test_feature_upserts(spark, arrivals):
     expected = merged.where("collection_name = 'daily'").select(FEATURE_COLUMNS)
     assert_same_rows(current_rows(copy).select(FEATURE_COLUMNS), expected)
 
+    quarantine = spark.read.parquet(f"{arrivals.output}/unusable_documents/*")
+    scanned = spark.createDataFrame(restated("scan_documents", arrivals.folder))
+    unusable = scanned.where("status != 'ok' OR collection_name NOT IN ('daily', 'weekly')")
+    assert_same_rows(quarantine.select("feed_id").distinct(), unusable.select("feed_id"))
+
 
 def test_a_late_line_rewrites_only_the_days_that_it_can_change(spark, tmp_path):
     inbox, output = tmp_path / "inbox", tmp_path / "output"
