@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from shelfcast.frequency import DAILY, Frequency
 from shelfcast.functions.dates import calendar_columns, countdown_columns, period_end
 from shelfcast.functions.numbers import finite
+from shelfcast.operators.distribution import cluster_by
 from shelfcast.operators.grid import by_date
 from shelfcast.schema import DATE, PRICE, ROLLING_PRICES, SERIES
 
@@ -20,24 +21,26 @@ class RetailCalendar(NamedTuple):
     promotions: DataFrame
 
 
-def promotion_spells(promotions: DataFrame, keys: list[str] = SERIES) -> DataFrame:
-    """Merge each series' overlapping or adjoining promotions into runs of covered days.
-
-    Promotions are first combined by start date, so that the calendar bounds what is sorted.
-    """
+def _promotion_starts(promotions: DataFrame, keys: list[str]) -> DataFrame:
+    """Valid promotions combined by series and start date, so that the calendar bounds them."""
     starts = (
         promotions.dropna(subset=keys)
         .where("start_date <= end_date")
         .groupBy(*keys, "start_date")
         .agg(F.max("end_date").alias("end_date"), F.count("*").alias("n_promotions"))
     )
-    in_order = Window.partitionBy(*keys).orderBy("start_date")
+    return cluster_by(starts, keys)
+
+
+def promotion_spells(promotions: DataFrame) -> DataFrame:
+    """Merge each series' overlapping or adjoining promotions into runs of covered days."""
+    in_order = Window.partitionBy(*SERIES).orderBy("start_date")
     covered_until = F.max("end_date").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    follows_a_break = F.datediff("start_date", covered_until) > 1
     return (
-        starts.withColumn("follows_a_break", follows_a_break)
+        _promotion_starts(promotions, SERIES)
+        .withColumn("follows_a_break", F.datediff("start_date", covered_until) > 1)
         .withColumn("spell", F.count_if("follows_a_break").over(in_order))
-        .groupBy(*keys, "spell")
+        .groupBy(*SERIES, "spell")
         .agg(
             F.min("start_date").alias("start_date"),
             F.max("end_date").alias("end_date"),
@@ -52,17 +55,19 @@ def with_promotion_flag(
 ) -> DataFrame:
     """Set `is_promotion` where a promotion of the series covers any day of the row's period.
 
-    Each row meets one list of its series' spells. So overlaps cannot multiply rows, and an
-    open-ended promotion costs no more than a short one.
+    Promotion starts are sorted in among the series' rows, and the latest end so far is carried
+    along. So overlaps cannot multiply rows, and an open end costs no more than a near one.
     """
-    spells = (
-        promotion_spells(promotions, keys)
-        .groupBy(*keys)
-        .agg(F.collect_list(F.struct("start_date", "end_date")).alias("spells"))
+    starts = _promotion_starts(promotions, keys).selectExpr(
+        *keys, f"start_date AS {DATE}", "end_date AS promoted_until"
+    )
+    days_over = F.datediff(DATE, F.max("promoted_until").over(by_date(keys)))
+    return (
+        rows.unionByName(starts, allowMissingColumns=True)
+        .withColumn("is_promotion", F.when(days_over < frequency.days, 1).otherwise(0))
+        .where(F.isnull("promoted_until"))
+        .drop("promoted_until")
     )
-    overlaps = f"spell.start_date <= {DATE} AND spell.end_date > {DATE} - {frequency.days}"
-    flag = F.expr(f"int(exists(spells, spell -> {overlaps}) IS TRUE)")
-    return rows.join(spells, keys, "left").withColumn("is_promotion", flag).drop("spells")
 
 
 def with_holiday_flag(
@@ -79,8 +84,8 @@ def with_flags(
     rows: DataFrame, calendar: RetailCalendar, frequency: Frequency = DAILY
 ) -> DataFrame:
     """Set both the holiday and the promotion flag."""
-    rows = with_holiday_flag(rows, calendar.holidays, frequency)
-    return with_promotion_flag(rows, calendar.promotions, frequency)
+    rows = with_promotion_flag(rows, calendar.promotions, frequency)
+    return with_holiday_flag(rows, calendar.holidays, frequency)
 
 
 def date_columns() -> dict[str, Column]:

@@ -17,8 +17,8 @@ from shelfcast.schema import DATE, FEATURE_COLUMNS, LOAD_ID, PERIOD_KEY, PRICE,
 
 
 def _with_daily_covariates(days: DataFrame, calendar: RetailCalendar) -> DataFrame:
-    priced = days.withColumns(rolling_price_columns(SERIES))
-    return with_flags(priced, calendar).withColumns(date_columns())
+    flagged = with_flags(days, calendar)
+    return flagged.withColumns(rolling_price_columns(SERIES)).withColumns(date_columns())
 
 
 def daily_features(totals: DataFrame, calendar: RetailCalendar) -> DataFrame:

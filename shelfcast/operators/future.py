@@ -65,20 +65,28 @@ def with_future_price(periods: DataFrame, price: Column) -> DataFrame:
     means = {}
     for name, span in ROLLING_PRICES.items():
         n_future = f"least(step, {span})"
-        stored = f"stored_prices[{span} - {n_future}]"
-        means[name] = F.expr(f"({stored}.total + {n_future} * {PRICE}) / ({stored}.n + {n_future})")
+        total = f"stored_totals[{span} - {n_future}] + {n_future} * {PRICE}"
+        means[name] = F.expr(f"({total}) / (stored_counts[{span} - {n_future}] + {n_future})")
     return periods.withColumn(PRICE, price).withColumns(means)
 
 
+def _over_last_rows(term: str) -> Column:
+    """An array whose element k sums `term`, SQL on `price`, over the last k stored rows."""
+    newest_first = f"reverse(recent_prices.{PRICE}) || array_repeat(double(NULL), {CARRIED_ROWS})"
+    return F.expr(
+        f"aggregate(slice({newest_first}, 1, {CARRIED_ROWS}), array(0D), "
+        f"(sums, price) -> array_append(sums, element_at(sums, -1) + {term}))"
+    )
+
+
 def future_periods(ends: DataFrame, calendar: RetailCalendar, frequency: Frequency) -> DataFrame:
     """One row per series end and `step` of the horizon, with all covariates at the last price."""
-    # Element k holds the total and the count of the finite prices in the last k stored rows.
-    stored_prices = f"""transform(sequence(0, {CARRIED_ROWS}), k -> aggregate(
-        array_compact(slice(reverse(recent_prices.{PRICE}), 1, k)),
-        struct(0D AS total, 0 AS n),
-        (so_far, price) -> struct(so_far.total + price AS total, so_far.n + 1 AS n)))"""
+    stored = {
+        "stored_totals": _over_last_rows("coalesce(price, 0)"),
+        "stored_counts": _over_last_rows("int(price IS NOT NULL)"),
+    }
     periods = (
-        ends.selectExpr("*", f"{stored_prices} AS stored_prices")
+        ends.withColumns(stored)
         .selectExpr("*", f"explode(sequence(1, {frequency.horizon})) AS step")
         .withColumn(DATE, add_periods("last_date", F.col("step"), frequency))
     )

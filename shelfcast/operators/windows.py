@@ -25,29 +25,22 @@ from shelfcast.functions.dates import (
 )
 from shelfcast.functions.numbers import covariate_vector, finite, has_no_nulls
 from shelfcast.operators.collection import current_rows, grid_profile, in_date_order
-from shelfcast.operators.distribution import sized_for_join
+from shelfcast.operators.distribution import fits_broadcast, sized_for_join
 from shelfcast.runtime import materialize
 from shelfcast.schema import DATE, MEASURES, SALES, SERIES
 
 
-def select_series(rows: DataFrame, wanted: DataFrame) -> DataFrame:
-    """Keep the rows of the series that `wanted` names by site and code.
-
-    If they are few enough to broadcast, Spark pushes this below any aggregation, into the scan.
-    """
-    return rows.join(sized_for_join(wanted.select(*SERIES).distinct()), SERIES, "left_semi")
+def select_series(rows: DataFrame, wanted: DataFrame, n_wanted: int | None = None) -> DataFrame:
+    """Keep the rows of the series that `wanted` names by site and code."""
+    keys = sized_for_join(wanted.select(*SERIES).distinct(), n_wanted)
+    return rows.join(keys, SERIES, "left_semi")
 
 
-def training_ends(
-    collection: DataFrame, frequency: Frequency, wanted: DataFrame | None = None
-) -> DataFrame:
+def training_ends(collection: DataFrame, frequency: Frequency) -> DataFrame:
     """Per series, the last training date as `origin_date`, and what its dates alone allow.
 
     `status` is irregular_series, short_history, missing_covariates or ok.
     """
-    profile = grid_profile(collection, frequency)
-    if wanted is not None:
-        profile = select_series(profile, wanted)
     n_holdout = F.expr(f"n_rows div {HOLDOUT_DIVISOR}")
     status = (
         F.when(~F.col("is_regular"), "irregular_series")
@@ -56,23 +49,39 @@ def training_ends(
         .otherwise("ok")
     )
     origin = F.when(F.col("is_regular"), add_periods("last_date", -n_holdout, frequency))
-    return materialize(profile.select(*SERIES, origin.alias("origin_date"), status.alias("status")))
+    profile = grid_profile(collection, frequency)
+    return profile.select(*SERIES, origin.alias("origin_date"), status.alias("status"))
+
+
+def _ends_of_wanted(
+    collection: DataFrame, frequency: Frequency, wanted: DataFrame, n_wanted: int
+) -> DataFrame:
+    if fits_broadcast(n_wanted):
+        return materialize(training_ends(select_series(collection, wanted, n_wanted), frequency))
+    # Selecting this many takes a shuffle, so it waits until each series is down to one row.
+    return materialize(select_series(training_ends(collection, frequency), wanted, n_wanted))
+
+
+def max_usable_series(collection: DataFrame, frequency: Frequency) -> int:
+    """A bound on the series whose holdout covers the horizon, from the row count alone."""
+    return collection.count() // (HOLDOUT_DIVISOR * frequency.horizon)
 
 
 def rows_around_origin(
-    collection: DataFrame, ends: DataFrame, frequency: Frequency, steps: range
+    collection: DataFrame, ends: DataFrame, frequency: Frequency, steps: range, max_series: int
 ) -> DataFrame:
     """The rows of usable series at the given `steps`, counted in periods from the origin at 0.
 
     The join is on series and block of days. That narrows the rows to test against the range,
-    and leaves Spark free to split the partition of a much reloaded series.
+    and leaves Spark free to split the partition of a much reloaded series. If `max_series`, a bound
+    on the usable `ends`, allows a broadcast, the collection is not shuffled at all.
     """
     block_days = len(steps) * frequency.days
     first, last = (
         date_block(add_periods("origin_date", step, frequency), block_days)
         for step in (steps[0], steps[-1])
     )
-    blocks = sized_for_join(ends.where("status = 'ok'")).select(
+    blocks = sized_for_join(ends.where("status = 'ok'"), max_series).select(
         *SERIES, "origin_date", F.explode(F.sequence(first, last)).alias("block")
     )
     return (
@@ -118,8 +127,13 @@ def holdout_windows(
     The window starts at the end of the training rows, so it overlaps the holdout, which is where
     its covariates come from.
     """
-    ends = training_ends(collection, frequency, wanted)
-    rows = rows_around_origin(collection, ends, frequency, window_steps(frequency))
+    if wanted is None:
+        max_series = max_usable_series(collection, frequency)
+        ends = training_ends(collection, frequency)
+    else:
+        max_series = wanted.select(*SERIES).distinct().count()
+        ends = _ends_of_wanted(collection, frequency, wanted, max_series)
+    rows = rows_around_origin(collection, ends, frequency, window_steps(frequency), max_series)
     values = rows.withColumns({SALES: finite(SALES), "covariates": covariate_vector()})
     status = F.when(F.isnotnull("covariates"), "ok").otherwise("non_finite")
     windows = pack_windows(values, SERIES, frequency).withColumn("status", status)

@@ -42,7 +42,7 @@ def extend_sku_codes(spark: SparkSession, inputs: Inputs, output: str | None = N
 def _build_collection(
     work: Workspace, frequency: Frequency, derive: Callable[[DataFrame, RetailCalendar], DataFrame]
 ) -> DataFrame:
-    lines, sku_codes = work.read("order_lines"), work.read("sku_codes")
+    lines, sku_codes = work.read_all("order_lines", "sku_codes")
 
     def build() -> DataFrame:
         totals = coded_totals(lines, sku_codes)
@@ -86,7 +86,7 @@ def refresh_daily_features(
     appends nothing twice. Lines of days already stored go to `rejected_lines` as already_stored.
     """
     work = Workspace(spark, inputs, output)
-    lines, sku_codes = work.read("order_lines"), work.read("sku_codes")
+    lines, sku_codes = work.read_all("order_lines", "sku_codes")
     collection, totals = together(
         spark,
         lambda: work.collection_copy(DAILY),

@@ -49,8 +49,9 @@ def series_answers(
 
 
 def coded_requests(work: Workspace, required: Sequence[str] = REQUEST_FIELDS) -> DataFrame:
-    """The batch of requests, each with its SKU code and any problem of its own."""
-    return with_sku_codes(work.read("forecast_requests"), work.read("sku_codes"), required)
+    """The batch of requests with their SKU codes and problems, stored because it is read often."""
+    requests, sku_codes = work.read_all("forecast_requests", "sku_codes")
+    return materialize(with_sku_codes(requests, sku_codes, required))
 
 
 def _answer_rows(work: Workspace, frequency: Frequency) -> DataFrame:

@@ -70,7 +70,9 @@ def align_covariates(spark: SparkSession, inputs: Inputs) -> DataFrame:
 
     def align(collection: DataFrame, frequency: Frequency) -> DataFrame:
         ends = windows.training_ends(collection, frequency)
-        rows = windows.rows_around_origin(collection, ends, frequency, range(frequency.horizon + 1))
+        steps = range(frequency.horizon + 1)
+        bound = windows.max_usable_series(collection, frequency)
+        rows = windows.rows_around_origin(collection, ends, frequency, steps, bound)
         return rows.select(*SERIES, "step", DATE, *COVARIATES)
 
     return Workspace(spark, inputs).per_collection(align)

@@ -43,6 +43,10 @@ class Workspace:
         """An input table with its declared schema."""
         return read_table(self.spark, table, self.location(table))
 
+    def read_all(self, *tables: str) -> list[DataFrame]:
+        """Several input tables, opened side by side."""
+        return map_together(self.spark, self.read, tables)
+
     def stream(self, table: str) -> DataFrame:
         """An input table as a stream."""
         return stream_table(self.spark, table, self.location(table))
@@ -59,7 +63,7 @@ class Workspace:
 
     def calendar(self) -> RetailCalendar:
         """The holiday and promotion inputs."""
-        return RetailCalendar(self.read("holiday_dates"), self.read("promotions"))
+        return RetailCalendar(*self.read_all("holiday_dates", "promotions"))
 
     def model(self, frequency: Frequency) -> TreeEnsemble:
         """The stored model of a frequency."""

@@ -4,10 +4,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelfcast.cli import jobs
+from shelfcast.frequency import DAILY
 from shelfcast.operators import distribution
 from shelfcast.operators.collection import current_rows
 from shelfcast.operators.lines import daily_totals
+from shelfcast.operators.windows import holdout_windows
+from shelfcast.runtime import small_table
 from shelfcast.schema import CODE, DATE, SALES, SERIES, SITE
+from tests.comparing import assert_same_rows
 
 
 def plan(rows) -> str:
@@ -61,6 +65,23 @@ def test_the_grid_check_reads_only_the_keys(spark, small_tables):
     assert f"PushedFilters: [IsNotNull({SITE})" in text
 
 
+def test_a_few_wanted_series_are_picked_before_anything_is_aggregated(spark, small_tables):
+    collection = spark.read.parquet(f"{small_tables}/daily_features.parquet")
+    wanted = small_table(spark, [("s1", 0)], f"{SITE} string, {CODE} bigint")
+    operators = plan(holdout_windows(collection, DAILY, wanted)).splitlines()
+    sources = [operators[n + 2] for n, line in enumerate(operators) if "partial_bit_or" in line]
+    assert sources and all("LeftSemi, BuildRight" in line for line in sources)
+
+
+def test_a_hot_question_is_answered_by_several_tasks(spark):
+    asked = spark.range(60_000).selectExpr("id", "if(id % 3 = 0, -1, id % 500) AS question")
+    answers = spark.range(-1, 400).selectExpr("id AS question", "id + 7 AS answer")
+    joined = distribution.fan_out(asked, answers, ["question"], "id", "left")
+    assert_same_rows(joined, asked.join(answers, "question", "left"))
+    hot = joined.withColumn("task", F.spark_partition_id()).where("question = -1")
+    assert max(row["count"] for row in hot.groupBy("task").count().collect()) < 10_000
+
+
 def test_a_key_with_a_third_of_the_rows_is_hot(spark):
     assert distribution.has_hot_key(skewed(spark, 1 / 3), SERIES)
     assert not distribution.has_hot_key(skewed(spark, 0), SERIES)
