@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.frequency import Frequency
 
+SUNDAY = 6
 ISO_DATE = r"\A(?!0000)\d{4}-\d\d-\d\d\z"
 
 # The date of each retail event in a given year. Thanksgiving is November's fourth Thursday,
@@ -40,7 +41,7 @@ def countdown_columns(date: str) -> dict[str, Column]:
 
 def week_end(date: Column | str) -> Column:
     """The Sunday that closes the date's Monday-to-Sunday week."""
-    return F.date_add(date, 6 - F.weekday(date))
+    return F.date_add(date, SUNDAY - F.weekday(date))
 
 
 def period_end(date: str, frequency: Frequency) -> Column:
@@ -50,7 +51,7 @@ def period_end(date: str, frequency: Frequency) -> Column:
 
 def is_on_grid(date: str, frequency: Frequency) -> Column:
     """True for dates that label a period: every day, or Sundays for weekly series."""
-    return period_end(date, frequency) == F.col(date)
+    return F.lit(True) if frequency.days == 1 else F.weekday(date) == SUNDAY
 
 
 def count_grid_dates(first: str, last: str, frequency: Frequency) -> Column:

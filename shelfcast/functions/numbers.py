@@ -23,11 +23,15 @@ def finite(name: str) -> Column:
     return F.expr(f"CASE WHEN {_finite_sql(name)} THEN {name} END")
 
 
+def covariate_values() -> Column:
+    """A row's covariates as an array of doubles."""
+    return F.expr(f"array({', '.join(f'double({name})' for name in COVARIATES)})")
+
+
 def covariate_vector() -> Column:
-    """A row's covariates as an array of doubles, or null unless all of them are finite."""
-    usable = " AND ".join(_finite_sql(name) for name in COVARIATES)
-    values = ", ".join(f"double({name})" for name in COVARIATES)
-    return F.expr(f"CASE WHEN {usable} THEN array({values}) END")
+    """A row's covariate values, or null unless all of them are finite."""
+    is_usable = F.expr(" AND ".join(_finite_sql(name) for name in COVARIATES))
+    return F.when(is_usable, covariate_values())
 
 
 def has_no_nulls(name: str) -> Column:

@@ -3,7 +3,7 @@
 from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
-from itertools import chain, product
+from itertools import product
 from math import ceil
 
 from pyspark.ml.functions import array_to_vector
@@ -36,46 +36,59 @@ class Boosting:
     min_leaf_share: float = 0.02
     seed: int = 42
 
+    def regressor(self, n_examples: int) -> GBTRegressor:
+        """The MLlib estimator for a table of so many examples."""
+        return GBTRegressor(
+            labelCol=SALES,
+            lossType="squared",
+            maxIter=self.n_trees,
+            maxDepth=self.tree_depth,
+            stepSize=self.step_size,
+            maxBins=self.max_bins,
+            minInstancesPerNode=min(self.min_leaf_examples, ceil(self.min_leaf_share * n_examples)),
+            seed=self.seed,
+        )
+
 
 def rmse(prediction: Column) -> Column:
     """Aggregate the root mean squared error of a prediction of `sales`."""
     return F.sqrt(F.avg(F.pow(F.col(SALES) - prediction, 2)))
 
 
-def fit_model(
-    examples: DataFrame, frequency: Frequency, settings: Boosting = Boosting()
-) -> TreeEnsemble | None:
-    """Fit one model on all `examples`, or return None if there are none.
+def _laid_out(examples: DataFrame, n_examples: int) -> DataFrame:
+    """MLlib's input, in an order that depends on the values alone so that fits are reproducible."""
+    cores = examples.sparkSession.sparkContext.defaultParallelism
+    busy_cores = min(cores, ceil(n_examples / MIN_TASK_EXAMPLES))
+    return (
+        examples.select(feature_vector().alias("features"), SALES, F.xxhash64("*").alias("place"))
+        .repartition(max(busy_cores, ceil(n_examples / MAX_TASK_EXAMPLES)), "place")
+        .sortWithinPartitions("place")
+        .select(array_to_vector(F.col("features")).alias("features"), SALES)
+    )
+
+
+def fit_models(
+    examples: DataFrame, frequency: Frequency, candidates: Sequence[Boosting]
+) -> list[TreeEnsemble]:
+    """Fit one model per candidate, side by side, on all `examples`; none if there are none.
 
-    The examples are read twice, so pass them cached. Their layout for the fit depends
-    on their values alone, which makes the model reproducible.
+    The examples are read twice, so pass them cached.
     """
     spark = examples.sparkSession
     n_examples = examples.count()
     if n_examples == 0:
-        return None
-    busy_cores = min(spark.sparkContext.defaultParallelism, ceil(n_examples / MIN_TASK_EXAMPLES))
-    n_tasks = max(busy_cores, ceil(n_examples / MAX_TASK_EXAMPLES))
-    laid_out = (
-        examples.select(feature_vector().alias("features"), SALES)
-        .withColumn("place", F.xxhash64("features", SALES))
-        .repartition(n_tasks, "place")
-        .sortWithinPartitions("place")
-        .select(array_to_vector(F.col("features")).alias("features"), SALES)
-    )
-    leaf_size = min(settings.min_leaf_examples, ceil(settings.min_leaf_share * n_examples))
-    regressor = GBTRegressor(
-        labelCol=SALES,
-        lossType="squared",
-        maxIter=settings.n_trees,
-        maxDepth=settings.tree_depth,
-        stepSize=settings.step_size,
-        maxBins=settings.max_bins,
-        minInstancesPerNode=leaf_size,
-        seed=settings.seed,
-    )
-    with cached(laid_out):
-        return from_mllib(spark, regressor.fit(laid_out), frequency)
+        return []
+    with cached(_laid_out(examples, n_examples)) as points:
+
+        def fit(settings: Boosting) -> TreeEnsemble:
+            return from_mllib(spark, settings.regressor(n_examples).fit(points), frequency)
+
+        return map_together(spark, fit, candidates)
+
+
+def fit_model(examples: DataFrame, frequency: Frequency, settings: Boosting) -> TreeEnsemble | None:
+    """Fit one model on all `examples`, or return None if there are none."""
+    return next(iter(fit_models(examples, frequency, [settings])), None)
 
 
 def validation_errors(
@@ -89,16 +102,13 @@ def validation_errors(
 
     Boosting only ever adds trees, so one fit per depth holds the models of all tree counts.
     """
-
-    def errors_at(depth: int) -> Sequence[float | None]:
-        longest = fit_model(fitting, frequency, Boosting(max(tree_counts), depth))
-        if longest is None:
-            return [None] * len(tree_counts)
-        models = (replace(longest, trees=longest.trees[:count]) for count in tree_counts)
-        return validation.agg(*(rmse(one_step_prediction(model)) for model in models)).first()
-
-    per_depth = map_together(fitting.sparkSession, errors_at, depths)
-    return dict(zip(product(depths, tree_counts), chain(*per_depth), strict=True))
+    sizes = list(product(depths, tree_counts))
+    longest = fit_models(fitting, frequency, [Boosting(max(tree_counts), d) for d in depths])
+    if not longest:
+        return dict.fromkeys(sizes)
+    models = (replace(model, trees=model.trees[:n]) for model, n in product(longest, tree_counts))
+    errors = validation.agg(*(rmse(one_step_prediction(model)) for model in models)).first()
+    return dict(zip(sizes, errors, strict=True))
 
 
 def _node_from(saved: Row, inputs: list[ModelInput]) -> Node:

@@ -1,5 +1,5 @@
 """Steps from DataFrames to DataFrames, out of which the jobs are put together.
 
 A series has one row per date once repeats are resolved, so the calendar bounds its length.
-That is the only kind of group these steps sort or collect within one task.
+These steps sort or collect no larger group than that, or than one task's slice, in a task.
 """

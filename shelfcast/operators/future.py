@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.frequency import Frequency
 from shelfcast.functions.dates import add_periods, is_on_grid
-from shelfcast.functions.numbers import covariate_vector, finite, is_finite
+from shelfcast.functions.numbers import covariate_values, covariate_vector, finite, is_finite
 from shelfcast.operators.collection import in_date_order, recent_rows
 from shelfcast.operators.covariates import RetailCalendar, date_columns, with_flags
 from shelfcast.operators.grid import by_date, whole_series
@@ -98,7 +98,7 @@ def future_windows(
     periods: DataFrame, scenario: Sequence[str] = (), aggregates: Sequence[Column] = ()
 ) -> DataFrame:
     """Gather the future periods of forecastable ends into one window per series and scenario."""
-    future = in_date_order(covariate_vector().alias("covariates"))["covariates"]
+    future = in_date_order(covariate_values().alias("covariates"))["covariates"]
     return periods.groupBy(*SERIES, *scenario).agg(
         F.first("last_date").alias("origin_date"),
         F.first(PRICE).alias(PRICE),

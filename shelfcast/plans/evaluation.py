@@ -1,4 +1,4 @@
-"""Jobs that judge the stored models. All of them read both collections and model_trees."""
+"""Jobs that judge the stored models."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -19,7 +19,10 @@ def _residuals(work: Workspace, frequency: Frequency) -> DataFrame:
 
 
 def holdout_accuracy(spark: SparkSession, inputs: Inputs) -> DataFrame:
-    """Score each series' forecast against the held-out sales that it overlaps."""
+    """Score each series' forecast against the held-out sales that it overlaps.
+
+    Reads both collections and model_trees.
+    """
     work = Workspace(spark, inputs)
     return work.per_frequency(
         lambda frequency: errors.series_accuracy(holdout_steps(work, frequency))
@@ -27,7 +30,10 @@ def holdout_accuracy(spark: SparkSession, inputs: Inputs) -> DataFrame:
 
 
 def accuracy_by_step(spark: SparkSession, inputs: Inputs) -> DataFrame:
-    """Show per site how error grows along the horizon, against repeating the last value."""
+    """Show per site how error grows along the horizon, against repeating the last value.
+
+    Reads both collections and model_trees.
+    """
     work = Workspace(spark, inputs)
     return work.per_frequency(
         lambda frequency: errors.step_accuracy(holdout_steps(work, frequency))
@@ -35,7 +41,10 @@ def accuracy_by_step(spark: SparkSession, inputs: Inputs) -> DataFrame:
 
 
 def rolling_origin_backtest(spark: SparkSession, inputs: Inputs) -> DataFrame:
-    """Replay the models from past cut-off dates, a horizon apart, and score each forecast."""
+    """Replay the models from past cut-off dates, a horizon apart, and score each forecast.
+
+    Reads both collections and model_trees.
+    """
     work = Workspace(spark, inputs)
 
     def backtest(frequency: Frequency) -> DataFrame:
@@ -46,7 +55,10 @@ def rolling_origin_backtest(spark: SparkSession, inputs: Inputs) -> DataFrame:
 
 
 def one_step_predictions(spark: SparkSession, inputs: Inputs) -> DataFrame:
-    """Score the models one period ahead over the whole history, giving residuals to monitor."""
+    """Score the models one period ahead over the whole history, giving residuals to monitor.
+
+    Reads both collections and model_trees.
+    """
     work = Workspace(spark, inputs)
     return work.per_frequency(lambda frequency: _residuals(work, frequency))
 
@@ -59,7 +71,10 @@ def _intervals(work: Workspace, frequency: Frequency) -> DataFrame:
 
 
 def forecast_intervals(spark: SparkSession, inputs: Inputs) -> DataFrame:
-    """Put a band around each forecast from the series' own one-step errors on training rows."""
+    """Put a band around each forecast from the series' own one-step errors on training rows.
+
+    Reads both collections and model_trees.
+    """
     work = Workspace(spark, inputs)
     columns = [*SERIES, "step", DATE, SALES, "sales_low", "sales_high", "n_residuals"]
     return work.per_frequency(lambda frequency: _intervals(work, frequency).select(*columns))
@@ -68,20 +83,27 @@ def forecast_intervals(spark: SparkSession, inputs: Inputs) -> DataFrame:
 def interval_coverage(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Check how often held-out sales fall inside the forecast bands, step by step.
 
-    The bands span eight tenths of one-step errors; this shows how that holds up further ahead.
+    Reads both collections and model_trees. The bands span eight tenths of one-step errors; this
+    shows how that holds up further ahead.
     """
     work = Workspace(spark, inputs)
     return work.per_frequency(lambda frequency: errors.band_coverage(_intervals(work, frequency)))
 
 
 def sales_anomalies(spark: SparkSession, inputs: Inputs) -> DataFrame:
-    """Find periods whose sales lie far from what the model expected, such as bulk orders."""
+    """Find periods whose sales lie far from what the model expected, such as bulk orders.
+
+    Reads both collections and model_trees.
+    """
     work = Workspace(spark, inputs)
     return work.per_frequency(lambda frequency: errors.anomalies(_residuals(work, frequency)))
 
 
 def explain_forecasts(spark: SparkSession, inputs: Inputs) -> DataFrame:
-    """Split the change from each series' last training prediction to the next among its inputs."""
+    """Split the change from each series' last training prediction to the next among its inputs.
+
+    Reads both collections and model_trees.
+    """
     work = Workspace(spark, inputs)
     return work.per_frequency(
         lambda frequency: explain_changes(*work.prepared_with_model(holdout_crossings, frequency))

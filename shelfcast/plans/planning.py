@@ -1,7 +1,4 @@
-"""Jobs that look past the end of all known history: forecasts, totals and what-if questions.
-
-Unless noted, they read daily_features, holiday_dates, promotions and model_trees.
-"""
+"""Jobs that look past the end of all known history: forecasts, totals and what-if questions."""
 
 from collections.abc import Sequence
 from functools import partial
@@ -52,7 +49,7 @@ def future_covariates(spark: SparkSession, inputs: Inputs) -> DataFrame:
 def future_forecast(spark: SparkSession, inputs: Inputs, output: str | None = None) -> DataFrame:
     """Forecast the 30 days after all known history for every daily series.
 
-    Writes `daily_outlook`.
+    Reads daily_features, holiday_dates, promotions and model_trees. Writes `daily_outlook`.
     """
     work = Workspace(spark, inputs, output)
     return work.publish("daily_outlook", future_steps(work, DAILY))
@@ -63,21 +60,24 @@ def future_weekly_forecast(
 ) -> DataFrame:
     """Forecast the 7 weeks after all known history for every weekly series.
 
-    Reads weekly_features in place of daily_features. Writes `weekly_outlook`.
+    Reads weekly_features, holiday_dates, promotions and model_trees. Writes `weekly_outlook`.
     """
     work = Workspace(spark, inputs, output)
     return work.publish("weekly_outlook", future_steps(work, WEEKLY).drop(PRICE))
 
 
 def forecast_totals(spark: SparkSession, inputs: Inputs) -> DataFrame:
-    """Add up future forecasts into units and revenue per day by site, by SKU and overall."""
+    """Add up future forecasts into units and revenue per day by site, by SKU and overall.
+
+    Reads daily_features, holiday_dates, promotions and model_trees.
+    """
     return totals_by_grain(future_steps(Workspace(spark, inputs), DAILY))
 
 
 def reconcile_forecasts(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Make both models agree, by spreading each weekly forecast over its forecast days.
 
-    Also reads weekly_features.
+    Reads both collections, holiday_dates, promotions and model_trees.
     """
     work = Workspace(spark, inputs)
     daily, weekly = map_together(spark, partial(future_steps, work), FREQUENCIES)
@@ -87,7 +87,10 @@ def reconcile_forecasts(spark: SparkSession, inputs: Inputs) -> DataFrame:
 def price_scenarios(
     spark: SparkSession, inputs: Inputs, percents: Sequence[int] = PriceSearch.percents
 ) -> DataFrame:
-    """Forecast the next 30 days at several price levels, and mark the one that earns most."""
+    """Forecast the next 30 days at several price levels, and mark the one that earns most.
+
+    Reads daily_features, holiday_dates, promotions and model_trees.
+    """
     periods, model = _periods_and_model(Workspace(spark, inputs), DAILY)
     repriced = future.with_future_price(
         periods.withColumn("price_percent", F.explode(F.lit(sorted(set(percents))))),
@@ -102,7 +105,10 @@ def price_scenarios(
 
 
 def promotion_scenarios(spark: SparkSession, inputs: Inputs) -> DataFrame:
-    """Forecast what planned promotions add in 30 days, against none and against daily ones."""
+    """Forecast what planned promotions add in 30 days, against none and against daily ones.
+
+    Reads daily_features, holiday_dates, promotions and model_trees.
+    """
     periods, model = _periods_and_model(Workspace(spark, inputs), DAILY)
     flags = ", ".join(f"'{name}', {flag}" for name, flag in PROMOTION_SCENARIOS.items())
     varied = periods.selectExpr(
@@ -133,9 +139,10 @@ def optimize_price_path(
 ) -> DataFrame:
     """Search day-by-day prices for each series' next 30 days that maximize forecast revenue.
 
-    Gives one row per series and day with the chosen price, the forecast at it and its revenue,
-    beside the revenue at an unchanged price. The path earns at least as much as any one of the
-    levels held throughout; a wider beam searches longer and comes closer to the optimum.
+    Reads daily_features, holiday_dates, promotions and model_trees. Gives one row per series and
+    day with the chosen price, the forecast at it and its revenue, beside the revenue at an
+    unchanged price. The path earns at least as much as any one of the levels held throughout; a
+    wider beam searches longer and comes closer to the optimum.
     """
     periods, model = _periods_and_model(Workspace(spark, inputs), DAILY)
     windows = future.future_windows(periods, aggregates=[future.padded_recent_prices()])

@@ -68,7 +68,7 @@ def train_daily_model(
 ) -> DataFrame:
     """Fit and save one daily model for all sites and SKUs, and score it on the held-out days.
 
-    Reads daily_features.
+    Reads daily_features. Writes the model, and the result as `daily_holdout_scores`.
     """
     return _train_on_collection(Workspace(spark, inputs, output), DAILY, settings)
 
@@ -78,7 +78,7 @@ def train_weekly_model(
 ) -> DataFrame:
     """Fit and save one weekly model for all sites and SKUs, and score it on the held-out weeks.
 
-    Reads weekly_features.
+    Reads weekly_features. Writes the model, and the result as `weekly_holdout_scores`.
     """
     return _train_on_collection(Workspace(spark, inputs, output), WEEKLY, settings)
 
@@ -88,7 +88,8 @@ def train_presplit_models(
 ) -> DataFrame:
     """Fit and save the two site-less models from CSV files, and score them after each cut.
 
-    Reads csv_files (or csv_folder). Only the sales in training files reach the fit.
+    Reads csv_files (or csv_folder). Only the sales in training files reach the fit. Writes each
+    model, and its part of the result as `<model>_holdout_scores`.
     """
     work = Workspace(spark, inputs, output)
     export_rows = work.export_rows().where("is_usable")
