@@ -53,13 +53,14 @@ def training_ends(collection: DataFrame, frequency: Frequency) -> DataFrame:
     return profile.select(*SERIES, origin.alias("origin_date"), status.alias("status"))
 
 
-def _ends_of_wanted(
+def ends_of_wanted(
     collection: DataFrame, frequency: Frequency, wanted: DataFrame, n_wanted: int
 ) -> DataFrame:
+    """The training ends of only the `n_wanted` series that `wanted` names."""
     if fits_broadcast(n_wanted):
-        return materialize(training_ends(select_series(collection, wanted, n_wanted), frequency))
+        return training_ends(select_series(collection, wanted, n_wanted), frequency)
     # Selecting this many takes a shuffle, so it waits until each series is down to one row.
-    return materialize(select_series(training_ends(collection, frequency), wanted, n_wanted))
+    return select_series(training_ends(collection, frequency), wanted, n_wanted)
 
 
 def max_usable_series(collection: DataFrame, frequency: Frequency) -> int:
@@ -132,7 +133,7 @@ def holdout_windows(
         ends = training_ends(collection, frequency)
     else:
         max_series = wanted.select(*SERIES).distinct().count()
-        ends = _ends_of_wanted(collection, frequency, wanted, max_series)
+        ends = materialize(ends_of_wanted(collection, frequency, wanted, max_series))
     rows = rows_around_origin(collection, ends, frequency, window_steps(frequency), max_series)
     values = rows.withColumns({SALES: finite(SALES), "covariates": covariate_vector()})
     status = F.when(F.isnotnull("covariates"), "ok").otherwise("non_finite")

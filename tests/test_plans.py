@@ -8,7 +8,7 @@ from shelfcast.frequency import DAILY
 from shelfcast.operators import distribution
 from shelfcast.operators.collection import current_rows
 from shelfcast.operators.lines import daily_totals
-from shelfcast.operators.windows import holdout_windows
+from shelfcast.operators.windows import ends_of_wanted
 from shelfcast.runtime import small_table
 from shelfcast.schema import CODE, DATE, SALES, SERIES, SITE
 from tests.comparing import assert_same_rows
@@ -68,7 +68,7 @@ def test_the_grid_check_reads_only_the_keys(spark, small_tables):
 def test_a_few_wanted_series_are_picked_before_anything_is_aggregated(spark, small_tables):
     collection = spark.read.parquet(f"{small_tables}/daily_features.parquet")
     wanted = small_table(spark, [("s1", 0)], f"{SITE} string, {CODE} bigint")
-    operators = plan(holdout_windows(collection, DAILY, wanted)).splitlines()
+    operators = plan(ends_of_wanted(collection, DAILY, wanted, 1)).splitlines()
     sources = [operators[n + 2] for n, line in enumerate(operators) if "partial_bit_or" in line]
     assert sources and all("LeftSemi, BuildRight" in line for line in sources)
 
