@@ -1,5 +1,7 @@
 """Reruns and interrupted writes, of versioned tables and of the jobs that write collections."""
 
+from types import SimpleNamespace
+
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
@@ -79,6 +81,12 @@ def test_scratch_folders_are_new_and_lie_in_the_shared_folder(spark):
     assert first != second and first.startswith(shared)
 
 
+def test_a_cluster_without_a_shared_folder_gets_no_scratch_space():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(ValueError, match="spark.checkpoint.dir"):
+        scratch_folder(SimpleNamespace(conf={}, sparkContext=context), "x")
+
+
 def test_a_rebuild_replaces_the_collection_and_explains_rejected_lines(spark, tmp_path):
     bad = [line(day(1), site=None), line(day(1), quantity=None), line(day(1), sku="?")]
     lines = [line(day(1)), line(day(3)), *bad, *bad]

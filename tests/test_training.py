@@ -136,6 +136,20 @@ def test_only_a_better_candidate_is_promoted(spark, tmp_path, after_a_low_week,
     assert ModelRegistry(spark, f"{tmp_path}/models").serving_version(WEEKLY) == versions[is_beaten]
 
 
+def test_a_stop_before_promotion_leaves_the_stored_model_serving(spark, tmp_path, monkeypatch):
+    stored = [stump(f.model_name, 1.0, SALES, 1, 10.0, 20.0, 5.0) for f in FREQUENCIES]
+    inputs = write_tables(tmp_path, weekly_features=alternating_weeks(), model_trees=stored)
+
+    def stop(_prediction):
+        raise RuntimeError("stopped after saving the candidate")
+
+    monkeypatch.setattr(training, "rmse", stop)
+    with pytest.raises(RuntimeError, match="stopped after"):
+        training.promote_model(spark, inputs, tmp_path, QUICK)
+    assert len(list((tmp_path / "models/weekly/trees").glob("v*"))) == 2
+    assert load_model(spark, f"{tmp_path}/models", WEEKLY) == Workspace(spark, inputs).model(WEEKLY)
+
+
 def test_a_missing_model_is_an_error(spark, tmp_path):
     with pytest.raises(ValueError, match="'daily'"):
         Workspace(spark, write_tables(tmp_path)).model(DAILY)
