@@ -7,8 +7,20 @@ The folder holds `documents`, `labels`, `benchmark`, `embeddings` and `conversat
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfcast.llm.chat import rotate_perspectives
+from shelfcast.llm.decontamination import benchmark_matches, contamination_flags
+from shelfcast.llm.embedding_dedup import embedding_components
+from shelfcast.llm.language_id import fit_language_model, with_language
+from shelfcast.llm.minhash_dedup import near_duplicate_classes
+from shelfcast.llm.packing import pack_documents
 from shelfcast.llm.phrase_dedup import remove_repeated_phrases
+from shelfcast.llm.quality import fit_quality_model, with_quality
 from shelfcast.llm.suffix_dedup import remove_repeated_bytes
+from shelfcast.llm.toxicity import fit_toxicity_model, with_toxicity
+from shelfcast.operators.distribution import spread
+
+# No model learns from this fifth of the documents, so that its accuracy can be measured there.
+HELD_OUT = "crc32(string(doc_id)) % 5 <=> 0"
 
 
 def read(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -32,3 +44,58 @@ def repeated_phrases_report(spark: SparkSession, folder: str) -> DataFrame:
     return remove_repeated_phrases(read(spark, folder, "documents")).select(
         "doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256")
     )
+
+
+def near_duplicate_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, its class of near duplicates and whether it is the one to keep."""
+    return near_duplicate_classes(read(spark, folder, "documents"))
+
+
+def language_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, the language that a model of the documents not held out finds likeliest."""
+    documents = read(spark, folder, "documents").select("doc_id", "text", "lang")
+    model = fit_language_model(documents.where(f"NOT ({HELD_OUT})"))
+    return with_language(spread(documents, "doc_id"), model).selectExpr(
+        "doc_id", f"{HELD_OUT} AS held_out", "lang_pred", "lang_score AS score"
+    )
+
+
+def contamination_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, whether it holds an item of the benchmark."""
+    documents = read(spark, folder, "documents")
+    matches = benchmark_matches(documents, read(spark, folder, "benchmark"))
+    return contamination_flags(documents, matches)
+
+
+def packing_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Per piece of a document, its place in a sequence of 4,096 tokens and a digest of its ids."""
+    return pack_documents(read(spark, folder, "documents")).selectExpr(
+        "doc_id", "start", "length", "crc32(ids) AS ids_crc32", "doc_tokens", "sequence_id", "offset"
+    )
+
+
+def embedding_duplicate_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Per vector, its links at cosine 0.9 or more, its component, and whether it is the one to keep."""
+    return embedding_components(read(spark, folder, "embeddings"))
+
+
+def chat_examples(spark: SparkSession, folder: str) -> DataFrame:
+    """Each conversation rendered once per participant, with the spans to train on."""
+    return rotate_perspectives(read(spark, folder, "conversations"))
+
+
+def toxicity_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, its toxicity under a network fitted to the labels that are not held out."""
+    documents = read(spark, folder, "documents").select("doc_id", "text")
+    model = fit_toxicity_model(documents, read(spark, folder, "labels").where(f"NOT ({HELD_OUT})"))
+    return with_toxicity(spread(documents, "doc_id"), model).selectExpr(
+        "doc_id", f"{HELD_OUT} AS held_out", "toxicity AS score", "int(toxicity >= 0.5) AS predicted"
+    )
+
+
+def quality_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, its quality under a scorer learned from weak labels, and whether to keep it."""
+    documents = read(spark, folder, "documents").select("doc_id", "text")
+    return with_quality(spread(documents, "doc_id"), fit_quality_model(documents)).selectExpr(
+        "doc_id", "quality_score AS score", "quality_score >= 0.5 AS kept"
+    )

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from shelfcast.llm.anchors import (
     MAX_ANCHOR_COUNT,
@@ -96,3 +97,11 @@ def remove_repeated_bytes(
     blocks = Blocks.of(documents, carry, block_bytes)
     exchange = WindowExchange(min_bytes, _as_symbols, _repeated_suffixes, max_anchor_count)
     return blocks.finish(exchange.repeats(blocks), cut, RESULT)
+
+
+def without_repeated_bytes(documents: DataFrame, min_bytes: int = 100) -> DataFrame:
+    """The documents with all their columns, and only the kept, whole characters as `text`."""
+    others = F.expr("struct(* EXCEPT (text)) AS others")
+    rows = documents.select("doc_id", "text", others)
+    cut = remove_repeated_bytes(rows, min_bytes, whole_characters=True, carry=["others"])
+    return cut.selectExpr("others.*", "string(kept) AS text").to(documents.schema.toNullable())

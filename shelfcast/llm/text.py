@@ -80,10 +80,8 @@ def text_portions(texts: pa.Array, max_bytes: int = PORTION_BYTES) -> Iterator[s
     return portions(pc.binary_length(texts).to_numpy(), max_bytes)
 
 
-def with_text_measures(
-    rows: DataFrame, text: str, measure: Callable[[pa.Array], tuple], schema: str
-) -> DataFrame:
-    """Add or replace the columns of `schema`, which `measure` computes for a portion of texts.
+def text_measures(measure: Callable[[pa.Array], tuple], schema: str) -> Column:
+    """A struct of `schema`, whose fields `measure` computes for a portion of the `text` column.
 
     Only the text travels to Python, and nothing is shuffled.
     """
@@ -100,7 +98,14 @@ def with_text_measures(
         return pa.concat_arrays([measured(texts[part]) for part in text_portions(texts)])
 
     # Spark copies a deterministic call into every filter on its result, and so runs it twice.
-    measures = measure_texts.asNondeterministic()(readable(text))
-    holder = "_" + max(rows.columns, key=len)
-    held = rows.withColumn(holder, measures).drop(*layout.names)
-    return held.withColumns({name: held[holder][name] for name in layout.names}).drop(holder)
+    return measure_texts.asNondeterministic()(readable("text"))
+
+
+def with_text_measures(
+    rows: DataFrame, measure: Callable[[pa.Array], tuple], schema: str
+) -> DataFrame:
+    """Add the fields of `text_measures` as columns, or replace the columns of their names."""
+    holder = "_" * (1 + max(map(len, rows.columns)))
+    held = rows.withColumn(holder, text_measures(measure, schema))
+    names = held.schema[holder].dataType.names
+    return held.withColumns({name: F.col(holder)[name] for name in names}).drop(holder)

@@ -39,3 +39,13 @@ def documents(spark: SparkSession, rows: Iterable[tuple]) -> DataFrame:
 def with_clashing_columns(rows: DataFrame) -> DataFrame:
     extra = [name for name in CLASHING_NAMES if name not in rows.columns]
     return rows.withColumns({name: F.lit("unrelated") for name in extra})
+
+
+def closure(nodes: Iterable[int], links: Iterable[tuple[int, int]]) -> dict[int, int]:
+    """The smallest node that each node reaches."""
+    groups = {node: {node} for node in nodes}
+    for first, second in links:
+        if groups[first] is not groups[second]:
+            merged = groups[first] | groups[second]
+            groups.update(dict.fromkeys(merged, merged))
+    return {node: min(group) for node, group in groups.items()}
