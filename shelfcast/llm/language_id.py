@@ -19,8 +19,10 @@ from pyspark.sql import functions as F
 
 from shelfcast.llm.arrays import bounds_of, group_sums
 from shelfcast.llm.text import (
+    VOCABULARY_PORTION_BYTES,
     Words,
     readable,
+    split_many_words,
     split_words,
     text_measures,
     text_portions,
@@ -37,6 +39,7 @@ WORD_START = "▁"
 MAX_LANGUAGES = 500
 # A longer run of letters counts as several words, so that its probability cannot underflow.
 MAX_WORD_LETTERS = 24
+WORDS_AT_ONCE = 10_000
 SMOOTHING = 0.05
 CHARACTER_BITS = 21
 UNKNOWN_CHARACTER = 0
@@ -141,26 +144,33 @@ class LanguageModel:
         """The likeliest language of each text, and its posterior probability."""
         if not self.languages:
             return np.full(len(texts), UNDETERMINED, object), np.zeros(len(texts))
-        tokens = split_words(texts)
+        tokens = split_many_words(texts)
         words = _letter_runs(tokens.vocabulary)
-        lattice = Lattice(self.trie, words.vocabulary)
-        evidence = np.empty((len(self.languages), len(texts)))
-        for row, probabilities in enumerate(self.probabilities):
-            of_word = np.log(lattice.forward(probabilities)[lattice.lasts])
-            of_token = group_sums(of_word[words.ids], words.bounds)
-            evidence[row] = np.log(self.priors[row]) + group_sums(of_token[tokens.ids], tokens.bounds)
-        has_letter = group_sums(words.sizes[tokens.ids], tokens.bounds) > 0
+        evidence = np.repeat(np.log(self.priors)[:, None], len(texts), axis=1)
+        for row, of_word in enumerate(self._log_likelihoods(words.vocabulary)):
+            of_token = group_sums(of_word.take(words.ids), words.bounds).astype(float)
+            evidence[row] += group_sums(of_token.take(tokens.ids), tokens.bounds)
+        has_letter = group_sums((words.sizes > 0).take(tokens.ids), tokens.bounds) > 0
         best = np.array(self.languages, object)[evidence.argmax(axis=0)]
         posterior = 1 / np.exp(evidence - evidence.max(axis=0)).sum(axis=0)
         return np.where(has_letter, best, UNDETERMINED), np.where(has_letter, posterior, 0.0)
 
+    def _log_likelihoods(self, words: pa.Array) -> np.ndarray:
+        logs = np.empty((len(self.languages), len(words)), np.float32)
+        for first in range(0, len(words), WORDS_AT_ONCE):
+            part = slice(first, first + WORDS_AT_ONCE)
+            lattice = Lattice(self.trie, words[part])
+            for row, probabilities in enumerate(self.probabilities):
+                logs[row, part] = np.log(lattice.forward(probabilities)[lattice.lasts])
+        return logs
+
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for language in pc.unique(batch["language"]):
             texts = batch["text"].filter(pc.equal(batch["language"], language))
-            for part in text_portions(texts):
-                tokens = split_words(texts[part])
+            for part in text_portions(texts, VOCABULARY_PORTION_BYTES):
+                tokens = split_many_words(texts[part])
                 words = _letter_runs(tokens.vocabulary)
                 counts = np.bincount(words.ids, np.bincount(tokens.ids)[words.owners()])
                 columns = pa.repeat(language, len(counts)), words.vocabulary, counts.astype(float)
@@ -226,14 +236,15 @@ def with_language(documents: DataFrame, model: LanguageModel) -> DataFrame:
     """Add `lang_pred` and its posterior probability `lang_score`, from each whole `text`.
 
     A text that is null or has no letter is `und` with score 0, as is every text if the model
-    learned no language. Ties go to the first language by name. Every row stays, repeated or not,
-    and so do all columns but any with the two new names.
+    learned no language. Any other text gets a learned language, the first by name on a tie. Every
+    row stays, repeated or not, and so do all columns but any with the two new names.
     """
-    return with_text_measures(documents, model.predict, PREDICTION)
+    return with_text_measures(documents, model.predict, PREDICTION, VOCABULARY_PORTION_BYTES)
 
 
 def in_known_language(
     documents: DataFrame, model: LanguageModel, min_score: float = 0.5
 ) -> DataFrame:
     """The rows, unchanged, whose `text` has a language with a score of at least `min_score`."""
-    return documents.where(text_measures(model.predict, PREDICTION)["lang_score"] >= min_score)
+    prediction = text_measures(model.predict, PREDICTION, VOCABULARY_PORTION_BYTES)
+    return documents.where(prediction["lang_score"] >= min_score)

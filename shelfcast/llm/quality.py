@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 
 from shelfcast.llm.arrays import GOLDEN, group_sums, is_new, mix, rolling_hash
 from shelfcast.llm.learning import Adam, sample_texts, sigmoid
-from shelfcast.llm.text import raw_bytes, split_words, text_portions, with_text_measures
+from shelfcast.llm.text import is_among, raw_bytes, split_words, text_portions, with_text_measures
 from shelfcast.operators.distribution import spread
 
 ABSTAIN, BAD, GOOD = range(3)
@@ -73,17 +73,13 @@ class _Reading:
         self.n_letters = pc.utf8_length(cores).to_numpy()
         n_marks = np.diff(bounds) - pc.binary_length(cores).to_numpy()
         is_alphabetic = np.asarray(pc.utf8_is_alpha(cores)) & (n_marks <= 1)
-
-        def among(characters: bytes) -> np.ndarray:
-            return np.isin(np.arange(256), list(characters)).take(data)
-
         spelled = {
             "is_alphabetic": is_alphabetic,
-            "has_symbol": (group_sums(among(SYMBOLS), bounds) > 0) | (n_marks > 2),
-            "has_digit": group_sums(among(b"0123456789"), bounds) > 0,
+            "has_symbol": (group_sums(is_among(data, SYMBOLS), bounds) > 0) | (n_marks > 2),
+            "has_digit": group_sums(is_among(data, b"0123456789"), bounds) > 0,
             "is_upper_case": np.asarray(pc.utf8_is_upper(cores)) & (self.n_letters > 1),
             "is_short": is_alphabetic & (self.n_letters <= MAX_SHORT_LETTERS),
-            "ends_sentence": among(SENTENCE_ENDS)[bounds[1:] - 1] & (n_marks == 1),
+            "ends_sentence": is_among(data, SENTENCE_ENDS)[bounds[1:] - 1] & (n_marks == 1),
         }
         self.traits = {name: of_word.take(words.ids) for name, of_word in spelled.items()}
         owners = words.owners()

@@ -15,6 +15,10 @@ from shelfcast.llm.arrays import bounds_of, group_sums, mix, owners_of, portions
 
 # A task works on about this much text at a time, however large its Arrow batches are.
 PORTION_BYTES = 2 * 2**20
+# Where the cost lies in each distinct word, larger portions share more of it.
+VOCABULARY_PORTION_BYTES = 16 * 2**20
+
+Measure = Callable[[pa.Array], tuple]
 
 
 class Words(NamedTuple):
@@ -57,6 +61,11 @@ def binary_array(data: np.ndarray | bytes, bounds: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, buffers).cast(pa.binary())
 
 
+def is_among(data: np.ndarray, wanted: bytes) -> np.ndarray:
+    """Whether each byte is one of those wanted."""
+    return np.frombuffer(data.tobytes().translate(bytes(n in wanted for n in range(256))), bool)
+
+
 def hash_strings(strings: pa.Array) -> np.ndarray:
     """A 64-bit hash of each string."""
     data, bounds = raw_bytes(strings)
@@ -80,7 +89,18 @@ def text_portions(texts: pa.Array, max_bytes: int = PORTION_BYTES) -> Iterator[s
     return portions(pc.binary_length(texts).to_numpy(), max_bytes)
 
 
-def text_measures(measure: Callable[[pa.Array], tuple], schema: str) -> Column:
+def split_many_words(texts: pa.Array) -> Words:
+    """Like `split_words`, for more text than fits the processor's cache."""
+    parts = [split_words(texts[part]) for part in text_portions(texts)]
+    if len(parts) < 2:
+        return parts[0] if parts else split_words(texts)
+    merged = pa.concat_arrays([part.vocabulary for part in parts]).dictionary_encode()
+    numbers = np.split(merged.indices.to_numpy(), np.cumsum([len(p.vocabulary) for p in parts]))
+    ids = np.concatenate([own.take(part.ids) for own, part in zip(numbers, parts, strict=False)])
+    return Words(merged.dictionary, ids, bounds_of(np.concatenate([part.sizes for part in parts])))
+
+
+def text_measures(measure: Measure, schema: str, portion_bytes: int = PORTION_BYTES) -> Column:
     """A struct of `schema`, whose fields `measure` computes for a portion of the `text` column.
 
     Only the text travels to Python, and nothing is shuffled.
@@ -95,17 +115,18 @@ def text_measures(measure: Callable[[pa.Array], tuple], schema: str) -> Column:
 
     @F.arrow_udf(layout)
     def measure_texts(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([measured(texts[part]) for part in text_portions(texts)])
+        parts = text_portions(texts, portion_bytes)
+        return pa.concat_arrays([measured(texts[part]) for part in parts])
 
     # Spark copies a deterministic call into every filter on its result, and so runs it twice.
     return measure_texts.asNondeterministic()(readable("text"))
 
 
 def with_text_measures(
-    rows: DataFrame, measure: Callable[[pa.Array], tuple], schema: str
+    rows: DataFrame, measure: Measure, schema: str, portion_bytes: int = PORTION_BYTES
 ) -> DataFrame:
     """Add the fields of `text_measures` as columns, or replace the columns of their names."""
     holder = "_" * (1 + max(map(len, rows.columns)))
-    held = rows.withColumn(holder, text_measures(measure, schema))
+    held = rows.withColumn(holder, text_measures(measure, schema, portion_bytes))
     names = held.schema[holder].dataType.names
     return held.withColumns({name: F.col(holder)[name] for name in names}).drop(holder)

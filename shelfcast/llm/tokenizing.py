@@ -8,7 +8,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer, pre_tokenizers
 
-from shelfcast.llm.text import raw_bytes, split_words
+from shelfcast.llm.arrays import as_lists
+from shelfcast.llm.text import binary_array, is_among, raw_bytes, split_many_words
 
 ID_TYPE = np.dtype("<u4")
 ID_BYTES = ID_TYPE.itemsize
@@ -42,7 +43,9 @@ class CachingEncoder:
         tokenizer.no_truncation()
         tokenizer.no_padding()
         self._end = np.array([end_id], ID_TYPE).tobytes()
-        self._cache: dict[str, bytes] = {}
+        # The known words and the ids of each. The empty word stands for the end of a text.
+        self._words = pa.array([""], pa.large_string())
+        self._ids = pa.array([self._end], pa.binary())
         self.is_word_by_word = self._prepare_for_words()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -65,8 +68,7 @@ class CachingEncoder:
             ]
         )
         special = "".join(token.content for token in tokenizer.get_added_tokens_decoder().values())
-        self._is_mark = np.zeros(256, dtype=bool)
-        self._is_mark[[ord(mark) for mark in string.punctuation if mark not in special]] = True
+        self._marks = "".join(mark for mark in string.punctuation if mark not in special).encode()
         probe = pa.array([PROBE])
         return np.array_equal(self._by_word(probe)[0], self._by_text(probe)[0])
 
@@ -74,46 +76,45 @@ class CachingEncoder:
         encoded = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [np.array(encoding.ids, ID_TYPE).tobytes() for encoding in encoded]
 
-    def _encode_plain(self, words: list[str]) -> list[bytes]:
-        lines = [" ".join(words[n : n + WORDS_PER_CALL]) for n in range(0, len(words), WORDS_PER_CALL)]
+    def _encode_plain(self, words: pa.Array) -> pa.Array:
+        bounds = np.append(np.arange(0, len(words), WORDS_PER_CALL), len(words))
         encoded = []
-        for line in lines:
+        for line in pc.binary_join(as_lists(words.cast(pa.string()), bounds), " ").to_pylist():
             (encoding,) = self._merges_only.encode_batch_fast([line], add_special_tokens=False)
             encoded += encoding.ids
         ids = np.array(encoded, ID_TYPE)
-        data, ends = ids.tobytes(), (ID_BYTES * (np.flatnonzero(self._ends_word[ids]) + 1)).tolist()
-        return [data[start:end] for start, end in zip([0, *ends], ends, strict=False)]
+        return binary_array(ids, ID_BYTES * np.append(0, np.flatnonzero(self._ends_word[ids]) + 1))
 
     def _by_text(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        return raw_bytes(pa.array([ids + self._end for ids in self._encode_each(texts.to_pylist())]))
+        encoded = self._encode_each(texts.to_pylist())
+        return raw_bytes(pa.array([ids + self._end for ids in encoded]))
 
     def _with_marks_apart(self, texts: pa.Array) -> pa.Array:
         """Put a space between an ASCII letter and a mark, where the tokenizer splits anyway."""
         data, bounds = raw_bytes(texts)
-        marks = np.flatnonzero(self._is_mark.take(data[1:])) + 1
+        marks = np.flatnonzero(is_among(data[1:], self._marks)) + 1
         cuts = marks[(data[marks - 1] | 0x20) - ord("a") < 26]
         buffers = bounds + np.searchsorted(cuts, bounds), np.insert(data, cuts, ord(" "))
         return pa.LargeStringArray.from_buffers(len(texts), *map(pa.py_buffer, buffers))
 
-    def _ids_of(self, vocabulary: pa.Array) -> list[bytes]:
-        if len(self._cache) > MAX_CACHED_WORDS:
-            self._cache.clear()
-        is_plain = pc.match_substring_regex(vocabulary, PLAIN_WORD)
-        folded = pc.if_else(is_plain, pc.utf8_lower(vocabulary), vocabulary)
-        words, is_plain = (array.to_numpy(zero_copy_only=False) for array in (folded, is_plain))
-        ids = np.fromiter(map(self._cache.get, words), object, len(words))
-        is_unknown = np.equal(ids, None)
-        for kind, encode in ((is_plain, self._encode_plain), (~is_plain, self._encode_each)):
-            unknown = words[is_unknown & kind].tolist()
-            distinct = list(dict.fromkeys(unknown))
-            learned = dict(zip(distinct, encode(distinct), strict=True))
-            ids[is_unknown & kind] = np.fromiter(map(learned.get, unknown), object, len(unknown))
-            self._cache.update(learned)
-        return ids.tolist()
+    def _learn(self, vocabulary: pa.Array) -> np.ndarray:
+        """Tokenize the words that are new, and return the number of each among the known ones."""
+        if len(self._words) > MAX_CACHED_WORDS:
+            self._words, self._ids = self._words[:1], self._ids[:1]
+        is_plain = np.asarray(pc.match_substring_regex(vocabulary, PLAIN_WORD))
+        plain, others = pc.utf8_lower(vocabulary.filter(is_plain)), vocabulary.filter(~is_plain)
+        merged = pa.concat_arrays([self._words, plain, others]).dictionary_encode()
+        n_known, self._words = len(self._words), merged.dictionary
+        numbers = np.empty(len(vocabulary), np.int32)
+        numbers[np.argsort(~is_plain, kind="stable")] = merged.indices.to_numpy()[n_known:]
+        first_other = numbers[is_plain].max(initial=n_known - 1) + 1
+        of_plain = self._encode_plain(self._words[n_known:first_other])
+        of_others = pa.array(self._encode_each(self._words[first_other:].to_pylist()), pa.binary())
+        self._ids = pa.concat_arrays([self._ids, of_plain, of_others])
+        return numbers
 
     def _by_word(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        words = split_words(self._with_marks_apart(texts))
-        entries = pa.array([*self._ids_of(words.vocabulary), self._end], pa.large_binary())
-        with_ends = np.insert(words.ids, words.bounds[1:], len(entries) - 1)
-        data, offsets = raw_bytes(entries.take(with_ends))
+        words = split_many_words(self._with_marks_apart(texts))
+        numbers = np.insert(self._learn(words.vocabulary).take(words.ids), words.bounds[1:], 0)
+        data, offsets = raw_bytes(self._ids.take(numbers))
         return data, offsets[words.bounds + np.arange(len(words.bounds))]
