@@ -11,7 +11,7 @@ from shelfcast.runtime import materialize
 SYSTEM = "system"
 UNKNOWN_SPEAKER = "unknown"
 PART_KEY = ["conv_id", "first_turn", "shard"]
-ZERO_WIDTH_SPACE = "​"
+ZERO_WIDTH_SPACE = "\N{ZERO WIDTH SPACE}"
 NO_SPANS = "CAST(array() AS array<struct<start: long, end: long>>)"
 
 
@@ -59,9 +59,10 @@ def _loss_spans(segments: str) -> Column:
 
 
 def _in_parts(messages: DataFrame, turns_per_part: int) -> DataFrame:
-    """Add the columns of `PART_KEY`, so that no part holds more than a bounded number of messages."""
+    """Add the columns of `PART_KEY`, so that each part holds a bounded number of messages."""
     messages = messages.withColumn("stretch", F.expr(f"coalesce(turn, 0) div {turns_per_part}"))
-    sizes = messages.groupBy("conv_id", "stretch").count().toDF("crowded_id", "crowded_stretch", "n")
+    sizes = messages.groupBy("conv_id", "stretch").count()
+    sizes = sizes.toDF("crowded_id", "crowded_stretch", "n")
     crowded = sized_for_join(materialize(sizes.where(F.col("n") > 2 * turns_per_part)))
     is_crowded = F.expr("conv_id <=> crowded_id AND stretch = crowded_stretch")
     return messages.join(crowded, is_crowded, "left").selectExpr(
@@ -99,7 +100,8 @@ def rotate_perspectives(
         F.coalesce("text", F.lit("")).alias("text"),
     )
     speakers = F.array_remove(F.array_compact(F.array_distinct("messages.speaker")), SYSTEM)
-    seen = F.transform("messages", lambda message: template.as_seen_by(F.col("participant"), message))
+    participant = F.col("participant")
+    seen = F.transform("messages", lambda message: template.as_seen_by(participant, message))
     return (
         _in_parts(messages, turns_per_part)
         .groupBy(*PART_KEY)

@@ -55,7 +55,7 @@ class Matching:
 
 
 def _shingles(texts: DataFrame, width: int) -> DataFrame:
-    """Replace `text` by one row per `position`, with the hash of the `shingle` that starts there."""
+    """Replace `text` by a row per `position`, with the hash of the `shingle` starting there."""
     others = [name for name in texts.columns if name != "text"]
     words = F.array_remove(F.split(F.lower("text"), WORD_SEPARATOR), "")
     members = ", ".join(f"words[position + {n}]" for n in range(width))
@@ -96,10 +96,9 @@ class _Benchmark:
 
     @classmethod
     def of(cls, benchmark: DataFrame, matching: Matching) -> "_Benchmark":
-        texts = benchmark.selectExpr("item_id", "xxhash64(item_id, text) AS item", "text").distinct()
-        counted = materialize(
-            _shingles(texts, matching.shingle_words).groupBy("item_id", "item", "shingle").count()
-        )
+        texts = benchmark.selectExpr("item_id", "xxhash64(item_id, text) AS item", "text")
+        shingles = _shingles(texts.distinct(), matching.shingle_words)
+        counted = materialize(shingles.groupBy("item_id", "item", "shingle").count())
         # There are fewer distinct sizes than the square root of twice the benchmark's words.
         sizes = counted.groupBy("item").agg(F.sum("count").alias("size")).groupBy("size").count()
         histogram = dict(sizes.collect())
@@ -132,9 +131,10 @@ def _stretches(documents: DataFrame, benchmark: _Benchmark, matching: Matching)
     weighted = shingles.join(benchmark.weights, "shingle").distinct()
     reach = Window.partitionBy("doc_id", "digest").orderBy("position")
     reach = reach.rangeBetween(0, max(benchmark.sizes, default=1) - 1)
+    ahead = F.collect_list(F.struct("position", "shingle", "weight"))
     relative = "transform(ahead, s -> struct(s.position - position AS offset, s.shingle, s.weight))"
     return (
-        weighted.withColumn("ahead", F.expr("collect_list(struct(position, shingle, weight))").over(reach))
+        weighted.withColumn("ahead", ahead.over(reach))
         .where(F.size("ahead") >= matching.min_similarity * min(benchmark.sizes, default=0) - SLACK)
         .selectExpr("doc_id", "position", f"{relative} AS ahead")
         .withColumn("stretch", F.xxhash64("ahead"))
@@ -165,7 +165,9 @@ def _windows(entries: DataFrame, sizes: list[int], matching: Matching) -> DataFr
     )
 
 
-def within_radius(windows: DataFrame, items: DataFrame, n_items: int, matching: Matching) -> DataFrame:
+def within_radius(
+    windows: DataFrame, items: DataFrame, n_items: int, matching: Matching
+) -> DataFrame:
     """Pair windows with every `item` of their `size` whose `fingerprint` is within the radius."""
     flips = matching.flips()
     index = (
@@ -241,7 +243,7 @@ def benchmark_matches(
 
 
 def contamination_flags(documents: DataFrame, matches: DataFrame) -> DataFrame:
-    """For every row of `documents`: whether it is `contaminated`, by how many items, how closely."""
+    """For each row of `documents`: whether `contaminated`, by how many items, and how closely."""
     found = matches.groupBy(F.col("doc_id").alias("matched_id")).agg(
         F.count("*").alias("n_items"), F.max("similarity").alias("similarity")
     )

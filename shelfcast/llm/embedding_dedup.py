@@ -25,6 +25,7 @@ from shelfcast.runtime import materialize
 SLACK = 1e-7
 MATRIX_CELLS = 2**20
 MEMBERS = ["vec_id", "n_copies", "embedding"]
+LINKED_MEMBERS = "node long, root long, n_links long"
 IS_USABLE = """forall(embedding, x -> x IS NOT NULL AND abs(double(x)) < double('inf'))
     AND exists(embedding, x -> x != 0)"""
 
@@ -66,7 +67,8 @@ class Cells:
             is_close = np.tril(chosen @ chosen.T >= min_cosine - SLACK, k=-1)
             pivots[dimension] = chosen[~is_close.any(axis=1)]
         *firsts, count = bounds_of([len(chosen) for chosen in pivots.values()]).tolist()
-        return cls(pivots, dict(zip(pivots, firsts, strict=True)), count, (2 - 2 * min_cosine) ** 0.5)
+        reach = (2 - 2 * min_cosine) ** 0.5
+        return cls(pivots, dict(zip(pivots, firsts, strict=True)), count, reach)
 
     def locate(self, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         """Rows, the home cell of each, and the pairs of a row and a cell within its reach."""
@@ -78,7 +80,8 @@ class Cells:
                 homes = cosines.argmax(axis=1)
                 # A lead in cosine, over the pivots' distance, is the distance to their boundary.
                 leads = cosines.max(axis=1, keepdims=True) - cosines
-                visitors, visited = np.nonzero(leads <= self.reach * apart[dimension][homes] + SLACK)
+                limits = self.reach * apart[dimension][homes] + SLACK
+                visitors, visited = np.nonzero(leads <= limits)
                 yield rows[part], homes + first, visitors, visited + first
 
     def loads(self, vectors: DataFrame) -> tuple[np.ndarray, np.ndarray]:
@@ -118,7 +121,8 @@ def _into_tiles(vectors: DataFrame, cells: Cells, cell_rows: int) -> DataFrame:
         for rows, homes, visitors, visited in cells.locate(batches):
             lots = (mix(rows["vec_id"].to_numpy()) >> 1).view(np.int64)
             own = first_block[homes] + lots % n_blocks[homes]
-            yield from copies(rows, owners_of(n_tiles[own]), ranges(first_tile[own], n_tiles[own]), True)
+            home_tiles = ranges(first_tile[own], n_tiles[own])
+            yield from copies(rows, owners_of(n_tiles[own]), home_tiles, is_home=True)
             for part in portions(n_blocks[visited], MATRIX_CELLS):
                 guests = np.repeat(visitors[part], n_blocks[visited[part]])
                 hosts = ranges(first_block[visited[part]], n_blocks[visited[part]])
@@ -126,7 +130,7 @@ def _into_tiles(vectors: DataFrame, cells: Cells, cell_rows: int) -> DataFrame:
                 travels = np.where(step % 2, step > 0, step < 0)
                 guests, hosts = guests[travels], hosts[travels]
                 tiles = first_tile[hosts] + (lots[guests] >> 31) % n_tiles[hosts]
-                yield from copies(rows, guests, tiles, False)
+                yield from copies(rows, guests, tiles, is_home=False)
 
     return vectors.mapInArrow(route, f"{vectors.schema.toDDL()}, tile long, is_home boolean")
 
@@ -155,7 +159,8 @@ def _join_tile(tile: pa.Table, min_cosine: float) -> pa.Table:
         roots = smallest_reachable(len(tile), roots[left], roots[right])[roots]
     lowest_ids = ids.copy()
     np.minimum.at(lowest_ids, roots, ids)
-    return pa.table({"node": ids, "root": lowest_ids[roots], "n_links": n_links}).filter(n_links > 0)
+    members = pa.table({"node": ids, "root": lowest_ids[roots], "n_links": n_links})
+    return members.filter(n_links > 0)
 
 
 def embedding_components(
@@ -187,7 +192,7 @@ def embedding_components(
     found = materialize(
         _into_tiles(originals, cells, cell_rows)
         .groupBy("tile")
-        .applyInArrow(lambda tile: _join_tile(tile, min_cosine), "node long, root long, n_links long")
+        .applyInArrow(lambda tile: _join_tile(tile, min_cosine), LINKED_MEMBERS)
     )
     degrees = found.groupBy("node").agg(F.sum("n_links").alias("n_links"))
     nodes = degrees.join(connected_components(found.select("node", "root")), "node", "left")

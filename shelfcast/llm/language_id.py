@@ -34,6 +34,7 @@ from shelfcast.runtime import materialize, small_table
 
 UNDETERMINED = "und"
 PREDICTION = "lang_pred string, lang_score double"
+WORD_COUNTS = "language int, word string, count double"
 VOCABULARY_FILE = "piece_bpe_32k.model"
 WORD_START = "▁"
 MAX_LANGUAGES = 500
@@ -222,8 +223,9 @@ def fit_language_model(
         .where(F.shiftrightunsigned(F.xxhash64("text"), 11) < F.col("share") * 2**53)
         .select("language", "text")
     )
-    counted = spread(sample, "text").mapInArrow(_count_words, "language int, word string, count double")
-    word_counts = materialize(counted.groupBy("language", "word").agg(F.sum("count").alias("count")))
+    counted = spread(sample, "text").mapInArrow(_count_words, WORD_COUNTS)
+    totals = counted.groupBy("language", "word").agg(F.sum("count").alias("count"))
+    word_counts = materialize(totals)
     probabilities = np.full((len(sizes), trie.n_pieces), 1 / trie.n_pieces)
     for _ in range(iterations):
         probabilities = _reestimated(word_counts, trie, probabilities)

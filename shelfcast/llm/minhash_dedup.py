@@ -92,7 +92,8 @@ def _similar_pairs(
         holds = np.zeros((len(totals), own_columns[-1] + 1), np.float32)
         holds[rows[start : start + size], own_columns] = 1
         overlaps += holds[probes] @ holds.T
-    left, right = np.nonzero(overlaps / (totals[probes, None] + totals - overlaps) >= min_similarity)
+    unions = totals[probes, None] + totals - overlaps
+    left, right = np.nonzero(overlaps / unions >= min_similarity)
     return probes[left], right
 
 
@@ -162,7 +163,9 @@ def _neighbourhoods(originals: DataFrame) -> DataFrame:
     Similar documents share many buckets but few leaders, so their texts travel only a few times.
     """
     entries = originals.select("doc_id", F.explode("buckets").alias("bucket"))
-    buckets = entries.groupBy("bucket").agg(F.min("doc_id").alias("leader"), F.count("*").alias("n"))
+    buckets = entries.groupBy("bucket").agg(
+        F.min("doc_id").alias("leader"), F.count("*").alias("n")
+    )
     leaders = sized_for_join(materialize(buckets.where("n > 1").drop("n")))
     members = entries.join(leaders, "bucket").select("leader", "doc_id").distinct()
     return members.join(originals.drop("buckets"), "doc_id")
@@ -194,7 +197,7 @@ def _remaining_tiles(crowded: DataFrame, classes: DataFrame, settings: NearDupli
         _n_blocks(F.max("room"), settings).alias("n_main"),
         _n_blocks(F.sum("room") - F.max("room"), settings).alias("n_others"),
     )
-    block = "IF(is_probe, pmod(xxhash64(doc_id), n_others), n_others + pmod(xxhash64(doc_id), n_main))"
+    block = "IF(is_probe, 0, n_others) + pmod(xxhash64(doc_id), IF(is_probe, n_others, n_main))"
     tiles = """transform(sequence(0L, IF(is_probe, n_others + n_main, n_others) - 1),
         other -> xxhash64(leader, least(block, other), greatest(block, other)))"""
     return (
@@ -250,7 +253,8 @@ def near_duplicate_classes(
         remaining = _remaining_tiles(members.join(crowds, "leader", "left_semi"), classes, settings)
         classes = connected_components(classes.union(_verified_links(remaining, texts, settings)))
 
-    copies = identified.join(originals.select(*identity, F.col("doc_id").alias("original")), identity)
+    original_ids = originals.select(*identity, F.col("doc_id").alias("original"))
+    copies = identified.join(original_ids, identity)
     return _with_class(copies, "original", classes).selectExpr(
         "doc_id", "class_id", "doc_id = class_id AS kept"
     )

@@ -222,7 +222,8 @@ def fit_quality_model(
     counted = with_text_measures(texts, ballots, "ballot long").groupBy("ballot").count()
     ballot, count = (column.to_numpy() for column in counted.toArrow().columns)
     labels = LabelModel.fit(ballot[:, None] // digits % 3, count)
-    return fit_scorer(sample_texts(documents, settings.max_texts, settings.max_bytes), labels, settings)
+    sample = sample_texts(documents, settings.max_texts, settings.max_bytes)
+    return fit_scorer(sample, labels, settings)
 
 
 def with_quality(documents: DataFrame, model: QualityModel) -> DataFrame:

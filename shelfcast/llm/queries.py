@@ -70,12 +70,18 @@ def contamination_report(spark: SparkSession, folder: str) -> DataFrame:
 def packing_report(spark: SparkSession, folder: str) -> DataFrame:
     """Per piece of a document, its place in a sequence of 4,096 tokens and a digest of its ids."""
     return pack_documents(read(spark, folder, "documents")).selectExpr(
-        "doc_id", "start", "length", "crc32(ids) AS ids_crc32", "doc_tokens", "sequence_id", "offset"
+        "doc_id",
+        "start",
+        "length",
+        "crc32(ids) AS ids_crc32",
+        "doc_tokens",
+        "sequence_id",
+        "offset",
     )
 
 
 def embedding_duplicate_report(spark: SparkSession, folder: str) -> DataFrame:
-    """Per vector, its links at cosine 0.9 or more, its component, and whether it is the one to keep."""
+    """Per vector, its links at cosine 0.9 or more, its component, and whether to keep it."""
     return embedding_components(read(spark, folder, "embeddings"))
 
 
@@ -89,7 +95,10 @@ def toxicity_report(spark: SparkSession, folder: str) -> DataFrame:
     documents = read(spark, folder, "documents").select("doc_id", "text")
     model = fit_toxicity_model(documents, read(spark, folder, "labels").where(f"NOT ({HELD_OUT})"))
     return with_toxicity(spread(documents, "doc_id"), model).selectExpr(
-        "doc_id", f"{HELD_OUT} AS held_out", "toxicity AS score", "int(toxicity >= 0.5) AS predicted"
+        "doc_id",
+        f"{HELD_OUT} AS held_out",
+        "toxicity AS score",
+        "int(toxicity >= 0.5) AS predicted",
     )
 
 

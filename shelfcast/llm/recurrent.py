@@ -4,6 +4,8 @@ Arrays are laid out as step, direction, feature, window. The backward direction
 reverse, so that both advance in the same loop.
 """
 
+from itertools import pairwise
+
 import numpy as np
 
 from shelfcast.llm.learning import Parameters
@@ -12,7 +14,7 @@ MASKED = np.float32(-1e9)
 
 
 def initial_parameters(n_inputs: int, n_hidden: int, random: np.random.Generator) -> Parameters:
-    """Weights of both directions' reset, update and candidate gates, the attention and the output."""
+    """Weights of each direction's reset, update and candidate gates, attention and output."""
     shapes = {
         "input": (2, 3 * n_hidden, n_inputs),
         "recurrent": (2, 3 * n_hidden, n_hidden),
@@ -43,7 +45,7 @@ class ForwardPass:
         self._gates = parameters["input"] @ self._inputs.mT
         self._gates += parameters["gate_bias"]
         self._states = np.zeros((n_steps + 1, 2, size, n_windows), inputs.dtype)
-        for gates, state, following in zip(self._gates, self._states, self._states[1:], strict=False):
+        for gates, (state, following) in zip(self._gates, pairwise(self._states), strict=True):
             recalled = parameters["recurrent"] @ state
             switches, candidate = gates[:, : 2 * size], gates[:, 2 * size :]
             switches += recalled[:, : 2 * size]

@@ -69,6 +69,6 @@ def test_huge_conversations_come_in_bounded_parts_and_lose_nothing(spark):
 def test_every_stored_message_is_trained_on_once_without_python(spark, small_tables):
     messages = queries.read(spark, small_tables, "conversations").where("role != 'system'")
     examples = queries.chat_examples(spark, small_tables)
-    learned = [(e.conv_id, e.participant, text) for e in examples.collect() for text in trained_on(e)]
+    learned = [(e.conv_id, e.participant, own) for e in examples.collect() for own in trained_on(e)]
     assert sorted(learned) == sorted((m.conv_id, m.role, m.text + END) for m in messages.collect())
     assert "Python" not in examples._jdf.queryExecution().executedPlan().toString()

@@ -70,5 +70,6 @@ def test_without_labels_every_text_is_undetermined(spark):
 
 def test_held_out_documents_get_their_language(spark, medium_tables):
     report = queries.language_report(spark, medium_tables)
-    joined = report.where("held_out").join(queries.read(spark, medium_tables, "documents"), "doc_id")
+    labelled = queries.read(spark, medium_tables, "documents")
+    joined = report.where("held_out").join(labelled, "doc_id")
     assert joined.select(F.avg(F.expr("int(lang_pred = lang)"))).first()[0] > 0.98

@@ -43,7 +43,8 @@ def test_gradients_match_finite_differences():
     inputs, upstream = source.normal(size=(5, 4, 3)), source.normal(size=4)
     is_word = np.arange(5)[:, None] < np.array([5, 3, 1, 4])
     gradients, of_inputs = ForwardPass(parameters, inputs, is_word).gradients(upstream)
-    for values, gradient in [(inputs, of_inputs), *((parameters[n], gradients[n]) for n in parameters)]:
+    pairs = [(parameters[name], gradients[name]) for name in parameters]
+    for values, gradient in [(inputs, of_inputs), *pairs]:
         for place in np.ndindex(values.shape):
             losses = []
             for change in (1e-6, -2e-6, 1e-6):
