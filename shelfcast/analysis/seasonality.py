@@ -29,7 +29,8 @@ def seasonal_shapes(days: DataFrame) -> DataFrame:
 def cluster_shapes(shapes: DataFrame, n_clusters: int) -> DataFrame:
     """Add each shape's k-means `cluster_id` and its `distance` from that cluster's mean shape.
 
-    A run that leaves a cluster empty although there are enough distinct shapes starts over.
+    A run that leaves a cluster empty although there are enough distinct shapes starts over. If all
+    runs do, this raises rather than return too few clusters.
     """
     shapes = materialize(shapes)
     n_possible = shapes.select("shape").distinct().limit(n_clusters).count()
@@ -44,6 +45,8 @@ def cluster_shapes(shapes: DataFrame, n_clusters: int) -> DataFrame:
         centres = dict(assigned.groupBy("cluster_id").agg(mean_shape).collect())
         if len(centres) == n_possible:
             break
+    else:
+        raise RuntimeError(f"k-means left a cluster empty in each of {MAX_RESTARTS} runs")
 
     centre = F.map_from_arrays(F.lit(list(centres)), F.lit(list(centres.values())))
     squares = F.zip_with("shape", centre[F.col("cluster_id")], lambda a, b: (a - b) * (a - b))

@@ -6,47 +6,55 @@ from dataclasses import dataclass, replace
 from itertools import product
 from math import ceil
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.frequency import Frequency
+from shelfcast.models.arrays import as_lists, by_row
 from shelfcast.models.ensemble import ModelInput, Node, Tree, TreeEnsemble, model_inputs
 from shelfcast.models.scoring import one_step_prediction
 from shelfcast.operators.lags import feature_vector
-from shelfcast.runtime import cached, map_together, scratch_folder
+from shelfcast.runtime import map_together, scratch_folder
 from shelfcast.schema import SALES
 
-# Boosting makes many short passes over the examples, so tasks must be neither tiny nor huge.
-MIN_TASK_EXAMPLES = 20_000
+# The fit's tasks follow from the number of examples, never from the size of the cluster.
+MIN_TASKS = 8
 MAX_TASK_EXAMPLES = 1_000_000
 
+# MLlib looks for split candidates in as many examples as the square of its bin limit. With this
+# limit it meets every bin that was fixed beforehand, and merges none.
+MLLIB_BIN_LIMIT = 2**15
+
 
 @dataclass(frozen=True)
 class Boosting:
-    """Settings of a fit with squared loss."""
+    """Settings of a fit with squared loss, the same for tables of any size.
+
+    Each input is cut into at most `max_bins` bins, at the quantiles of about `bin_sample` examples
+    chosen by their hashes. `min_leaf_examples` keeps a few bulk orders from getting their own leaf.
+    """
 
     n_trees: int = 10
     tree_depth: int = 5
     step_size: float = 0.25
     max_bins: int = 64
-    # Keeps a few bulk orders from getting a leaf of their own. Small tables use the share.
-    min_leaf_examples: int = 50
-    min_leaf_share: float = 0.02
-    seed: int = 42
+    bin_sample: int = 20_000
+    min_leaf_examples: int = 25
 
-    def regressor(self, n_examples: int) -> GBTRegressor:
-        """The MLlib estimator for a table of so many examples."""
+    def regressor(self) -> GBTRegressor:
+        """The MLlib estimator, for inputs that are bin numbers."""
         return GBTRegressor(
             labelCol=SALES,
             lossType="squared",
             maxIter=self.n_trees,
             maxDepth=self.tree_depth,
             stepSize=self.step_size,
-            maxBins=self.max_bins,
-            minInstancesPerNode=min(self.min_leaf_examples, ceil(self.min_leaf_share * n_examples)),
-            seed=self.seed,
+            maxBins=MLLIB_BIN_LIMIT,
+            minInstancesPerNode=self.min_leaf_examples,
         )
 
 
@@ -55,16 +63,53 @@ def rmse(prediction: Column) -> Column:
     return F.sqrt(F.avg(F.pow(F.col(SALES) - prediction, 2)))
 
 
-def _laid_out(examples: DataFrame, n_examples: int) -> DataFrame:
-    """MLlib's input, in an order that depends on the values alone so that fits are reproducible."""
-    cores = examples.sparkSession.sparkContext.defaultParallelism
-    busy_cores = min(cores, ceil(n_examples / MIN_TASK_EXAMPLES))
-    return (
-        examples.select(feature_vector().alias("features"), SALES, F.xxhash64("*").alias("place"))
-        .repartition(max(busy_cores, ceil(n_examples / MAX_TASK_EXAMPLES)), "place")
-        .sortWithinPartitions("place")
-        .select(array_to_vector(F.col("features")).alias("features"), SALES)
+def _bin_edges(values: np.ndarray, max_bins: int) -> np.ndarray:
+    """Thresholds midway between neighbouring values, which cut them into bins of similar size."""
+    distinct, counts = np.unique(values, return_counts=True)
+    below = np.arange(len(distinct) - 1)
+    if len(distinct) > max_bins:
+        quantiles = np.arange(1, max_bins) * len(values) / max_bins
+        below = np.unique(np.searchsorted(np.cumsum(counts), quantiles).clip(max=below[-1]))
+    return distinct[below] / 2 + distinct[below + 1] / 2
+
+
+def _binned(
+    examples: DataFrame, n_examples: int, settings: Boosting
+) -> tuple[DataFrame, list[np.ndarray]]:
+    """MLlib's input, with bin numbers as features, and the bin edges of each feature.
+
+    Bins, tasks and order all depend on the examples' values alone, so fits are reproducible.
+    """
+    points = examples.select(feature_vector().alias("inputs"), SALES, F.xxhash64("*").alias("lot"))
+    is_sampled = F.shiftrightunsigned("lot", 11) < settings.bin_sample / n_examples * 2**53
+    sample = points.where(is_sampled).select("inputs").toArrow()["inputs"].combine_chunks()
+    edges = [_bin_edges(values, settings.max_bins) for values in by_row(sample)]
+
+    @F.arrow_udf("array<smallint>")
+    def bin_numbers(vectors: pa.Array) -> pa.Array:
+        numbers = list(map(np.searchsorted, edges, by_row(vectors)))
+        return as_lists(np.array(numbers, np.int16), like=vectors)
+
+    laid_out = (
+        points.withColumn("inputs", bin_numbers("inputs"))
+        .repartition(max(MIN_TASKS, ceil(n_examples / MAX_TASK_EXAMPLES)), "lot")
+        .sortWithinPartitions("lot")
+        .select(array_to_vector(F.col("inputs")).alias("features"), SALES)
     )
+    return laid_out, edges
+
+
+def _on_raw_inputs(model: TreeEnsemble, edges: Sequence[np.ndarray]) -> TreeEnsemble:
+    """Turn each threshold between two bin numbers into the edge of the lower bin."""
+    edges_of = dict(zip(model.inputs, edges, strict=True))
+
+    def restated(node: Node) -> Node:
+        if node.is_leaf:
+            return node
+        return node._replace(threshold=float(edges_of[node.input][int(node.threshold)]))
+
+    trees = (Tree(tree.weight, tuple(map(restated, tree.nodes))) for tree in model.trees)
+    return replace(model, trees=tuple(trees))
 
 
 def fit_models(
@@ -72,18 +117,18 @@ def fit_models(
 ) -> list[TreeEnsemble]:
     """Fit one model per candidate, side by side, on all `examples`; none if there are none.
 
-    The examples are read twice, so pass them cached.
+    All share the bins of the first. The examples are read several times, so pass them cached.
     """
     spark = examples.sparkSession
     n_examples = examples.count()
     if n_examples == 0:
         return []
-    with cached(_laid_out(examples, n_examples)) as points:
+    points, edges = _binned(examples, n_examples, candidates[0])
 
-        def fit(settings: Boosting) -> TreeEnsemble:
-            return from_mllib(spark, settings.regressor(n_examples).fit(points), frequency)
+    def fit(settings: Boosting) -> TreeEnsemble:
+        return _on_raw_inputs(from_mllib(spark, settings.regressor().fit(points), frequency), edges)
 
-        return map_together(spark, fit, candidates)
+    return map_together(spark, fit, candidates)
 
 
 def fit_model(examples: DataFrame, frequency: Frequency, settings: Boosting) -> TreeEnsemble | None:
