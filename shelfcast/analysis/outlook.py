@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.frequency import WEEKLY
 from shelfcast.functions.dates import week_end
-from shelfcast.schema import CODE, DATE, PERIOD_KEY, PRICE, SALES, SERIES, SITE
+from shelfcast.schema import CODE, DATE, FREQUENCY, PERIOD_KEY, PRICE, SALES, SERIES, SITE
 
 # Revenues this close to the highest count as equal to it.
 REVENUE_TOLERANCE = 1e-4
@@ -63,3 +63,18 @@ def with_best_price(scenarios: DataFrame) -> DataFrame:
         .withColumn("is_best", F.row_number().over(series.orderBy(*preference)) == 1)
         .drop("is_top")
     )
+
+
+def forecast_changes(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Compare two tables that hold each series' dated `forecast`, date by date.
+
+    `outcome` is added, withdrawn, changed or kept.
+    """
+    key = [FREQUENCY, *SERIES]
+    before, after = (
+        table.select(*key, F.inline("forecast")).withColumnRenamed(SALES, name)
+        for table, name in ((old, "old_sales"), (new, "new_sales"))
+    )
+    outcome = """CASE WHEN old_sales <=> new_sales THEN 'kept' WHEN old_sales IS NULL THEN 'added'
+        WHEN new_sales IS NULL THEN 'withdrawn' ELSE 'changed' END"""
+    return before.join(after, [*key, DATE], "full").withColumn("outcome", F.expr(outcome))

@@ -149,3 +149,21 @@ def exponential_smoothing(rows: DataFrame) -> DataFrame:
             f"if(best.level < {NEGLIGIBLE}D, 0D, best.level) AS forecast",
         )
     )
+
+
+def strongest_lags(
+    rows: DataFrame, frequency: Frequency, max_lag: int, count: int
+) -> tuple[int, ...]:
+    """The `count` lags of highest autocorrelation, averaged over series by their pairs; ascending.
+
+    A lag without any correlation ranks last, and ties go to the shorter one.
+    """
+    means = dict(
+        autocorrelation(rows, frequency, max_lag)
+        .groupBy("lag_periods")
+        .agg(F.expr("sum(n_pairs * correlation) / sum(nvl2(correlation, n_pairs, NULL))"))
+        .dropna()
+        .collect()
+    )
+    ranked = sorted(range(1, max_lag + 1), key=lambda lag: -means.get(lag, -np.inf))
+    return tuple(sorted(ranked[:count]))

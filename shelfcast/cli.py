@@ -16,11 +16,13 @@ from shelfcast.plans import (
     planning,
     sales,
     serving,
+    storage,
     tracing,
     training,
 )
 from shelfcast.schema import TABLE_SCHEMAS
 from shelfcast.session import build_session
+from shelfcast.sources.csv_exports import NAMED_EXPORTS
 from shelfcast.streaming import documents, orders, responses
 from shelfcast.workspace import Workspace
 
@@ -32,6 +34,7 @@ JOB_MODULES = (
     ingest,
     sales,
     features,
+    storage,
     inspection,
     evaluation,
     planning,
@@ -41,7 +44,7 @@ JOB_MODULES = (
     orders,
     documents,
 )
-LOCATIONS = [*TABLE_SCHEMAS, "csv_folder"]
+LOCATIONS = [*TABLE_SCHEMAS, "csv_folder", *NAMED_EXPORTS, *storage.STORE_EXPORTS.values()]
 
 
 def jobs() -> dict[str, Job]:

@@ -1,5 +1,6 @@
 """What a forecast frequency decides: collection, period length, horizon, lags and model."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
 # An answer shows this many periods of training history before its forecast.
@@ -30,6 +31,15 @@ class Frequency:
         """Periods of sales history that a prediction needs."""
         return max(self.sales_lags)
 
+    @property
+    def history_periods(self) -> int:
+        """Periods of sales history in a forecast window: those shown and those the model needs."""
+        return max(HISTORY_PERIODS, self.longest_lag)
+
+    def with_lags(self, sales_lags: Sequence[int]) -> "Frequency":
+        """The same route for a model that brings its own lags."""
+        return replace(self, sales_lags=tuple(sales_lags))
+
 
 DAILY = Frequency(
     code="D",

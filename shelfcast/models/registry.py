@@ -27,7 +27,7 @@ def _model_from(trees: DataFrame, frequency: Frequency) -> TreeEnsemble:
     if not 0 < len(rows) <= MAX_TREES:
         raise ValueError(f"Expected 1 to {MAX_TREES} stored trees for the model {name!r}")
     return TreeEnsemble(
-        frequency.sales_lags,
+        tuple(rows[0].asDict().get("sales_lags", frequency.sales_lags)),
         tuple(Tree(row.tree_weight, tuple(Node(*node) for node in row.nodes)) for row in rows),
     )
 
@@ -88,7 +88,10 @@ class ModelRegistry:
 
 
 def load_model(spark: SparkSession, location: str, frequency: Frequency) -> TreeEnsemble:
-    """The frequency's model: the serving one of a registry, or the one in a table of trees."""
+    """The frequency's model: the serving one of a registry, or the one in a table of trees.
+
+    The first has the lags that it was saved with, and the second those of the frequency.
+    """
     registry = ModelRegistry(spark, location)
     version = registry.serving_version(frequency)
     if version is not None:

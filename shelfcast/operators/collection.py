@@ -9,14 +9,9 @@ from pyspark.sql import functions as F
 from shelfcast.frequency import HOLDOUT_DIVISOR, Frequency
 from shelfcast.functions.dates import count_grid_dates, date_block, is_on_grid
 from shelfcast.functions.numbers import is_finite
-from shelfcast.operators.distribution import (
-    HOT_MIN_ROWS,
-    cluster_by,
-    greatest_per_key,
-    has_hot_key,
-    sized_for_join,
-)
+from shelfcast.operators.distribution import HOT_MIN_ROWS, greatest_per_key, has_hot_key
 from shelfcast.operators.grid import by_date, whole_series
+from shelfcast.operators.selection import rows_in_blocks
 from shelfcast.runtime import materialize
 from shelfcast.schema import DATE, LOAD_ID, MEASURES, PERIOD_KEY, SALES, SERIES
 
@@ -33,7 +28,7 @@ def _latest_loads(rows: DataFrame, is_hot: bool) -> DataFrame:
     if is_hot:
         rows = greatest_per_key(rows, PERIOD_KEY, LOAD_ID, count=2)
     load_order = f"OVER (PARTITION BY {', '.join(SERIES)} ORDER BY {DATE}, {LOAD_ID})"
-    marked = cluster_by(rows, SERIES).selectExpr(
+    marked = rows.repartition(*SERIES).selectExpr(
         "*",
         f"lag({DATE}) {load_order} <=> {DATE} AS is_repeated",
         f"lead({DATE}) {load_order} <=> {DATE} AS is_replaced",
@@ -153,6 +148,8 @@ def recent_rows(
     blocks = _date_blocks(collection, frequency).select(
         *SERIES,
         "block",
+        "first_date",
+        "last_date",
         "n_rows",
         n_later.alias("n_later"),
         F.floor(F.sum("n_dates").over(series) / HOLDOUT_DIVISOR).alias("n_holdout"),
@@ -161,12 +158,10 @@ def recent_rows(
     wanted = materialize(blocks.where(F.col("n_later") < n_wanted))
     n_blocks, n_hot = wanted.selectExpr("count(*)", f"count_if(n_rows > {HOT_MIN_ROWS})").first()
 
-    rows = collection.withColumn("block", date_block(DATE, BLOCK_DAYS)).join(
-        sized_for_join(wanted.drop("n_rows", "n_later"), n_blocks), [*SERIES, "block"]
-    )
+    rows = rows_in_blocks(collection, wanted.drop("n_rows", "n_later"), BLOCK_DAYS, n_blocks)
     n_after = F.count("*").over(whole_series(SERIES)) - F.row_number().over(by_date(SERIES))
     return (
         _latest_loads(rows, is_hot=n_hot > 0)
         .withColumn("is_holdout", n_after < F.col("n_holdout"))
-        .drop("block", "n_holdout")
+        .drop("n_holdout")
     )

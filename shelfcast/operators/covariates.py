@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from shelfcast.frequency import DAILY, Frequency
 from shelfcast.functions.dates import calendar_columns, countdown_columns, period_end
 from shelfcast.functions.numbers import finite
-from shelfcast.operators.distribution import cluster_by
 from shelfcast.operators.grid import by_date
 from shelfcast.schema import DATE, PRICE, ROLLING_PRICES, SERIES
 
@@ -29,7 +28,7 @@ def _promotion_starts(promotions: DataFrame, keys: list[str]) -> DataFrame:
         .groupBy(*keys, "start_date")
         .agg(F.max("end_date").alias("end_date"), F.count("*").alias("n_promotions"))
     )
-    return cluster_by(starts, keys)
+    return starts.repartition(*keys)
 
 
 def promotion_spells(promotions: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfcast.runtime import materialize
+from shelfcast.session import chosen_partitions
 
 # A hash bucket is hot when it holds this many times its share of the rows, and is not tiny.
 HOT_FACTOR = 4
@@ -24,8 +25,7 @@ BROADCAST_MAX_ROWS = 500_000
 
 def task_count(spark: SparkSession) -> int:
     """How many tasks keep the cluster busy: the shuffle partitions if set, or one per core."""
-    chosen = spark.conf.get("spark.sql.shuffle.partitions", None)
-    return int(chosen) if chosen else spark.sparkContext.defaultParallelism
+    return chosen_partitions(spark) or spark.sparkContext.defaultParallelism
 
 
 def has_hot_key(rows: DataFrame, keys: Sequence[str]) -> bool:
@@ -39,9 +39,12 @@ def has_hot_key(rows: DataFrame, keys: Sequence[str]) -> bool:
     return max(sizes, default=0) > max(HOT_MIN_ROWS, HOT_FACTOR * sum(sizes) / buckets)
 
 
-def cluster_by(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Partition by `keys` into tasks that are not merged for being small, as much work follows."""
-    return rows.repartition(task_count(rows.sparkSession), *keys)
+def clustered(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Arrange rows for writing in the `order` of some SQL expressions.
+
+    Equal values of the first come together, but Spark shares a frequent one among several tasks.
+    """
+    return rows.hint("rebalance", order[0]).sortWithinPartitions(*map(F.expr, order))
 
 
 def cluster_unless_hot(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -50,7 +53,7 @@ def cluster_unless_hot(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     With a hot key the rows stay where they are. Later aggregates then combine them before
     shuffling on their own, finer keys: more shuffles, but no overloaded task.
     """
-    return rows if has_hot_key(rows, keys) else cluster_by(rows, keys)
+    return rows if has_hot_key(rows, keys) else rows.repartition(*keys)
 
 
 def greatest_per_key(
@@ -110,7 +113,8 @@ def fan_out(
         marked = side.join(hot, keys, "left").fillna({"n_salts": 1})
         return marked.withColumn("salt", F.expr(salt)).drop("n_salts")
 
-    left = cluster_by(salted(many, f"pmod(xxhash64({id_column}), n_salts)"), [*keys, "salt"])
+    # A stated number of partitions keeps them from being merged for being small.
+    left = salted(many, f"pmod(xxhash64({id_column}), n_salts)").repartition(n_tasks, *keys, "salt")
     right = salted(one, "explode(sequence(0L, n_salts - 1))")
     return left.join(right.hint("merge"), [*keys, "salt"], how).drop("salt")
 

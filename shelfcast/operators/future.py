@@ -5,13 +5,15 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.frequency import Frequency
+from shelfcast.frequency import DAILY, Frequency
 from shelfcast.functions.dates import add_periods, is_on_grid
 from shelfcast.functions.numbers import covariate_values, covariate_vector, finite, is_finite
-from shelfcast.operators.collection import in_date_order, recent_rows
+from shelfcast.operators.collection import current_rows, in_date_order, recent_rows
 from shelfcast.operators.covariates import RetailCalendar, date_columns, with_flags
 from shelfcast.operators.grid import by_date, whole_series
-from shelfcast.schema import DATE, PRICE, ROLLING_PRICES, SALES, SERIES
+from shelfcast.operators.selection import Selection
+from shelfcast.runtime import materialize
+from shelfcast.schema import DATE, LOAD_ID, PERIOD_KEY, PRICE, ROLLING_PRICES, SALES, SERIES
 
 # Stored rows that the longest rolling mean of the first new period reaches back over.
 CARRIED_ROWS = max(ROLLING_PRICES.values()) - 1
@@ -37,6 +39,17 @@ def series_ends(rows: DataFrame, *aggregates: Column) -> DataFrame:
     )
 
 
+def priced_ends(collection: DataFrame) -> DataFrame:
+    """The ends of all daily series. Older rows are fetched only where no recent price is finite."""
+    prices = collection.select(*PERIOD_KEY, LOAD_ID, PRICE)
+    ends = materialize(series_ends(recent_rows(prices, DAILY, CARRIED_ROWS)))
+    unpriced = Selection.of(ends.where("last_price IS NULL"))
+    if not unpriced.count:
+        return ends
+    from_all_rows = materialize(series_ends(current_rows(unpriced.pick(prices), [PRICE])))
+    return ends.where("last_price IS NOT NULL").unionByName(from_all_rows)
+
+
 def forecastable_ends(collection: DataFrame, frequency: Frequency) -> DataFrame:
     """The ends of series that a model can continue, with their `history` and `last_covariates`.
 

@@ -67,13 +67,22 @@ def collection_examples(collection: DataFrame, frequency: Frequency) -> DataFram
     return _stored_examples(rows, frequency)
 
 
+def _late_examples(collection: DataFrame, frequency: Frequency) -> DataFrame:
+    """The held-out examples and at least the one before them, without sorting older rows."""
+    reach = (frequency.longest_lag + 1) * frequency.days
+    return _stored_examples(recent_rows(collection, frequency, reach, plus_holdout=True), frequency)
+
+
+def holdout_examples(collection: DataFrame, frequency: Frequency) -> DataFrame:
+    """The examples in each series' last tenth."""
+    return _late_examples(collection, frequency).where("is_holdout")
+
+
 def holdout_crossings(collection: DataFrame, frequency: Frequency) -> DataFrame:
     """Per series, the first held-out example that comes one period after a training example.
 
     The result has the feature vectors of both, as `previous` and `current`.
     """
-    reach = (frequency.longest_lag + 1) * frequency.days
-    rows = recent_rows(collection, frequency, reach, plus_holdout=True)
     # Sorting weeks by weekday first keeps rows a period apart together, despite off-grid dates.
     order = [DATE] if frequency.days == 1 else [F.weekday(DATE), DATE]
     in_order = Window.partitionBy(*SERIES).orderBy(*order)
@@ -83,7 +92,7 @@ def holdout_crossings(collection: DataFrame, frequency: Frequency) -> DataFrame:
         & (F.datediff(DATE, F.lag(DATE).over(in_order)) == frequency.days)
     )
     return (
-        _stored_examples(rows, frequency)
+        _late_examples(collection, frequency)
         .select(*PERIOD_KEY, "is_holdout", feature_vector().alias("current"))
         .withColumns({"previous": F.lag("current").over(in_order), "crosses": crosses})
         .where("crosses")

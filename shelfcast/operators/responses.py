@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.frequency import Frequency
+from shelfcast.frequency import HISTORY_PERIODS, Frequency
 from shelfcast.functions.dates import add_periods, format_date
 from shelfcast.functions.numbers import round_clamp
 from shelfcast.schema import DATE, SALES
@@ -40,8 +40,10 @@ def _entries(sales: Column, first_step: Column, frequency: Frequency, flag: int
 
 
 def history_entries(frequency: Frequency, flag: int | None = None) -> Column:
-    """A window's history as a list of date and sales, the sales as they were stored."""
-    return _entries(F.col("history"), 1 - F.size("history"), frequency, flag)
+    """The shown part of a window's history as a list of date and sales, as they were stored."""
+    n_shown = F.least(F.size("history"), F.lit(HISTORY_PERIODS))
+    shown = F.slice("history", F.size("history") - n_shown + 1, n_shown)
+    return _entries(shown, 1 - n_shown, frequency, flag)
 
 
 def forecast_entries(frequency: Frequency, flag: int | None = None) -> Column:

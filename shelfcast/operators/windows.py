@@ -7,7 +7,7 @@ A window is one row with
 - `covariates`: one vector for the origin and one for each period of the horizon;
 - `actuals`, where known: what was sold in each period of the horizon.
 
-Its size depends on the horizon alone, however long the series is.
+Its size depends on the horizon and the lags alone, however long the series is.
 """
 
 from collections.abc import Sequence
@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.frequency import HISTORY_PERIODS, HOLDOUT_DIVISOR, Frequency
+from shelfcast.frequency import HOLDOUT_DIVISOR, Frequency
 from shelfcast.functions.dates import (
     add_periods,
     count_grid_dates,
@@ -24,48 +24,43 @@ from shelfcast.functions.dates import (
     periods_between,
 )
 from shelfcast.functions.numbers import covariate_vector, finite, has_no_nulls
-from shelfcast.operators.collection import current_rows, grid_profile, in_date_order
-from shelfcast.operators.distribution import fits_broadcast, sized_for_join
+from shelfcast.operators.collection import current_rows, grid_profile, in_date_order, recent_rows
+from shelfcast.operators.distribution import fits_broadcast, greatest_per_key
+from shelfcast.operators.grid import whole_series
+from shelfcast.operators.selection import Selection, rows_in_blocks
 from shelfcast.runtime import materialize
-from shelfcast.schema import DATE, MEASURES, SALES, SERIES
+from shelfcast.schema import DATE, LOAD_ID, PERIOD_KEY, SALES, SERIES
 
 
-def select_series(rows: DataFrame, wanted: DataFrame, n_wanted: int | None = None) -> DataFrame:
-    """Keep the rows of the series that `wanted` names by site and code."""
-    keys = sized_for_join(wanted.select(*SERIES).distinct(), n_wanted)
-    return rows.join(keys, SERIES, "left_semi")
-
-
-def training_ends(collection: DataFrame, frequency: Frequency) -> DataFrame:
+def training_ends(
+    collection: DataFrame, frequency: Frequency, allow_reloads: bool = False
+) -> DataFrame:
     """Per series, the last training date as `origin_date`, and what its dates alone allow.
 
-    `status` is irregular_series, short_history, missing_covariates or ok.
+    `status` is irregular_series, short_history, missing_covariates or ok. A date that was loaded
+    twice makes its series irregular, unless reloads are allowed.
     """
-    n_holdout = F.expr(f"n_rows div {HOLDOUT_DIVISOR}")
+    is_regular = F.expr("n_off_grid + n_missing = 0" if allow_reloads else "is_regular")
+    n_holdout = F.expr(f"(n_rows - n_repeated) div {HOLDOUT_DIVISOR}")
     status = (
-        F.when(~F.col("is_regular"), "irregular_series")
-        .when(F.col("n_rows") - n_holdout < frequency.longest_lag, "short_history")
+        F.when(~is_regular, "irregular_series")
+        .when(F.expr("n_rows - n_repeated") - n_holdout < frequency.longest_lag, "short_history")
         .when(n_holdout < frequency.horizon, "missing_covariates")
         .otherwise("ok")
     )
-    origin = F.when(F.col("is_regular"), add_periods("last_date", -n_holdout, frequency))
+    origin = F.when(is_regular, add_periods("last_date", -n_holdout, frequency))
     profile = grid_profile(collection, frequency)
     return profile.select(*SERIES, origin.alias("origin_date"), status.alias("status"))
 
 
 def ends_of_wanted(
-    collection: DataFrame, frequency: Frequency, wanted: DataFrame, n_wanted: int
+    collection: DataFrame, frequency: Frequency, wanted: Selection, allow_reloads: bool = False
 ) -> DataFrame:
-    """The training ends of only the `n_wanted` series that `wanted` names."""
-    if fits_broadcast(n_wanted):
-        return training_ends(select_series(collection, wanted, n_wanted), frequency)
+    """The training ends of only the `wanted` series."""
+    if fits_broadcast(wanted.count):
+        return training_ends(wanted.pick(collection), frequency, allow_reloads)
     # Selecting this many takes a shuffle, so it waits until each series is down to one row.
-    return select_series(training_ends(collection, frequency), wanted, n_wanted)
-
-
-def max_usable_series(collection: DataFrame, frequency: Frequency) -> int:
-    """A bound on the series whose holdout covers the horizon, from the row count alone."""
-    return collection.count() // (HOLDOUT_DIVISOR * frequency.horizon)
+    return wanted.pick(training_ends(collection, frequency, allow_reloads))
 
 
 def rows_around_origin(
@@ -73,30 +68,30 @@ def rows_around_origin(
 ) -> DataFrame:
     """The rows of usable series at the given `steps`, counted in periods from the origin at 0.
 
-    The join is on series and block of days. That narrows the rows to test against the range,
-    and leaves Spark free to split the partition of a much reloaded series. If `max_series`, a bound
-    on the usable `ends`, allows a broadcast, the collection is not shuffled at all.
+    `ends` should be a stored table; `max_series` is a bound on its rows.
     """
     block_days = len(steps) * frequency.days
-    first, last = (
-        date_block(add_periods("origin_date", step, frequency), block_days)
-        for step in (steps[0], steps[-1])
-    )
-    blocks = sized_for_join(ends.where("status = 'ok'"), max_series).select(
-        *SERIES, "origin_date", F.explode(F.sequence(first, last)).alias("block")
-    )
-    return (
-        collection.withColumn("block", date_block(DATE, block_days))
-        .join(blocks, [*SERIES, "block"])
-        .withColumn("step", periods_between("origin_date", DATE, frequency))
-        .where(F.col("step").between(steps[0], steps[-1]))
-        .selectExpr(*SERIES, "origin_date", "step", DATE, *MEASURES)
+    span = {
+        "first_date": add_periods("origin_date", steps[0], frequency),
+        "last_date": add_periods("origin_date", steps[-1], frequency),
+    }
+    blocks = (
+        ends.where("status = 'ok'")
+        .drop("status")
+        .withColumns(span)
+        .withColumn("block", F.explode(F.sequence(*(date_block(end, block_days) for end in span))))
     )
+    rows = rows_in_blocks(collection, blocks, block_days, max_blocks=2 * max_series)
+    return rows.withColumn("step", periods_between("origin_date", DATE, frequency))
 
 
 def window_steps(frequency: Frequency) -> range:
-    """The steps that a window spans: the history shown, ending at 0, and then the horizon."""
-    return range(1 - HISTORY_PERIODS, frequency.horizon + 1)
+    """The steps that a window spans: the history, ending at 0, and then the horizon."""
+    return range(1 - frequency.history_periods, frequency.horizon + 1)
+
+
+def _with_usable_values(rows: DataFrame) -> DataFrame:
+    return rows.withColumns({SALES: finite(SALES), "covariates": covariate_vector()})
 
 
 def pack_windows(rows: DataFrame, keys: Sequence[str], frequency: Frequency) -> DataFrame:
@@ -121,27 +116,51 @@ def pack_windows(rows: DataFrame, keys: Sequence[str], frequency: Frequency) ->
 
 
 def holdout_windows(
-    collection: DataFrame, frequency: Frequency, wanted: DataFrame | None = None
+    collection: DataFrame,
+    frequency: Frequency,
+    wanted: DataFrame | None = None,
+    allow_reloads: bool = False,
 ) -> DataFrame:
     """One row per series (all, or those `wanted`) with a `status` and, if that is ok, a window.
 
     The window starts at the end of the training rows, so it overlaps the holdout, which is where
-    its covariates come from.
+    its covariates come from. If reloads are allowed, the latest load of a date counts.
     """
     if wanted is None:
-        max_series = max_usable_series(collection, frequency)
-        ends = training_ends(collection, frequency)
+        ends = materialize(training_ends(collection, frequency, allow_reloads))
+        max_series = ends.count()
     else:
-        max_series = wanted.select(*SERIES).distinct().count()
-        ends = materialize(ends_of_wanted(collection, frequency, wanted, max_series))
+        selection = Selection.of(wanted)
+        ends = materialize(ends_of_wanted(collection, frequency, selection, allow_reloads))
+        collection, max_series = collection.where(selection.condition), selection.count
     rows = rows_around_origin(collection, ends, frequency, window_steps(frequency), max_series)
-    values = rows.withColumns({SALES: finite(SALES), "covariates": covariate_vector()})
+    if allow_reloads:
+        rows = greatest_per_key(rows, PERIOD_KEY, LOAD_ID)
+    values = _with_usable_values(rows)
     status = F.when(F.isnotnull("covariates"), "ok").otherwise("non_finite")
     windows = pack_windows(values, SERIES, frequency).withColumn("status", status)
     refused = ends.where("status != 'ok'")
     return windows.unionByName(refused, allowMissingColumns=True)
 
 
+def windows_despite_gaps(collection: DataFrame, frequency: Frequency) -> DataFrame:
+    """The window at the end of training of each series that has all that the model reads there.
+
+    Reloads, and gaps before the longest lag, do not matter.
+    """
+    n_dates = frequency.longest_lag * frequency.days
+    origin = F.max(F.when(~F.col("is_holdout"), F.col(DATE))).over(whole_series(SERIES))
+    rows = (
+        recent_rows(collection, frequency, n_dates, plus_holdout=True)
+        .where(is_on_grid(DATE, frequency))
+        .withColumn("origin_date", origin)
+        .withColumn("step", periods_between("origin_date", DATE, frequency))
+        .where(F.col("step").between(1 - frequency.longest_lag, frequency.horizon))
+    )
+    windows = pack_windows(_with_usable_values(rows), SERIES, frequency)
+    return windows.where(F.isnotnull("covariates") & (F.size("history") == frequency.longest_lag))
+
+
 def _regular_series(collection: DataFrame, frequency: Frequency) -> DataFrame:
     """One row per regular series with its `last_date` and arrays of `sales` and `covariates`."""
     entries = in_date_order(finite(SALES).alias(SALES), covariate_vector().alias("covariates"))
@@ -166,7 +185,7 @@ def backtest_windows(collection: DataFrame, frequency: Frequency) -> DataFrame:
 
     Each series is gathered once and cut up, so overlapping folds add nothing to the shuffle.
     """
-    horizon, shown = frequency.horizon, HISTORY_PERIODS
+    horizon, shown = frequency.horizon, frequency.history_periods
     origin = f"size(sales) - fold * {horizon}"
     folds = f"""transform(sequence(1, int((size(sales) - {shown}) div {horizon})), fold -> struct(
         fold AS fold,

@@ -5,8 +5,9 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfcast.analysis import errors
 from shelfcast.frequency import Frequency
 from shelfcast.models.attribution import explain_changes
+from shelfcast.models.importance import permutation_importance
 from shelfcast.models.scoring import with_predictions, with_residuals
-from shelfcast.operators.lags import collection_examples, holdout_crossings
+from shelfcast.operators.lags import collection_examples, holdout_crossings, holdout_examples
 from shelfcast.operators.windows import backtest_windows
 from shelfcast.plans.serving import holdout_steps
 from shelfcast.runtime import together
@@ -63,11 +64,16 @@ def one_step_predictions(spark: SparkSession, inputs: Inputs) -> DataFrame:
     return work.per_frequency(lambda frequency: _residuals(work, frequency))
 
 
+def error_bands(work: Workspace, frequency: Frequency) -> DataFrame:
+    """Per series, the band of the stored model's one-step errors on its training rows."""
+    return errors.residual_bands(_residuals(work, frequency).where("NOT is_holdout"))
+
+
 def _intervals(work: Workspace, frequency: Frequency) -> DataFrame:
-    steps, residuals = together(
-        work.spark, lambda: holdout_steps(work, frequency), lambda: _residuals(work, frequency)
+    steps, bands = together(
+        work.spark, lambda: holdout_steps(work, frequency), lambda: error_bands(work, frequency)
     )
-    return errors.with_intervals(steps, errors.residual_bands(residuals.where("NOT is_holdout")))
+    return errors.with_intervals(steps, bands)
 
 
 def forecast_intervals(spark: SparkSession, inputs: Inputs) -> DataFrame:
@@ -108,3 +114,16 @@ def explain_forecasts(spark: SparkSession, inputs: Inputs) -> DataFrame:
     return work.per_frequency(
         lambda frequency: explain_changes(*work.prepared_with_model(holdout_crossings, frequency))
     )
+
+
+def feature_importance(spark: SparkSession, inputs: Inputs) -> DataFrame:
+    """Measure how much each model's held-out error would grow if one input were shuffled.
+
+    Reads both collections and model_trees.
+    """
+    work = Workspace(spark, inputs)
+
+    def importance(frequency: Frequency) -> DataFrame:
+        return permutation_importance(*work.prepared_with_model(holdout_examples, frequency))
+
+    return work.per_frequency(importance)

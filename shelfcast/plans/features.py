@@ -8,14 +8,14 @@ from pyspark.sql import functions as F
 
 from shelfcast.frequency import DAILY, FREQUENCIES, WEEKLY, Frequency
 from shelfcast.operators import features
-from shelfcast.operators.collection import as_documents, current_rows
+from shelfcast.operators.collection import as_documents
 from shelfcast.operators.covariates import RetailCalendar
 from shelfcast.operators.distribution import sized_for_join, without_copies
-from shelfcast.operators.future import series_ends
+from shelfcast.operators.future import priced_ends
 from shelfcast.operators.lines import coded_totals, rejected_lines, usable_lines
 from shelfcast.operators.sku_codes import assign_codes, extend_codes, sold_skus
-from shelfcast.runtime import map_together, materialize, together
-from shelfcast.schema import DATE, LOAD_ID, PRICE, SERIES, SKU
+from shelfcast.runtime import map_together, together
+from shelfcast.schema import DATE, LOAD_ID, SERIES, SKU
 from shelfcast.sources.json_bodies import parse_changes
 from shelfcast.workspace import Inputs, Workspace
 
@@ -92,7 +92,7 @@ def refresh_daily_features(
         lambda: work.collection_copy(DAILY),
         lambda: coded_totals(lines, sku_codes),
     )
-    ends = materialize(series_ends(current_rows(collection.read(), [PRICE])))
+    ends = priced_ends(collection.read())
 
     def set_aside() -> None:
         last_dates = sized_for_join(ends.select(*SERIES, "last_date"))
@@ -103,8 +103,8 @@ def refresh_daily_features(
         work.publish("rejected_lines", rejected)
 
     appended = as_documents(features.continued_features(ends, totals, work.calendar()))
-    version, _ = together(spark, lambda: collection.upsert(appended), set_aside)
-    return collection.read_versions(version).drop(LOAD_ID)
+    versions, _ = together(spark, lambda: collection.upsert(appended), set_aside)
+    return collection.read_versions(*versions).drop(LOAD_ID)
 
 
 def repair_series(spark: SparkSession, inputs: Inputs, output: str | None = None) -> DataFrame:
@@ -118,6 +118,14 @@ def repair_series(spark: SparkSession, inputs: Inputs, output: str | None = None
     return work.publish_collection(f"repaired_{DAILY.table}", repaired)
 
 
+def accepted_changes(work: Workspace) -> dict[Frequency, DataFrame]:
+    """The feed's usable documents for each collection. The others go to quarantine."""
+    parsed = parse_changes(work.messages("document_feed", "feed_id"))
+    stored = work.publish_parsed("documents", parsed, F.col("status") == "ok", raw="body")
+    accepted = stored.where("shelf = 'accepted'")
+    return {f: accepted.where(F.col("collection_name") == f.collection) for f in FREQUENCIES}
+
+
 def upsert_feature_documents(
     spark: SparkSession, inputs: Inputs, output: str | None = None
 ) -> DataFrame:
@@ -127,13 +135,11 @@ def upsert_feature_documents(
     and `documents` with the unusable ones in quarantine.
     """
     work = Workspace(spark, inputs, output)
-    parsed = parse_changes(work.messages("document_feed", "feed_id"))
-    stored = work.publish_parsed("documents", parsed, F.col("status") == "ok", raw="body")
+    changes = accepted_changes(work)
 
     def merge(frequency: Frequency) -> DataFrame:
         name = F.lit(frequency.collection)
-        changes = stored.where("shelf = 'accepted'").where(F.col("collection_name") == name)
-        merged = features.merged_features(work.read(frequency.table), changes)
+        merged = features.merged_features(work.read(frequency.table), changes[frequency])
         published = work.publish_collection(frequency.table, merged)
         return published.select(name.alias("collection_name"), "*")
 

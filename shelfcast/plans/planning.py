@@ -7,15 +7,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.analysis.outlook import apportion_weeks, totals_by_grain, with_best_price
+from shelfcast.analysis.stock import reorder_plan
 from shelfcast.frequency import DAILY, FREQUENCIES, WEEKLY, Frequency
 from shelfcast.functions.numbers import round_clamp, total_units
 from shelfcast.models.ensemble import TreeEnsemble
 from shelfcast.models.pricing import PriceSearch, with_best_prices
 from shelfcast.models.scoring import with_predictions
 from shelfcast.operators import future
-from shelfcast.operators.collection import current_rows
 from shelfcast.operators.responses import forecast_rows
-from shelfcast.runtime import map_together
+from shelfcast.plans.evaluation import error_bands
+from shelfcast.runtime import map_together, together
 from shelfcast.schema import COVARIATES, DATE, PRICE, SALES, SERIES
 from shelfcast.workspace import Inputs, Workspace
 
@@ -41,7 +42,7 @@ def future_covariates(spark: SparkSession, inputs: Inputs) -> DataFrame:
     Reads daily_features, holiday_dates and promotions.
     """
     work = Workspace(spark, inputs)
-    ends = future.series_ends(current_rows(work.read(DAILY.table), [PRICE]))
+    ends = future.priced_ends(work.read(DAILY.table))
     periods = future.future_periods(ends, work.calendar(), DAILY)
     return periods.select(*SERIES, "step", DATE, *COVARIATES)
 
@@ -84,6 +85,19 @@ def reconcile_forecasts(spark: SparkSession, inputs: Inputs) -> DataFrame:
     return apportion_weeks(daily, weekly)
 
 
+def reorder_points(spark: SparkSession, inputs: Inputs) -> DataFrame:
+    """Tell on which day each site should reorder each SKU, so that high demand is still met.
+
+    Reads stock_levels, daily_features, holiday_dates, promotions and model_trees. `status` is
+    no_report, beyond_horizon (stock outlasts the forecast), overdue or planned.
+    """
+    work = Workspace(spark, inputs)
+    steps, bands = together(
+        spark, lambda: future_steps(work, DAILY), lambda: error_bands(work, DAILY)
+    )
+    return reorder_plan(steps, bands, work.read("stock_levels"))
+
+
 def price_scenarios(
     spark: SparkSession, inputs: Inputs, percents: Sequence[int] = PriceSearch.percents
 ) -> DataFrame:

@@ -1,17 +1,19 @@
 """Jobs that answer forecast requests from the stored collections and models."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfcast.analysis.outlook import forecast_changes
 from shelfcast.analysis.patterns import exponential_smoothing
-from shelfcast.frequency import DAILY, PRESPLIT_FREQUENCIES, WEEKLY, Frequency
+from shelfcast.frequency import DAILY, FREQUENCIES, PRESPLIT_FREQUENCIES, WEEKLY, Frequency
 from shelfcast.functions.numbers import round_clamp, total_units
 from shelfcast.models.scoring import with_predictions
 from shelfcast.operators.collection import training_sales
-from shelfcast.operators.distribution import fan_out
+from shelfcast.operators.distribution import fan_out, sized_for_join
+from shelfcast.operators.features import merged_features
 from shelfcast.operators.presplit import paired_periods, presplit_windows
 from shelfcast.operators.requests import requests_for, with_answers, with_sku_codes
 from shelfcast.operators.responses import (
@@ -21,11 +23,19 @@ from shelfcast.operators.responses import (
     history_entries,
     with_shelf,
 )
-from shelfcast.operators.windows import holdout_windows, select_series
+from shelfcast.operators.selection import Selection
+from shelfcast.operators.windows import holdout_windows
+from shelfcast.plans.features import accepted_changes
+from shelfcast.plans.storage import import_collections
 from shelfcast.runtime import materialize
 from shelfcast.schema import CODE, DATE, FREQUENCY, REQUEST_FIELDS, SALES, SERIES, SITE, SKU
 from shelfcast.workspace import Inputs, Workspace
 
+DEFAULT_SITE = "web-central"
+DATED_UNITS = f"array<struct<{DATE}: date, {SALES}: bigint>>"
+FORECASTS_SCHEMA = f"{FREQUENCY} string, {SITE} string, {CODE} bigint, forecast {DATED_UNITS}"
+BEFORE_FEED = "before_feed"
+
 
 def holdout_forecasts(
     work: Workspace, frequency: Frequency, wanted: DataFrame | None = None
@@ -40,12 +50,16 @@ def holdout_steps(work: Workspace, frequency: Frequency) -> DataFrame:
     return forecast_rows(holdout_forecasts(work, frequency).where("status = 'ok'"), frequency)
 
 
+def _as_answers(forecasts: DataFrame, frequency: Frequency) -> DataFrame:
+    data = F.when(F.col("status") == "ok", flagged_timeline(frequency))
+    return forecasts.select(*SERIES, "status", data.alias("data"))
+
+
 def series_answers(
     work: Workspace, frequency: Frequency, wanted: DataFrame | None = None
 ) -> DataFrame:
     """The `status` and response `data` that any request for a series would get."""
-    data = F.when(F.col("status") == "ok", flagged_timeline(frequency))
-    return holdout_forecasts(work, frequency, wanted).select(*SERIES, "status", data.alias("data"))
+    return _as_answers(holdout_forecasts(work, frequency, wanted), frequency)
 
 
 def coded_requests(work: Workspace, required: Sequence[str] = REQUEST_FIELDS) -> DataFrame:
@@ -115,16 +129,20 @@ def forecast_responses(spark: SparkSession, inputs: Inputs, output: str | None =
 def presplit_forecast(spark: SparkSession, inputs: Inputs, output: str | None = None) -> DataFrame:
     """Answer site-less requests from pre-split CSV files, with forecast and history in two lists.
 
-    Reads forecast_requests, sku_codes, csv_files (or csv_folder) and model_trees. Writes
+    Reads forecast_requests, sku_codes, model_trees and the CSV files: daily_full_csv,
+    daily_train_csv, weekly_full_csv and weekly_train_csv, or else csv_folder or csv_files. Writes
     `presplit_responses` as JSON. A request that cannot be answered gives no row.
     """
     work = Workspace(spark, inputs, output)
-    export_rows = work.export_rows().where("is_usable")
     requests = coded_requests(work, required=[SKU, FREQUENCY]).where(F.isnull("problem"))
+    asked = sized_for_join(requests.select(FREQUENCY, CODE).distinct())
+    export_rows = work.export_rows().where("is_usable").join(asked, [FREQUENCY, CODE], "left_semi")
 
     def answers(frequency: Frequency) -> DataFrame:
-        windows = presplit_windows(paired_periods(export_rows, frequency), frequency)
-        return with_predictions(windows, work.model(frequency)).select(
+        model = work.model(frequency)
+        periods = paired_periods(export_rows, frequency)
+        windows = presplit_windows(periods, frequency.with_lags(model.sales_lags))
+        return with_predictions(windows, model).select(
             CODE,
             forecast_entries(frequency).alias("pred_data"),
             history_entries(frequency).alias("last_30_data"),
@@ -161,7 +179,7 @@ def forecast_with_fallback(spark: SparkSession, inputs: Inputs) -> DataFrame:
         by_model = materialize(
             forecasts.select(*SERIES, "status", total_units("predictions").alias("by_model"))
         )
-        refused = select_series(work.read(frequency.table), by_model.where("status != 'ok'"))
+        refused = Selection.of(by_model.where("status != 'ok'")).pick(work.read(frequency.table))
         by_smoothing = exponential_smoothing(training_sales(refused)).select(
             *SERIES, round_clamp(F.col("forecast") * frequency.horizon).alias("by_smoothing")
         )
@@ -174,3 +192,80 @@ def forecast_with_fallback(spark: SparkSession, inputs: Inputs) -> DataFrame:
 
     answered = with_answers(requests, work.per_frequency(estimates))
     return answered.select("request_id", "status", "method", "units")
+
+
+def answer_site(
+    spark: SparkSession,
+    inputs: Inputs,
+    site: str = DEFAULT_SITE,
+    sku: str | None = None,
+    frequency: str | None = None,
+) -> DataFrame:
+    """Answer one site's questions: for every SKU and frequency that it has, or only those named.
+
+    Reads sku_codes, the collections and model_trees. Of a collection that one of these jobs wrote,
+    little more than the site's own rows is read.
+    """
+    work = Workspace(spark, inputs)
+    routes = [route for route in FREQUENCIES if frequency in (None, route.code)]
+    if not routes:
+        raise ValueError(f"The frequency must be D or W, not {frequency!r}")
+    sku_codes, is_asked = work.read("sku_codes"), F.col(SITE) == site
+    if sku is not None:
+        sku_codes = sku_codes.where(F.col(SKU) == sku)
+        is_asked &= F.col(CODE).isin([row[CODE] for row in sku_codes.take(1)])
+
+    def windows_of_site(collection: DataFrame, route: Frequency) -> DataFrame:
+        return holdout_windows(collection.where(is_asked), route)
+
+    def answers(route: Frequency) -> DataFrame:
+        windows, model = work.prepared_with_model(windows_of_site, route)
+        return _as_answers(with_predictions(windows, model), route)
+
+    answered = work.per_frequency(answers, routes).join(sku_codes, CODE)
+    return answered.select(SITE, SKU, FREQUENCY, "status", "data")
+
+
+def serve_site(
+    spark: SparkSession, inputs: Inputs, output: str | None = None, site: str = DEFAULT_SITE
+) -> DataFrame:
+    """Publish both collections for reading by site, and answer one site's questions from them.
+
+    Reads sku_codes, both collections and model_trees. Writes `daily_features` and
+    `weekly_features`, from which `answer_site` serves any further site.
+    """
+    work = Workspace(spark, inputs, output)
+    import_collections(spark, inputs, work.output)
+    published = {route.table: work.written(route.table).path for route in FREQUENCIES}
+    others = {name: work.location(name) for name in ("sku_codes", "model_trees")}
+    return answer_site(spark, published | others, site)
+
+
+def refresh_forecasts(spark: SparkSession, inputs: Inputs, output: str | None = None) -> DataFrame:
+    """Bring stored forecasts up to date with a feed of documents, and show what changed by date.
+
+    Reads document_feed, both collections and model_trees. `series_forecasts` has one row per
+    series with its dated `forecast`, and is made from the collections on first use. Only series
+    that the feed touches are forecast anew; one that is no longer usable keeps an empty list.
+    """
+    work = Workspace(spark, inputs, output)
+    stored = work.keyed_table("series_forecasts", FORECASTS_SCHEMA)
+    changes = accepted_changes(work)
+
+    def forecasts(prepare: Callable[[DataFrame, Frequency], DataFrame]) -> DataFrame:
+        def listed(frequency: Frequency) -> DataFrame:
+            predicted = with_predictions(*work.prepared_with_model(prepare, frequency))
+            entries = F.coalesce(forecast_entries(frequency).cast(DATED_UNITS), F.array())
+            return predicted.select(*SERIES, entries.alias("forecast"))
+
+        return work.per_frequency(listed)
+
+    def changed_windows(collection: DataFrame, frequency: Frequency) -> DataFrame:
+        touched = Selection.of(changes[frequency]).pick(collection)
+        return holdout_windows(materialize(merged_features(touched, changes[frequency])), frequency)
+
+    if stored.bookmarked(BEFORE_FEED) is None:
+        first = stored.replace(forecasts(partial(holdout_windows, allow_reloads=True)))
+        stored.bookmark(BEFORE_FEED, first)
+    stored.upsert(forecasts(changed_windows))
+    return forecast_changes(stored.read(as_of=stored.bookmarked(BEFORE_FEED)), stored.read())

@@ -7,8 +7,10 @@ from shelfcast.frequency import FREQUENCIES, HISTORY_PERIODS, Frequency
 from shelfcast.operators import windows
 from shelfcast.operators.collection import keyed_rows, training_sales
 from shelfcast.operators.distribution import greatest_per_key
-from shelfcast.operators.requests import requests_for
+from shelfcast.operators.requests import requests_for, with_sku_codes
+from shelfcast.operators.selection import Selection
 from shelfcast.plans.serving import coded_requests, series_answers
+from shelfcast.runtime import materialize
 from shelfcast.schema import CODE, COVARIATES, DATE, FREQUENCY, REQUEST_FIELDS, SERIES
 from shelfcast.workspace import Inputs, Workspace
 
@@ -18,7 +20,7 @@ def lookup_sku(spark: SparkSession, inputs: Inputs) -> DataFrame:
 
     Reads forecast_requests and sku_codes.
     """
-    coded = coded_requests(Workspace(spark, inputs))
+    coded = with_sku_codes(*Workspace(spark, inputs).read_all("forecast_requests", "sku_codes"))
     return coded.select("request_id", *REQUEST_FIELDS, CODE, "problem")
 
 
@@ -46,7 +48,7 @@ def select_series(spark: SparkSession, inputs: Inputs) -> DataFrame:
     requests = coded_requests(work)
 
     def select(collection: DataFrame, frequency: Frequency) -> DataFrame:
-        return windows.select_series(keyed_rows(collection), requests_for(requests, frequency))
+        return Selection.of(requests_for(requests, frequency)).pick(keyed_rows(collection))
 
     return work.per_collection(select)
 
@@ -69,10 +71,9 @@ def align_covariates(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """
 
     def align(collection: DataFrame, frequency: Frequency) -> DataFrame:
-        ends = windows.training_ends(collection, frequency)
+        ends = materialize(windows.training_ends(collection, frequency))
         steps = range(frequency.horizon + 1)
-        bound = windows.max_usable_series(collection, frequency)
-        rows = windows.rows_around_origin(collection, ends, frequency, steps, bound)
+        rows = windows.rows_around_origin(collection, ends, frequency, steps, ends.count())
         return rows.select(*SERIES, "step", DATE, *COVARIATES)
 
     return Workspace(spark, inputs).per_collection(align)

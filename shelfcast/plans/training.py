@@ -6,18 +6,19 @@ Pass that folder as the location of model_trees, and the forecast jobs use the s
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfcast.analysis.patterns import strongest_lags
 from shelfcast.frequency import DAILY, PRESPLIT_FREQUENCIES, WEEKLY, Frequency
 from shelfcast.models.ensemble import TreeEnsemble
 from shelfcast.models.scoring import one_step_prediction, with_predictions
 from shelfcast.models.training import Boosting, fit_model, rmse, validation_errors
-from shelfcast.operators.collection import in_last_part
+from shelfcast.operators.collection import in_last_part, training_sales
 from shelfcast.operators.lags import INPUT_COLUMNS, collection_examples
 from shelfcast.operators.presplit import paired_periods, presplit_examples
-from shelfcast.operators.responses import flagged_timeline
-from shelfcast.operators.windows import holdout_windows
+from shelfcast.operators.responses import flagged_timeline, forecast_rows
+from shelfcast.operators.windows import holdout_windows, windows_despite_gaps
 from shelfcast.plans.features import build_daily_features
 from shelfcast.runtime import cached, small_table, together
-from shelfcast.schema import SALES, SERIES
+from shelfcast.schema import PERIOD_KEY, SALES, SERIES
 from shelfcast.workspace import Inputs, Workspace
 
 # The last fifth of each series' training examples validates a tuning candidate.
@@ -132,6 +133,35 @@ def retrain_and_forecast(
     return work.publish("forecasts", forecasts)
 
 
+def choose_lags_and_forecast(
+    spark: SparkSession,
+    inputs: Inputs,
+    output: str | None = None,
+    n_lags: int = 12,
+    max_lag: int = 56,
+    settings: Boosting = Boosting(),
+) -> DataFrame:
+    """Choose sales lags by autocorrelation, save a daily model with them, and forecast 30 days.
+
+    Reads daily_features; held-out sales appear only as `actual`. Writes the model and
+    `chosen_lag_forecasts`. The forecast takes its lags from the model as it was read back.
+    """
+    work = Workspace(spark, inputs, output)
+    collection = work.read(DAILY.table)
+    chosen = DAILY.with_lags(strongest_lags(training_sales(collection), DAILY, max_lag, n_lags))
+    with cached(collection_examples(collection, chosen).where("NOT is_holdout")) as examples:
+        fitted = fit_model(examples, chosen, settings)
+    if fitted is None:
+        model, collection = TreeEnsemble(chosen.sales_lags, trees=()), collection.limit(0)
+    else:
+        model = work.registry().release(DAILY, fitted)
+    windows = windows_despite_gaps(collection, DAILY.with_lags(model.sales_lags))
+    forecasts = forecast_rows(with_predictions(windows, model), DAILY)
+    lags = F.lit(list(model.sales_lags)).alias("chosen_lags")
+    actual = F.element_at("actuals", F.col("step")).alias("actual")
+    return work.publish("chosen_lag_forecasts", forecasts.select(*PERIOD_KEY, lags, SALES, actual))
+
+
 def tune_weekly_model(
     spark: SparkSession,
     inputs: Inputs,
@@ -165,7 +195,8 @@ def promote_model(
     """Retrain each frequency's model, and let it serve only if it does better on held-out rows.
 
     Reads both collections. The model to beat is the registry's serving one; a new registry starts
-    from the one in model_trees. Every candidate is kept as a version, promoted or not.
+    from the one in model_trees. A candidate has its rival's lags, and is kept as a version,
+    promoted or not.
     """
     work = Workspace(spark, inputs, output)
     registry = work.registry()
@@ -177,12 +208,10 @@ def promote_model(
         return registry.load(frequency, version)
 
     def challenge(collection: DataFrame, frequency: Frequency) -> DataFrame:
+        stored = serving_model(frequency)
+        frequency = frequency.with_lags(stored.sales_lags)
         with cached(collection_examples(collection, frequency)) as examples:
-            counts, stored = together(
-                spark,
-                lambda: _count_sides(examples, "is_holdout"),
-                lambda: serving_model(frequency),
-            )
+            counts = _count_sides(examples, "is_holdout")
             if not all(counts):
                 return small_table(spark, [], PROMOTION_SCHEMA)
             fitted = fit_model(examples.where("NOT is_holdout"), frequency, settings)

@@ -13,6 +13,7 @@ LOAD_ID = "_id"
 SERIES = [SITE, CODE]
 SKU_SERIES = [SITE, SKU]
 PERIOD_KEY = [SITE, CODE, DATE]
+SKU_DAY = [SITE, SKU, DATE]
 REQUEST_FIELDS = [SKU, FREQUENCY, SITE]
 
 # The covariates of a feature row, in the order in which collections and models list them.
@@ -61,6 +62,10 @@ TABLE_SCHEMAS = {
     "promotions": (
         f"promotion_id bigint, {SITE} string, {CODE} bigint, start_date date, end_date date"
     ),
+    "stock_levels": (
+        f"stock_id bigint, {SITE} string, {CODE} bigint, stock_date date, on_hand double, "
+        "lead_time_days int"
+    ),
     "holiday_dates": "holiday_date date",
     "model_trees": (
         "tree_id bigint, model_name string, tree_weight double, "
@@ -68,3 +73,18 @@ TABLE_SCHEMAS = {
         "left_pos: int, right_pos: int, leaf_value: double>>"
     ),
 }
+
+# Tables that jobs change row by row, and the columns by which a change replaces a row.
+UPSERT_KEYS = {
+    "daily_features": PERIOD_KEY,
+    "weekly_features": PERIOD_KEY,
+    "newest_documents": ["collection_name", *PERIOD_KEY],
+    "daily_totals": SKU_DAY,
+    "feature_totals": SKU_DAY,
+    "tracked_sales": SKU_DAY,
+    "tracking": PERIOD_KEY,
+    "series_forecasts": [*SERIES, FREQUENCY],
+}
+
+# The order in which a collection is stored, so that a scan can skip by site, dates and code.
+COLLECTION_ORDER = [SITE, f"trunc({DATE}, 'quarter')", CODE, DATE]

@@ -7,6 +7,8 @@ from pyspark.sql import SparkSession
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
+    # Series work is heavy for its bytes, so small tables should still use every core.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     # Split a hot join partition even when that costs the next operator a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Call sites of column expressions and formatted plan texts are slow to record.
@@ -16,8 +18,26 @@ SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
+# On a cluster, shuffles start with this many partitions, and those that turn out small are merged.
+INITIAL_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+CLUSTER_INITIAL_PARTITIONS = 8192
+
+
+def is_local(spark: SparkSession) -> bool:
+    """Whether the session runs on one machine."""
+    return spark.sparkContext.master.startswith("local")
+
+
+def chosen_partitions(spark: SparkSession) -> int | None:
+    """The number of partitions with which shuffles start, if the session sets one."""
+    names = INITIAL_PARTITIONS, "spark.sql.shuffle.partitions"
+    return next((int(n) for name in names if (n := spark.conf.get(name, None))), None)
+
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session; `settings` add to the library's and take precedence."""
     chosen = {**SETTINGS, **(settings or {})}
-    return SparkSession.builder.appName("shelfcast").config(map=chosen).getOrCreate()
+    spark = SparkSession.builder.appName("shelfcast").config(map=chosen).getOrCreate()
+    if not is_local(spark) and not chosen_partitions(spark):
+        spark.conf.set(INITIAL_PARTITIONS, CLUSTER_INITIAL_PARTITIONS)
+    return spark

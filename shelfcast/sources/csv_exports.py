@@ -4,17 +4,29 @@ Spark's CSV reader binds one schema to all files by position. Here each file's o
 decides, so files are split into lines and fields with string functions instead.
 """
 
+from collections.abc import Mapping
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfcast.frequency import FREQUENCIES
 from shelfcast.functions.dates import parse_date
 from shelfcast.functions.numbers import finite
 from shelfcast.operators.distribution import spread
 from shelfcast.schema import CODE, DATE, FEATURE_TYPES, FREQUENCY, SITE
+from shelfcast.sources.versioned import VersionedTable
 
 EXPORT_TYPES = {name: kind for name, kind in FEATURE_TYPES.items() if name != SITE}
 FILE_COLUMNS = ["file_id", FREQUENCY, "file_role"]
 
+# The locations at which exports may be given one by one, and the frequency and role of each.
+NAMED_EXPORTS = {
+    f"{frequency.collection}_{role}_csv": (frequency.code, role)
+    for frequency in FREQUENCIES
+    for role in ("full", "train")
+}
+
 # A field and the comma before it. Quoted text may hold commas and doubled quotes.
 FIELD = r',((?:"[^"]*+(?:""[^"]*+)*+"?)?+[^,]*+)'
 QUOTED = r'(?s)\A"(.*)"([^"]*)\z'
@@ -61,19 +73,18 @@ def lines_of_texts(files: DataFrame) -> DataFrame:
     )
 
 
-def lines_of_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """The lines below the header of the files `<folder>/<D or W>/<train or full>/*.csv`.
-
-    Files are read in splits, so they may be of any size. `file_id` is a hash of the path.
-    """
-    path = F.col("_metadata.file_path")
-    lines = spark.read.text(f"{folder}/*/*/*.csv", lineSep="\n").select(
-        F.xxhash64(path).alias("file_id"),
-        F.split_part(path, F.lit("/"), F.lit(-3)).alias(FREQUENCY),
-        F.split_part(path, F.lit("/"), F.lit(-2)).alias("file_role"),
+def _file_lines(spark: SparkSession, location: str, code: Column, role: Column) -> DataFrame:
+    """Files are read in splits, so they may be of any size. `file_id` is a hash of the path."""
+    return spark.read.text(location, lineSep="\n").select(
+        F.xxhash64("_metadata.file_path").alias("file_id"),
+        code.alias(FREQUENCY),
+        role.alias("file_role"),
         F.col("_metadata.file_block_start").alias("split_start"),
         F.col("value").alias("line"),
     )
+
+
+def _below_headers(lines: DataFrame) -> DataFrame:
     headers = (
         lines.where("split_start = 0")
         .withColumn("read_order", F.monotonically_increasing_id())
@@ -84,6 +95,22 @@ def lines_of_folder(spark: SparkSession, folder: str) -> DataFrame:
     return bound.where("line != header").select(*FILE_COLUMNS, "positions", "line")
 
 
+def lines_of_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """The lines below the header of the files `<folder>/<D or W>/<train or full>/*.csv`."""
+    code, role = (F.expr(f"split_part(_metadata.file_path, '/', {level})") for level in (-3, -2))
+    return _below_headers(_file_lines(spark, f"{folder}/*/*/*.csv", code, role))
+
+
+def lines_of_named(spark: SparkSession, locations: Mapping[str, str]) -> DataFrame:
+    """The lines below the header of `NAMED_EXPORTS`: each a file, a folder or a job's output."""
+
+    def lines(name: str, location: str) -> DataFrame:
+        versions = VersionedTable(spark, location, None).live_versions()
+        return _file_lines(spark, "/".join([location, *versions]), *map(F.lit, NAMED_EXPORTS[name]))
+
+    return _below_headers(reduce(DataFrame.union, map(lines, locations, locations.values())))
+
+
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Bind each non-blank line to the declared columns; a bad field is null and harms no other.
 

@@ -2,20 +2,19 @@
 
 from pathlib import PurePosixPath
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from shelfcast.schema import PERIOD_KEY, TABLE_SCHEMAS
+from shelfcast.schema import COLLECTION_ORDER, COLLECTION_SCHEMA, TABLE_SCHEMAS, UPSERT_KEYS
 from shelfcast.sources.files import Files
+from shelfcast.sources.json_lines import absent_members, as_written, unwrapped
 from shelfcast.sources.versioned import VersionedTable
 
 FORMAT_BY_SUFFIX = {".json": "json", ".jsonl": "json", ".orc": "orc"}
 MONGO_SCHEMES = ("mongodb://", "mongodb+srv://")
 STRICT_READ = {"mode": "FAILFAST", "ignoreCorruptFiles": "false", "ignoreMissingFiles": "false"}
 
-# Tables that jobs change row by row, and the columns by which a change replaces a row.
-UPSERT_KEYS = {"daily_features": PERIOD_KEY, "weekly_features": PERIOD_KEY}
-
 # A stream takes at most about one full scan task per core into a batch.
 BATCH_BYTES_PER_CORE = 128 * 2**20
 
@@ -24,13 +23,19 @@ def _file_format(location: str) -> str:
     return FORMAT_BY_SUFFIX.get(PurePosixPath(location).suffix, "parquet")
 
 
-def _read_files(spark: SparkSession, name: str, location: str) -> DataFrame:
-    declared, file_format = StructType.fromDDL(TABLE_SCHEMAS[name]), _file_format(location)
+def read_files(spark: SparkSession, name: str, location: str, file_format: str) -> DataFrame:
+    """Read files as a declared table, which they must have all the columns of.
+
+    Merely imposing the schema would turn a missing column into nulls, and answers into silence.
+    """
+    declared = StructType.fromDDL(TABLE_SCHEMAS[name])
     if file_format == "json":
-        return spark.read.load(location, file_format, declared, **STRICT_READ)
-    # Imposing the schema would turn a missing column into nulls, and answers into silence.
-    found = spark.read.load(location, file_format, **STRICT_READ)
-    missing = [column for column in declared.names if column not in found.columns]
+        missing = absent_members(spark, location, declared.names)
+        written = spark.read.load(location, file_format, as_written(declared), **STRICT_READ)
+        found = unwrapped(written, declared)
+    else:
+        found = spark.read.load(location, file_format, **STRICT_READ)
+        missing = [column for column in declared.names if column not in found.columns]
     if missing:
         raise ValueError(f"{location} cannot be read as {name}: it lacks {', '.join(missing)}")
     return found.to(declared)
@@ -38,7 +43,9 @@ def _read_files(spark: SparkSession, name: str, location: str) -> DataFrame:
 
 def versioned_table(spark: SparkSession, name: str, location: str) -> VersionedTable:
     """The versioned form of a declared table, in which jobs write it for other jobs to read."""
-    return VersionedTable(spark, location, TABLE_SCHEMAS[name], UPSERT_KEYS.get(name, ()))
+    schema = TABLE_SCHEMAS[name]
+    order = COLLECTION_ORDER if schema == COLLECTION_SCHEMA else ()
+    return VersionedTable(spark, location, schema, UPSERT_KEYS.get(name, ()), sort_by=order)
 
 
 def read_table(spark: SparkSession, name: str, location: str) -> DataFrame:
@@ -51,17 +58,30 @@ def read_table(spark: SparkSession, name: str, location: str) -> DataFrame:
         return reader.schema(TABLE_SCHEMAS[name]).load()
     written = versioned_table(spark, name, location)
     if not written.started_versions():
-        return _read_files(spark, name, location)
+        return read_files(spark, name, location, _file_format(location))
     if not written.live_versions():
         raise FileNotFoundError(f"No write of {name} to {location} has finished")
     return written.read()
 
 
+def _check_arrived_files(spark: SparkSession, name: str, location: str) -> None:
+    """Fail if the files that are there already lack a column."""
+    try:
+        read_files(spark, name, location, _file_format(location))
+    except AnalysisException as error:
+        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+            raise
+
+
 def stream_table(spark: SparkSession, name: str, location: str) -> DataFrame:
     """Read a declared table as a stream: a folder into which files arrive, or a single file."""
-    batch_bytes = BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
-    reader = spark.readStream.format(_file_format(location)).schema(TABLE_SCHEMAS[name])
+    _check_arrived_files(spark, name, location)
+    declared, file_format = StructType.fromDDL(TABLE_SCHEMAS[name]), _file_format(location)
     if Files(spark).is_file(location):
         # The file source takes folders and patterns only, so name the file by a pattern.
         location = f"{location[:-1]}[{location[-1]}]"
-    return reader.load(location, maxBytesPerTrigger=batch_bytes, **STRICT_READ)
+    batch_bytes = BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+    reader = spark.readStream.options(maxBytesPerTrigger=batch_bytes, **STRICT_READ)
+    if file_format == "json":
+        return unwrapped(reader.load(location, file_format, as_written(declared)), declared)
+    return reader.load(location, file_format, declared)

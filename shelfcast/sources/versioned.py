@@ -4,99 +4,143 @@ Every write goes to a new numbered folder and counts only once Spark has marked
 Readers therefore see the old state or the new one, and nothing is overwritten or deleted.
 """
 
-from collections.abc import Iterable, Iterator, Sequence
-from dataclasses import dataclass
+from collections.abc import Sequence
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from shelfcast.operators.distribution import greatest_per_key, sized_for_join
+from shelfcast.operators.distribution import clustered, greatest_per_key, sized_for_join
+from shelfcast.runtime import cached
 from shelfcast.sources.files import Files
 
 NUMBER_DIGITS = 8
 FULL = "full"
-UPSERT = "upsert"
+# A run of changes of one kind is folded into a single one of the next, which names the run's start.
+CHANGE_KINDS = ("upsert", "fold", "refold")
+
+WRITE_OPTIONS = {
+    "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true",
+    # A filtered scan skips Parquet data by the page.
+    "parquet.page.row.count.limit": "4096",
+    "header": "true",
+}
+
+
+def _number(version: str) -> int:
+    return int(version[1 : 1 + NUMBER_DIGITS])
+
+
+def _kind(version: str) -> str:
+    return version.split("-")[1]
+
+
+def _first_covered(version: str) -> int:
+    """The number of the oldest version that this one makes needless, or else its own."""
+    if _kind(version) in CHANGE_KINDS[1:]:
+        return int(version[-NUMBER_DIGITS:])
+    return 0 if _kind(version) == FULL else _number(version)
 
 
 def _from_path(partition: str) -> Column:
     return F.regexp_extract("_metadata.file_path", f".*/{partition}=([^/]*)/", 1)
 
 
-@dataclass(frozen=True)
+@dataclass
 class VersionedTable:
     """A folder of versions: the newest full one, plus the changes written after it.
 
-    With a `key`, a change replaces the earlier rows of its keys; without one it adds rows.
-    After `max_changes` upserts the table is rewritten whole, which keeps reading cheap.
-    A table has one writer at a time.
+    With a `key`, a change replaces the earlier rows of its keys; without one it adds rows. Rows
+    are stored in the order of `sort_by`, by default the key, so that filtered reads skip most. A
+    table has one writer at a time, which lists the folder once and then remembers what it wrote.
     """
 
     spark: SparkSession
     path: str
-    schema: StructType | str
+    schema: StructType | str | None
     key: Sequence[str] = ()
     file_format: str = "parquet"
     partition_by: Sequence[str] = ()
-    max_changes: int = 32
+    sort_by: Sequence[str] = ()
+    fold_size: int = 16
+    _live: list[str] | None = field(default=None, init=False)
+    _last_number: int = field(default=0, init=False)
 
-    def started_versions(self, label: str = "*") -> list[str]:
+    def started_versions(self) -> list[str]:
         """Every version folder, finished or not, oldest first."""
-        return Files(self.spark).matching(f"{self.path}/v{'[0-9]' * NUMBER_DIGITS}-{label}")
+        return Files(self.spark).matching(f"{self.path}/v{'[0-9]' * NUMBER_DIGITS}-*")
 
     def live_versions(self, as_of: str | None = None) -> list[str]:
         """The finished versions that make up the state, now or `as_of` a version, oldest first."""
-        started = [name for name in self.started_versions() if as_of is None or name <= as_of]
-        live = []
-        for version in self._finished(reversed(started)):
-            live.append(version)
-            if version.endswith(FULL):
-                break
+        if as_of is None and self._live is not None:
+            return list(self._live)
+        files, live = Files(self.spark), []
+        below = _number(as_of) + 1 if as_of else 10**NUMBER_DIGITS
+        for version in reversed(self.started_versions()):
+            if _number(version) < below and files.is_file(f"{self.path}/{version}/_SUCCESS"):
+                live.append(version)
+                below = _first_covered(version)
         return live[::-1]
 
-    def read(self, as_of: str | None = None) -> DataFrame:
-        """The state, now or `as_of` a version; empty before the first finished write."""
+    def read(self, as_of: str | None = None, where: Column | str = "true") -> DataFrame:
+        """The state, now or `as_of` a version, of the keys that meet the condition `where`."""
         versions = self.live_versions(as_of)
         if not self.key or len(versions) < 2:
-            return self.read_versions(*versions)
-        if not versions[0].endswith(FULL):
-            return self._latest_changes(versions)
-        changed_keys = sized_for_join(self.read_versions(*versions[1:]).select(*self.key))
-        untouched = self.read_versions(versions[0]).join(changed_keys, list(self.key), "left_anti")
-        return self._latest_changes(versions[1:]).unionByName(untouched)
+            return self.read_versions(*versions).where(where)
+        if _kind(versions[0]) != FULL:
+            return self._latest_changes(versions).where(where)
+        changed = sized_for_join(self.read_versions(*versions[1:]).where(where).select(*self.key))
+        untouched = self.read_versions(versions[0]).join(changed, list(self.key), "left_anti")
+        return self._latest_changes(versions[1:]).unionByName(untouched).where(where)
 
     def read_versions(self, *versions: str) -> DataFrame:
         """The rows of the named versions, as they were written."""
         if not versions:
             return self.spark.createDataFrame([], self.schema).limit(0)
         folders = [f"{self.path}/{version}" for version in versions]
-        reader = self.spark.read.format(self.file_format).schema(self.schema)
+        reader = self.spark.read.format(self.file_format)
         if self.partition_by and len(versions) > 1:
             # Spark finds partition folders under one root only, so take them from the file paths.
-            rows = reader.load(folders, recursiveFileLookup=True)
+            rows = reader.load(folders, schema=self.schema, recursiveFileLookup=True)
             return rows.withColumns({name: _from_path(name) for name in self.partition_by})
-        return reader.load(folders)
+        return reader.load(folders, schema=self.schema)
 
     def replace(self, rows: DataFrame) -> str:
         """Make `rows` the whole table, and return the new version's name."""
         return self._write(rows, FULL)
 
-    def upsert(self, rows: DataFrame) -> str:
-        """Insert or replace by key, and return the change's name. Repeating it does no harm."""
-        version = self._write(rows, UPSERT)
-        if len(self.live_versions()) > self.max_changes:
+    def upsert(self, rows: DataFrame) -> list[str]:
+        """Insert or replace by key, and list the version written; no rows make none.
+
+        Repeating it does no harm. The full version is never rewritten here: see `compact`.
+        """
+        with cached(rows):
+            if not rows.count():
+                return []
+            version = self._write(rows, CHANGE_KINDS[0])
+        for kind, folded in zip(CHANGE_KINDS, CHANGE_KINDS[1:]):
+            run = [name for name in self.live_versions() if _kind(name) == kind]
+            if len(run) < self.fold_size:
+                break
+            label = f"{folded}-{_first_covered(run[0]):0{NUMBER_DIGITS}d}"
+            self._write(self._latest_changes(run), label)
+        return [version]
+
+    def compact(self) -> None:
+        """Rewrite the state as one full version, if any change follows the last one."""
+        if any(_kind(version) != FULL for version in self.live_versions()):
             self.replace(self.read())
-        return version
 
     def append_batch(self, rows: DataFrame, batch_id: int) -> str:
-        """Add a stream's batch unless it is there already, and return its version's name."""
+        """Add a stream's batch unless it is the newest already, and return its version's name."""
+        self._become_writer()
         label = f"batch-{batch_id}"
-        earlier = next(self._finished(self.started_versions(label)), None)
-        if earlier is None:
+        if not (self._live and self._live[-1].endswith(label)):
             return self._write(rows, label)
         # A replayed batch must still be computed in full, or the stream's state would miss it.
         rows.write.format("noop").mode("append").save()
-        return earlier
+        return self._live[-1]
 
     def bookmark(self, name: str, version: str) -> None:
         """Point a named bookmark at a version, in one step: by adding an empty, numbered file."""
@@ -111,10 +155,6 @@ class VersionedTable:
     def _marks(self, name: str) -> list[str]:
         return Files(self.spark).matching(f"{self.path}/_{name}/[0-9]*")
 
-    def _finished(self, versions: Iterable[str]) -> Iterator[str]:
-        files = Files(self.spark)
-        return (name for name in versions if files.is_file(f"{self.path}/{name}/_SUCCESS"))
-
     def _latest_changes(self, versions: list[str]) -> DataFrame:
         changes = self.read_versions(*versions)
         if len(versions) == 1:
@@ -122,12 +162,22 @@ class VersionedTable:
         in_write_order = changes.withColumn("written_to", F.col("_metadata.file_path"))
         return greatest_per_key(in_write_order, self.key, "written_to").drop("written_to")
 
+    def _become_writer(self) -> None:
+        if self._live is None:
+            self._last_number = max(map(_number, self.started_versions()), default=0)
+            self._live = self.live_versions()
+
     def _write(self, rows: DataFrame, label: str) -> str:
-        numbers = [int(version[1 : 1 + NUMBER_DIGITS]) for version in self.started_versions()]
-        version = f"v{max(numbers, default=0) + 1:0{NUMBER_DIGITS}d}-{label}"
-        (
-            rows.write.format(self.file_format)
-            .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-            .save(f"{self.path}/{version}", partitionBy=list(self.partition_by) or None)
-        )
+        self._become_writer()
+        self._last_number += 1
+        version = f"v{self._last_number:0{NUMBER_DIGITS}d}-{label}"
+        if order := self.sort_by or self.key:
+            rows = clustered(rows, order)
+        # This claims the folder, so that even a write that fails early leaves a trace.
+        Files(self.spark).mark(f"{self.path}/{version}/_STARTED")
+        writer = rows.write.format(self.file_format).options(**WRITE_OPTIONS).mode("append")
+        writer.save(f"{self.path}/{version}", partitionBy=list(self.partition_by) or None)
+        while self._live and _number(self._live[-1]) >= _first_covered(version):
+            self._live.pop()
+        self._live.append(version)
         return version

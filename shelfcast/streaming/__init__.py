@@ -1,7 +1,8 @@
-"""Streaming jobs. They take the arguments of batch jobs, and `every`.
+"""Streaming jobs. They take the arguments of batch jobs, `every` and `state_partitions`.
 
 Without `every`, a job works through the files that have arrived, stops, and returns its table.
 With an interval such as "1 minute" it keeps running. Either way, starting it again on the same
 output folder resumes from its checkpoints. Nothing is dropped for being late, so there are no
-watermarks, and state lives in RocksDB rather than on the heap.
+watermarks, and state lives in RocksDB rather than on the heap. It is spread over
+`state_partitions`, a number that the first start fixes; size it for the busiest day to come.
 """

@@ -8,27 +8,22 @@ from pyspark.sql import functions as F
 from shelfcast.frequency import FREQUENCIES, Frequency
 from shelfcast.operators.collection import as_documents
 from shelfcast.operators.distribution import sized_for_join, without_copies
-from shelfcast.runtime import map_together, materialize, together
-from shelfcast.schema import FEATURE_COLUMNS, MEASURES, PERIOD_KEY
+from shelfcast.runtime import map_together
+from shelfcast.schema import FEATURE_COLUMNS, MEASURES, PERIOD_KEY, UPSERT_KEYS
 from shelfcast.sources.json_bodies import parse_changes
-from shelfcast.streaming.runner import run_queries
+from shelfcast.streaming.runner import appending, run_queries, upserting
 from shelfcast.workspace import Inputs, Workspace
 
-DOCUMENT_KEY = ["collection_name", *PERIOD_KEY]
+DOCUMENT_KEY = UPSERT_KEYS["newest_documents"]
 UNUSABLE = ["feed_id", "collection_name", "body", "status"]
 STREAM_START = "stream_start"
 
 
 def _newest_versions(documents: DataFrame) -> DataFrame:
-    """Per key, the usable document with the greatest feed id, whatever the order of arrival.
-
-    An unusable document forms a group of its own, and so passes through with its body.
-    """
-    is_unusable = F.col("status") != "ok"
-    body = F.when(is_unusable, F.col("body")).alias("body")
-    content = F.struct("feed_id", "status", body, *MEASURES)
+    """Per key, the document with the greatest feed id, whatever the order of arrival."""
+    content = F.struct("feed_id", *MEASURES)
     return (
-        documents.groupBy(*DOCUMENT_KEY, F.when(is_unusable, F.col("feed_id")))
+        documents.groupBy(*DOCUMENT_KEY)
         .agg(F.max_by(content, "feed_id").alias("newest"), F.count("*").alias("n_versions"))
         .select(*DOCUMENT_KEY, "n_versions", "newest.*")
     )
@@ -46,13 +41,17 @@ def _with_was_stored(documents: DataFrame, original: DataFrame) -> DataFrame:
 
 
 def stream_feature_upserts(
-    spark: SparkSession, inputs: Inputs, output: str | None = None, every: str | None = None
+    spark: SparkSession,
+    inputs: Inputs,
+    output: str | None = None,
+    every: str | None = None,
+    state_partitions: int = 0,
 ) -> DataFrame:
     """Apply feature documents as they arrive; an older version never overwrites a newer one.
 
-    Streams document_feed. Upserts `newest_documents`, `unusable_documents` and the output's copies
-    of both collections. Returns the documents in force, and whether each replaced a row that was
-    stored before the stream began.
+    Streams document_feed. Upserts `newest_documents` and the output's copies of both collections,
+    and appends to `unusable_documents`. Returns the documents in force, and whether each replaced
+    a row that was stored before the stream began.
     """
     work = Workspace(spark, inputs, output)
     copies = dict(zip(FREQUENCIES, map_together(spark, work.collection_copy, FREQUENCIES)))
@@ -60,27 +59,26 @@ def stream_feature_upserts(
         if copy.bookmarked(STREAM_START) is None:
             copy.bookmark(STREAM_START, copy.live_versions()[-1])
 
-    feed = without_copies(work.stream("document_feed").drop("sent_at"), "feed_id")
-    newest = _newest_versions(parse_changes(feed))
-    table = work.table("newest_documents", newest.drop("status", "body").schema, key=DOCUMENT_KEY)
-    quarantine = work.table("unusable_documents", newest.select(UNUSABLE).schema, key=["feed_id"])
-
-    def apply(batch: DataFrame, _batch_id: int) -> None:
-        changed = materialize(batch)
-        usable = changed.where("status = 'ok'").drop("status", "body")
+    feed = work.stream("document_feed").drop("sent_at")
+    newest = _newest_versions(parse_changes(without_copies(feed, "feed_id")).where("status = 'ok'"))
+    refused = parse_changes(feed).where("status != 'ok'")
+    unusable = without_copies(refused.select(UNUSABLE), "feed_id")
+    table = work.keyed_table("newest_documents", newest.schema)
 
+    def apply(changed: DataFrame) -> None:
         def apply_to(frequency: Frequency) -> None:
-            rows = _for_collection(usable, frequency).selectExpr(*FEATURE_COLUMNS)
+            rows = _for_collection(changed, frequency).selectExpr(*FEATURE_COLUMNS)
             copies[frequency].upsert(as_documents(rows))
 
-        together(
-            spark,
-            lambda: table.upsert(usable),
-            lambda: quarantine.upsert(changed.where("status != 'ok'").select(UNUSABLE)),
-            lambda: map_together(spark, apply_to, FREQUENCIES),
-        )
+        map_together(spark, apply_to, FREQUENCIES)
 
-    run_queries(work, every, documents=newest.writeStream.outputMode("update").foreachBatch(apply))
+    run_queries(
+        work,
+        every,
+        state_partitions,
+        newest_documents=upserting(newest, table, then=apply),
+        unusable_documents=appending(work, "unusable_documents", unusable),
+    )
 
     def report(frequency: Frequency) -> DataFrame:
         original = copies[frequency].read(as_of=copies[frequency].bookmarked(STREAM_START))

@@ -6,15 +6,15 @@ from pyspark.sql import functions as F
 from shelfcast.analysis.errors import tracking_signals
 from shelfcast.frequency import DAILY
 from shelfcast.operators.collection import as_documents
-from shelfcast.operators.distribution import sized_for_join
 from shelfcast.operators.features import revised_features
 from shelfcast.operators.lines import daily_totals, rejected_lines, usable_lines
+from shelfcast.operators.selection import Selection
 from shelfcast.plans.planning import future_steps
-from shelfcast.schema import DATE, LOAD_ID, PERIOD_KEY, SALES, SERIES, SKU, SKU_SERIES
+from shelfcast.schema import DATE, LOAD_ID, PERIOD_KEY, SALES, SERIES, SKU, SKU_DAY, SKU_SERIES
+from shelfcast.sources.versioned import VersionedTable
 from shelfcast.streaming.runner import appending, run_queries, upserting
 from shelfcast.workspace import Inputs, Workspace
 
-SKU_DAY = [*SKU_SERIES, DATE]
 TRACKING_SCHEMA = (
     "site_id string, product_item_sku_id_encoded bigint, step int, creation_date date, "
     "forecast bigint, actual double, cumulative_error double, is_alert boolean"
@@ -22,7 +22,11 @@ TRACKING_SCHEMA = (
 
 
 def stream_daily_rollup(
-    spark: SparkSession, inputs: Inputs, output: str | None = None, every: str | None = None
+    spark: SparkSession,
+    inputs: Inputs,
+    output: str | None = None,
+    every: str | None = None,
+    state_partitions: int = 0,
 ) -> DataFrame:
     """Keep daily totals per site and SKU up to date, and count the lines that came days late.
 
@@ -32,22 +36,28 @@ def stream_daily_rollup(
     lines = work.stream("order_lines")
     is_late = F.col("received_at").cast("date") > F.col(DATE)
     totals = daily_totals(usable_lines(lines), SKU_SERIES, n_late=is_late)
-    table = work.table("daily_totals", totals.schema, key=SKU_DAY)
+    table = work.keyed_table("daily_totals", totals.schema)
     run_queries(
         work,
         every,
+        state_partitions,
         daily_totals=upserting(totals, table),
         unusable_lines=appending(work, "unusable_lines", rejected_lines(lines)),
     )
     return table.read()
 
 
-def _of_changed_series(rows: DataFrame, changed: DataFrame, keys: list[str]) -> DataFrame:
-    return rows.join(sized_for_join(changed.select(*keys).distinct()), keys, "left_semi")
+def _of_changed_series(table: VersionedTable, changed: DataFrame, keys: list[str]) -> DataFrame:
+    selection = Selection.of(changed, keys)
+    return selection.pick(table.read(where=selection.condition))
 
 
 def stream_daily_features(
-    spark: SparkSession, inputs: Inputs, output: str | None = None, every: str | None = None
+    spark: SparkSession,
+    inputs: Inputs,
+    output: str | None = None,
+    every: str | None = None,
+    state_partitions: int = 0,
 ) -> DataFrame:
     """Keep the daily feature collection current, revising later days when a late line arrives.
 
@@ -57,20 +67,25 @@ def stream_daily_features(
     work = Workspace(spark, inputs, output)
     sku_codes, calendar = work.read("sku_codes"), work.calendar()
     totals = daily_totals(usable_lines(work.stream("order_lines")), SKU_SERIES)
-    stored_totals = work.table("feature_totals", totals.schema, key=SKU_DAY)
+    stored_totals = work.keyed_table("feature_totals", totals.schema)
     collection = work.written(DAILY.table)
 
     def revise(changed: DataFrame) -> None:
-        series = _of_changed_series(stored_totals.read(), changed, SKU_SERIES).join(sku_codes, SKU)
+        series = _of_changed_series(stored_totals, changed, SKU_SERIES).join(sku_codes, SKU)
         revised = revised_features(series, changed.join(sku_codes, SKU), calendar)
         collection.upsert(as_documents(revised))
 
-    run_queries(work, every, feature_totals=upserting(totals, stored_totals, then=revise))
+    writer = upserting(totals, stored_totals, then=revise)
+    run_queries(work, every, state_partitions, feature_totals=writer)
     return collection.read().drop(LOAD_ID)
 
 
 def stream_forecast_tracking(
-    spark: SparkSession, inputs: Inputs, output: str | None = None, every: str | None = None
+    spark: SparkSession,
+    inputs: Inputs,
+    output: str | None = None,
+    every: str | None = None,
+    state_partitions: int = 0,
 ) -> DataFrame:
     """Track future forecasts against incoming sales, and alert where one runs high or low.
 
@@ -78,7 +93,7 @@ def stream_forecast_tracking(
     made once, at the first start. Upserts `tracked_sales` and the series it changes in `tracking`.
     """
     work = Workspace(spark, inputs, output)
-    tracking = work.table("tracking", TRACKING_SCHEMA, key=PERIOD_KEY)
+    tracking = work.keyed_table("tracking", TRACKING_SCHEMA)
     if not tracking.live_versions():
         unsold = future_steps(work, DAILY).selectExpr("*", f"{SALES} AS forecast", "0D AS actual")
         tracking.replace(tracking_signals(unsold))
@@ -93,9 +108,10 @@ def stream_forecast_tracking(
 
     def track(changed: DataFrame) -> None:
         sold = changed.join(sku_codes, SKU)
-        steps = _of_changed_series(tracking.read(), sold, SERIES).join(sold, PERIOD_KEY, "left")
+        steps = _of_changed_series(tracking, sold, SERIES).join(sold, PERIOD_KEY, "left")
         tracking.upsert(tracking_signals(steps.withColumn("actual", F.coalesce(SALES, "actual"))))
 
-    stored_sales = work.table("tracked_sales", sales.schema, key=SKU_DAY)
-    run_queries(work, every, tracked_sales=upserting(sales, stored_sales, then=track))
+    stored_sales = work.keyed_table("tracked_sales", sales.schema)
+    writer = upserting(sales, stored_sales, then=track)
+    run_queries(work, every, state_partitions, tracked_sales=writer)
     return tracking.read()

@@ -3,12 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.operators.distribution import sized_for_join, without_copies
+from shelfcast.operators.distribution import clustered, without_copies
 from shelfcast.operators.requests import with_answers, with_sku_codes
 from shelfcast.operators.responses import with_shelf
+from shelfcast.operators.selection import Selection
 from shelfcast.plans.serving import series_answers
 from shelfcast.runtime import materialize
-from shelfcast.schema import FREQUENCY, SERIES
+from shelfcast.schema import SERIES
 from shelfcast.sources.json_bodies import parse_requests
 from shelfcast.streaming.runner import run_queries
 from shelfcast.workspace import Inputs, Workspace
@@ -20,7 +21,11 @@ RESPONSE_SCHEMA = (
 
 
 def stream_forecast_responses(
-    spark: SparkSession, inputs: Inputs, output: str | None = None, every: str | None = None
+    spark: SparkSession,
+    inputs: Inputs,
+    output: str | None = None,
+    every: str | None = None,
+    state_partitions: int = 0,
 ) -> DataFrame:
     """Answer forecast requests continuously as their raw JSON bodies arrive, once each.
 
@@ -29,7 +34,8 @@ def stream_forecast_responses(
     answers under `shelf=answered`, the rest with body and status under `shelf=rejected`.
     """
     work = Workspace(spark, inputs, output)
-    answers = materialize(work.per_frequency(lambda frequency: series_answers(work, frequency)))
+    forecasts = work.per_frequency(lambda frequency: series_answers(work, frequency))
+    answers = materialize(clustered(forecasts, SERIES))
     sku_codes = work.read("sku_codes")
     requests = parse_requests(without_copies(work.stream("request_log"), "request_id"))
     received = work.table("received_requests", requests.schema)
@@ -42,12 +48,12 @@ def stream_forecast_responses(
         stored = received.read_versions(received.append_batch(batch, batch_id))
         problem = F.expr("if(status = 'malformed', status, problem)")
         coded = with_sku_codes(stored, sku_codes).withColumn("problem", problem).drop("status")
-        questions = sized_for_join(coded.select(FREQUENCY, *SERIES), stored.count())
-        asked = answers.join(questions, [FREQUENCY, *SERIES], "left_semi")
+        asked = Selection.of(coded.where(F.isnull("problem"))).pick(answers)
         documents = with_answers(coded, asked).selectExpr(
             "request_id", "status", "data", "if(status = 'ok', NULL, body) AS body"
         )
         responses.append_batch(with_shelf(documents), batch_id)
 
-    run_queries(work, every, streamed_responses=requests.writeStream.foreachBatch(respond))
+    writer = requests.writeStream.foreachBatch(respond)
+    run_queries(work, every, state_partitions, streamed_responses=writer)
     return responses.read().select("request_id", "status", "data")

@@ -7,7 +7,7 @@ from threading import Lock
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from shelfcast.operators.distribution import task_count
+from shelfcast.session import is_local
 from shelfcast.sources.versioned import VersionedTable
 from shelfcast.workspace import Workspace
 
@@ -19,21 +19,29 @@ STATE_SETTINGS = {
     # Counting state rows would cost a lookup before every write.
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+STATE_PARTITIONS = "spark.sql.shuffle.partitions"
 POLL_SECONDS = 1
 
 _settings_lock = Lock()
 
 
 @contextmanager
-def _state_defaults(spark: SparkSession) -> Iterator[None]:
+def _state_settings(spark: SparkSession, state_partitions: int) -> Iterator[None]:
     """Apply the state settings that the session leaves open; a query copies them as it starts."""
-    # State partitions are never merged at run time, so Spark's default of 200 suits few clusters.
-    defaults = STATE_SETTINGS | {"spark.sql.shuffle.partitions": str(task_count(spark))}
+    defaults = dict(STATE_SETTINGS)
+    if is_local(spark):
+        # State partitions are never merged, and one machine never gains cores.
+        defaults[STATE_PARTITIONS] = str(spark.sparkContext.defaultParallelism)
     with _settings_lock, ExitStack() as restore:
-        for name, value in defaults.items():
-            if spark.conf.get(name, None) is None:
-                spark.conf.set(name, value)
+        settings = {name: v for name, v in defaults.items() if spark.conf.get(name, None) is None}
+        if state_partitions:
+            settings[STATE_PARTITIONS] = str(state_partitions)
+        for name, value in settings.items():
+            if (before := spark.conf.get(name, None)) is None:
                 restore.callback(spark.conf.unset, name)
+            else:
+                restore.callback(spark.conf.set, name, before)
+            spark.conf.set(name, value)
         yield
 
 
@@ -46,9 +54,9 @@ def upserting(
     """
 
     def write(changed: DataFrame, _batch_id: int) -> None:
-        version = table.upsert(changed)
-        if then is not None:
-            then(table.read_versions(version))
+        written = table.upsert(changed)
+        if written and then is not None:
+            then(table.read_versions(*written))
 
     return aggregates.writeStream.outputMode("update").foreachBatch(write)
 
@@ -58,12 +66,17 @@ def appending(work: Workspace, name: str, rows: DataFrame) -> DataStreamWriter:
     return rows.writeStream.format("parquet").option("path", f"{work.output}/{name}")
 
 
-def run_queries(work: Workspace, every: str | None, **writers: DataStreamWriter) -> None:
-    """Run the named queries side by side until all have ended. If one fails, all are stopped."""
+def run_queries(
+    work: Workspace, every: str | None, state_partitions: int, **writers: DataStreamWriter
+) -> None:
+    """Run the named queries side by side until all have ended. If one fails, all are stopped.
+
+    A query keeps the `state_partitions` of its first start for life; 0 leaves them to the session.
+    """
     trigger = {"processingTime": every} if every else {"availableNow": True}
     with ExitStack() as cleanup:
         running = []
-        with _state_defaults(work.spark):
+        with _state_settings(work.spark, state_partitions):
             for name, writer in writers.items():
                 checkpoint = f"{work.output}/checkpoints/{name}"
                 running.append(writer.trigger(**trigger).start(checkpointLocation=checkpoint))

@@ -14,8 +14,8 @@ from shelfcast.operators.collection import as_documents
 from shelfcast.operators.covariates import RetailCalendar
 from shelfcast.operators.distribution import spread, without_copies
 from shelfcast.runtime import map_together, scratch_folder, together
-from shelfcast.schema import FREQUENCY, LOAD_ID
-from shelfcast.sources.csv_exports import lines_of_folder, lines_of_texts, parse_lines
+from shelfcast.schema import COLLECTION_ORDER, FREQUENCY, LOAD_ID, UPSERT_KEYS
+from shelfcast.sources import csv_exports
 from shelfcast.sources.tables import read_table, stream_table, versioned_table
 from shelfcast.sources.versioned import VersionedTable
 
@@ -31,6 +31,10 @@ class Workspace:
         self.inputs = inputs
         self.output = str(output or scratch_folder(spark, "output"))
 
+    def is_named(self, table: str) -> bool:
+        """Whether an input was given a location of its own."""
+        return isinstance(self.inputs, Mapping) and table in self.inputs
+
     def location(self, table: str) -> str:
         """Where an input table lies."""
         if not isinstance(self.inputs, Mapping):
@@ -56,10 +60,15 @@ class Workspace:
         return spread(without_copies(self.read(table).drop("sent_at"), id_column), id_column)
 
     def export_rows(self) -> DataFrame:
-        """The parsed lines of the CSV exports: from csv_folder if it is given, else csv_files."""
-        if isinstance(self.inputs, Mapping) and "csv_folder" in self.inputs:
-            return parse_lines(lines_of_folder(self.spark, self.location("csv_folder")))
-        return parse_lines(lines_of_texts(self.read("csv_files")))
+        """The parsed lines of the CSV exports: those named, else csv_folder, else csv_files."""
+        named = {n: self.location(n) for n in csv_exports.NAMED_EXPORTS if self.is_named(n)}
+        if named:
+            lines = csv_exports.lines_of_named(self.spark, named)
+        elif self.is_named("csv_folder"):
+            lines = csv_exports.lines_of_folder(self.spark, self.location("csv_folder"))
+        else:
+            lines = csv_exports.lines_of_texts(self.read("csv_files"))
+        return csv_exports.parse_lines(lines)
 
     def calendar(self) -> RetailCalendar:
         """The holiday and promotion inputs."""
@@ -72,7 +81,14 @@ class Workspace:
     def prepared_with_model(
         self, prepare: Callable[[DataFrame, Frequency], DataFrame], frequency: Frequency
     ) -> tuple[DataFrame, TreeEnsemble]:
-        """Prepare a frequency's collection for scoring while its model loads."""
+        """Prepare a frequency's collection for scoring by its model.
+
+        A saved model brings its own lags. One in a table of trees has the frequency's, and so can
+        load while the collection is prepared.
+        """
+        if ModelRegistry(self.spark, self.location("model_trees")).serving_version(frequency):
+            model = self.model(frequency)
+            return prepare(self.read(frequency.table), frequency.with_lags(model.sales_lags)), model
         prepared, model = together(
             self.spark,
             lambda: prepare(self.read(frequency.table), frequency),
@@ -84,10 +100,14 @@ class Workspace:
         """The models that this run saves."""
         return ModelRegistry(self.spark, f"{self.output}/models")
 
-    def table(self, name: str, schema: StructType | str, **layout) -> VersionedTable:
+    def table(self, name: str, schema: StructType | str | None, **layout) -> VersionedTable:
         """An output table; `layout` takes the options of `VersionedTable`."""
         return VersionedTable(self.spark, f"{self.output}/{name}", schema, **layout)
 
+    def keyed_table(self, name: str, schema: StructType | str | None) -> VersionedTable:
+        """An output table that is changed row by row."""
+        return self.table(name, schema, key=UPSERT_KEYS[name])
+
     def publish(self, name: str, rows: DataFrame, **layout) -> DataFrame:
         """Replace an output table by `rows`, and return them as they were stored."""
         table = self.table(name, rows.schema, **layout)
@@ -95,7 +115,7 @@ class Workspace:
 
     def publish_collection(self, name: str, features: DataFrame) -> DataFrame:
         """Publish feature rows as a collection that the forecast jobs can read."""
-        return self.publish(name, as_documents(features)).drop(LOAD_ID)
+        return self.publish(name, as_documents(features), sort_by=COLLECTION_ORDER).drop(LOAD_ID)
 
     def publish_parsed(self, name: str, rows: DataFrame, is_usable: Column, raw: str) -> DataFrame:
         """Publish parsed rows in one pass, split into `shelf=accepted` and `shelf=quarantine`.
