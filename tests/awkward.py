@@ -20,7 +20,7 @@ from shelfcast.schema import (
 )
 from tests.building import day, feature_row, line, requests, series
 
-SITES = ["s1", "S1", "", "007", "caf\u00e9", "cafe\u0301"]
+SITES = ["s1", "web-central", "S1", "", "007", "caf\u00e9", "cafe\u0301"]
 CODES = {"A": 5, "a": 0, "": 2, "A ": -3, "\uff5e": 2**40, "\U0001f600": 7}
 SENT_AT = datetime(2024, 1, 1)
 
@@ -178,6 +178,20 @@ def _csv_files(rng: Random) -> list[dict]:
     return files
 
 
+def _stock_levels(rng: Random) -> list[dict]:
+    reports = [
+        {
+            SITE: rng.choice([*SITES, None]),
+            CODE: rng.choice([*CODES.values(), None]),
+            "stock_date": rng.choice([day(-200), day(-1), day(0), day(0), day(1), None]),
+            "on_hand": rng.choice([-2.0, 0.0, 12.5, 40.0, 90.0, 1e6, nan, inf, None]),
+            "lead_time_days": rng.choice([-1, 0, 1, 3, 7, 30, 31, 9999, None]),
+        }
+        for _ in range(500)
+    ]
+    return [report | {"stock_id": number} for number, report in enumerate(reports)]
+
+
 def model_trees() -> list[dict]:
     """Random trees, one of them a single leaf, whose nodes are numbered breadth first."""
     rng = Random(3)
@@ -226,6 +240,7 @@ def tables() -> dict[str, list[dict]]:
         "csv_files": _csv_files(rng),
         "sku_codes": [{SKU: sku, CODE: code} for sku, code in CODES.items()],
         "promotions": _promotions(rng),
+        "stock_levels": _stock_levels(rng),
         "holiday_dates": [{"holiday_date": d} for d in (day(-6), day(1), day(1), day(20), None)],
         "model_trees": model_trees(),
     }

@@ -1,5 +1,7 @@
 """Builders of small input tables. Everything that they produce is made up for the tests."""
 
+import json
+from collections.abc import Iterable
 from datetime import date, datetime, time, timedelta
 from itertools import count
 from pathlib import Path
@@ -34,6 +36,31 @@ def series(site, code, length, step=1, end=LAST_SUNDAY) -> list[dict]:
     return [feature_row(site, code, end - timedelta(step * n)) for n in reversed(range(length))]
 
 
+def with_sales(rows: list[dict], sales: Iterable[float | None]) -> list[dict]:
+    """The rows with one of the given sales each."""
+    return [row | {SALES: value} for row, value in zip(rows, sales, strict=True)]
+
+
+def csv_text(rows: list[dict]) -> str:
+    """Stored rows as a site-less export."""
+    names = [DATE, CODE, *COVARIATE_TYPES, SALES]
+    lines = [names, *([row[name] for name in names] for row in rows)]
+    return "".join(",".join(map(str, fields)) + "\n" for fields in lines)
+
+
+def feed(collection: str, rows: list[dict]) -> list[dict]:
+    """Stored rows as documents of the feed."""
+    envelope = {"collection_name": collection, "sent_at": datetime(2024, 1, 1)}
+    bodies = (json.dumps(row, default=str) for row in rows)
+    return [envelope | {"feed_id": next(_ids), "body": body} for body in bodies]
+
+
+def promotion(first: int, last: int, site="s1", code=0) -> dict:
+    """An offer between two days, counted as by `day`."""
+    dates = {"start_date": day(first), "end_date": day(last)}
+    return {"promotion_id": next(_ids), SITE: site, CODE: code} | dates
+
+
 def line(when: date, quantity=1.0, price=10.0, site="s1", sku="A", days_late=0) -> dict:
     """One order line with an id of its own."""
     sold_at = datetime.combine(when, time(23, 59, 59))
@@ -60,6 +87,11 @@ def stump(model_name, weight, feature, lag, threshold, low, high) -> dict:
     return {"tree_id": next(_ids), "model_name": model_name, "tree_weight": weight, "nodes": nodes}
 
 
+def constant(model_name, value) -> dict:
+    """A stored tree that is only a leaf."""
+    return stump(model_name, 1.0, None, None, None, None, None) | {"nodes": [{"leaf_value": value}]}
+
+
 def arrow_table(name: str, rows: list[dict]) -> pa.Table:
     """Rows in the declared schema of a table; absent columns are null."""
     return pa.Table.from_pylist(rows, to_arrow_schema(StructType.fromDDL(TABLE_SCHEMAS[name])))

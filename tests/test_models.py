@@ -13,7 +13,8 @@ from shelfcast.frequency import DAILY, FREQUENCIES
 from shelfcast.models.attribution import shapley_values
 from shelfcast.models.ensemble import Node, Tree, TreeEnsemble, model_inputs
 from shelfcast.models.pricing import PriceSearch, search_paths
-from shelfcast.plans.evaluation import explain_forecasts
+from shelfcast.operators.lags import INPUT_COLUMNS
+from shelfcast.plans.evaluation import explain_forecasts, feature_importance
 from shelfcast.plans.planning import optimize_price_path
 from shelfcast.schema import CODE, COVARIATES, DATE, FREQUENCY, PRICE, ROLLING_PRICES, SALES, SITE
 from shelfcast.workspace import Workspace
@@ -179,3 +180,21 @@ def test_price_paths_replay_and_beat_every_flat_price(spark, awkward_tables):
         assert sum(row["current_price_revenue"] for row in days) == pytest.approx(by_percent[100])
         gains.append(revenue(predictions, path) - max(by_percent.values()))
     assert min(gains) > -1e-6 and max(gains) > 1
+
+
+def test_importance_is_the_mean_error_over_all_pairs_of_examples(spark, awkward_tables):
+    found = grouped(feature_importance(spark, awkward_tables), FREQUENCY, "feature", "lag_periods")
+    examples = grouped(restated("lag_features", awkward_tables), FREQUENCY, "is_holdout")
+    assert len(found) == 39 + 34
+    for frequency in FREQUENCIES:
+        model = Workspace(spark, awkward_tables).model(frequency)
+        rows = examples[frequency.code, True]
+        vectors = np.hstack([[row[name] for row in rows] for name in INPUT_COLUMNS])
+        values, labels = dict(zip(model.inputs, vectors.T)), np.array([row[SALES] for row in rows])
+        base = np.mean((labels - model.predict(values)) ** 2)
+        for moved in model.inputs:
+            paired = model.predict(values | {moved: values[moved][:, None]})
+            shuffled = np.mean((labels - paired) ** 2)
+            (row,) = found[frequency.code, *moved]
+            expected = [len(rows), base, shuffled, shuffled / base]
+            assert list(row.values())[3:] == pytest.approx(expected)

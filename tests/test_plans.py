@@ -1,17 +1,22 @@
 """The shape of physical plans, and how rows spread over tasks when one key is hot."""
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from shelfcast.cli import jobs
-from shelfcast.frequency import DAILY
-from shelfcast.operators import distribution
+from shelfcast.frequency import DAILY, FREQUENCIES
+from shelfcast.operators import distribution, selection
 from shelfcast.operators.collection import current_rows
 from shelfcast.operators.lines import daily_totals
+from shelfcast.operators.selection import Selection
 from shelfcast.operators.windows import ends_of_wanted
 from shelfcast.runtime import small_table
 from shelfcast.schema import CODE, DATE, SALES, SERIES, SITE
-from tests.comparing import assert_same_rows
+from shelfcast.workspace import Workspace
+from tests.building import arrow_table, locations, requests
+from tests.comparing import assert_same_rows, records, restated
+from tests.metrics import rows_scanned, rows_shuffled
 
 
 def plan(rows) -> str:
@@ -45,7 +50,9 @@ def skewed(spark, hot_share: float):
     ],
 )
 def test_all_steps_of_a_series_share_one_shuffle_per_table(spark, small_tables, name, n_shuffles):
-    assert plan(jobs()[name](spark, small_tables)).count("Exchange ") == n_shuffles
+    text = plan(jobs()[name](spark, small_tables))
+    assert text.count("Exchange ") == n_shuffles
+    assert "REPARTITION_BY_NUM" not in text
 
 
 @pytest.mark.parametrize(
@@ -68,7 +75,7 @@ def test_the_grid_check_reads_only_the_keys(spark, small_tables):
 def test_a_few_wanted_series_are_picked_before_anything_is_aggregated(spark, small_tables):
     collection = spark.read.parquet(f"{small_tables}/daily_features.parquet")
     wanted = small_table(spark, [("s1", 0)], f"{SITE} string, {CODE} bigint")
-    operators = plan(ends_of_wanted(collection, DAILY, wanted, 1)).splitlines()
+    operators = plan(ends_of_wanted(collection, DAILY, Selection.of(wanted))).splitlines()
     sources = [operators[n + 2] for n, line in enumerate(operators) if "partial_bit_or" in line]
     assert sources and all("LeftSemi, BuildRight" in line for line in sources)
 
@@ -105,3 +112,45 @@ def test_a_side_is_broadcast_only_within_the_row_limit(spark, monkeypatch):
     for n_rows, join in [(10, "BroadcastHashJoin"), (11, "SortMergeJoin")]:
         side = distribution.sized_for_join(spark.range(n_rows))
         assert join in plan(spark.range(100).join(side, "id"))
+
+
+@pytest.mark.parametrize("filter_keys", [selection.MAX_FILTER_KEYS, 20])
+@pytest.mark.parametrize("name", ["forecast_series", "future_forecast"])
+def test_forecasts_of_very_many_series_shuffle_a_small_part(
+    spark, medium_tables, monkeypatch, name, filter_keys
+):
+    monkeypatch.setattr(distribution, "BROADCAST_MAX_ROWS", 0)
+    monkeypatch.setattr(selection, "MAX_FILTER_KEYS", filter_keys)
+    monkeypatch.setattr(Workspace, "publish", lambda _work, _name, rows: rows)
+    rows = jobs()[name](spark, medium_tables)
+    files = (f"{medium_tables}/{frequency.table}.parquet" for frequency in FREQUENCIES)
+    n_stored = sum(pq.read_metadata(file).num_rows for file in files)
+    assert rows_shuffled(rows) < n_stored / 3
+    assert "SortMergeJoin" in plan(rows)
+    assert_same_rows(rows, restated(name, medium_tables))
+
+
+def test_one_request_reads_a_small_part_of_a_published_collection(spark, medium_tables, tmp_path):
+    everyone = restated("daily_forecast", medium_tables).to_pylist()
+    question = everyone[0]["sku_id_str"], "D", everyone[0][SITE]
+    pq.write_table(arrow_table("forecast_requests", requests(question)), tmp_path / "one.parquet")
+    n_stored = jobs()["import_collections"](spark, medium_tables, tmp_path).count()
+    inputs = locations(
+        medium_tables,
+        daily_features=tmp_path / "daily_features",
+        forecast_requests=tmp_path / "one.parquet",
+    )
+    verbose = spark.newSession()
+    verbose.conf.set("spark.sql.maxMetadataStringLength", "1000")
+    answer = jobs()["daily_forecast"](verbose, inputs)
+    assert f"EqualTo({SITE},{question[2]})" in plan(answer)
+    assert rows_scanned(answer) < n_stored / 5
+    asked_as = everyone[0]["request_id"]
+    expected = [row | {"request_id": 0} for row in everyone if row["request_id"] == asked_as]
+    assert records(answer.sort("date")) == sorted(expected, key=lambda row: row["date"])
+
+
+def test_requests_for_very_many_sites_get_the_same_answers(spark, awkward_tables, monkeypatch):
+    monkeypatch.setattr(selection, "MAX_LISTED_SITES", 2)
+    name = "forecast_responses"
+    assert_same_rows(jobs()[name](spark, awkward_tables), restated(name, awkward_tables))

@@ -14,11 +14,24 @@ from shelfcast.plans.features import (
     upsert_feature_documents,
 )
 from shelfcast.plans.inspection import check_frequency
+from shelfcast.plans.serving import refresh_forecasts
 from shelfcast.runtime import scratch_folder, small_table
-from shelfcast.schema import DATE, LOAD_ID, PRICE, SALES
+from shelfcast.schema import CODE, DATE, LOAD_ID, PRICE, SALES
 from shelfcast.sources.tables import read_table
 from shelfcast.sources.versioned import VersionedTable
-from tests.building import day, dictionary, frame, line, locations, series, write_tables
+from tests.building import (
+    constant,
+    day,
+    dictionary,
+    feature_row,
+    feed,
+    frame,
+    line,
+    locations,
+    series,
+    stump,
+    write_tables,
+)
 from tests.comparing import assert_same_rows
 
 PAIRS = "k int, v string"
@@ -26,7 +39,7 @@ PAIRS = "k int, v string"
 
 @pytest.fixture
 def table(spark, tmp_path):
-    return VersionedTable(spark, str(tmp_path / "table"), PAIRS, key=["k"], max_changes=3)
+    return VersionedTable(spark, str(tmp_path / "table"), PAIRS, key=["k"], fold_size=3)
 
 
 def pairs(spark, **values):
@@ -41,15 +54,23 @@ def state(rows):
     return "".join(row.v for row in rows.sort("k", "v").collect())
 
 
-def test_later_upserts_win_and_are_folded_in_eventually(spark, table):
+def test_later_upserts_win_and_are_folded_eventually(spark, table):
     assert state(table.read()) == ""
     first = table.replace(pairs(spark, a=1, b=2))
     table.upsert(pairs(spark, c=2, d=3))
     table.upsert(pairs(spark, e=3))
+    assert table.upsert(pairs(spark)) == []
     assert (state(table.read()), len(table.live_versions())) == ("ace", 3)
     table.upsert(pairs(spark, f=4))
-    assert (state(table.read()), len(table.live_versions())) == ("acef", 1)
-    assert state(table.read(as_of=first)) == "ab"
+    assert (state(table.read()), table.live_versions()[:-1]) == ("acef", [first])
+    for letter in "ghijklm":
+        table.upsert(pairs(spark, **{letter: 4}))
+    reopened = VersionedTable(spark, table.path, PAIRS, key=["k"])
+    assert reopened.live_versions() == table.live_versions()
+    assert [name.split("-")[1] for name in table.live_versions()] == ["full", "refold", "upsert"]
+    reopened.compact()
+    assert (state(reopened.read()), len(reopened.live_versions())) == ("acem", 1)
+    assert state(reopened.read(as_of=first)) == "ab"
 
 
 def test_an_interrupted_write_leaves_the_old_state(spark, table):
@@ -139,3 +160,37 @@ def test_extending_an_extended_dictionary_adds_nothing(spark, awkward_tables, tm
     once = extend_sku_codes(spark, awkward_tables, tmp_path)
     twice = extend_sku_codes(spark, locations(awkward_tables, sku_codes=tmp_path / "sku_codes"))
     assert_same_rows(twice, once.withColumn("is_new", F.lit(False)))
+
+
+def test_a_feed_mends_breaks_changes_and_moves_forecasts(spark, tmp_path):
+    weeks = [row for code in range(5) for row in series("s1", code, 70, step=7)]
+    skipped = weeks.pop(3)
+    weeks.append(feature_row("s1", 4, day(-49), 50.0))
+    documents = [
+        skipped,
+        feature_row("s1", 1, day(-49), None),
+        feature_row("s1", 2, day(-49), 50.0),
+        feature_row("s1", 3, day(7)),
+    ]
+    trees = [constant("daily", 0.0), stump("weekly", 1.0, SALES, 1, 20.0, 5.0, 9.0)]
+    delivered = feed("weekly", documents) * 2
+    inputs = write_tables(
+        tmp_path / "in", weekly_features=weeks, document_feed=delivered, model_trees=trees
+    )
+    dates = [day(offset) for offset in range(-42, 1, 7)]
+    expected = [
+        *((0, when, None, 5, "added") for when in dates),
+        *((1, when, 5, None, "withdrawn") for when in dates),
+        (2, dates[0], 5, 9, "changed"),
+        *((2, when, 5, 5, "kept") for when in dates[1:]),
+        (3, dates[0], 5, None, "withdrawn"),
+        *((3, when, 5, 5, "kept") for when in dates[1:]),
+        (3, day(7), None, 5, "added"),
+        (4, dates[0], 9, 9, "kept"),
+        *((4, when, 5, 5, "kept") for when in dates[1:]),
+    ]
+    for _ in range(2):
+        changes = refresh_forecasts(spark, inputs, tmp_path).sort(CODE, DATE).collect()
+        assert [row[2:] for row in changes] == expected
+    forecast_anew = spark.read.parquet(str(max((tmp_path / "series_forecasts").glob("v*"))))
+    assert {row[CODE] for row in forecast_anew.collect()} == {0, 1, 2, 3}

@@ -1,5 +1,6 @@
 """Streams end up with the batch result, whatever the arrival order, batches and failures."""
 
+from collections import Counter
 from random import Random
 
 import pyarrow.parquet as pq
@@ -9,11 +10,22 @@ from pyspark.errors import StreamingQueryException
 from shelfcast.cli import jobs
 from shelfcast.operators.collection import current_rows
 from shelfcast.operators.lines import rejected_lines
-from shelfcast.schema import DATE, FEATURE_COLUMNS, PRICE
+from shelfcast.schema import DATE, FEATURE_COLUMNS, PRICE, SALES
 from shelfcast.sources import tables
+from shelfcast.sources.files import Files
 from shelfcast.sources.versioned import VersionedTable
 from shelfcast.streaming.orders import stream_daily_features
-from tests.building import arrow_table, day, dictionary, line, locations, write_tables
+from tests.building import (
+    arrow_table,
+    day,
+    dictionary,
+    feature_row,
+    feed,
+    line,
+    locations,
+    series,
+    write_tables,
+)
 from tests.comparing import assert_same_rows, restated
 
 
@@ -83,10 +95,10 @@ def test_feature_upserts(spark, arrivals):
     expected = merged.where("collection_name = 'daily'").select(FEATURE_COLUMNS)
     assert_same_rows(current_rows(copy).select(FEATURE_COLUMNS), expected)
 
-    quarantine = spark.read.parquet(f"{arrivals.output}/unusable_documents/*")
+    quarantine = spark.read.parquet(f"{arrivals.output}/unusable_documents")
     scanned = spark.createDataFrame(restated("scan_documents", arrivals.folder))
     unusable = scanned.where("status != 'ok' OR collection_name NOT IN ('daily', 'weekly')")
-    assert_same_rows(quarantine.select("feed_id").distinct(), unusable.select("feed_id"))
+    assert_same_rows(quarantine.select("feed_id"), unusable.select("feed_id"))
 
 
 def test_a_late_line_rewrites_only_the_days_that_it_can_change(spark, tmp_path):
@@ -104,3 +116,36 @@ def test_a_late_line_rewrites_only_the_days_that_it_can_change(spark, tmp_path):
         day(6): 20.0,
         day(7): 20.0,
     }
+
+
+def test_forty_batches_cost_only_what_they_change(spark, tmp_path, monkeypatch):
+    inbox, output = tmp_path / "inbox", tmp_path / "output"
+    stored = write_tables(tmp_path / "in", daily_features=series("s1", 0, 5))
+    inputs = locations(stored, document_feed=inbox)
+    inbox.mkdir()
+    for number in range(40):
+        documents = feed("daily", [feature_row("s1", 0, day(number % 3), float(number)), {}])
+        pq.write_table(arrow_table("document_feed", documents), inbox / f"{number}.parquet")
+    listings, matching = [], Files.matching
+    monkeypatch.setattr(tables, "BATCH_BYTES_PER_CORE", 1)
+    monkeypatch.setattr(Files, "matching", lambda *call: listings.append(call) or matching(*call))
+
+    jobs()["stream_feature_upserts"](spark, inputs, output, state_partitions=1)
+    checkpoints = output / "checkpoints"
+    assert len(list(checkpoints.glob("newest_documents/commits/[0-9]*"))) == 40
+    assert len(listings) < 40
+
+    def kinds(table):
+        return Counter(path.name.split("-")[1] for path in (output / table).glob("v*"))
+
+    assert kinds("daily_features") == {"full": 1, "upsert": 40, "fold": 2}
+    assert kinds("weekly_features") == {"full": 1}
+    state_schemas = [path.read_bytes() for path in checkpoints.glob("*/state/*/0/_metadata/schema")]
+    assert len(state_schemas) == 3 and not any(b"body" in schema for schema in state_schemas)
+    assert not list(checkpoints.glob("*/state/*/1"))
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
+
+    sizes = jobs()["compact_tables"](spark, inputs, output).collect()
+    assert sorted(sizes) == [("daily_features", "s1", 7), ("newest_documents", "s1", 3)]
+    compacted = spark.read.parquet(str(max((output / "daily_features").glob("v*-full"))))
+    assert [row[SALES] for row in compacted.sort(DATE).collect()] == [4, 4, 4, 4, 39, 37, 38]

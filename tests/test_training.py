@@ -1,23 +1,29 @@
 """Fitted models: held-out accuracy, faithful storage, and what may replace a serving model."""
 
-from math import sqrt
+from math import isfinite, sqrt
 from statistics import fmean
 
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark import SparkContext
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import functions as F
 
 from shelfcast.frequency import DAILY, FREQUENCIES, WEEKLY
+from shelfcast.models import training as fitting
+from shelfcast.models.ensemble import Node, Tree, TreeEnsemble
 from shelfcast.models.registry import ModelRegistry, load_model
-from shelfcast.models.training import Boosting, from_mllib
+from shelfcast.models.training import Boosting, fit_model, from_mllib
+from shelfcast.operators.lags import INPUT_COLUMNS
 from shelfcast.plans import training
-from shelfcast.plans.serving import presplit_forecast, weekly_forecast
+from shelfcast.plans.planning import future_forecast
+from shelfcast.plans.serving import daily_forecast, presplit_forecast, weekly_forecast
+from shelfcast.runtime import materialize
 from shelfcast.schema import CODE, DATE, FREQUENCY, PERIOD_KEY, SALES, SITE
 from shelfcast.workspace import Workspace
-from tests.building import locations, series, stump, write_tables
+from tests.building import dictionary, locations, requests, series, stump, with_sales, write_tables
 from tests.comparing import assert_same_rows, grouped, records, restated
 
 QUICK = Boosting(n_trees=2, tree_depth=3)
@@ -153,3 +159,57 @@ def test_a_stop_before_promotion_leaves_the_stored_model_serving(spark, tmp_path
 def test_a_missing_model_is_an_error(spark, tmp_path):
     with pytest.raises(ValueError, match="'daily'"):
         Workspace(spark, write_tables(tmp_path)).model(DAILY)
+
+
+def test_a_fit_does_not_depend_on_cores_partitions_or_tasks(spark, monkeypatch):
+    source = np.random.default_rng(2)
+    vectors = source.lognormal(size=(45_000, 34))
+    labels = vectors[:, 0] * np.log(vectors[:, 5]) + source.normal(size=len(vectors))
+    inputs = dict(zip(INPUT_COLUMNS, map(list, np.hsplit(vectors, [4, 19]))))
+    examples = spark.createDataFrame(pa.table({SALES: labels, **inputs}))
+
+    def predictions(n_cores, n_tasks):
+        monkeypatch.setattr(SparkContext, "defaultParallelism", n_cores)
+        monkeypatch.setattr(fitting, "MIN_TASKS", n_tasks)
+        model = fit_model(materialize(examples.repartition(n_cores)), WEEKLY, Boosting(3, 4))
+        return model.predict(dict(zip(model.inputs, vectors.T)))
+
+    on_two_cores = predictions(n_cores=2, n_tasks=8)
+    assert np.array_equal(predictions(n_cores=7, n_tasks=8), on_two_cores)
+    assert np.allclose(predictions(n_cores=2, n_tasks=3), on_two_cores, rtol=0, atol=1e-9)
+
+
+def test_a_saved_model_brings_its_own_lags(spark, tmp_path):
+    nodes = Node(SALES, 45, 10.0, 1, 2), Node(leaf_value=1.0), Node(leaf_value=8.0)
+    model = TreeEnsemble((1, 45), (Tree(1.0, nodes),))
+    ModelRegistry(spark, f"{tmp_path}/models").release(DAILY, model)
+    rows = with_sales(series("s1", 0, 300), [50 * (n in (226, 257)) for n in range(300)])
+    asked = requests(("A", "D", "s1"))
+    shop = write_tables(
+        tmp_path, daily_features=rows, forecast_requests=asked, sku_codes=dictionary("A")
+    )
+    inputs = locations(shop, model_trees=tmp_path / "models")
+    answer = [row[SALES] for row in daily_forecast(spark, inputs).sort("date").collect()]
+    assert answer == [row[SALES] for row in rows[240:270]] + [1, 8] + [1] * 28
+    outlook = [row[SALES] for row in future_forecast(spark, inputs).sort("step").collect()]
+    assert outlook == [1, 1, 8] + [1] * 27
+
+
+def test_lags_are_chosen_from_training_sales_and_beat_the_mean(spark, medium_tables, tmp_path):
+    result = records(training.choose_lags_and_forecast(spark, medium_tables, tmp_path))
+    totals, n_pairs, labels = np.zeros(57), np.zeros(57), []
+    for row in grouped(restated("split_holdout", medium_tables), FREQUENCY)["D",]:
+        sales = {entry[DATE].toordinal(): entry[SALES] for entry in row["train"]}
+        sales = {n: units for n, units in sales.items() if units is not None and isfinite(units)}
+        labels += sales.values()
+        for lag in range(1, 57):
+            pairs = np.array([(sales[n - lag], sales[n]) for n in sales if n - lag in sales])
+            if len(pairs) and np.ptp(pairs, axis=0).all():
+                totals[lag] += len(pairs) * np.corrcoef(pairs.T)[0, 1]
+                n_pairs[lag] += len(pairs)
+    lags = sorted(np.argsort(-totals[1:] / n_pairs[1:])[:12] + 1)
+    assert all(row["chosen_lags"] == lags for row in result)
+    assert list(load_model(spark, f"{tmp_path}/models", DAILY).sales_lags) == lags
+    scored, mean = [row for row in result if row["actual"] is not None], fmean(labels)
+    model_error = rms(row["actual"] - row[SALES] for row in scored)
+    assert len(scored) > 1000 and model_error < 0.9 * rms(row["actual"] - mean for row in scored)
