@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.llm.arrays import bounds_of, mix, owners_of, portions, ranges
 from shelfcast.llm.components import connected_components, smallest_reachable
+from shelfcast.llm.learning import lowest_lots
 from shelfcast.runtime import materialize
 
 # Bounds are widened by this much, so that rounding cannot lose a pair.
@@ -59,10 +60,11 @@ class Cells:
     def around_sample(cls, vectors: DataFrame, min_cosine: float, cell_rows: int, max_pivots: int):
         """Cells around about one in `cell_rows` vectors, no two of them within reach."""
         sizes = dict(vectors.groupBy(F.size("embedding")).count().collect())
-        n_pivots = min(max_pivots, sum(sizes.values()) // cell_rows + 1)
-        sample = vectors.orderBy(F.xxhash64("vec_id")).limit(n_pivots).toArrow()
+        n_vectors = sum(sizes.values())
+        n_pivots = min(max_pivots, n_vectors // cell_rows + 1)
+        drawn = lowest_lots(vectors.withColumn("lot", F.xxhash64("vec_id")), n_pivots, n_vectors)
         pivots = {dimension: np.eye(1, dimension) for dimension in sorted(sizes)}
-        for dimension, rows in _by_dimension(sample):
+        for dimension, rows in _by_dimension(drawn.toArrow()):
             chosen = _unit(_matrix(rows["embedding"]))
             is_close = np.tril(chosen @ chosen.T >= min_cosine - SLACK, k=-1)
             pivots[dimension] = chosen[~is_close.any(axis=1)]

@@ -29,7 +29,6 @@ from shelfcast.llm.text import (
     with_text_measures,
 )
 from shelfcast.llm.tokenizing import vocabulary_file
-from shelfcast.operators.distribution import spread
 from shelfcast.runtime import materialize, small_table
 
 UNDETERMINED = "und"
@@ -208,8 +207,8 @@ def fit_language_model(
 ) -> LanguageModel:
     """Learn piece probabilities from the `text` of rows whose `lang` is not null.
 
-    A language with more rows than `documents_per_language` is fitted on about that many whole
-    texts, chosen by a hash of the text. The vocabulary is a SentencePiece model and stays as it is.
+    A language with more rows than `documents_per_language` is fitted on about that many whole,
+    distinct texts, chosen by their hashes. The vocabulary is a SentencePiece model, left as it is.
     """
     trie = PieceTrie.from_file(vocabulary_path or vocabulary_file(VOCABULARY_FILE))
     rows = labelled.select(F.col("lang").cast("string"), readable("text").alias("text")).dropna()
@@ -222,8 +221,9 @@ def fit_language_model(
         rows.join(F.broadcast(languages), "lang")
         .where(F.shiftrightunsigned(F.xxhash64("text"), 11) < F.col("share") * 2**53)
         .select("language", "text")
+        .distinct()
     )
-    counted = spread(sample, "text").mapInArrow(_count_words, WORD_COUNTS)
+    counted = sample.mapInArrow(_count_words, WORD_COUNTS)
     totals = counted.groupBy("language", "word").agg(F.sum("count").alias("count"))
     word_counts = materialize(totals)
     probabilities = np.full((len(sizes), trie.n_pieces), 1 / trie.n_pieces)

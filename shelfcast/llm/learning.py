@@ -7,20 +7,33 @@ from pyspark.sql import functions as F
 
 from shelfcast.llm.text import readable
 from shelfcast.operators.distribution import sized_for_join
-from shelfcast.runtime import small_table
+from shelfcast.runtime import materialize, small_table
 
 Parameters = dict[str, np.ndarray]
 
 
+def lowest_lots(rows: DataFrame, count: int, n_rows: int | None = None) -> DataFrame:
+    """The `count` rows of least `lot`, a column of distinct 64-bit hashes, in that order.
+
+    A threshold drops nearly all other rows first, so few meet in the final task however many
+    partitions there are. Unless `n_rows` is given, the rows are stored and counted.
+    """
+    if n_rows is None:
+        rows = materialize(rows)
+        n_rows = rows.count()
+    share = (2 * count + 50) / max(1, n_rows)
+    return rows.where(F.col("lot") < (share - 0.5) * 2**64).orderBy("lot").limit(count)
+
+
 def sample_texts(rows: DataFrame, max_texts: int, max_bytes: int) -> pa.Array:
     """At most `max_texts` distinct, whole texts of at most `max_bytes` together.
 
     They are chosen by their hashes, so neither copies nor partitioning change the sample.
     """
     texts = rows.select(readable("text").alias("text")).withColumn("lot", F.xxhash64("text"))
-    sizes = texts.groupBy("lot").agg(F.max(F.octet_length("text")))
+    sizes = texts.groupBy("lot").agg(F.max(F.octet_length("text")).alias("size"))
     chosen = []
-    for lot, size in sizes.orderBy("lot").take(max_texts):
+    for lot, size in lowest_lots(sizes, max_texts).collect():
         if size <= max_bytes:
             chosen.append((lot,))
             max_bytes -= size
