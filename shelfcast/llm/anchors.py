@@ -8,8 +8,9 @@ anchors, and neighbouring windows mostly do. Consecutive windows with one anchor
    corpus cannot lie in a repeated window, so most text goes no further.
 2. Excerpts with a shared anchor go to that anchor's shard, which compares their actual content.
 
-Hashes only decide where windows meet; a collision costs work but cannot change a result. A block
-ships equal excerpts once, and the windows of a crowded anchor are spread by their own hashes.
+Hashes only decide where windows meet; a collision costs work but cannot change a result. Equal
+excerpts are combined on both sides of the shuffle, and the windows of a crowded anchor are spread
+by their own hashes.
 """
 
 from collections.abc import Callable, Iterator
@@ -22,8 +23,9 @@ import xxhash
 import zstandard
 from pyspark.sql import DataFrame
 
-from shelfcast.llm.arrays import bounds_of, is_new, mix, ranges, rolling_hash, runs, sliding
+from shelfcast.llm.arrays import bounds_of, is_new, mix, rolling_hash, runs, sliding
 from shelfcast.llm.blocks import Blocks, contents, parcels, senders, signed
+from shelfcast.llm.text import binary_array, raw_bytes
 
 # An anchor with more occurrences than this is too much for one shard.
 MAX_ANCHOR_COUNT = 8192
@@ -54,22 +56,20 @@ class Symbols(NamedTuple):
 
 
 class Excerpts(NamedTuple):
-    """The excerpts of one shard: excerpt i is `data[bounds[i]:bounds[i + 1]]`.
+    """The distinct excerpts of one shard: excerpt i is `data[bounds[i]:bounds[i + 1]]`.
 
-    Their windows are numbered consecutively, and `seniority` gives each a number that is smaller
-    for a window that starts earlier in the corpus.
+    They come in the order of the corpus, and their windows are numbered consecutively.
     """
 
     data: bytes
     bounds: np.ndarray
     n_windows: np.ndarray
-    seniority: np.ndarray
 
 
-def all_but_earliest(seniority: np.ndarray, is_first: np.ndarray) -> np.ndarray:
-    """For windows listed in runs of equal content, true for all but the earliest of each run."""
+def all_but_earliest(windows: np.ndarray, is_first: np.ndarray) -> np.ndarray:
+    """For window numbers listed in runs of equal content, true for all but the least of each."""
     starts, sizes = runs(is_first)
-    return seniority > np.repeat(np.minimum.reduceat(seniority, starts), sizes)
+    return windows > np.repeat(np.minimum.reduceat(windows, starts), sizes)
 
 
 def _stretches(symbols: Symbols, width: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
@@ -200,30 +200,35 @@ class WindowExchange(NamedTuple):
         outgoing = outgoing.append_column("content", pa.array(packed, pa.binary()))
         return signed(outgoing, block["address"][0].as_py())
 
+    def _repeated_runs(self, excerpts: Excerpts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Excerpt, first window in it, and size of each run of windows that repeat earlier ones."""
+        is_repeat = self.judge(excerpts, self.width) if excerpts.data else np.empty(0, bool)
+        bounds, is_first = bounds_of(excerpts.n_windows), is_new(is_repeat)
+        is_first[bounds[:-1]] = True
+        firsts, sizes = runs(is_first)
+        firsts, sizes = firsts[is_repeat[firsts]], sizes[is_repeat[firsts]]
+        owners = np.searchsorted(bounds, firsts, side="right") - 1
+        return owners, firsts - bounds[owners], sizes
+
     def _answer(self, shard: pa.Table) -> pa.Table:
         doc_ids, starts, n_windows, n_bytes = (
             contents(shard, name) for name in ("doc_id", "start", "n_windows", "n_bytes")
         )
         blocks = senders(shard, "start")
-        shipped, copies = np.flatnonzero(n_bytes), np.flatnonzero(n_bytes == 0)
-        sizes = n_windows[shipped]
-        by_age = np.lexsort((starts[shipped], blocks[shipped], doc_ids[shipped]))
-        n_older = np.empty(len(shipped), np.int64)
-        n_older[by_age] = bounds_of(sizes[by_age])[:-1]
         data = b"".join(map(zstandard.ZstdDecompressor().decompress, shard["content"].to_pylist()))
-        excerpts = Excerpts(data, bounds_of(n_bytes[shipped]), sizes, ranges(n_older, sizes))
-        is_repeat = self.judge(excerpts, self.width) if data else np.empty(0, bool)
-
-        window_bounds = bounds_of(sizes)
-        is_first = is_new(is_repeat)
-        is_first[window_bounds[:-1]] = True
-        firsts, run_sizes = runs(is_first)
-        firsts, run_sizes = firsts[is_repeat[firsts]], run_sizes[is_repeat[firsts]]
-        owners = np.searchsorted(window_bounds, firsts, side="right") - 1
-        run_starts = starts[shipped[owners]] + firsts - window_bounds[owners]
+        by_age = np.lexsort((starts, blocks, doc_ids))
+        by_age = by_age[n_bytes[by_age] > 0]
+        encoded = binary_array(data, bounds_of(n_bytes)).take(by_age).dictionary_encode()
+        distinct = by_age[np.unique(encoded.indices.to_numpy(), return_index=True)[1]]
+        copies = np.delete(np.arange(len(starts)), distinct)
+        data, bounds = raw_bytes(encoded.dictionary)
+        owners, skipped, sizes = self._repeated_runs(
+            Excerpts(data.tobytes(), bounds, n_windows[distinct])
+        )
+        reported = np.append(distinct[owners], copies)
         return parcels(
-            np.append(blocks[shipped[owners]], blocks[copies]),
-            start=np.append(run_starts, starts[copies]),
-            n_windows=np.append(run_sizes, n_windows[copies]).astype(np.int32),
-            is_copy=np.repeat([False, True], [len(owners), len(copies)]),
+            blocks[reported],
+            start=starts[reported] + np.pad(skipped, (0, len(copies))),
+            n_windows=np.append(sizes, n_windows[copies]).astype(np.int32),
+            is_copy=n_bytes[reported] == 0,
         )

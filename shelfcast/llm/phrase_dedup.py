@@ -49,7 +49,7 @@ def _confirm_repeats(excerpts: Excerpts, width: int) -> np.ndarray:
     names = _window_names(words.ids, width)[ranges(words.bounds[:-1], excerpts.n_windows)]
     order = np.argsort(names)
     is_repeat = np.empty(len(names), dtype=bool)
-    is_repeat[order] = all_but_earliest(excerpts.seniority[order], is_new(names[order]))
+    is_repeat[order] = all_but_earliest(order, is_new(names[order]))
     return is_repeat
 
 

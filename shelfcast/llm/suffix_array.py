@@ -20,6 +20,11 @@ BUCKET_SUFFIXES = 2**16
 KEY_BYTES = 8
 
 
+def prefixes(text: bytes, length: int) -> np.ndarray:
+    """The first `length` bytes of each suffix that has so many, without copying them."""
+    return np.ndarray(len(text) - length + 1, f"S{length}", text, strides=(1,))
+
+
 class _Ordering:
     """Items being sorted by ever finer keys. `tied` lists the places that are still undecided."""
 
@@ -57,7 +62,7 @@ class SuffixSorter:
     def __init__(self, text: bytes):
         size = (len(text) // PERIOD + 2) * PERIOD
         padded = text.ljust(size + PERIOD + KEY_BYTES, b"\0")
-        self._keys = np.ndarray(size + PERIOD, "<u8", padded, strides=(1,))
+        self._keys = prefixes(padded, KEY_BYTES)
         on_cover = np.isin(np.add.outer(np.arange(PERIOD), np.arange(PERIOD)) % PERIOD, COVER)
         self._shifts = (on_cover[:, None] & on_cover[None]).argmax(axis=2)
         self._slots = np.searchsorted(COVER, np.arange(PERIOD))
@@ -80,18 +85,8 @@ class SuffixSorter:
             self._settle_by_ranks(ordering)
             yield ordering.items
 
-    def agree(self, left: np.ndarray, right: np.ndarray, length: int) -> np.ndarray:
-        """Whether each pair of suffixes agrees in `length` bytes, which is `KEY_BYTES` or more."""
-        pairs = np.arange(len(left))
-        for offset in (length - KEY_BYTES, *range(0, length - KEY_BYTES, KEY_BYTES)):
-            keys = self._keys[offset:]
-            pairs = pairs[keys[left[pairs]] == keys[right[pairs]]]
-        agrees = np.zeros(len(left), dtype=bool)
-        agrees[pairs] = True
-        return agrees
-
     def _key(self, positions: np.ndarray) -> np.ndarray:
-        return self._keys[positions].byteswap(inplace=True)
+        return self._keys[positions].view(">u8").astype(np.uint64)
 
     def _slot(self, positions: np.ndarray) -> np.ndarray:
         return positions // PERIOD * len(COVER) + self._slots[positions & PERIOD - 1]

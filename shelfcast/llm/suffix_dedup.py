@@ -14,9 +14,9 @@ from shelfcast.llm.anchors import (
     WindowExchange,
     all_but_earliest,
 )
-from shelfcast.llm.arrays import bounds_of, group_sums, merge_spans, outside_spans, ranges
+from shelfcast.llm.arrays import bounds_of, group_sums, is_new, merge_spans, outside_spans, ranges
 from shelfcast.llm.blocks import BLOCK_BYTES, SPANS, Blocks, contents, spans_per_text
-from shelfcast.llm.suffix_array import KEY_BYTES, SuffixSorter
+from shelfcast.llm.suffix_array import SuffixSorter, prefixes
 from shelfcast.llm.text import binary_array, raw_bytes
 
 RESULT = f"n_bytes long, removed_spans {SPANS}, kept binary"
@@ -37,11 +37,10 @@ def _repeated_suffixes(excerpts: Excerpts, length: int) -> np.ndarray:
     window_at = np.empty(len(excerpts.data), np.int32)
     window_at[positions] = np.arange(len(positions))
     is_repeat = np.zeros(len(positions), dtype=bool)
-    sorter = SuffixSorter(excerpts.data)
-    for suffixes in sorter.sorted_buckets(positions):
-        is_first = np.append(True, ~sorter.agree(suffixes[:-1], suffixes[1:], length))
+    strings = prefixes(excerpts.data, length)
+    for suffixes in SuffixSorter(excerpts.data).sorted_buckets(positions):
         windows = window_at[suffixes]
-        is_repeat[windows] = all_but_earliest(excerpts.seniority[windows], is_first)
+        is_repeat[windows] = all_but_earliest(windows, is_new(strings[suffixes]))
     return is_repeat
 
 
@@ -77,8 +76,8 @@ def remove_repeated_bytes(
     order of their texts, so the second of two equal rows is a repeat; null ids come last. Other
     columns are ignored, and a carried one gives way to a result column of its name.
     """
-    if min_bytes < KEY_BYTES:
-        raise ValueError(f"min_bytes must be at least {KEY_BYTES}")
+    if min_bytes < 1:
+        raise ValueError("min_bytes must be positive")
 
     def cut(texts: pa.Array, repeats: pa.Table) -> dict:
         data, bounds = raw_bytes(texts)
