@@ -27,6 +27,9 @@ SLACK = 1e-7
 MATRIX_CELLS = 2**20
 MEMBERS = ["vec_id", "n_copies", "embedding"]
 LINKED_MEMBERS = "node long, root long, n_links long"
+# A block's vectors are at home in its first tile, where they meet each other, and are only hosts
+# to the visitors of its other tiles.
+HOME, HOST, VISITOR = range(3)
 IS_USABLE = """forall(embedding, x -> x IS NOT NULL AND abs(double(x)) < double('inf'))
     AND exists(embedding, x -> x != 0)"""
 
@@ -114,17 +117,18 @@ def _into_tiles(vectors: DataFrame, cells: Cells, cell_rows: int) -> DataFrame:
     n_tiles = np.repeat(-(-n_near // (8 * cell_rows)), n_blocks)
     first_tile = bounds_of(n_tiles)
 
-    def copies(rows: pa.RecordBatch, chosen: np.ndarray, tiles: np.ndarray, is_home: bool):
+    def copies(rows: pa.RecordBatch, chosen: np.ndarray, tiles: np.ndarray, roles: np.ndarray):
         for part in portions(np.full(len(chosen), len(rows["embedding"][0])), MATRIX_CELLS):
             copied = rows.take(chosen[part]).append_column("tile", pa.array(tiles[part]))
-            yield copied.append_column("is_home", pa.repeat(is_home, len(copied)))
+            yield copied.append_column("role", pa.array(roles[part], pa.int8()))
 
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, homes, visitors, visited in cells.locate(batches):
             lots = (mix(rows["vec_id"].to_numpy()) >> 1).view(np.int64)
             own = first_block[homes] + lots % n_blocks[homes]
+            roles = np.where(ranges(0, n_tiles[own]) == 0, HOME, HOST)
             home_tiles = ranges(first_tile[own], n_tiles[own])
-            yield from copies(rows, owners_of(n_tiles[own]), home_tiles, is_home=True)
+            yield from copies(rows, owners_of(n_tiles[own]), home_tiles, roles)
             for part in portions(n_blocks[visited], MATRIX_CELLS):
                 guests = np.repeat(visitors[part], n_blocks[visited[part]])
                 hosts = ranges(first_block[visited[part]], n_blocks[visited[part]])
@@ -132,15 +136,16 @@ def _into_tiles(vectors: DataFrame, cells: Cells, cell_rows: int) -> DataFrame:
                 travels = np.where(step % 2, step > 0, step < 0)
                 guests, hosts = guests[travels], hosts[travels]
                 tiles = first_tile[hosts] + (lots[guests] >> 31) % n_tiles[hosts]
-                yield from copies(rows, guests, tiles, is_home=False)
+                yield from copies(rows, guests, tiles, np.full(len(tiles), VISITOR))
 
-    return vectors.mapInArrow(route, f"{vectors.schema.toDDL()}, tile long, is_home boolean")
+    return vectors.mapInArrow(route, f"{vectors.schema.toDDL()}, tile long, role byte")
 
 
 def _join_tile(tile: pa.Table, min_cosine: float) -> pa.Table:
     """Per linked member: its links within the tile, and one member that they connect it to."""
-    tile = tile.sort_by([("is_home", "descending"), ("vec_id", "ascending")])
-    n_home = pc.sum(tile["is_home"]).as_py()
+    tile = tile.sort_by([("role", "ascending"), ("vec_id", "ascending")])
+    roles = tile["role"].to_numpy()
+    n_home = np.count_nonzero(roles != VISITOR)
     ids, n_copies = tile["vec_id"].to_numpy(), tile["n_copies"].to_numpy()
     vectors = _matrix(tile["embedding"])
     unit, squares = _unit(vectors), (vectors * vectors).sum(axis=1)
@@ -150,7 +155,7 @@ def _join_tile(tile: pa.Table, min_cosine: float) -> pa.Table:
         near = np.flatnonzero(cosines >= min_cosine - SLACK)
         left, right = np.divmod(near, max(1, cosines.shape[1]))
         left += part.start
-        is_link = right < left
+        is_link = (right < left) & (roles[left] != HOST)
         # Close calls are settled pair by pair, as the matrix product's rounding varies with shape.
         close = np.flatnonzero(is_link & (cosines.flat[near] < min_cosine + SLACK))
         dots = (vectors[left[close]] * vectors[right[close]]).sum(axis=1)
