@@ -13,9 +13,11 @@ from shelfcast.schema import DATE, SERIES
 # Most sites that are listed in a filter for the scan.
 MAX_LISTED_SITES = 1000
 
-# A Bloom filter has one 64-bit word for so many keys, and holds at most so many keys.
-KEYS_PER_FILTER_WORD = 8
-MAX_FILTER_KEYS = 2**24
+# A Bloom filter spends 8 bits on a key and holds at most so many, which bounds it at 128 MB.
+# Several words share a row, as every row of a broadcast table costs about as much as five words.
+MAX_FILTER_KEYS = 2**27
+WORDS_PER_FILTER_ROW = 16
+KEYS_PER_FILTER_ROW = 8 * WORDS_PER_FILTER_ROW
 
 BLOCK_KEY = [*SERIES, "block"]
 
@@ -49,6 +51,21 @@ class Selection:
         return rows.where(self.condition).join(keys, self.series.columns, "left_semi")
 
 
+def _with_may_be_member(rows: DataFrame, members: DataFrame, n_members: int) -> DataFrame:
+    """Add `may_be_member`: true where `members` has the row's series and block, and seldom else."""
+    lot = f"xxhash64({', '.join(BLOCK_KEY)})"
+    bits = (f"shiftleft(1L, int({lot} >> {shift} & 63))" for shift in (46, 52, 58))
+    hashed = {
+        "filter_row": F.expr(f"pmod({lot}, {n_members // KEYS_PER_FILTER_ROW + 1})"),
+        "word": F.expr(f"int(pmod({lot} >> 40, {WORDS_PER_FILTER_ROW}))"),
+        "bits": F.expr(" | ".join(bits)),
+    }
+    words = (F.expr(f"bit_or(IF(word = {n}, bits, 0))") for n in range(WORDS_PER_FILTER_ROW))
+    bloom = members.withColumns(hashed).groupBy("filter_row").agg(F.array(*words).alias("words"))
+    probed = rows.withColumns(hashed).join(F.broadcast(bloom), "filter_row", "left")
+    return probed.select(*rows.columns, F.expr("words[word] & bits = bits AS may_be_member"))
+
+
 def _thinned(rows: DataFrame, blocks: DataFrame) -> DataFrame:
     """Drop most rows that no wanted block holds, where they are read.
 
@@ -60,27 +77,16 @@ def _thinned(rows: DataFrame, blocks: DataFrame) -> DataFrame:
     listed = sorted(demand.collect(), key=lambda block: block[1])
     if not listed:
         return rows.limit(0)
-    n_keys, popular, passes = 0, [], F.expr("bits & filter_bits = bits")
+    n_keys, popular, passes = 0, [], F.col("may_be_member")
     for block, n_series, first, last in listed:
         if n_keys + n_series <= MAX_FILTER_KEYS:
             n_keys += n_series
         else:
             popular.append(block)
             passes |= F.col(DATE).between(first, last)
-
-    lot = f"xxhash64({', '.join(BLOCK_KEY)})"
-    bits = " | ".join(f"shiftleft(1L, int({lot} >> {shift} & 63))" for shift in (46, 52, 58))
-    n_words = n_keys // KEYS_PER_FILTER_WORD + 1
-    hashed = {"word": F.expr(f"pmod({lot}, {n_words})"), "bits": F.expr(bits)}
-    members = blocks.where(~F.col("block").isin(popular)).withColumns(hashed)
-    words = members.groupBy("word").agg(F.bit_or("bits").alias("filter_bits"))
-    return (
-        rows.where(F.col(DATE).between(min(b[2] for b in listed), max(b[3] for b in listed)))
-        .withColumns(hashed)
-        .join(F.broadcast(words), "word", "left")
-        .where(passes)
-        .select(*rows.columns)
-    )
+    dated = rows.where(F.col(DATE).between(min(b[2] for b in listed), max(b[3] for b in listed)))
+    marked = _with_may_be_member(dated, blocks.where(~F.col("block").isin(popular)), n_keys)
+    return marked.where(passes).drop("may_be_member")
 
 
 def rows_in_blocks(
