@@ -1,5 +1,6 @@
 """Fitted models: held-out accuracy, faithful storage, and what may replace a serving model."""
 
+from datetime import timedelta
 from math import isfinite, sqrt
 from statistics import fmean
 
@@ -210,6 +211,17 @@ def test_lags_are_chosen_from_training_sales_and_beat_the_mean(spark, medium_tab
     lags = sorted(np.argsort(-totals[1:] / n_pairs[1:])[:12] + 1)
     assert all(row["chosen_lags"] == lags for row in result)
     assert list(load_model(spark, f"{tmp_path}/models", DAILY).sales_lags) == lags
+    expected = set()
+    stored = grouped(restated("current_rows", medium_tables), FREQUENCY, SITE, CODE)
+    for (_, *key), rows in filter(lambda group: group[0][0] == "D", stored.items()):
+        end = max(row[DATE] for row in rows if not row["is_holdout"])
+        sold, known = (
+            {(row[DATE] - end).days for row in rows if row[flag]}
+            for flag in ("has_sales", "has_covariates")
+        )
+        if sold.issuperset(range(1 - lags[-1], 1)) and known.issuperset(range(31)):
+            expected |= {(*key, end + timedelta(step)) for step in range(1, 31)}
+    assert sorted((row[SITE], row[CODE], row[DATE]) for row in result) == sorted(expected)
     scored, mean = [row for row in result if row["actual"] is not None], fmean(labels)
     model_error = rms(row["actual"] - row[SALES] for row in scored)
     assert len(scored) > 1000 and model_error < 0.9 * rms(row["actual"] - mean for row in scored)
