@@ -1,41 +1,42 @@
 """Toxicity scores from a bidirectional recurrent network over words and their characters.
 
-The network reads overlapping windows of words, and a text is as toxic as its worst window. Each
-word enters as its own embedding beside the summed embeddings of its character n-grams, so that
-unseen forms of a known word are recognised. Labels belong to whole texts, so training alternates
-between finding each text's worst window and fitting the network to those windows.
+The network reads all overlapping windows of a text. Each word enters as its own embedding beside
+the summed embeddings of its character n-grams, so that unseen forms of a known word are
+recognised. Labels belong to whole texts, so training alternates between finding each text's worst
+window and fitting the network to those windows.
 """
 
-import string
-from collections.abc import Iterator
-from dataclasses import dataclass
-from typing import NamedTuple
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.llm.arrays import bounds_of, is_new, mix, owners_of, portions, ranges, rolling_hash
-from shelfcast.llm.learning import Adam, Parameters, sample_texts, sigmoid
+from shelfcast.llm.learning import Adam, Parameters, lowest_lots, sample_texts, sigmoid
 from shelfcast.llm.recurrent import ForwardPass, initial_parameters
-from shelfcast.llm.text import Words, hash_strings, raw_bytes, split_words, with_text_measures
+from shelfcast.llm.text import VOCABULARY_PORTION_BYTES, Words, with_text_measures
+from shelfcast.llm.toxicity_inputs import (
+    PADDING,
+    Spelling,
+    Windows,
+    plain_words,
+    spell,
+    telling_features,
+)
 from shelfcast.operators.distribution import sized_for_join
 from shelfcast.runtime import materialize
 
-GRAM_BYTES = (4, 6, 8)
-WINDOWS_AT_ONCE = 256
-WORDS_AT_ONCE = 100_000
-PADDING = -1
-# A G-statistic that chance alone exceeds about once in 100,000 features.
-MIN_ASSOCIATION = 20.0
+# The weights of a text's summary (see `_Reader.summaries`) that trust its worst window alone.
+WORST_WINDOW_ONLY = (1.0, 0.0, 0.0, 0.0)
+POOLING_PRIOR = 1.0
+POOLING_STEPS = 60
 
 
 @dataclass(frozen=True)
 class ToxicityTraining:
-    """Bounds on the training sample, which hold for each of the two labels, and the network's shape."""
+    """Bounds on the training sample, which hold for each label, and the network's shape."""
 
     texts_per_label: int = 4000
     bytes_per_label: int = 10 * 2**20
@@ -51,209 +52,123 @@ class ToxicityTraining:
     seed: int = 0
 
 
-class _Spelling(NamedTuple):
-    """Pairs of a word of a vocabulary, in ascending order, and one of its features."""
-
-    words: np.ndarray
-    features: np.ndarray
-
-    def known_to(self, index: pd.Index) -> "_Spelling":
-        """The pairs whose feature hash is in the index, with its number there instead."""
-        numbers = index.get_indexer(self.features)
-        known = np.flatnonzero(numbers >= 0)
-        return _Spelling(self.words[known], numbers[known])
-
-    def of(self, chosen: np.ndarray) -> "_Spelling":
-        """The pairs of the chosen words, which are renumbered from 0."""
-        starts, ends = (np.searchsorted(self.words, chosen, side) for side in ("left", "right"))
-        return _Spelling(owners_of(ends - starts), self.features[ranges(starts, ends - starts)])
-
-    def embedded(self, table: np.ndarray, n_words: int) -> np.ndarray:
-        """For each word, the sum of its features' rows of `table`."""
-        vectors = np.zeros((n_words, table.shape[1]), table.dtype)
-        starts = np.flatnonzero(is_new(self.words))
-        vectors[self.words[starts]] = np.add.reduceat(table[self.features], starts)
-        return vectors
-
-
-def _plain_words(texts: pa.Array) -> Words:
-    """The words of texts, lower-cased and without the punctuation around them."""
-    tokens = split_words(texts)
-    plain = pc.utf8_lower(pc.ascii_trim(tokens.vocabulary, string.punctuation)).dictionary_encode()
-    return Words(plain.dictionary, plain.indices.to_numpy()[tokens.ids], tokens.bounds)
-
-
-def _spellings(vocabulary: pa.Array) -> dict[str, _Spelling]:
-    """The hash of each word, and those of its character n-grams with the word's edges marked."""
-    data, bounds = raw_bytes(pc.binary_join_element_wise(" ", vocabulary.cast(pa.string()), " ", ""))
-    owners, hashes = owners_of(np.diff(bounds)).astype(np.int32), mix(data)
-    grams = np.empty((len(data), len(GRAM_BYTES)), np.uint64)
-    fits = np.zeros(grams.shape, dtype=bool)
-    for column, width in enumerate(GRAM_BYTES):
-        grams[: 1 - width, column] = rolling_hash(hashes, width)
-        fits[: 1 - width, column] = owners[: 1 - width] == owners[width - 1 :]
-    inside = np.flatnonzero(fits)
-    return {
-        "words": _Spelling(np.arange(len(vocabulary), dtype=np.int32), hash_strings(vocabulary)),
-        "characters": _Spelling(owners[inside // len(GRAM_BYTES)], grams.ravel()[inside]),
-    }
-
-
-class _Windows:
-    """Overlapping windows that cover every word of each text; a text has at least one."""
-
-    def __init__(self, words: Words, settings: ToxicityTraining):
-        self._width, stride = settings.window_words, settings.stride_words
-        last_starts = np.maximum(0, words.sizes - self._width)
-        self.sizes = -(-last_starts // stride) + 1
-        self.firsts, self.owners = bounds_of(self.sizes)[:-1], owners_of(self.sizes)
-        offsets = np.minimum(stride * ranges(0, self.sizes), last_starts[self.owners])
-        self._starts, self._ends = words.bounds[self.owners] + offsets, words.bounds[self.owners + 1]
-        self._ids = np.append(words.ids, np.int32(PADDING))
-
-    def words_of(self, chosen: np.ndarray | slice) -> np.ndarray:
-        """The word at each step of the chosen windows, or `PADDING`."""
-        positions = self._starts[chosen] + np.arange(self._width)[:, None]
-        return self._ids[np.where(positions < self._ends[chosen], positions, -1)]
-
-    def batches(self) -> Iterator[np.ndarray]:
-        """The words of all windows, a few hundred windows at a time."""
-        for first in range(0, len(self.owners), WINDOWS_AT_ONCE):
-            yield self.words_of(slice(first, first + WINDOWS_AT_ONCE))
-
-    def worst(self, scores: np.ndarray) -> np.ndarray:
-        """The window of highest score in each text."""
-        return np.lexsort((-scores, self.owners))[self.firsts]
-
-
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The network's `parameters`, with one embedding table for each kind of `features`."""
+    """The network's `parameters`, among them an embedding table for each kind of `features`."""
 
     settings: ToxicityTraining
     features: dict[str, pd.Index]
     parameters: Parameters
+    pooling: tuple[float, ...] = WORST_WINDOW_ONLY
 
     def score(self, texts: pa.Array) -> tuple[np.ndarray]:
         """The probability that each text is toxic."""
-        words = _plain_words(texts)
-        windows = _Windows(words, self.settings)
-        logits = self.window_logits(windows, self.spell(words.vocabulary), len(words.vocabulary))
-        return (sigmoid(np.maximum.reduceat(logits, windows.firsts).astype(float)) * (words.sizes > 0),)
-
-    def spell(self, vocabulary: pa.Array) -> dict[str, _Spelling]:
-        """The features of each kind that the model knows in each word."""
-        return {kind: own.known_to(self.features[kind]) for kind, own in _spellings(vocabulary).items()}
-
-    def embed(self, spellings: dict[str, _Spelling], n_words: int) -> np.ndarray:
-        """The network's input for each word."""
-        return np.hstack([own.embedded(self.parameters[kind], n_words) for kind, own in spellings.items()])
-
-    def window_logits(self, windows: _Windows, spellings: dict[str, _Spelling], n_words: int) -> np.ndarray:
-        """The network's output for every window. Padding reads a row of zeros after the words."""
-        vectors = self.embed(spellings, n_words + 1)
+        words = plain_words(texts)
+        logits = (_Reader(self, words).summaries() * self.pooling).sum(axis=1)
+        return (sigmoid(logits) * (words.sizes > 0),)
+
+
+class _Reader:
+    """A model at work on the `windows` of some texts."""
+
+    def __init__(self, model: ToxicityModel, words: Words):
+        self.windows = Windows(words, model.settings.window_words, model.settings.stride_words)
+        self._parameters = model.parameters
+        self._spellings = {
+            kind: spell(words.vocabulary, kind, known) for kind, known in model.features.items()
+        }
+        # Padding reads the last row, which belongs to no word and so is all zeros.
+        self._n_rows = len(words.vocabulary) + 1
+
+    def totals(self, per_feature: dict[str, np.ndarray]) -> np.ndarray:
+        """For every window, the sum of a number given for each feature of each kind."""
+        parts = self._spellings.items()
+        per_word = sum(own.embedded(per_feature[kind], self._n_rows) for kind, own in parts)
+        return np.concatenate([per_word[ids].sum(axis=0) for ids in self.windows.batches()])
+
+    def logits(self) -> np.ndarray:
+        """The network's output for every window."""
+        vectors = self._embed(self._spellings, self._n_rows)
         passes = (
-            ForwardPass(self.parameters, vectors.take(ids, axis=0), ids != PADDING)
-            for ids in windows.batches()
+            ForwardPass(self._parameters, vectors.take(ids, axis=0), ids != PADDING)
+            for ids in self.windows.batches()
         )
         return np.concatenate([forward.logits for forward in passes])
 
-    def gradients(self, ids: np.ndarray, spellings: dict[str, _Spelling], labels: np.ndarray) -> Parameters:
+    def summaries(self) -> np.ndarray:
+        """Per text: its highest logit, the logarithms of its toxic and of all windows, and 1."""
+        logits, firsts = self.logits().astype(float), self.windows.firsts
+        counts = np.add.reduceat(sigmoid(logits), firsts), self.windows.sizes
+        highest = np.maximum.reduceat(logits, firsts)
+        return np.column_stack([highest, *np.log1p(counts), np.ones(len(firsts))])
+
+    def gradients(self, batch: np.ndarray, labels: np.ndarray) -> Parameters:
         """The gradients of the mean logistic loss over a batch of windows."""
+        ids = self.windows.words_of(batch)
         distinct, places = np.unique(ids, return_inverse=True)
-        spellings = {kind: own.of(distinct) for kind, own in spellings.items()}
-        vectors = self.embed(spellings, len(distinct))
-        forward = ForwardPass(self.parameters, vectors[places], ids != PADDING)
-        gradients, of_inputs = forward.gradients((sigmoid(forward.logits) - labels) / len(labels))
+        spellings = {kind: own.of(distinct) for kind, own in self._spellings.items()}
+        vectors = self._embed(spellings, len(distinct))
+        forward = ForwardPass(self._parameters, vectors[places], ids != PADDING)
+        errors = (sigmoid(forward.logits) - labels).astype(vectors.dtype)
+        gradients, of_inputs = forward.gradients(errors / len(batch))
         of_vectors = np.zeros_like(vectors)
         np.add.at(of_vectors, places, of_inputs)
-        for (kind, own), part in zip(spellings.items(), np.hsplit(of_vectors, 2), strict=True):
-            gradients[kind] = np.zeros_like(self.parameters[kind])
+        parts = np.hsplit(of_vectors, len(spellings))
+        for (kind, own), part in zip(spellings.items(), parts, strict=True):
+            gradients[kind] = np.zeros_like(self._parameters[kind])
             np.add.at(gradients[kind], own.features, part[own.words])
         return gradients
 
-
-def _texts_holding(words: Words, spelling: _Spelling, labels: np.ndarray) -> np.ndarray:
-    """For each label and numbered feature, how many texts with that label hold the feature."""
-    counts = np.zeros((2, spelling.features.max(initial=-1) + 1), np.int32)
-    for part in portions(words.sizes, WORDS_AT_ONCE):
-        ids = words.ids[words.bounds[part.start] : words.bounds[part.stop]].astype(np.int64)
-        pairs = np.sort(ids << 32 | owners_of(words.sizes[part]))
-        pairs = pairs[is_new(pairs)]
-        held = spelling.of((pairs >> 32).astype(np.int32))
-        pairs = np.sort(held.features << 32 | pairs[held.words] & 0xFFFFFFFF)
-        pairs = pairs[is_new(pairs)]
-        np.add.at(counts, (labels[part][pairs & 0xFFFFFFFF], pairs >> 32), 1)
-    return counts
+    def _embed(self, spellings: dict[str, Spelling], n_words: int) -> np.ndarray:
+        tables = self._parameters
+        return np.hstack([own.embedded(tables[kind], n_words) for kind, own in spellings.items()])
 
 
-def _telling_features(
-    words: Words, spelling: _Spelling, labels: np.ndarray, n_frequent: int, max_features: int
-) -> tuple[pd.Index, np.ndarray]:
-    """The features worth an embedding, and how strongly each alone points to toxicity.
+def _fit_pooling(summaries: np.ndarray, labels: np.ndarray) -> tuple[float, ...]:
+    """Logistic regression that leaves `WORST_WINDOW_ONLY` only as far as the labels demand.
 
-    These are the most frequent ones and those clearly more common in toxic texts. Embeddings of
-    the other, mostly rare features would only let the network memorise its sample.
+    They do where insults also have harmless uses, so that one hit in a long text proves little.
     """
-    numbers, hashes = pd.factorize(spelling.features)
-    counts = _texts_holding(words, _Spelling(spelling.words, numbers), labels)
-    repeated = np.flatnonzero(counts.sum(axis=0) > 1)
-    counts, hashes = counts[:, repeated], hashes[repeated]
-    sizes = np.bincount(labels)[:, None]
-    table = np.stack([counts, sizes - counts])
-    expected = table.sum(axis=1, keepdims=True) * sizes / len(labels)
-    association = 2 * (table * np.log((table + 1e-9) / (expected + 1e-9))).sum(axis=(0, 1))
-    clean_rate, toxic_rate = (counts + sizes / len(labels)) / sizes
-    is_telling = (association >= MIN_ASSOCIATION) & (toxic_rate > clean_rate)
-    telling = np.argsort(-association * is_telling)[: min(max_features, is_telling.sum())]
-    chosen = np.union1d(telling, np.argsort(-counts.sum(axis=0))[:n_frequent])
-    return pd.Index(hashes[chosen]), (np.log(toxic_rate / clean_rate) * is_telling)[chosen]
+    weights = np.array(WORST_WINDOW_ONLY)
+    for _ in range(POOLING_STEPS):
+        chances = sigmoid(summaries @ weights)
+        gradient = (chances - labels) @ summaries + POOLING_PRIOR * (weights - WORST_WINDOW_ONLY)
+        curvature = summaries.T * (chances * (1 - chances)) @ summaries
+        step = np.linalg.solve(curvature + POOLING_PRIOR * np.eye(len(weights)), gradient)
+        weights -= step / max(2, 2 * np.abs(step).max())
+    return tuple(weights)
 
 
 def train_network(clean: pa.Array, toxic: pa.Array, settings: ToxicityTraining) -> ToxicityModel:
     """Fit a model to sampled texts. Without texts of both labels, it always gives the one seen."""
     random = np.random.default_rng(settings.seed)
     parameters = initial_parameters(2 * settings.n_embedding, settings.n_hidden, random)
-    labels = np.repeat([0, 1], [len(clean), len(toxic)]).astype(np.int8)
-    words = _plain_words(pa.concat_arrays([clean, toxic]))
-    can_learn = len(clean) and len(toxic)
-    features, evidence = {}, {}
-    for kind, spelling in _spellings(words.vocabulary).items():
-        n_frequent = settings.n_frequent_words if kind == "words" else 0
-        features[kind], evidence[kind] = (
-            _telling_features(words, spelling, labels, n_frequent, settings.max_features)
-            if can_learn
-            else (pd.Index([], dtype=np.uint64), np.empty(0))
-        )
-        table = random.normal(0, 0.01, (len(features[kind]), settings.n_embedding))
-        table[:, 0] += 0.1 * evidence[kind]
-        parameters[kind] = table.astype(np.float32)
+    labels = np.repeat([0, 1], [len(clean), len(toxic)])
+    words = plain_words(pa.concat_arrays([clean, toxic]))
+    features, suspicion = {}, {}
+    for kind, n_frequent in {"words": settings.n_frequent_words, "characters": 0}.items():
+        known, evidence = telling_features(words, kind, labels, settings.max_features, n_frequent)
+        table = random.normal(0, 0.01, (len(known), settings.n_embedding)).astype(np.float32)
+        table[:, 0] += 0.1 * evidence
+        features[kind], parameters[kind], suspicion[kind] = known, table, evidence**2
     model = ToxicityModel(settings, features, parameters)
-    if not can_learn:
-        parameters["output"][:], parameters["output_bias"][:] = 0, 5 if len(toxic) else -5
-        return model
-
-    windows, n_words = _Windows(words, settings), len(words.vocabulary)
-    spellings = model.spell(words.vocabulary)
-    suspicion = sum(own.embedded(evidence[kind][:, None] ** 2, n_words + 1) for kind, own in spellings.items())
-    scores = np.concatenate([suspicion[ids, 0].sum(axis=0) for ids in windows.batches()])
-    optimiser, clean_windows = Adam(parameters, rate=0.02, decay=0.02), np.empty(0, np.int64)
+    if not (len(clean) and len(toxic)):
+        return replace(model, pooling=(0.0, 0.0, 0.0, 5.0 if len(toxic) else -5.0))
+
+    reader, optimiser = _Reader(model, words), Adam(parameters, rate=0.02, decay=0.02)
+    clean_windows, n_toxic = np.empty(0, np.int64), settings.batch_windows // 3
     for done in range(settings.rounds):
-        if done:
-            scores = model.window_logits(windows, spellings, n_words)
-        worst = windows.worst(scores)
+        worst = reader.windows.worst(reader.logits() if done else reader.totals(suspicion))
         # Every window of a clean text is clean, so the hard ones of earlier rounds stay examples.
         clean_windows = np.union1d(clean_windows, worst[labels == 0])
         for _ in range(settings.steps_per_round):
-            n_toxic = settings.batch_windows // 3
             batch = np.append(
                 random.choice(worst[labels == 1], n_toxic),
                 random.choice(clean_windows, settings.batch_windows - n_toxic),
             )
-            batch_labels = labels[windows.owners[batch]]
-            optimiser.step(model.gradients(windows.words_of(batch), spellings, batch_labels))
+            optimiser.step(reader.gradients(batch, labels[reader.windows.owners[batch]]))
         optimiser.rate /= 2
-    return model
+    return replace(model, pooling=_fit_pooling(reader.summaries(), labels))
 
 
 def fit_toxicity_model(
@@ -261,29 +176,29 @@ def fit_toxicity_model(
 ) -> ToxicityModel:
     """Learn from a bounded sample of the documents whose `toxic` in `labels` is 0 or 1.
 
-    Ids are drawn before they meet the documents, so no text outside the sample is shuffled. An id
-    with both labels counts as toxic.
+    Ids are drawn before they meet the texts, so no text outside the sample is shuffled. An id with
+    both labels counts as toxic, and a null id or label teaches nothing.
     """
-    known = labels.select("doc_id", F.col("toxic").cast("int")).where("toxic IN (0, 1)")
-    known = known.join(documents.select("doc_id"), "doc_id", "left_semi")
-    known = known.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    clean_ids, toxic_ids = (
-        known.where(F.col("toxic") == label).orderBy(F.xxhash64("doc_id")).limit(settings.texts_per_label)
-        for label in (0, 1)
-    )
-    drawn = sized_for_join(clean_ids.union(toxic_ids), 2 * settings.texts_per_label)
-    rows = materialize(documents.select("doc_id", "text").join(drawn, "doc_id"))
-    clean, toxic = (
-        sample_texts(rows.where(F.col("toxic") == label), settings.texts_per_label, settings.bytes_per_label)
-        for label in (0, 1)
+    max_texts, max_bytes = settings.texts_per_label, settings.bytes_per_label
+    known = (
+        labels.select("doc_id", F.col("toxic").cast("int"))
+        .where("toxic IN (0, 1)")
+        .join(documents.select("doc_id"), "doc_id", "left_semi")
+        .groupBy("doc_id")
+        .agg(F.max("toxic").alias("toxic"), F.xxhash64("doc_id").alias("lot"))
     )
-    return train_network(clean, toxic, settings)
+    sides = ["toxic = 0", "toxic = 1"]
+    drawn = (lowest_lots(known.where(side), max_texts) for side in sides)
+    ids = sized_for_join(DataFrame.union(*drawn), 2 * max_texts)
+    rows = materialize(documents.select("doc_id", "text").join(ids, "doc_id"))
+    samples = (sample_texts(rows.where(side), max_texts, max_bytes) for side in sides)
+    return train_network(*samples, settings)
 
 
 def with_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
-    """Add `toxicity`, from 0 to 1: the highest score among all windows of the whole `text`.
+    """Add `toxicity`, from 0 to 1, judged on all windows of the whole `text`.
 
     A null or blank text scores 0. Every row stays, repeated or not, and so do all columns but one
     of that name.
     """
-    return with_text_measures(documents, model.score, "toxicity double")
+    return with_text_measures(documents, model.score, "toxicity double", VOCABULARY_PORTION_BYTES)
