@@ -111,8 +111,13 @@ def _whole_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.concat_batches(unfinished)
 
 
-def _verified_links(placed: DataFrame, texts: DataFrame, settings: NearDuplicates) -> DataFrame:
-    """Compare the probes of each tile with all its members, and emit at most one link a member."""
+def _verified_links(
+    placed: DataFrame, tiles: Column, texts: DataFrame, settings: NearDuplicates
+) -> DataFrame:
+    """Compare the probes of each tile with all its members, and emit at most one link a member.
+
+    The list of a member's `tiles` may be long, so it is only made once the text has been joined.
+    """
 
     def link(members: pa.RecordBatch) -> pa.RecordBatch:
         sets = weighted_shingles(members["text"], settings.shingle_words)
@@ -135,7 +140,7 @@ def _verified_links(placed: DataFrame, texts: DataFrame, settings: NearDuplicate
 
     return (
         texts.join(sized_for_join(placed), ["doc_id", "digest"])
-        .select(F.explode("tiles").alias("tile"), "doc_id", "is_probe", "text")
+        .select(F.explode(tiles).alias("tile"), "doc_id", "is_probe", "text")
         .repartition("tile")
         .sortWithinPartitions("tile", "doc_id")
         .mapInArrow(verify, "node long, root long")
@@ -175,7 +180,7 @@ def _n_blocks(room: Column, settings: NearDuplicates) -> Column:
     return F.ceil(room / settings.block_bytes)
 
 
-def _first_tiles(members: DataFrame, crowds: DataFrame) -> DataFrame:
+def _first_tiles(members: DataFrame, crowds: DataFrame) -> tuple[DataFrame, Column]:
     """A neighbourhood is one tile. Of a crowd, each member joins two random tiles.
 
     Those overlap enough to connect a crowd of near copies at a cost linear in its size.
@@ -183,12 +188,12 @@ def _first_tiles(members: DataFrame, crowds: DataFrame) -> DataFrame:
     n_tiles = F.coalesce(2 * F.col("n_blocks"), F.lit(1))
     numbers = [F.pmod(F.xxhash64("doc_id", "leader", F.lit(draw)), n_tiles) for draw in range(2)]
     tiles = F.array_distinct(F.array(*(F.xxhash64("leader", number) for number in numbers)))
-    return members.join(crowds, "leader", "left").select(
-        "doc_id", "digest", tiles.alias("tiles"), F.lit(True).alias("is_probe")
-    )
+    return members.join(crowds, "leader", "left").withColumn("is_probe", F.lit(True)), tiles
 
 
-def _remaining_tiles(crowded: DataFrame, classes: DataFrame, settings: NearDuplicates) -> DataFrame:
+def _remaining_tiles(
+    crowded: DataFrame, classes: DataFrame, settings: NearDuplicates
+) -> tuple[DataFrame, Column]:
     """Tiles in which each member outside its crowd's largest class meets every other member."""
     classed = materialize(_with_class(crowded, "doc_id", classes))
     per_class = classed.groupBy("leader", "class_id").agg(F.sum("room").alias("room"))
@@ -200,12 +205,12 @@ def _remaining_tiles(crowded: DataFrame, classes: DataFrame, settings: NearDupli
     block = "IF(is_probe, 0, n_others) + pmod(xxhash64(doc_id), IF(is_probe, n_others, n_main))"
     tiles = """transform(sequence(0L, IF(is_probe, n_others + n_main, n_others) - 1),
         other -> xxhash64(leader, least(block, other), greatest(block, other)))"""
-    return (
+    placed = (
         classed.join(sized_for_join(materialize(split.where("n_others > 0"))), "leader")
         .withColumn("is_probe", F.expr("class_id != main_class"))
         .withColumn("block", F.expr(block))
-        .selectExpr("doc_id", "digest", f"{tiles} AS tiles", "is_probe")
     )
+    return placed, F.expr(tiles)
 
 
 def _with_class(rows: DataFrame, node: str, classes: DataFrame) -> DataFrame:
@@ -248,10 +253,10 @@ def near_duplicate_classes(
     n_crowds = crowds.count()
     crowds = sized_for_join(crowds, n_crowds)
 
-    classes = connected_components(_verified_links(_first_tiles(members, crowds), texts, settings))
+    classes = connected_components(_verified_links(*_first_tiles(members, crowds), texts, settings))
     if n_crowds:
         remaining = _remaining_tiles(members.join(crowds, "leader", "left_semi"), classes, settings)
-        classes = connected_components(classes.union(_verified_links(remaining, texts, settings)))
+        classes = connected_components(classes.union(_verified_links(*remaining, texts, settings)))
 
     original_ids = originals.select(*identity, F.col("doc_id").alias("original"))
     copies = identified.join(original_ids, identity)
