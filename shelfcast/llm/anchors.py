@@ -126,14 +126,14 @@ def _shared_excerpts(
 class WindowExchange(NamedTuple):
     """How to find the windows of `width` symbols that also start earlier in the corpus.
 
-    `read` turns the texts of a block into symbols. `judge` gets the excerpts of a shard and marks
+    `read` turns the texts of a block into symbols. `mark` gets the excerpts of a shard and marks
     each window that equals an earlier one. Without `list_all_copies`, a block reports only the
     second occurrence of an excerpt that it holds many times, and the caller finds the others.
     """
 
     width: int
     read: Callable[[pa.Array], Symbols]
-    judge: Callable[[Excerpts, int], np.ndarray]
+    mark: Callable[[Excerpts, int], np.ndarray]
     max_anchor_count: int = MAX_ANCHOR_COUNT
     list_all_copies: bool = True
 
@@ -202,7 +202,7 @@ class WindowExchange(NamedTuple):
 
     def _repeated_runs(self, excerpts: Excerpts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Excerpt, first window in it, and size of each run of windows that repeat earlier ones."""
-        is_repeat = self.judge(excerpts, self.width) if excerpts.data else np.empty(0, bool)
+        is_repeat = self.mark(excerpts, self.width) if excerpts.data else np.empty(0, bool)
         bounds, is_first = bounds_of(excerpts.n_windows), is_new(is_repeat)
         is_first[bounds[:-1]] = True
         firsts, sizes = runs(is_first)
