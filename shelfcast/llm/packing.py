@@ -10,7 +10,13 @@ from pyspark.sql import functions as F
 
 from shelfcast.llm.arrays import owners_of, ranges
 from shelfcast.llm.packing_plan import plan_placements
-from shelfcast.llm.text import VOCABULARY_PORTION_BYTES, binary_array, readable, text_portions
+from shelfcast.llm.text import (
+    VOCABULARY_PORTION_BYTES,
+    binary_array,
+    readable,
+    release_memory,
+    text_portions,
+)
 from shelfcast.llm.tokenizing import ID_BYTES, ID_TYPE, CachingEncoder, vocabulary_file
 from shelfcast.operators.distribution import sized_for_join, spread
 from shelfcast.runtime import materialize, small_table
@@ -30,6 +36,7 @@ def _token_pieces(documents: DataFrame, definition: str, window: int, end_id: in
         for batch in batches:
             encoder = encoder or CachingEncoder(definition, end_id)
             for part in text_portions(batch["text"], VOCABULARY_PORTION_BYTES):
+                release_memory()
                 data, bounds = encoder.encode(batch["text"][part])
                 n_tokens = np.diff(bounds) // ID_BYTES
                 n_pieces = -(-n_tokens // window)

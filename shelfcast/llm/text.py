@@ -16,7 +16,7 @@ from shelfcast.llm.arrays import bounds_of, group_sums, mix, owners_of, portions
 # A task works on about this much text at a time, however large its Arrow batches are.
 PORTION_BYTES = 2 * 2**20
 # Where the cost lies in each distinct word, larger portions share more of it.
-VOCABULARY_PORTION_BYTES = 16 * 2**20
+VOCABULARY_PORTION_BYTES = 8 * 2**20
 
 Measure = Callable[[pa.Array], tuple]
 
@@ -100,6 +100,12 @@ def split_many_words(texts: pa.Array) -> Words:
     return Words(merged.dictionary, ids, bounds_of(np.concatenate([part.sizes for part in parts])))
 
 
+def release_memory() -> None:
+    """Hand freed memory back. Arrow and NumPy would each keep their peak for a worker's life."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def text_measures(measure: Measure, schema: str, portion_bytes: int = PORTION_BYTES) -> Column:
     """A struct of `schema`, whose fields `measure` computes for a portion of the `text` column.
 
@@ -111,6 +117,7 @@ def text_measures(measure: Measure, schema: str, portion_bytes: int = PORTION_BY
     def measured(texts: pa.Array) -> pa.Array:
         columns = zip(measure(texts), fields, strict=True)
         typed = [pa.array(values, field.type) for values, field in columns]
+        release_memory()
         return pa.StructArray.from_arrays(typed, fields=fields)
 
     @F.arrow_udf(layout)
