@@ -16,7 +16,7 @@ from shelfcast.plans.features import (
 from shelfcast.plans.inspection import check_frequency
 from shelfcast.plans.serving import refresh_forecasts
 from shelfcast.runtime import scratch_folder, small_table
-from shelfcast.schema import CODE, DATE, LOAD_ID, PRICE, SALES
+from shelfcast.schema import CODE, DATE, FREQUENCY, LOAD_ID, PERIOD_KEY, PRICE, SALES
 from shelfcast.sources.tables import read_table
 from shelfcast.sources.versioned import VersionedTable
 from tests.building import (
@@ -32,7 +32,7 @@ from tests.building import (
     stump,
     write_tables,
 )
-from tests.comparing import assert_same_rows
+from tests.comparing import assert_same_rows, grouped, records, restated
 
 PAIRS = "k int, v string"
 
@@ -194,3 +194,20 @@ def test_a_feed_mends_breaks_changes_and_moves_forecasts(spark, tmp_path):
         assert [row[2:] for row in changes] == expected
     forecast_anew = spark.read.parquet(str(max((tmp_path / "series_forecasts").glob("v*"))))
     assert {row[CODE] for row in forecast_anew.collect()} == {0, 1, 2, 3}
+
+
+def test_refreshed_forecasts_equal_those_made_from_scratch(spark, medium_tables, tmp_path):
+    def forecasts(name, collection_column):
+        parts = grouped(restated(name, medium_tables), collection_column)
+        tables = {f"{collection}_features": rows for (collection,), rows in parts.items()}
+        trees = records(spark.read.parquet(f"{medium_tables}/model_trees.parquet"))
+        folder = write_tables(tmp_path / name, model_trees=trees, **tables)
+        rows = grouped(restated("forecast_series", folder), FREQUENCY, *PERIOD_KEY)
+        return {key: row[SALES] for key, (row,) in rows.items()}
+
+    old = forecasts("current_rows", "model_name")
+    new = forecasts("upsert_feature_documents", "collection_name")
+    found = grouped(refresh_forecasts(spark, medium_tables), FREQUENCY, *PERIOD_KEY)
+    assert {key: (row["old_sales"], row["new_sales"]) for key, (row,) in found.items()} == {
+        key: (old.get(key), new.get(key)) for key in old | new
+    }
