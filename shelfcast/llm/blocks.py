@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shelfcast.llm.arrays import as_lists, bounds_of, is_new, runs
+from shelfcast.llm.text import release_memory
 
 BLOCK_BYTES = 4 * 2**20
 ROW_OVERHEAD_BYTES = 32
@@ -115,6 +116,7 @@ class Blocks:
 
         def finished(block: pa.Table, received: pa.Table) -> pa.Table:
             columns = work(block["text"].combine_chunks(), received)
+            release_memory()
             return pa.table({"carried": block["carried"], **columns})
 
         carried, made = self.rows.schema["carried"], StructType.fromDDL(schema)

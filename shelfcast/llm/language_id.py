@@ -21,6 +21,7 @@ from shelfcast.llm.arrays import bounds_of, group_sums
 from shelfcast.llm.text import (
     VOCABULARY_PORTION_BYTES,
     Words,
+    limit_arrow_batches,
     readable,
     split_many_words,
     split_words,
@@ -223,6 +224,7 @@ def fit_language_model(
         .select("language", "text")
         .distinct()
     )
+    limit_arrow_batches(rows.sparkSession)
     counted = sample.mapInArrow(_count_words, WORD_COUNTS)
     totals = counted.groupBy("language", "word").agg(F.sum("count").alias("count"))
     word_counts = materialize(totals)
@@ -248,5 +250,5 @@ def in_known_language(
     documents: DataFrame, model: LanguageModel, min_score: float = 0.5
 ) -> DataFrame:
     """The rows, unchanged, whose `text` has a language with a score of at least `min_score`."""
-    prediction = text_measures(model.predict, PREDICTION, VOCABULARY_PORTION_BYTES)
+    prediction = text_measures(documents, model.predict, PREDICTION, VOCABULARY_PORTION_BYTES)
     return documents.where(prediction["lang_score"] >= min_score)

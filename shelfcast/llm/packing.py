@@ -13,6 +13,7 @@ from shelfcast.llm.packing_plan import plan_placements
 from shelfcast.llm.text import (
     VOCABULARY_PORTION_BYTES,
     binary_array,
+    limit_arrow_batches,
     readable,
     release_memory,
     text_portions,
@@ -51,7 +52,10 @@ def _token_pieces(documents: DataFrame, definition: str, window: int, end_id: in
                         "ids": binary_array(data, cuts),
                     }
                 )
+        del encoder
+        release_memory()
 
+    limit_arrow_batches(documents.sparkSession)
     texts = documents.select(F.col("doc_id").cast("long"), readable("text").alias("text"))
     schema = "doc_id long, start long, length long, doc_tokens long, ids binary"
     return spread(texts, "doc_id").mapInArrow(tokenize, schema)

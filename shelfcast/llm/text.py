@@ -6,7 +6,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
@@ -16,7 +16,8 @@ from shelfcast.llm.arrays import bounds_of, group_sums, mix, owners_of, portions
 # A task works on about this much text at a time, however large its Arrow batches are.
 PORTION_BYTES = 2 * 2**20
 # Where the cost lies in each distinct word, larger portions share more of it.
-VOCABULARY_PORTION_BYTES = 8 * 2**20
+VOCABULARY_PORTION_BYTES = 6 * 2**20
+ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 Measure = Callable[[pa.Array], tuple]
 
@@ -100,17 +101,29 @@ def split_many_words(texts: pa.Array) -> Words:
     return Words(merged.dictionary, ids, bounds_of(np.concatenate([part.sizes for part in parts])))
 
 
+def limit_arrow_batches(spark: SparkSession) -> None:
+    """Let Python get one portion of text at a time, unless the session has a limit of its own.
+
+    By default a batch of documents has up to 64 MB, and is held several times outside the heap.
+    """
+    if spark.conf.get(ARROW_BATCH_BYTES, None) is None:
+        spark.conf.set(ARROW_BATCH_BYTES, VOCABULARY_PORTION_BYTES)
+
+
 def release_memory() -> None:
     """Hand freed memory back. Arrow and NumPy would each keep their peak for a worker's life."""
     pa.default_memory_pool().release_unused()
     pa.system_memory_pool().release_unused()
 
 
-def text_measures(measure: Measure, schema: str, portion_bytes: int = PORTION_BYTES) -> Column:
+def text_measures(
+    rows: DataFrame, measure: Measure, schema: str, portion_bytes: int = PORTION_BYTES
+) -> Column:
     """A struct of `schema`, whose fields `measure` computes for a portion of the `text` column.
 
     Only the text travels to Python, and nothing is shuffled.
     """
+    limit_arrow_batches(rows.sparkSession)
     layout = StructType.fromDDL(schema)
     fields = list(to_arrow_type(layout))
 
@@ -134,6 +147,6 @@ def with_text_measures(
 ) -> DataFrame:
     """Add the fields of `text_measures` as columns, or replace the columns of their names."""
     holder = "_" * (1 + max(map(len, rows.columns)))
-    held = rows.withColumn(holder, text_measures(measure, schema, portion_bytes))
+    held = rows.withColumn(holder, text_measures(rows, measure, schema, portion_bytes))
     names = held.schema[holder].dataType.names
     return held.withColumns({name: F.col(holder)[name] for name in names}).drop(holder)
