@@ -1,6 +1,7 @@
 """Removing repeated passages of words with sharded Aho-Corasick automata."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from itertools import islice
 
 import ahocorasick
 import numpy as np
@@ -16,14 +17,26 @@ from shelfcast.llm.anchors import (
     WindowExchange,
     all_but_earliest,
 )
-from shelfcast.llm.arrays import bounds_of, group_sums, is_new, merge_spans, outside_spans, ranges
+from shelfcast.llm.arrays import (
+    bounds_of,
+    group_sums,
+    is_new,
+    merge_spans,
+    outside_spans,
+    portions,
+    ranges,
+)
 from shelfcast.llm.blocks import BLOCK_BYTES, SPANS, Blocks, contents, spans_per_text
 from shelfcast.llm.text import binary_array, raw_bytes, split_words
 
 RESULT = f"n_words long, n_removed long, removed_spans {SPANS}, kept string"
 
-# Longer passages enter the automaton in overlapping parts, which bounds the depth of its trie.
-MAX_PHRASE_WINDOWS = 512
+# Phrases have only these numbers of windows, so at most this many matches end at any word, even in
+# text that repeats a single word.
+PHRASE_WINDOWS = 2 ** np.arange(10)
+MATCHES_AT_ONCE = 2**17
+# A trie takes some fifty bytes for each byte of its phrases, so more than this go to another one.
+AUTOMATON_BYTES = 2 * 2**20
 
 
 def _as_symbols(texts: pa.Array) -> Symbols:
@@ -53,6 +66,18 @@ def _confirm_repeats(excerpts: Excerpts, width: int) -> np.ndarray:
     return is_repeat
 
 
+def _in_standard_parts(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Cover each run of windows by runs of `PHRASE_WINDOWS`, of which the last may overlap."""
+    sizes = PHRASE_WINDOWS[np.searchsorted(PHRASE_WINDOWS, ends - starts, side="right") - 1]
+    n_whole, left_over = np.divmod(ends - starts, sizes)
+    sizes = np.repeat(sizes, n_whole)
+    whole_starts = np.repeat(starts, n_whole) + sizes * ranges(0, n_whole)
+    last_ends = ends[left_over > 0]
+    last_sizes = PHRASE_WINDOWS[np.searchsorted(PHRASE_WINDOWS, left_over[left_over > 0])]
+    starts = np.append(whole_starts, last_ends - last_sizes)
+    return starts, np.append(whole_starts + sizes, last_ends)
+
+
 def _phrases(repeats: pa.Table, width: int) -> tuple[np.ndarray, np.ndarray]:
     """First word and end of one repeated occurrence of each phrase to look for, in order.
 
@@ -62,33 +87,44 @@ def _phrases(repeats: pa.Table, width: int) -> tuple[np.ndarray, np.ndarray]:
     starts, is_copy = contents(repeats, "start"), contents(repeats, "is_copy")
     ends = starts + contents(repeats, "n_windows")
     joined_starts, joined_ends = merge_spans(starts[~is_copy], ends[~is_copy])
-    n_parts = -((joined_starts - joined_ends) // MAX_PHRASE_WINDOWS)
-    part_starts = np.repeat(joined_starts, n_parts) + MAX_PHRASE_WINDOWS * ranges(0, n_parts)
-    part_ends = np.minimum(part_starts + MAX_PHRASE_WINDOWS, np.repeat(joined_ends, n_parts))
-    starts, ends = np.append(part_starts, starts[is_copy]), np.append(part_ends, ends[is_copy])
+    starts, ends = _in_standard_parts(
+        np.append(joined_starts, starts[is_copy]), np.append(joined_ends, ends[is_copy])
+    )
     order = np.argsort(starts)
     return starts[order], ends[order] + width - 1
 
 
+def _matches(stream: str, firsts: np.ndarray, lasts: np.ndarray) -> Iterator[np.ndarray]:
+    """Compile the stretches `firsts` to `lasts` of the stream, and find them all along it.
+
+    Yields last positions and numbers of matches; equal stretches share the number of the first.
+    """
+    automaton = ahocorasick.Automaton(ahocorasick.STORE_INTS)
+    for number in reversed(range(len(firsts))):
+        automaton.add_word(stream[firsts[number] : lasts[number] + 1], number)
+    automaton.make_automaton()
+    matches = automaton.iter(stream)
+    while len(found := np.fromiter(islice(matches, MATCHES_AT_ONCE), np.dtype((np.int64, 2)))):
+        yield found.T
+
+
 def _later_occurrences(
     words: Symbols, starts: np.ndarray, ends: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
     """Word spans of every occurrence of the phrases, from their first repeated one on."""
-    if not len(starts):
-        return starts, ends
     # One character per byte. With a space on either side, a phrase matches whole words only.
     stream = " " + words.data.tobytes().decode("latin-1")
-    automaton = ahocorasick.Automaton(ahocorasick.STORE_INTS)
-    firsts, lasts = words.offsets[starts].tolist(), words.offsets[ends].tolist()
-    for number in reversed(range(len(firsts))):
-        automaton.add_word(stream[firsts[number] : lasts[number] + 1], number)
-    automaton.make_automaton()
-    last_bytes, numbers = np.fromiter(automaton.iter(stream), np.dtype((np.int64, 2))).T
-    found_ends = np.searchsorted(words.offsets, last_bytes)
-    found_starts = found_ends - (ends - starts)[numbers]
-    text_ends = words.bounds[np.searchsorted(words.bounds, found_starts, side="right")]
-    counts = (found_starts >= starts[numbers]) & (found_ends <= text_ends)
-    return merge_spans(found_starts[counts], found_ends[counts])
+    firsts, lasts = words.offsets[starts], words.offsets[ends]
+    spans = [np.empty((2, 0), np.int64)]
+    for shard in portions(lasts - firsts, AUTOMATON_BYTES):
+        for last_bytes, numbers in _matches(stream, firsts[shard], lasts[shard]):
+            phrases = shard.start + numbers
+            found_ends = np.searchsorted(words.offsets, last_bytes)
+            found_starts = found_ends - (ends[phrases] - starts[phrases])
+            text_ends = words.bounds[np.searchsorted(words.bounds, found_starts, side="right")]
+            counts = (found_starts >= starts[phrases]) & (found_ends <= text_ends)
+            spans.append(np.stack(merge_spans(found_starts[counts], found_ends[counts])))
+    return merge_spans(*np.hstack(spans))
 
 
 def remove_repeated_phrases(
@@ -105,8 +141,8 @@ def remove_repeated_phrases(
     and are judged on the input.
 
     Shards first confirm, word by word, which passages recur (see `anchors`). Each block of
-    documents then compiles the passages that concern it into an automaton, and streams all its
-    documents through that to locate every occurrence. So no automaton grows with the corpus, and
+    documents then compiles the passages that concern it into automata, and streams all its
+    documents through those to locate every occurrence. So no automaton grows with the corpus, and
     none is broadcast. `block_bytes` and `max_anchor_count` do not affect the result.
 
     Returns one row per input row: `doc_id`, the columns in `carry`, `n_words`, `n_removed`,
@@ -115,8 +151,8 @@ def remove_repeated_phrases(
     order of their texts; null ids come last. Other columns are ignored, and a carried one gives
     way to a result column of its name.
     """
-    if min_words < 1:
-        raise ValueError("min_words must be positive")
+    if min_words < 2:
+        raise ValueError("min_words must be at least 2")
 
     def cut(texts: pa.Array, repeats: pa.Table) -> dict:
         words = _as_symbols(texts)

@@ -9,7 +9,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from shelfcast.llm import queries
+from shelfcast.llm import phrase_dedup, queries
 from shelfcast.llm.phrase_dedup import remove_repeated_phrases
 from shelfcast.llm.suffix_array import COVER, PERIOD, SuffixSorter
 from shelfcast.llm.suffix_dedup import remove_repeated_bytes
@@ -67,6 +67,7 @@ def tangled_rows():
         (509, "\0" * 150),
         (510, prose(77, 30)[:90]),
         (511, prose(77, 30)[90:]),
+        (512, " x ".join("la " * length for length in source.sample(range(10, 600), 150))),
         (2**62, prose(77, 30)),
         (None, " ".join(passages)),
     ]
@@ -97,7 +98,9 @@ def test_bytes_match_brute_force(spark, layout):
 
 
 @pytest.mark.parametrize("layout", LAYOUTS)
-def test_phrases_match_brute_force(spark, layout):
+def test_phrases_match_brute_force(spark, monkeypatch, layout):
+    if layout:
+        monkeypatch.setattr(phrase_dedup, "AUTOMATON_BYTES", 2000)
     rows = tangled_rows()
     result = remove_repeated_phrases(with_clashing_columns(documents(spark, rows)), **layout)
     expected = [(*row[:3], " ".join(row[3])) for row in brute_force(rows, as_words, 20)]
