@@ -25,7 +25,7 @@ from shelfcast.runtime import materialize, small_table
 WINDOW = 4096
 END_ID = 2
 TOKENIZER_FILE = "word_bpe_49k.json"
-PIECES_PER_SALT = 2000
+PIECES_PER_SALT = 128
 PLACEMENTS = "length long, first_rank long, n_pieces long, side_by_side long, position long"
 
 
