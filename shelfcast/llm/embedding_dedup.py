@@ -4,12 +4,17 @@ Between unit vectors, a least cosine is a greatest Euclidean distance, the *reac
 at home in the cell of its nearest pivot. By the triangle inequality it can only have a partner in
 another cell if it lies within reach of the boundary between the two, and it visits only such cells.
 
+Vectors within half the linking angle of their pivot form its *core*, a cell of its own. The same
+inequality links them all with each other, so they are counted and never compared: a crowd of near
+copies costs work in proportion to its size.
+
 The join is exact whatever the pivots are. How much it saves depends on the data: vectors that
 spread evenly in many dimensions lie near every boundary, and then the work grows quadratically.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -28,7 +33,7 @@ MATRIX_CELLS = 2**20
 MEMBERS = ["vec_id", "n_copies", "embedding"]
 LINKED_MEMBERS = "node long, root long, n_links long"
 # A block's vectors are at home in its first tile, where they meet each other, and are only hosts
-# to the visitors of its other tiles.
+# to the visitors of its other tiles. Those of a core are hosts in every tile.
 HOME, HOST, VISITOR = range(3)
 IS_USABLE = """forall(embedding, x -> x IS NOT NULL AND abs(double(x)) < double('inf'))
     AND exists(embedding, x -> x != 0)"""
@@ -50,14 +55,30 @@ def _by_dimension(batch: pa.RecordBatch | pa.Table) -> Iterator[tuple[int, pa.Re
         yield dimension, batch.filter(pc.equal(dimensions, dimension))
 
 
+def _is_core(cells: np.ndarray) -> np.ndarray:
+    return cells % 2 == 1
+
+
+class Loads(NamedTuple):
+    """Per cell: vectors at home, vectors to compare them with, their copies and their least id."""
+
+    n_home: np.ndarray
+    n_near: np.ndarray
+    n_copies: np.ndarray
+    first_id: np.ndarray
+
+
 @dataclass(frozen=True)
 class Cells:
-    """The pivots for vectors of each dimension, and the number of each dimension's first cell."""
+    """The pivots for vectors of each dimension, and the number of each dimension's first cell.
+
+    A pivot has two cells: an even one, and after it the core.
+    """
 
     pivots: dict[int, np.ndarray]
     first_cell: dict[int, int]
     count: int
-    reach: float
+    min_cosine: float
 
     @classmethod
     def around_sample(cls, vectors: DataFrame, min_cosine: float, cell_rows: int, max_pivots: int):
@@ -71,50 +92,74 @@ class Cells:
             chosen = _unit(_matrix(rows["embedding"]))
             is_close = np.tril(chosen @ chosen.T >= min_cosine - SLACK, k=-1)
             pivots[dimension] = chosen[~is_close.any(axis=1)]
-        *firsts, count = bounds_of([len(chosen) for chosen in pivots.values()]).tolist()
-        reach = (2 - 2 * min_cosine) ** 0.5
-        return cls(pivots, dict(zip(pivots, firsts, strict=True)), count, reach)
+        *firsts, count = bounds_of([2 * len(chosen) for chosen in pivots.values()]).tolist()
+        return cls(pivots, dict(zip(pivots, firsts, strict=True)), count, min_cosine)
 
     def locate(self, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-        """Rows, the home cell of each, and the pairs of a row and a cell within its reach."""
+        """Rows, the home cell of each, and the pairs of a row and a cell to compare it with.
+
+        A core's vectors go to other cores only; their partners in even cells come to them.
+        """
+        reach, angle = np.sqrt(2 - 2 * self.min_cosine), np.arccos(self.min_cosine)
+        in_core, near_core = np.cos(angle / 2) + SLACK, np.cos(min(1.5 * angle, np.pi)) - SLACK
         apart = {n: np.sqrt(np.maximum(0, 2 - 2 * p @ p.T)) for n, p in self.pivots.items()}
         for dimension, rows in (part for batch in batches for part in _by_dimension(batch)):
             pivots, first = self.pivots[dimension], self.first_cell[dimension]
             for part in portions(np.full(len(rows), len(pivots)), MATRIX_CELLS):
                 cosines = _unit(_matrix(rows["embedding"][part])) @ pivots.T
-                homes = cosines.argmax(axis=1)
+                nearest, closeness = cosines.argmax(axis=1), cosines.max(axis=1, keepdims=True)
                 # A lead in cosine, over the pivots' distance, is the distance to their boundary.
-                leads = cosines.max(axis=1, keepdims=True) - cosines
-                limits = self.reach * apart[dimension][homes] + SLACK
-                visitors, visited = np.nonzero(leads <= limits)
-                yield rows[part], homes + first, visitors, visited + first
+                is_near = closeness - cosines <= reach * apart[dimension][nearest] + SLACK
+                is_inner = closeness >= in_core
+                is_own_core = is_inner & (nearest[:, None] == np.arange(len(pivots)))
+                meets = is_near & ~is_inner, is_near & (cosines >= near_core) & ~is_own_core
+                visitors, visited = np.nonzero(np.dstack(meets).reshape(len(cosines), -1))
+                yield rows[part], first + 2 * nearest + is_inner[:, 0], visitors, first + visited
 
-    def loads(self, vectors: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-        """How many vectors are at home in each cell, and how many have it within reach."""
+    def loads(self, vectors: DataFrame) -> Loads:
+        """Count what each cell holds and meets. One row per cell is collected."""
 
         def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for _, homes, _, visited in self.locate(batches):
-                cells, n_near = np.unique(visited, return_counts=True)
-                n_home = np.bincount(homes, minlength=self.count)[cells]
-                yield pa.record_batch({"cell": cells, "n_home": n_home, "n_near": n_near})
+            n_home, n_near, n_copies = np.zeros((3, self.count), np.int64)
+            first_id = np.full(self.count, np.iinfo(np.int64).max)
+            for rows, homes, _, visited in self.locate(batches):
+                n_home += np.bincount(homes, minlength=self.count)
+                n_near += np.bincount(visited, minlength=self.count)
+                np.add.at(n_copies, homes, rows["n_copies"].to_numpy())
+                np.minimum.at(first_id, homes, rows["vec_id"].to_numpy())
+            seen = Loads(n_home, n_near, n_copies, first_id)
+            yield pa.record_batch({"cell": np.arange(self.count), **seen._asdict()})
+
+        schema = "cell long, n_home long, n_near long, n_copies long, first_id long"
+        totals = F.sum("n_home"), F.sum("n_near"), F.sum("n_copies"), F.min("first_id")
+        per_cell = vectors.mapInArrow(count, schema).groupBy("cell").agg(*totals)
+        loads = np.zeros((len(totals), self.count), np.int64)
+        for cell, *of_cell in per_cell.collect():
+            loads[:, cell] = of_cell
+        return Loads(*loads)
+
+
+def _core_links(vectors: DataFrame, cells: Cells, loads: Loads) -> DataFrame:
+    """Per vector that shares a core: its links to all others there, and the least id of them."""
+
+    def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows, homes, _, _ in cells.locate(batches):
+            n_links = loads.n_copies[homes] - rows["n_copies"].to_numpy()
+            members = {"node": rows["vec_id"], "root": loads.first_id[homes], "n_links": n_links}
+            yield pa.record_batch(members).filter(_is_core(homes) & (n_links > 0))
 
-        counted = vectors.mapInArrow(count, "cell long, n_home long, n_near long")
-        n_home, n_near = np.zeros((2, self.count), np.int64)
-        for cell, at_home, near in counted.groupBy("cell").sum("n_home", "n_near").collect():
-            n_home[cell], n_near[cell] = at_home, near
-        return n_home, n_near
+    return vectors.mapInArrow(link, LINKED_MEMBERS)
 
 
-def _into_tiles(vectors: DataFrame, cells: Cells, cell_rows: int) -> DataFrame:
-    """Copy vectors into tiles, so that each pair within reach meets in exactly one.
+def into_tiles(vectors: DataFrame, cells: Cells, loads: Loads, cell_rows: int) -> DataFrame:
+    """Copy vectors into tiles, so that each pair within reach, unless in one core, meets in one.
 
     A full cell is split into blocks, and a block's visitors are shared out among tiles that each
     hold the whole block. Of any two blocks, only one sends visitors to the other.
     """
-    n_home, n_near = cells.loads(vectors)
-    n_blocks = -(-n_home // (2 * cell_rows))
+    n_blocks = -(-loads.n_home // (2 * cell_rows))
     first_block = bounds_of(n_blocks)
-    n_tiles = np.repeat(-(-n_near // (8 * cell_rows)), n_blocks)
+    n_tiles = np.repeat(-(-loads.n_near // (8 * cell_rows)), n_blocks)
     first_tile = bounds_of(n_tiles)
 
     def copies(rows: pa.RecordBatch, chosen: np.ndarray, tiles: np.ndarray, roles: np.ndarray):
@@ -126,14 +171,16 @@ def _into_tiles(vectors: DataFrame, cells: Cells, cell_rows: int) -> DataFrame:
         for rows, homes, visitors, visited in cells.locate(batches):
             lots = (mix(rows["vec_id"].to_numpy()) >> 1).view(np.int64)
             own = first_block[homes] + lots % n_blocks[homes]
-            roles = np.where(ranges(0, n_tiles[own]) == 0, HOME, HOST)
-            home_tiles = ranges(first_tile[own], n_tiles[own])
-            yield from copies(rows, owners_of(n_tiles[own]), home_tiles, roles)
+            residents, home_tiles = owners_of(n_tiles[own]), ranges(first_tile[own], n_tiles[own])
+            is_host = (ranges(0, n_tiles[own]) > 0) | _is_core(homes[residents])
+            yield from copies(rows, residents, home_tiles, np.where(is_host, HOST, HOME))
+            is_one_way = _is_core(visited) & ~_is_core(homes[visitors])
             for part in portions(n_blocks[visited], MATRIX_CELLS):
                 guests = np.repeat(visitors[part], n_blocks[visited[part]])
                 hosts = ranges(first_block[visited[part]], n_blocks[visited[part]])
                 step = hosts - own[guests]
                 travels = np.where(step % 2, step > 0, step < 0)
+                travels |= np.repeat(is_one_way[part], n_blocks[visited[part]])
                 guests, hosts = guests[travels], hosts[travels]
                 tiles = first_tile[hosts] + (lots[guests] >> 31) % n_tiles[hosts]
                 yield from copies(rows, guests, tiles, np.full(len(tiles), VISITOR))
@@ -196,21 +243,22 @@ def embedding_components(
     )
     originals = materialize(counted.select(*MEMBERS))
     cells = Cells.around_sample(originals, min_cosine, cell_rows, max_pivots)
+    loads = cells.loads(originals)
     found = materialize(
-        _into_tiles(originals, cells, cell_rows)
+        into_tiles(originals, cells, loads, cell_rows)
         .groupBy("tile")
         .applyInArrow(lambda tile: _join_tile(tile, min_cosine), LINKED_MEMBERS)
+        .union(_core_links(originals, cells, loads))
     )
     degrees = found.groupBy("node").agg(F.sum("n_links").alias("n_links"))
     nodes = degrees.join(connected_components(found.select("node", "root")), "node", "left")
-    linked = (
-        usable.join(originals.withColumnRenamed("vec_id", "node"), "embedding")
-        .join(materialize(nodes), "node", "left")
-        .selectExpr(
-            "vec_id",
-            "n_copies - 1 + coalesce(n_links, 0) AS n_links",
-            "coalesce(root, node) AS component_id",
-        )
+    linked = originals.join(materialize(nodes), F.expr("vec_id = node"), "left").selectExpr(
+        *MEMBERS,
+        "n_copies - 1 + coalesce(n_links, 0) AS n_links",
+        "coalesce(root, vec_id) AS component_id",
     )
+    result = ["vec_id", "n_links", "component_id"]
+    single = linked.where("n_copies = 1").select(*result)
+    copied = usable.join(linked.where("n_copies > 1").drop("vec_id"), "embedding").select(*result)
     unusable = rows.where("embedding IS NULL").selectExpr("vec_id", "0L", "vec_id")
-    return linked.union(unusable).withColumn("kept", F.expr("vec_id = component_id"))
+    return single.union(copied).union(unusable).withColumn("kept", F.expr("vec_id = component_id"))

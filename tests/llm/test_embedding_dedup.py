@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from shelfcast.llm import queries
-from shelfcast.llm.embedding_dedup import Cells, embedding_components
+from shelfcast.llm.embedding_dedup import Cells, embedding_components, into_tiles
 from shelfcast.runtime import small_table
 from tests.llm.corpora import closure, with_clashing_columns
 
@@ -39,10 +39,31 @@ def test_links_and_components_match_all_pairs(spark, dimension, cell_rows):
 
 
 def test_vectors_visit_only_cells_within_reach(spark):
-    vectors = small_table(spark, clustered_rows(6), VECTORS)
+    vectors = small_table(spark, clustered_rows(6), VECTORS).selectExpr("*", "1L AS n_copies")
     cells = Cells.around_sample(vectors, min_cosine=0.95, cell_rows=10, max_pivots=100)
-    n_home, n_near = cells.loads(vectors)
-    assert n_home.sum() == 600 and n_near.sum() < 600 * cells.count / 4
+    loads = cells.loads(vectors)
+    assert loads.n_home.sum() == 600 and loads.n_near.sum() < 600 * len(cells.pivots[6]) / 4
+
+
+def test_a_crowd_of_near_copies_is_counted_without_being_compared(spark):
+    source = np.random.default_rng(1)
+    vectors = source.normal(size=(3000, 64))
+    vectors[100:] = vectors[100] + 0.02 * source.normal(size=(2900, 64))
+    table = small_table(spark, enumerate(vectors.tolist()), VECTORS)
+    members = table.selectExpr("*", "1L AS n_copies")
+    cells = Cells.around_sample(members, min_cosine=0.9, cell_rows=100, max_pivots=100)
+    tiles = into_tiles(members, cells, cells.loads(members), cell_rows=100)
+    assert tiles.where("vec_id >= 100").count() == 0
+    expected = [(n, 0, n, True) if n < 100 else (n, 2899, 100, n == 100) for n in range(3000)]
+    assert sorted(embedding_components(table, cell_rows=100).collect()) == expected
+
+
+def test_links_between_adjoining_cores_and_their_surroundings_count_once(spark):
+    vectors = np.random.default_rng(2).normal(size=(700, 3))
+    vectors[:50] = vectors[50:100]
+    rows = list(enumerate(vectors.tolist()))
+    found = embedding_components(small_table(spark, rows, VECTORS), cell_rows=4, max_pivots=40)
+    assert sorted(found.collect()) == brute_force(rows)
 
 
 def test_odd_vectors_get_defined_results(spark):
