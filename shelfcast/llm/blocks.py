@@ -19,6 +19,7 @@ from shelfcast.llm.text import release_memory
 
 BLOCK_BYTES = 4 * 2**20
 ROW_OVERHEAD_BYTES = 32
+LOT_BITS = 32
 SPANS = "array<struct<start: long, end: long>>"
 
 
@@ -60,15 +61,16 @@ def spans_per_text(starts: np.ndarray, ends: np.ndarray, bounds: np.ndarray) ->
 
 def _in_order(block: pa.Table) -> pa.Table:
     """Sorting makes positions in a block the same in every pass and in every retry of a task."""
-    return block.sort_by([("doc_id", "ascending"), ("text", "ascending")])
+    return block.sort_by([(name, "ascending") for name in ("doc_id", "lot", "text")])
 
 
 @dataclass(frozen=True)
 class Blocks:
-    """Documents as rows (`address`, `doc_id`, `text`, `carried`), in `count` blocks.
+    """Documents as rows (`address`, `doc_id`, `lot`, `text`, `carried`), in `count` blocks.
 
-    A block is chosen by a hash of the id, so that copies and hot sources spread evenly. Within
-    one query, all passes over the blocks read the same shuffle.
+    A block is chosen by `lot`, a hash of the id, so that copies and hot sources spread evenly. Rows
+    without an id draw theirs from the text. Addresses rise with the lot, which gives such rows the
+    same order for any number of blocks. All passes of one query read the same shuffle.
     """
 
     rows: DataFrame
@@ -82,10 +84,11 @@ class Blocks:
         total = documents.select(F.sum(F.octet_length(text) + ROW_OVERHEAD_BYTES)).first()[0] or 0
         cores = documents.sparkSession.sparkContext.defaultParallelism
         count = max(2 * cores, -(-total // block_bytes))
-        lot = F.xxhash64(doc_id, F.when(doc_id.isNull(), text))
+        lot = F.shiftrightunsigned(F.xxhash64(doc_id, F.when(doc_id.isNull(), text)), 64 - LOT_BITS)
         rows = documents.select(
-            F.pmod(lot, F.lit(count)).cast("int").alias("address"),
+            F.shiftright(lot * count, LOT_BITS).cast("int").alias("address"),
             doc_id.alias("doc_id"),
+            lot.alias("lot"),
             text.alias("text"),
             F.struct("doc_id", *carry).alias("carried"),
         )

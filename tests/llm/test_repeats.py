@@ -107,6 +107,13 @@ def test_phrases_match_brute_force(spark, monkeypatch, layout):
     assert collected(result, "n_words") == sorted(expected, key=repr)
 
 
+def test_rows_without_an_id_have_one_order_for_any_number_of_blocks(spark):
+    rows = documents(spark, [(None, f"{chr(n)} a passage that all share") for n in range(48, 120)])
+    results = (remove_repeated_bytes(rows, 20, block_bytes=size) for size in (150, 2**20))
+    first, second = (result.where("length(kept) > 1").collect() for result in results)
+    assert first == second and len(first) == 1
+
+
 def test_whole_characters_leave_valid_text_and_columns_are_carried(spark):
     # The letters on either side share one of their two bytes.
     rows = documents(spark, [(1, "ĩ0123456789é"), (2, "aé0123456789èz")])
