@@ -1,14 +1,18 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage takes a session, the documents that the stage before it kept, and the folder of input
-tables. Its result is written to the shared scratch folder and read back, so a lost executor costs
-at most the work of one stage. All stages but the last return the columns that they were given,
+tables. Its result is written as Parquet and read back, so a lost executor or a stopped run costs at
+most the work of one stage. All stages but the last return the columns that they were given,
 whatever their names, and an empty table passes through all of them.
 """
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfcast.llm.cli import add_folders
 from shelfcast.llm.decontamination import benchmark_matches
 from shelfcast.llm.language_id import fit_language_model, in_known_language
 from shelfcast.llm.minhash_dedup import near_duplicate_classes
@@ -17,6 +21,8 @@ from shelfcast.llm.queries import HELD_OUT, read
 from shelfcast.llm.suffix_dedup import without_repeated_bytes
 from shelfcast.operators.distribution import sized_for_join, spread
 from shelfcast.runtime import materialize
+from shelfcast.session import build_session
+from shelfcast.workspace import Workspace
 
 
 def _without(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
@@ -68,9 +74,28 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's `documents`, and return the packed pieces."""
-    docs = read(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Apply all stages to the folder's `documents`, and return the packed pieces.
+
+    Each stage's result is stored under its name in `output`, by default a new scratch folder. A run
+    goes on after the stages that are finished there, so other documents need another output.
+    """
+    work = Workspace(spark, sf_dir, output)
+    docs, is_finished = read(spark, sf_dir, "documents"), True
+    for name, stage in STAGES:
+        stored = work.table(name, None)
+        is_finished = is_finished and bool(stored.live_versions())
+        docs = stored.read() if is_finished else work.publish(name, stage(spark, docs, sf_dir))
     return docs
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run the pipeline from the command line."""
+    parser = argparse.ArgumentParser(description=run.__doc__)
+    add_folders(parser)
+    arguments = parser.parse_args(argv)
+    run(build_session(), arguments.data, arguments.output)
+
+
+if __name__ == "__main__":
+    main()

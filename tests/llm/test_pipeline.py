@@ -1,5 +1,7 @@
 """The stages in order, on a corpus with one made-up case for each."""
 
+import pytest
+
 import corpus_pipeline
 from shelfcast.runtime import materialize, small_table
 from tests.llm.corpora import SYLLABLES, prose, with_clashing_columns
@@ -48,5 +50,26 @@ def test_each_stage_removes_its_case_and_nothing_else(spark, tmp_path):
     assert {piece.doc_id for piece in corpus_pipeline.run(spark, folder).collect()} == set(expected)
 
 
+def test_a_stopped_run_goes_on_after_its_last_finished_stage(spark, tmp_path, monkeypatch):
+    folder = write_folder(spark, tmp_path, [(n, prose(n, 9), "aa") for n in range(4)])
+    output, calls = str(tmp_path / "out"), []
+
+    def keeping(condition):
+        def stage(spark, docs, sf_dir):
+            calls.append(condition)
+            return docs.where(condition)
+
+        return stage
+
+    first, failing = ("first", keeping("doc_id > 0")), "assert_true(doc_id < 3, 'stop') IS NULL"
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [first, ("second", keeping(failing))])
+    with pytest.raises(Exception, match="stop"):
+        corpus_pipeline.main(["--data", folder, "--output", output])
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [first, ("second", keeping("doc_id < 3"))])
+    kept = corpus_pipeline.run(spark, folder, output).collect()
+    assert sorted(row.doc_id for row in kept) == [1, 2]
+    assert calls == ["doc_id > 0", failing, "doc_id < 3"]
+
+
 def test_an_empty_corpus_gives_no_pieces(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_folder(spark, tmp_path, [])).collect() == []
