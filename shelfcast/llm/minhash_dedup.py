@@ -258,8 +258,8 @@ def near_duplicate_classes(
         remaining = _remaining_tiles(members.join(crowds, "leader", "left_semi"), classes, settings)
         classes = connected_components(classes.union(_verified_links(*remaining, texts, settings)))
 
-    original_ids = originals.select(*identity, F.col("doc_id").alias("original"))
-    copies = identified.join(original_ids, identity)
-    return _with_class(copies, "original", classes).selectExpr(
+    # Copies come in last, so that a large group of them passes only one join, which Spark splits.
+    classed = _with_class(originals.select(*identity, "doc_id"), "doc_id", classes).drop("doc_id")
+    return identified.join(classed, identity).selectExpr(
         "doc_id", "class_id", "doc_id = class_id AS kept"
     )
