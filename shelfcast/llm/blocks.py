@@ -16,10 +16,11 @@ from pyspark.sql.types import StructType
 
 from shelfcast.llm.arrays import as_lists, bounds_of, is_new, runs
 from shelfcast.llm.text import release_memory
+from shelfcast.operators.distribution import sized_for_join
+from shelfcast.runtime import materialize
 
 BLOCK_BYTES = 4 * 2**20
 ROW_OVERHEAD_BYTES = 32
-LOT_BITS = 32
 SPANS = "array<struct<start: long, end: long>>"
 
 
@@ -61,16 +62,27 @@ def spans_per_text(starts: np.ndarray, ends: np.ndarray, bounds: np.ndarray) ->
 
 def _in_order(block: pa.Table) -> pa.Table:
     """Sorting makes positions in a block the same in every pass and in every retry of a task."""
-    return block.sort_by([(name, "ascending") for name in ("doc_id", "lot", "text")])
+    return block.sort_by([("doc_id", "ascending"), ("text", "ascending")])
+
+
+def _in_sorted_blocks(rows: DataFrame, first_address: int, count: int) -> DataFrame:
+    """Cut rows into `count` blocks whose addresses rise with id and text; equal rows may part.
+
+    Row numbers and block bounds are written down, so that a retried task cannot change them.
+    """
+    numbered = materialize(rows.withColumn("number", F.monotonically_increasing_id()))
+    ranged = numbered.repartitionByRange(count, "doc_id", "text", "number")
+    address = (F.spark_partition_id() + first_address).alias("address")
+    return materialize(ranged.select(address, *rows.columns))
 
 
 @dataclass(frozen=True)
 class Blocks:
     """Documents as rows (`address`, `doc_id`, `lot`, `text`, `carried`), in `count` blocks.
 
-    A block is chosen by `lot`, a hash of the id, so that copies and hot sources spread evenly. Rows
-    without an id draw theirs from the text. Addresses rise with the lot, which gives such rows the
-    same order for any number of blocks. All passes of one query read the same shuffle.
+    A block is chosen by a hash of the id, so that copies and hot sources spread evenly. An id whose
+    rows would overfill a block, of which null may be one, gets further blocks that keep their
+    order. Within one query, all passes over the blocks read the same shuffle.
     """
 
     rows: DataFrame
@@ -79,20 +91,26 @@ class Blocks:
     @classmethod
     def of(cls, documents: DataFrame, carry: Sequence[str], block_bytes: int) -> "Blocks":
         """Deal `documents` into blocks of about `block_bytes`, with the columns to `carry`."""
-        text = F.coalesce(F.col("text").cast("string"), F.lit(""))
-        doc_id = F.col("doc_id").cast("long")
-        total = documents.select(F.sum(F.octet_length(text) + ROW_OVERHEAD_BYTES)).first()[0] or 0
-        cores = documents.sparkSession.sparkContext.defaultParallelism
-        count = max(2 * cores, -(-total // block_bytes))
-        lot = F.shiftrightunsigned(F.xxhash64(doc_id, F.when(doc_id.isNull(), text)), 64 - LOT_BITS)
         rows = documents.select(
-            F.shiftright(lot * count, LOT_BITS).cast("int").alias("address"),
-            doc_id.alias("doc_id"),
-            lot.alias("lot"),
-            text.alias("text"),
+            F.col("doc_id").cast("long"),
+            F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"),
             F.struct("doc_id", *carry).alias("carried"),
         )
-        return cls(rows, count)
+        size = F.octet_length("text") + ROW_OVERHEAD_BYTES
+        per_id = rows.groupBy(F.col("doc_id").alias("id")).agg(
+            F.sum(size).alias("size"), (F.sum(size) - F.max(size) > block_bytes).alias("is_crowded")
+        )
+        totals = dict(per_id.groupBy("is_crowded").sum("size").collect())
+        n_hashed, n_sorted = (-(-totals.get(kind, 0) // block_bytes) for kind in (False, True))
+        n_hashed = max(n_hashed, 2 * documents.sparkSession.sparkContext.defaultParallelism)
+        address = F.pmod(F.xxhash64("doc_id"), F.lit(n_hashed)).cast("int")
+        dealt = rows.select(address.alias("address"), "*")
+        if n_sorted:
+            crowded = sized_for_join(materialize(per_id.where("is_crowded").select("id")))
+            is_same = F.expr("doc_id <=> id")
+            split = _in_sorted_blocks(rows.join(crowded, is_same, "left_semi"), n_hashed, n_sorted)
+            dealt = dealt.join(crowded, is_same, "left_anti").union(split)
+        return cls(dealt, n_hashed + n_sorted)
 
     def map(self, work: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
         """Apply `work` to each block, whose rows come in the order of their ids."""

@@ -73,8 +73,8 @@ def remove_repeated_bytes(
     Returns one row per input row: `doc_id`, the columns in `carry`, `n_bytes`, `removed_spans`
     (maximal, half-open byte ranges) and `kept` (the remaining bytes). A null text is empty, and a
     text shorter than `min_bytes` stays whole. Rows that share an id are separate documents in the
-    order of their texts, so the second of two equal rows is a repeat; null ids come last. Other
-    columns are ignored, and a carried one gives way to a result column of its name.
+    order of their texts, so the second of two equal rows is a repeat; null counts as the last id.
+    Other columns are ignored, and a carried one gives way to a result column of its name.
     """
     if min_bytes < 1:
         raise ValueError("min_bytes must be positive")

@@ -10,6 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from shelfcast.llm import phrase_dedup, queries
+from shelfcast.llm.blocks import Blocks
 from shelfcast.llm.phrase_dedup import remove_repeated_phrases
 from shelfcast.llm.suffix_array import COVER, PERIOD, SuffixSorter
 from shelfcast.llm.suffix_dedup import remove_repeated_bytes
@@ -114,6 +115,22 @@ def test_rows_without_an_id_have_one_order_for_any_number_of_blocks(spark):
     assert first == second and len(first) == 1
 
 
+def test_ids_with_very_many_rows_are_split_and_keep_their_order(spark):
+    passage = prose(0, 30)
+    rows = [(7, f"{prose(n, 9, 'bb')} {passage}") for n in range(100)]
+    rows += [(None, prose(1, 40, "cc"))] * 100 + [(n, prose(n, 40)) for n in range(1, 101)]
+    table = documents(spark, rows)
+    blocks = Blocks.of(table, (), block_bytes=4000).rows.groupBy("address").count()
+    assert max(block["count"] for block in blocks.collect()) < 30
+
+    by_bytes = remove_repeated_bytes(table, block_bytes=4000)
+    expected = [(*row[:3], bytes(row[3])) for row in brute_force(rows, as_bytes, 100)]
+    assert collected(by_bytes, "n_bytes") == sorted(expected, key=repr)
+    by_words = remove_repeated_phrases(table, block_bytes=4000)
+    expected = [(*row[:3], " ".join(row[3])) for row in brute_force(rows, as_words, 20)]
+    assert collected(by_words, "n_words") == sorted(expected, key=repr)
+
+
 def test_whole_characters_leave_valid_text_and_columns_are_carried(spark):
     # The letters on either side share one of their two bytes.
     rows = documents(spark, [(1, "ĩ0123456789é"), (2, "aé0123456789èz")])
