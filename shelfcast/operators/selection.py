@@ -10,7 +10,7 @@ from shelfcast.functions.dates import date_block
 from shelfcast.operators.distribution import fits_broadcast, sized_for_join
 from shelfcast.schema import DATE, SERIES
 
-# Most sites that are listed in a filter for the scan.
+# Most sites that are listed in a filter for the scan. More are given as a range.
 MAX_LISTED_SITES = 1000
 
 # A Bloom filter spends 8 bits on a key and holds at most so many, which bounds it at 128 MB.
@@ -40,7 +40,9 @@ class Selection:
         if not listed:
             return cls(series, 0, F.lit(False))
         if len(listed) > MAX_LISTED_SITES:
-            return cls(series, series.count(), F.lit(True))
+            ends = (F.array(F.min(key), F.max(key)) for key in keys)
+            count, sites, items = series.agg(F.count("*"), *ends).first()
+            return cls(series, count, F.col(site).between(*sites) & F.col(item).between(*items))
         sites, counts, firsts, lasts = zip(*listed, strict=True)
         condition = F.col(site).isin(*sites) & F.col(item).between(min(firsts), max(lasts))
         return cls(series, sum(counts), condition)

@@ -150,6 +150,16 @@ def test_one_request_reads_a_small_part_of_a_published_collection(spark, medium_
     assert records(answer.sort("date")) == sorted(expected, key=lambda row: row["date"])
 
 
+def test_very_many_sites_reach_the_scan_as_a_range(spark, small_tables, monkeypatch):
+    monkeypatch.setattr(selection, "MAX_LISTED_SITES", 2)
+    verbose = spark.newSession()
+    verbose.conf.set("spark.sql.maxMetadataStringLength", "1000")
+    wanted = small_table(verbose, [("c", 4), ("b", 2), ("d", 3)], f"{SITE} string, {CODE} bigint")
+    rows = Selection.of(wanted).pick(verbose.read.parquet(f"{small_tables}/daily_features.parquet"))
+    assert f"GreaterThanOrEqual({SITE},b), LessThanOrEqual({SITE},d)" in plan(rows)
+    assert f"GreaterThanOrEqual({CODE},2), LessThanOrEqual({CODE},4)" in plan(rows)
+
+
 def test_requests_for_very_many_sites_get_the_same_answers(spark, awkward_tables, monkeypatch):
     monkeypatch.setattr(selection, "MAX_LISTED_SITES", 2)
     name = "forecast_responses"
