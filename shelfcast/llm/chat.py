@@ -2,15 +2,17 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfcast.operators.distribution import sized_for_join
+from shelfcast.operators.distribution import sized_for_join, sorted_slices
 from shelfcast.runtime import materialize
 
 SYSTEM = "system"
 UNKNOWN_SPEAKER = "unknown"
 PART_KEY = ["conv_id", "first_turn", "shard"]
+# Slice bounds come from a collected sample, which should not hold whole texts.
+SLICE_CHARACTERS = 32
 ZERO_WIDTH_SPACE = "\N{ZERO WIDTH SPACE}"
 NO_SPANS = "CAST(array() AS array<struct<start: long, end: long>>)"
 
@@ -58,17 +60,34 @@ def _loss_spans(segments: str) -> Column:
     return F.aggregate(segments, nothing, step, lambda done: done.spans)
 
 
+def _ranked(messages: DataFrame, keys: list[str]) -> DataFrame:
+    """The distinct messages, each with its `rank` from 0 among those of its `keys`, however many."""
+    distinct = messages.distinct().withColumn("opening", F.substring("text", 1, SLICE_CHARACTERS))
+    sliced = sorted_slices(distinct, [*keys, "turn", "speaker", "opening"])
+    sliced = sliced.withColumn("run", F.struct(*keys, "slice"))
+    so_far = F.sum("count").over(Window.partitionBy(*keys).orderBy("slice"))
+    runs = sliced.groupBy(*keys, "slice", "run").count()
+    offsets = materialize(runs.select("run", (so_far - F.col("count")).alias("offset")))
+    in_run = F.row_number().over(Window.partitionBy("run").orderBy("turn", "speaker", "text"))
+    rank = (F.col("offset") + in_run - 1).alias("rank")
+    return sliced.join(sized_for_join(offsets), "run").select(*messages.columns, rank)
+
+
 def _in_parts(messages: DataFrame, turns_per_part: int) -> DataFrame:
     """Add the columns of `PART_KEY`, so that each part holds a bounded number of messages."""
-    messages = messages.withColumn("stretch", F.expr(f"coalesce(turn, 0) div {turns_per_part}"))
-    sizes = messages.groupBy("conv_id", "stretch").count()
-    sizes = sizes.toDF("crowded_id", "crowded_stretch", "n")
+    first_turn = f"coalesce(turn, 0) div {turns_per_part} * {turns_per_part}"
+    messages = messages.withColumn("first_turn", F.expr(first_turn))
+    sizes = messages.groupBy("conv_id", "first_turn").count()
+    sizes = sizes.toDF("crowded_id", "crowded_turn", "n")
+    # Fewer rows make one run whatever their ranks, so they need none.
     crowded = sized_for_join(materialize(sizes.where(F.col("n") > 2 * turns_per_part)))
-    is_crowded = F.expr("conv_id <=> crowded_id AND stretch = crowded_stretch")
-    return messages.join(crowded, is_crowded, "left").selectExpr(
+    is_crowded = F.expr("conv_id <=> crowded_id AND first_turn = crowded_turn")
+    few = messages.join(crowded, is_crowded, "left_anti").withColumn("rank", F.lit(0))
+    many = _ranked(messages.join(crowded, is_crowded, "left_semi"), ["conv_id", "first_turn"])
+    return few.unionByName(many).selectExpr(
         "conv_id",
-        f"IF(n IS NULL, stretch * {turns_per_part}, coalesce(turn, 0)) AS first_turn",
-        f"coalesce(pmod(xxhash64(speaker, text), n div {turns_per_part}), 0) AS shard",
+        "first_turn",
+        f"rank div {2 * turns_per_part} AS shard",
         "struct(turn, speaker, text) AS message",
     )
 
@@ -83,8 +102,8 @@ def rotate_perspectives(
 
     Messages have `conv_id`, `turn`, `text` and the `speaker` column. Every speaker but `system` is
     a participant. A long conversation comes in parts of `turns_per_part` turns, each rendered for
-    those who speak in it. If a part has over twice as many messages, because they share turns,
-    each of its turns stands alone and is dealt into shards.
+    those who speak in it. If a part has over twice as many distinct messages, because they share
+    turns, it is cut into shards of that many consecutive messages.
 
     Returns `conv_id`, `first_turn`, `shard`, `participant`, `n_messages`, `text` and `loss_spans`:
     the half-open character ranges to train on, which are the participant's own messages with their

@@ -66,6 +66,19 @@ def test_huge_conversations_come_in_bounded_parts_and_lose_nothing(spark):
     assert learned == Counter(row[3] + END for row in rows)
 
 
+def test_copies_of_a_row_leave_the_rendering_unchanged(spark):
+    rows = [(1, n, ["user", "assistant"][n % 2], f"line {n}") for n in range(6)]
+    examples = rendered(spark, rows + [rows[2]] * 2000)
+    assert [example.n_messages for example in examples] == [6, 6]
+    assert sorted(examples) == sorted(rendered(spark, rows))
+
+
+def test_messages_that_share_a_turn_stay_in_order_across_parts(spark):
+    rows = [(None, 7, "ana", f"line {n:03d}") for n in range(95)]
+    runs = sorted(trained_on(example) for example in rendered(spark, rows * 2, turns_per_part=10))
+    assert [text for run in runs for text in run] == [row[3] + END for row in rows]
+
+
 def test_every_stored_message_is_trained_on_once_without_python(spark, small_tables):
     messages = queries.read(spark, small_tables, "conversations").where("role != 'system'")
     examples = queries.chat_examples(spark, small_tables)
