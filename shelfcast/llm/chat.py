@@ -10,7 +10,7 @@ from shelfcast.runtime import materialize
 
 SYSTEM = "system"
 UNKNOWN_SPEAKER = "unknown"
-PART_KEY = ["conv_id", "first_turn", "shard"]
+PART_KEY = ["conv_id", "first_turn"]
 # Slice bounds come from a collected sample, which should not hold whole texts.
 SLICE_CHARACTERS = 32
 ZERO_WIDTH_SPACE = "\N{ZERO WIDTH SPACE}"
@@ -31,7 +31,7 @@ class ChatTemplate:
         return text
 
     def as_seen_by(self, participant: Column, message: Column) -> Column:
-        """A message's `header` and `body`, and whether it `is_own`: said by the participant."""
+        """A message's `header`, `body`, `is_context`, and `is_own`: said by the participant."""
         is_own = F.coalesce(message.speaker == participant, F.lit(False))
         name = F.regexp_replace(F.coalesce(message.speaker, F.lit(UNKNOWN_SPEAKER)), r"\s", "_")
         role = (
@@ -42,54 +42,80 @@ class ChatTemplate:
         return F.struct(
             F.concat(F.lit(self.opening), role, F.lit("\n")).alias("header"),
             F.concat(self.defused(message.text), F.lit(self.closing + "\n")).alias("body"),
+            message.is_context.alias("is_context"),
             is_own.alias("is_own"),
         )
 
 
 def _loss_spans(segments: str) -> Column:
-    """The character ranges of the own messages' bodies, without their final line break."""
+    """The character ranges of the own bodies after the context, without their final line break."""
 
     def step(so_far: Column, segment: Column) -> Column:
         start = so_far.n_characters + F.length(segment.header)
         end = start + F.length(segment.body)
         span = F.array(F.struct(start.alias("start"), (end - 1).alias("end")))
-        spans = F.when(segment.is_own, F.concat(so_far.spans, span)).otherwise(so_far.spans)
+        is_trained = segment.is_own & ~segment.is_context
+        spans = F.when(is_trained, F.concat(so_far.spans, span)).otherwise(so_far.spans)
         return F.struct(end.alias("n_characters"), spans.alias("spans"))
 
     nothing = F.expr(f"named_struct('n_characters', 0L, 'spans', {NO_SPANS})")
     return F.aggregate(segments, nothing, step, lambda done: done.spans)
 
 
-def _ranked(messages: DataFrame, keys: list[str]) -> DataFrame:
-    """The distinct messages, each with its `rank` from 0 among those of its `keys`, however many."""
+def _ranked(messages: DataFrame) -> DataFrame:
+    """The distinct messages, each with its `rank` from 0 in a conversation of any length."""
     distinct = messages.distinct().withColumn("opening", F.substring("text", 1, SLICE_CHARACTERS))
-    sliced = sorted_slices(distinct, [*keys, "turn", "speaker", "opening"])
-    sliced = sliced.withColumn("run", F.struct(*keys, "slice"))
-    so_far = F.sum("count").over(Window.partitionBy(*keys).orderBy("slice"))
-    runs = sliced.groupBy(*keys, "slice", "run").count()
+    sliced = sorted_slices(distinct, ["conv_id", "turn", "speaker", "opening"])
+    sliced = sliced.withColumn("run", F.struct("conv_id", "slice"))
+    so_far = F.sum("count").over(Window.partitionBy("run.conv_id").orderBy("run.slice"))
+    runs = sliced.groupBy("run").count()
     offsets = materialize(runs.select("run", (so_far - F.col("count")).alias("offset")))
     in_run = F.row_number().over(Window.partitionBy("run").orderBy("turn", "speaker", "text"))
     rank = (F.col("offset") + in_run - 1).alias("rank")
     return sliced.join(sized_for_join(offsets), "run").select(*messages.columns, rank)
 
 
+def _whole(messages: DataFrame) -> DataFrame:
+    """The `messages` of each conversation as a single part, once per `participant`."""
+    speakers = F.array_remove(F.array_compact(F.array_distinct("messages.speaker")), SYSTEM)
+    message = F.expr("struct(turn, speaker, text, false AS is_context)")
+    return (
+        messages.withColumn("first_turn", F.lit(0).cast("long"))
+        .groupBy(*PART_KEY)
+        .agg(F.sort_array(F.collect_set(message)).alias("messages"))
+        .withColumn("participant", F.explode_outer(speakers))
+    )
+
+
 def _in_parts(messages: DataFrame, turns_per_part: int) -> DataFrame:
-    """Add the columns of `PART_KEY`, so that each part holds a bounded number of messages."""
-    first_turn = f"coalesce(turn, 0) div {turns_per_part} * {turns_per_part}"
-    messages = messages.withColumn("first_turn", F.expr(first_turn))
-    sizes = messages.groupBy("conv_id", "first_turn").count()
-    sizes = sizes.toDF("crowded_id", "crowded_turn", "n")
-    # Fewer rows make one run whatever their ranks, so they need none.
-    crowded = sized_for_join(materialize(sizes.where(F.col("n") > 2 * turns_per_part)))
-    is_crowded = F.expr("conv_id <=> crowded_id AND first_turn = crowded_turn")
-    few = messages.join(crowded, is_crowded, "left_anti").withColumn("rank", F.lit(0))
-    many = _ranked(messages.join(crowded, is_crowded, "left_semi"), ["conv_id", "first_turn"])
-    return few.unionByName(many).selectExpr(
-        "conv_id",
-        "first_turn",
-        f"rank div {2 * turns_per_part} AS shard",
-        "struct(turn, speaker, text) AS message",
+    """The `messages` of each part and its context, once per `participant` of the conversation."""
+    ranked = _ranked(messages).withColumn("part", F.expr(f"rank div {turns_per_part}"))
+    conversations = ranked.groupBy(F.col("conv_id").alias("whole_id")).agg(
+        F.max("part").alias("last_part"),
+        F.array_remove(F.collect_set("speaker"), SYSTEM).alias("participants"),
     )
+    conversations = materialize(conversations)
+    is_same = F.expr("conv_id <=> whole_id")
+    shown_until = f"IF(speaker <=> '{SYSTEM}', last_part, least(part + 1, last_part))"
+    message = F.expr("struct(turn, speaker, text, shown_in > part AS is_context)")
+    return (
+        ranked.join(sized_for_join(conversations.drop("participants")), is_same)
+        .withColumn("shown_in", F.expr(f"explode(sequence(part, {shown_until}))"))
+        .withColumn("first_turn", F.col("shown_in") * turns_per_part)
+        .groupBy(*PART_KEY)
+        .agg(F.sort_array(F.collect_list(message)).alias("messages"))
+        .join(conversations, is_same)
+        .select(*PART_KEY, "messages", F.explode_outer("participants").alias("participant"))
+    )
+
+
+def _views(messages: DataFrame, turns_per_part: int) -> DataFrame:
+    """Every part for every participant. Rows too few for a second part are spared the ranking."""
+    sizes = messages.groupBy(F.col("conv_id").alias("long_id")).count()
+    long_ids = sized_for_join(materialize(sizes.where(F.col("count") > turns_per_part)))
+    is_long = F.expr("conv_id <=> long_id")
+    parts = _in_parts(messages.join(long_ids, is_long, "left_semi"), turns_per_part)
+    return _whole(messages.join(long_ids, is_long, "left_anti")).unionByName(parts)
 
 
 def rotate_perspectives(
@@ -101,16 +127,21 @@ def rotate_perspectives(
     """Render each conversation once per participant, as the assistant among named users.
 
     Messages have `conv_id`, `turn`, `text` and the `speaker` column. Every speaker but `system` is
-    a participant. A long conversation comes in parts of `turns_per_part` turns, each rendered for
-    those who speak in it. If a part has over twice as many distinct messages, because they share
-    turns, it is cut into shards of that many consecutive messages.
-
-    Returns `conv_id`, `first_turn`, `shard`, `participant`, `n_messages`, `text` and `loss_spans`:
-    the half-open character ranges to train on, which are the participant's own messages with their
-    closing marker. Messages are ordered by turn (null first), then speaker and text, and repeated
-    rows appear once. A null text is empty, a null speaker is the user `unknown` and never the
-    assistant, and null ids form one conversation. A part without participants is rendered once,
-    with a null `participant` and no spans. Other columns are ignored.
+    a participant. A long conversation comes in parts of `turns_per_part` consecutive messages,
+    however its turns are numbered, and every participant gets every part, even one in which they
+    are silent. A later part first repeats, as context that is not trained on, all earlier system
+    messages and the part before it.
+
+    Returns `conv_id`, `first_turn` (how many messages the earlier parts hold), `participant`,
+    `n_messages` (with the context), `text`, `context_length` and `loss_spans`: the half-open
+    character ranges to train on, which are the participant's own messages with their closing
+    marker. A participant's texts, each without its first `context_length` characters, join into
+    their view of the whole conversation.
+
+    Messages are ordered by turn (null first), then speaker and text, and repeated rows appear once.
+    A null text is empty, a null speaker is the user `unknown` and never the assistant, and null ids
+    form one conversation. A conversation without participants is rendered once, with a null
+    `participant` and no spans. Other columns are ignored.
     """
     messages = conversations.select(
         "conv_id",
@@ -118,20 +149,18 @@ def rotate_perspectives(
         F.col(speaker).cast("string").alias("speaker"),
         F.coalesce("text", F.lit("")).alias("text"),
     )
-    speakers = F.array_remove(F.array_compact(F.array_distinct("messages.speaker")), SYSTEM)
     participant = F.col("participant")
     seen = F.transform("messages", lambda message: template.as_seen_by(participant, message))
+    add_context = "(n, s) -> n + IF(s.is_context, length(s.header) + length(s.body), 0)"
     return (
-        _in_parts(messages, turns_per_part)
-        .groupBy(*PART_KEY)
-        .agg(F.sort_array(F.collect_set("message")).alias("messages"))
-        .withColumn("participant", F.explode_outer(speakers))
+        _views(messages, turns_per_part)
         .withColumn("segments", seen)
         .select(
             *PART_KEY,
             "participant",
             F.size("segments").alias("n_messages"),
             F.expr("array_join(transform(segments, s -> s.header || s.body), '') AS text"),
+            F.expr(f"aggregate(segments, 0L, {add_context}) AS context_length"),
             _loss_spans("segments").alias("loss_spans"),
         )
     )

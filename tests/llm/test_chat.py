@@ -1,6 +1,6 @@
 """Rendered dialogues against hand-written ones. All chat turns here are made up."""
 
-from collections import Counter
+from collections import Counter, defaultdict
 
 from shelfcast.llm import queries
 from shelfcast.llm.chat import rotate_perspectives
@@ -79,6 +79,36 @@ def test_messages_that_share_a_turn_stay_in_order_across_parts(spark):
     assert [text for run in runs for text in run] == [row[3] + END for row in rows]
 
 
+def test_sparse_turn_numbers_do_not_split_a_dialogue(spark):
+    rows = [(1, 1000 * n, ["user", "assistant"][n % 2], f"line {n}") for n in range(3)]
+    assert [example.n_messages for example in rendered(spark, rows)] == [3, 3]
+
+
+def test_the_parts_join_into_every_participants_whole_view(spark):
+    speakers = ["system", *["ana", "bo", None] * 8, "late"]
+    rows = [(conv, n, who, f"🍵 {n}") for conv in (1, None) for n, who in enumerate(speakers)]
+    rows += [(2, n, None, f"line {n}") for n in range(12)]
+    joined = defaultdict(str)
+    for part in sorted(rendered(spark, rows, turns_per_part=5), key=lambda part: part.first_turn):
+        joined[part.conv_id, part.participant] += part.text[part.context_length :]
+    assert joined == {(e.conv_id, e.participant): e.text for e in rendered(spark, rows)}
+
+
+def test_later_parts_repeat_system_messages_and_the_part_before_untrained(spark):
+    speakers = ["system", "ana", "system", "bo", "bo", "ana", "bo"]
+    rows = [(1, n, who, f"line {n}") for n, who in enumerate(speakers)]
+    examples = rendered(spark, rows, turns_per_part=2)
+    (last,) = (e for e in examples if (e.first_turn, e.participant) == (6, "bo"))
+    assert last.text == (
+        "<|im_start|>system\nline 0<|im_end|>\n"
+        "<|im_start|>system\nline 2<|im_end|>\n"
+        "<|im_start|>assistant\nline 4<|im_end|>\n"
+        "<|im_start|>user name=ana\nline 5<|im_end|>\n"
+        "<|im_start|>assistant\nline 6<|im_end|>\n"
+    )
+    assert trained_on(last) == [f"line 6{END}"]
+
+
 def test_every_stored_message_is_trained_on_once_without_python(spark, small_tables):
     messages = queries.read(spark, small_tables, "conversations").where("role != 'system'")
     examples = queries.chat_examples(spark, small_tables)
