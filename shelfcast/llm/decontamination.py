@@ -3,7 +3,8 @@
 Texts are sequences of word shingles, weighted by their rarity among the benchmark's items. A
 window's fingerprint is the SimHash (Charikar, 2002) of its shingles, in which those that no item
 holds have no vote. Fingerprints near an item's are found by multi-index hashing (Norouzi et al.,
-2012), and these candidates are verified by their exact weighted Jaccard similarity.
+2012), and these candidates are verified by their exact weighted Jaccard similarity. A window that
+the end of its text cuts short may lie further from the item, so it is looked up by shingle instead.
 """
 
 import math
@@ -40,6 +41,10 @@ class Matching:
         """The width of a block; the last may be narrower."""
         return math.ceil(BITS / self.n_blocks)
 
+    def is_enough(self, part: str, whole: str | int) -> str:
+        """SQL for whether `part` is at least the share `min_similarity` of `whole`."""
+        return f"{part} >= {self.min_similarity} * {whole} - {SLACK}"
+
     def flips(self) -> list[int]:
         """Every way in which the closest block of a fingerprint within the radius may differ."""
         counts = range(self.radius // self.n_blocks + 1)
@@ -55,7 +60,10 @@ class Matching:
 
 
 def _shingles(texts: DataFrame, width: int) -> DataFrame:
-    """Replace `text` by a row per `position`, with the hash of the `shingle` starting there."""
+    """Replace `text` by a row per `position`, with the hash of the `shingle` starting there.
+
+    `n_left` counts the shingles from that one to the end of the text.
+    """
     others = [name for name in texts.columns if name != "text"]
     words = F.array_remove(F.split(F.lower("text"), WORD_SEPARATOR), "")
     members = ", ".join(f"words[position + {n}]" for n in range(width))
@@ -64,7 +72,8 @@ def _shingles(texts: DataFrame, width: int) -> DataFrame:
     return (
         texts.select(*others, words.alias("words"))
         .selectExpr("*", f"explode({positions}) AS position")
-        .selectExpr(*others, "position", f"xxhash64({members}) AS shingle")
+        .withColumn("n_left", F.size("words") - (width - 1) - F.col("position"))
+        .selectExpr(*others, "position", "n_left", f"xxhash64({members}) AS shingle")
     )
 
 
@@ -82,12 +91,15 @@ def _fingerprint(tallies: str) -> str:
 
 @dataclass(frozen=True)
 class _Benchmark:
-    """The weights of the benchmark's shingles, and its items with their fingerprints."""
+    """The weights of the benchmark's shingles, and its items with their fingerprints.
+
+    `lightest` has, for each size of an item, the least weight of the items of that size.
+    """
 
     weights: DataFrame
     items: DataFrame
     n_items: int
-    sizes: list[int]
+    lightest: dict[int, int]
 
     @property
     def rarest_weight(self) -> int:
@@ -117,7 +129,9 @@ class _Benchmark:
             )
             .selectExpr("* EXCEPT (tallies)", _fingerprint("tallies"))
         )
-        return cls(weights, materialize(items), n_items, sorted(histogram))
+        items = materialize(items)
+        lightest = dict(sorted(items.groupBy("size").min("item_weight").collect()))
+        return cls(weights, items, n_items, lightest)
 
 
 def _stretches(documents: DataFrame, benchmark: _Benchmark, matching: Matching) -> DataFrame:
@@ -125,43 +139,60 @@ def _stretches(documents: DataFrame, benchmark: _Benchmark, matching: Matching)
 
     A window that does not start with a weighted shingle loses nothing by moving on to the next.
     One with too few of them cannot reach the similarity, so the rest of the text stays at the scan.
+    `n_left` is how many positions of the text exist within the reach.
     """
     texts = documents.selectExpr("doc_id", "xxhash64(text) AS digest", "text")
     shingles = _shingles(spread(texts, "doc_id"), matching.shingle_words)
     weighted = shingles.join(benchmark.weights, "shingle").distinct()
-    reach = Window.partitionBy("doc_id", "digest").orderBy("position")
-    reach = reach.rangeBetween(0, max(benchmark.sizes, default=1) - 1)
+    shortest, longest = min(benchmark.lightest, default=1), max(benchmark.lightest, default=1)
+    reach = Window.partitionBy("doc_id", "digest").orderBy("position").rangeBetween(0, longest - 1)
     ahead = F.collect_list(F.struct("position", "shingle", "weight"))
     relative = "transform(ahead, s -> struct(s.position - position AS offset, s.shingle, s.weight))"
+    known_weight = "aggregate(ahead, 0L, (total, s) -> total + s.weight)"
     return (
         weighted.withColumn("ahead", ahead.over(reach))
-        .where(F.size("ahead") >= matching.min_similarity * min(benchmark.sizes, default=0) - SLACK)
-        .selectExpr("doc_id", "position", f"{relative} AS ahead")
-        .withColumn("stretch", F.xxhash64("ahead"))
+        .where(matching.is_enough("size(ahead)", f"least(n_left, {shortest})"))
+        .where(matching.is_enough(known_weight, min(benchmark.lightest.values(), default=0)))
+        .withColumn("n_left", F.least("n_left", F.lit(longest)))
+        .selectExpr("doc_id", "position", "n_left", f"{relative} AS ahead")
+        .withColumn("stretch", F.xxhash64("ahead", "n_left"))
     )
 
 
-def _windows(entries: DataFrame, sizes: list[int], matching: Matching) -> DataFrame:
+def _windows(entries: DataFrame, lightest: dict[int, int], matching: Matching) -> DataFrame:
     """The fingerprint of each stretch's first `size` shingles, for every size that an item has.
 
-    Running tallies along the stretch serve all sizes in one pass.
+    Running tallies along the stretch serve all sizes in one pass. A window's `length` is less than
+    its `size` where the text ends first.
     """
     order = "PARTITION BY stretch ORDER BY offset"
     so_far = f"OVER ({order} ROWS UNBOUNDED PRECEDING)"
-    ending_here = f"""filter(CAST(array({", ".join(map(str, sizes))}) AS array<long>),
-        size -> size > offset AND size <= coalesce(next_offset, size)
-            AND n_weighted >= {matching.min_similarity} * size - {SLACK})"""
+    kinds = ", ".join(f"struct({size}L, {weight}L)" for size, weight in lightest.items())
+    ending_here = f"""filter(CAST(array({kinds}) AS array<struct<size: long, weight: long>>),
+        kind -> kind.size > offset AND kind.size <= coalesce(next_offset, kind.size)
+            AND {matching.is_enough("n_weighted", "least(kind.size, n_left)")}
+            AND {matching.is_enough("known_weight", "kind.weight")})"""
     return (
         entries.selectExpr(
             "stretch",
             "offset",
+            "n_left",
             f"lead(offset) OVER ({order}) AS next_offset",
+            f"first(shingle) {so_far} AS first_shingle",
             f"count(*) {so_far} AS n_weighted",
             f"sum(weight) {so_far} AS known_weight",
             f"{_tallies(so_far)} AS tallies",
         )
-        .selectExpr("*", f"explode({ending_here}) AS size")
-        .selectExpr("stretch", "size", "n_weighted", "known_weight", _fingerprint("tallies"))
+        .selectExpr("*", f"explode({ending_here}.size) AS size")
+        .selectExpr(
+            "stretch",
+            "size",
+            "least(size, n_left) AS length",
+            "first_shingle",
+            "n_weighted",
+            "known_weight",
+            _fingerprint("tallies"),
+        )
     )
 
 
@@ -185,14 +216,24 @@ def within_radius(
     )
 
 
+def _cut_short(windows: DataFrame, items: DataFrame) -> DataFrame:
+    """Pair windows shorter than their `size` with every such `item` that holds their first shingle.
+
+    Any other item is more similar to the window that starts one shingle later, so none is missed.
+    """
+    holders = items.selectExpr("item", "size", "explode(members.shingle) AS first_shingle")
+    short = windows.where("length < size")
+    return short.join(holders, ["size", "first_shingle"]).select(*windows.columns, "item")
+
+
 def _similarities(candidates: DataFrame, entries: DataFrame, benchmark: _Benchmark) -> DataFrame:
     """The exact weighted Jaccard similarity of each candidate pair of a window and an item."""
-    pair = ["stretch", "item", "size", "window_weight"]
-    foreign = (F.col("size") - F.col("n_weighted")) * benchmark.rarest_weight
+    pair = ["stretch", "item", "length", "window_weight"]
+    foreign = (F.col("length") - F.col("n_weighted")) * benchmark.rarest_weight
     in_window = (
         candidates.withColumn("window_weight", F.col("known_weight") + foreign)
         .join(entries, "stretch")
-        .where("offset < size")
+        .where("offset < length")
         .groupBy(*pair, "shingle")
         .agg(F.sum("weight").alias("held"))
     )
@@ -202,7 +243,7 @@ def _similarities(candidates: DataFrame, entries: DataFrame, benchmark: _Benchma
         .groupBy(*pair, "item_id", "item_weight")
         .agg(F.sum(F.least("held", "weight")).alias("common"))
         .withColumn("similarity", F.expr("common / (window_weight + item_weight - common)"))
-        .select("stretch", "item_id", "size", "similarity")
+        .select("stretch", "item_id", "length", "similarity")
     )
 
 
@@ -214,6 +255,7 @@ def benchmark_matches(
     Words are lower-cased runs of letters and digits. Every position of every text is tried, at
     every size that an item has; equal stretches are fingerprinted once, however many documents
     hold them. A verbatim item is always found, and nothing below `min_similarity` is reported.
+    A window stops at the end of its text, so a text may match an item that is longer.
 
     Returns one row per `doc_id` and `item_id`: the best `similarity`, and the `first_word` and
     `n_words` of the earliest window that has it. Texts and items that are null or shorter than a
@@ -222,22 +264,24 @@ def benchmark_matches(
     """
     indexed = _Benchmark.of(benchmark, matching)
     stretches = materialize(_stretches(documents, indexed, matching))
-    entries = stretches.select("stretch", "ahead").distinct().selectExpr("stretch", "inline(ahead)")
-    entries = materialize(entries.toDF("stretch", "offset", "shingle", "weight"))
-    windows = _windows(entries, indexed.sizes, matching)
-    candidates = within_radius(windows, indexed.items, indexed.n_items, matching)
+    entries = stretches.select("stretch", "n_left", "ahead").distinct()
+    entries = entries.selectExpr("stretch", "n_left", "inline(ahead)")
+    entries = materialize(entries.toDF("stretch", "n_left", "offset", "shingle", "weight"))
+    windows = materialize(_windows(entries, indexed.lightest, matching))
+    near = within_radius(windows.where("length = size"), indexed.items, indexed.n_items, matching)
+    candidates = near.unionByName(_cut_short(windows, indexed.items))
     similar = _similarities(candidates, entries, indexed)
     verified = materialize(similar.where(F.col("similarity") >= matching.min_similarity))
     return (
         stretches.join(verified, "stretch")
         .groupBy("doc_id", "item_id")
-        .agg(F.expr("max(struct(similarity, -position AS earliness, size)) AS best"))
+        .agg(F.expr("max(struct(similarity, -position AS earliness, length)) AS best"))
         .selectExpr(
             "doc_id",
             "item_id",
             "best.similarity",
             "bigint(-best.earliness) AS first_word",
-            f"best.size + {matching.shingle_words - 1} AS n_words",
+            f"best.length + {matching.shingle_words - 1} AS n_words",
         )
     )
 

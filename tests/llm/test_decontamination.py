@@ -39,9 +39,8 @@ def brute_force(rows, items):
         for item_id, item in counts.items():
             if item.keys().isdisjoint(sequence):
                 continue
-            padded = sequence + [None] * item.total()
             for start in range(len(sequence)):
-                window = Counter(padded[start : start + item.total()])
+                window = Counter(sequence[start : start + item.total()])
                 common = weight(window & item)
                 if common and (similarity := common / weight(window | item)) >= 0.8:
                     best[doc_id, item_id] = max(similarity, best.get((doc_id, item_id), 0))
@@ -80,6 +79,21 @@ def test_matches_are_those_of_a_full_scan(spark, monkeypatch, broadcast_limit):
     assert {row.doc_id for row in flags if not row.contaminated} == {22, 25, 27, 28}
 
 
+def test_positions_past_the_end_of_a_document_do_not_count(spark):
+    instruction = prose(99, 24, "bb")
+    items = [(n, prose(n, 59, "cc")) for n in range(60)]
+    items += [(n, f"{instruction} {prose(n, 30)}") for n in range(60, 130)]
+    rows = [(n, " ".join(text.split()[:48])) for n, text in items[:60]]
+    rows += [(200, " ".join(items[0][1].split()[:50])), (201, " ".join(items[0][1].split()[:47]))]
+    # The second has under 0.8 of its item's shingles, but over 0.8 of their weight.
+    rows += [(202, f"{rows[60][1]} {prose(200, 30)}"), (203, " ".join(items[60][1].split()[20:]))]
+    matches = benchmark_matches(documents(spark, rows), small_table(spark, items, ITEMS))
+    found = {(row.doc_id, row.item_id): row for row in matches.collect()}
+    assert {doc_id for doc_id, _ in found} == {*range(60), 200, 203}
+    assert found[200, 0][2:] == (46 / 55, 0, 50)
+    assert {pair: row.similarity for pair, row in found.items()} == brute_force(rows, items)
+
+
 @pytest.mark.parametrize("matching", [Matching(), Matching(radius=3, n_blocks=4)])
 def test_the_index_finds_exactly_the_fingerprints_within_the_radius(spark, matching):
     source = random.Random(0)
