@@ -208,15 +208,17 @@ def fit_language_model(
 ) -> LanguageModel:
     """Learn piece probabilities from the `text` of rows whose `lang` is not null.
 
-    A language with more rows than `documents_per_language` is fitted on about that many whole,
-    distinct texts, chosen by their hashes. The vocabulary is a SentencePiece model, left as it is.
+    A language with more distinct texts than `documents_per_language` is fitted on about that many
+    whole ones, chosen by their hashes. Copies count only towards the priors. The vocabulary is a
+    SentencePiece model, left as it is.
     """
     trie = PieceTrie.from_file(vocabulary_path or vocabulary_file(VOCABULARY_FILE))
     rows = labelled.select(F.col("lang").cast("string"), readable("text").alias("text")).dropna()
-    sizes = sorted(rows.groupBy("lang").count().take(MAX_LANGUAGES + 1))
+    counts = rows.groupBy("lang").agg(F.count("*"), F.count_distinct(F.xxhash64("text")))
+    sizes = sorted(counts.take(MAX_LANGUAGES + 1))
     if len(sizes) > MAX_LANGUAGES:
         raise ValueError(f"The lang column holds more than {MAX_LANGUAGES} different values")
-    shares = [(lang, row, documents_per_language / n) for row, (lang, n) in enumerate(sizes)]
+    shares = [(lang, row, documents_per_language / n) for row, (lang, _, n) in enumerate(sizes)]
     languages = small_table(rows.sparkSession, shares, "lang string, language int, share double")
     sample = (
         rows.join(F.broadcast(languages), "lang")
@@ -231,8 +233,8 @@ def fit_language_model(
     probabilities = np.full((len(sizes), trie.n_pieces), 1 / trie.n_pieces)
     for _ in range(iterations):
         probabilities = _reestimated(word_counts, trie, probabilities)
-    n_documents = np.array([n for _, n in sizes])
-    names = [lang for lang, _ in sizes]
+    n_documents = np.array([n for _, n, _ in sizes])
+    names = [lang for lang, _, _ in sizes]
     return LanguageModel(trie, names, probabilities, n_documents / max(1, n_documents.sum()))
 
 

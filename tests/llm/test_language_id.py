@@ -62,6 +62,17 @@ def test_odd_texts_get_defined_predictions(spark):
     assert with_language(documents(spark, [(0, "文字")]), model).first().lang_pred in SYLLABLES
 
 
+@pytest.mark.parametrize("sample_size", [10, 20])
+def test_copies_change_the_priors_but_not_the_sample(spark, sample_size):
+    texts = [(prose(n, 40, language), language) for language in ("aa", "bb") for n in range(20)]
+    plain, copied = (
+        fit_language_model(small_table(spark, rows, LABELLED), documents_per_language=sample_size)
+        for rows in (texts, texts + [texts[0]] * 1960)
+    )
+    np.testing.assert_allclose(copied.probabilities, plain.probabilities)
+    assert copied.priors == pytest.approx([0.99, 0.01])
+
+
 def test_without_labels_every_text_is_undetermined(spark):
     model = fit_language_model(small_table(spark, [], LABELLED))
     assert with_language(documents(spark, [(None, "words")]), model).first()[2:] == ("und", 0)
