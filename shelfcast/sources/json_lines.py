@@ -23,9 +23,10 @@ CONVERSIONS = {
     "int": f"try_cast({WITHOUT_POINT_ZERO} AS int)",
     "bigint": f"try_cast({WITHOUT_POINT_ZERO} AS long)",
     "date": f"""CASE WHEN contains({{0}}, 'T') OR try_cast({{0}} AS long) IS NOT NULL
-        THEN date_from_unix_date(try_cast(floor(coalesce(
-            try_cast({{0}} AS long),
-            unix_millis(try_cast({{0}} || IF({{0}} RLIKE 'T.*[Z+-]', '', 'Z') AS timestamp))
+        THEN date_from_unix_date(try_cast(floor(IF(
+            contains({{0}}, 'T'),
+            unix_millis(try_cast({{0}} || IF({{0}} RLIKE 'T.*[Z+-]', '', 'Z') AS timestamp)),
+            try_cast({{0}} AS long)
         ) / {MILLISECONDS_PER_DAY}) AS int))
         ELSE try_cast({{0}} AS date) END""",
 }
@@ -46,15 +47,19 @@ def as_written(declared: StructType) -> StructType:
 
 def unwrapped(rows: DataFrame, declared: StructType) -> DataFrame:
     """Convert rows read `as_written` to the declared types. A value of another type is an error."""
-    texts, values = {}, {}
+    values = {}
     for field in filter(_may_be_wrapped, declared):
         name, kind = field.name, field.dataType.simpleString()
-        inner = f"nullif(regexp_extract({name}, r'{WRAPPED}', 1), '')"
-        texts[f"{name}_text"] = F.expr(f"IF(startswith({name}, '{{'), {inner}, {name})")
-        value = F.expr(CONVERSIONS.get(kind, "{0}").format(f"{name}_text"))
+        inner = f"regexp_extract({name}, r'{WRAPPED}', 1)"
+        if kind not in CONVERSIONS:
+            inner = f"nullif({inner}, '')"
+        text = f"IF(startswith({name}, '{{'), {inner}, {name})"
+        # Without the lambda, all members would form one method too large for the JVM to compile.
+        conversion = f"text -> {CONVERSIONS.get(kind, '{0}').format('text')}"
+        value = F.expr(f"transform(array({text}), {conversion})[0]")
         complaint = F.raise_error(F.concat(F.lit(f"{name} is no {kind}: "), F.col(name)))
         values[name] = F.when(F.isnotnull(name), F.coalesce(value, complaint))
-    return rows.withColumns(texts).withColumns(values).select(*declared.names)
+    return rows.withColumns(values).select(*declared.names)
 
 
 def absent_members(spark: SparkSession, location: str, names: Sequence[str]) -> list[str]:
