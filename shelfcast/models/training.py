@@ -1,4 +1,4 @@
-"""Fitting gradient-boosted trees with MLlib, and converting them to the stored form."""
+"""Fitting gradient-boosted trees, and converting those fitted by MLlib to the stored form."""
 
 from collections import defaultdict
 from collections.abc import Sequence
@@ -8,17 +8,18 @@ from math import ceil
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.functions import array_to_vector
+from pyspark import StorageLevel
 from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.frequency import Frequency
-from shelfcast.models.arrays import as_lists, by_row
+from shelfcast.models.arrays import by_row
+from shelfcast.models.boosting import BinnedExamples, bin_type, next_tree
 from shelfcast.models.ensemble import ModelInput, Node, Tree, TreeEnsemble, model_inputs
 from shelfcast.models.scoring import one_step_prediction
 from shelfcast.operators.lags import feature_vector
-from shelfcast.runtime import map_together, scratch_folder
+from shelfcast.runtime import cached, map_together, scratch_folder
 from shelfcast.schema import SALES
 
 # The fit's tasks follow from the number of examples, never from the size of the cluster.
@@ -46,7 +47,7 @@ class Boosting:
     min_leaf_examples: int = 25
 
     def regressor(self) -> GBTRegressor:
-        """The MLlib estimator, for inputs that are bin numbers."""
+        """The MLlib estimator that grows the same trees, for inputs that are bin numbers."""
         return GBTRegressor(
             labelCol=SALES,
             lossType="squared",
@@ -75,8 +76,8 @@ def _bin_edges(values: np.ndarray, max_bins: int) -> np.ndarray:
 
 def _binned(
     examples: DataFrame, n_examples: int, settings: Boosting
-) -> tuple[DataFrame, list[np.ndarray]]:
-    """MLlib's input, with bin numbers as features, and the bin edges of each feature.
+) -> tuple[BinnedExamples, list[np.ndarray]]:
+    """The examples with bin numbers as inputs, and the bin edges of each input.
 
     Bins, tasks and order all depend on the examples' values alone, so fits are reproducible.
     """
@@ -85,22 +86,21 @@ def _binned(
     sample = points.where(is_sampled).select("inputs").toArrow()["inputs"].combine_chunks()
     edges = [_bin_edges(values, settings.max_bins) for values in by_row(sample)]
 
-    @F.arrow_udf("array<smallint>")
+    @F.arrow_udf("binary")
     def bin_numbers(vectors: pa.Array) -> pa.Array:
-        numbers = list(map(np.searchsorted, edges, by_row(vectors)))
-        return as_lists(np.array(numbers, np.int16), like=vectors)
-
-    laid_out = (
-        points.withColumn("inputs", bin_numbers("inputs"))
-        .repartition(max(MIN_TASKS, ceil(n_examples / MAX_TASK_EXAMPLES)), "lot")
-        .sortWithinPartitions("lot")
-        .select(array_to_vector(F.col("inputs")).alias("features"), SALES)
-    )
-    return laid_out, edges
+        found = list(map(np.searchsorted, edges, by_row(vectors)))
+        numbers = np.array(found, bin_type(settings.max_bins)).T
+        buffers = [None, pa.py_buffer(numbers.tobytes())]
+        rows = pa.Array.from_buffers(pa.binary(numbers[0].nbytes), len(numbers), buffers)
+        return rows.cast(pa.binary())
+
+    binned = points.select(bin_numbers("inputs").alias("bins"), SALES, "lot")
+    n_tasks = max(MIN_TASKS, ceil(n_examples / MAX_TASK_EXAMPLES))
+    return BinnedExamples.of(binned, n_tasks, settings.max_bins), edges
 
 
 def _on_raw_inputs(model: TreeEnsemble, edges: Sequence[np.ndarray]) -> TreeEnsemble:
-    """Turn each threshold between two bin numbers into the edge of the lower bin."""
+    """Turn each threshold, the number of the last bin that goes left, into that bin's edge."""
     edges_of = dict(zip(model.inputs, edges, strict=True))
 
     def restated(node: Node) -> Node:
@@ -117,18 +117,25 @@ def fit_models(
 ) -> list[TreeEnsemble]:
     """Fit one model per candidate, side by side, on all `examples`; none if there are none.
 
-    All share the bins of the first. The examples are read several times, so pass them cached.
+    All share the bins of the first. The examples are read several times, so pass them stored.
     """
     spark = examples.sparkSession
     n_examples = examples.count()
     if n_examples == 0:
         return []
-    points, edges = _binned(examples, n_examples, candidates[0])
+    binned, edges = _binned(examples, n_examples, candidates[0])
 
     def fit(settings: Boosting) -> TreeEnsemble:
-        return _on_raw_inputs(from_mllib(spark, settings.regressor().fit(points), frequency), edges)
-
-    return map_together(spark, fit, candidates)
+        model = TreeEnsemble(frequency.sales_lags, trees=())
+        for _ in range(settings.n_trees):
+            nodes = next_tree(binned, model, settings.tree_depth, settings.min_leaf_examples)
+            tree = Tree(settings.step_size if model.trees else 1.0, nodes)
+            model = replace(model, trees=(*model.trees, tree))
+        return _on_raw_inputs(model, edges)
+
+    with cached(binned.blocks, StorageLevel.DISK_ONLY) as blocks:
+        blocks.count()
+        return map_together(spark, fit, candidates)
 
 
 def fit_model(examples: DataFrame, frequency: Frequency, settings: Boosting) -> TreeEnsemble | None:
