@@ -17,7 +17,7 @@ from shelfcast.operators.presplit import paired_periods, presplit_examples
 from shelfcast.operators.responses import flagged_timeline, forecast_rows
 from shelfcast.operators.windows import holdout_windows, windows_despite_gaps
 from shelfcast.plans.features import build_daily_features
-from shelfcast.runtime import cached, small_table, together
+from shelfcast.runtime import materialize, small_table, together
 from shelfcast.schema import PERIOD_KEY, SALES, SERIES
 from shelfcast.workspace import Inputs, Workspace
 
@@ -38,6 +38,11 @@ def _previous_sales() -> Column:
     return F.col("sales_lags")[0]
 
 
+def _stored(examples: DataFrame) -> DataFrame:
+    """Examples computed once. Each repeats most values of the one before, so they compress well."""
+    return materialize(examples, "zstd")
+
+
 def _count_sides(examples: DataFrame, flag: str) -> tuple[int, int]:
     """How many examples lack the flag, and how many have it."""
     return tuple(examples.selectExpr(f"count_if(NOT {flag})", f"count_if({flag})").first())
@@ -47,16 +52,23 @@ def _fit_and_score(
     work: Workspace, examples: DataFrame, frequency: Frequency, settings: Boosting
 ) -> DataFrame:
     """Fit on training examples, release the model, and store its scores of the held-out ones."""
-    with cached(examples):
-        holdout = examples.where("is_holdout").withColumn("previous_sales", _previous_sales())
-        model = fit_model(examples.where("NOT is_holdout"), frequency, settings)
-        if model is None:
-            scored = holdout.withColumn("prediction", F.lit(None).cast("double")).limit(0)
-        else:
-            reloaded = work.registry().release(frequency, model)
-            scored = holdout.withColumn("prediction", one_step_prediction(reloaded))
-        scores = scored.drop("is_holdout", *INPUT_COLUMNS)
-        return work.publish(f"{frequency.model_name}_holdout_scores", scores)
+    examples = _stored(examples)
+    holdout = examples.where("is_holdout").withColumn("previous_sales", _previous_sales())
+    model = fit_model(examples.where("NOT is_holdout"), frequency, settings)
+    if model is None:
+        scored = holdout.withColumn("prediction", F.lit(None).cast("double")).limit(0)
+    else:
+        reloaded = work.registry().release(frequency, model)
+        scored = holdout.withColumn("prediction", one_step_prediction(reloaded))
+    scores = scored.drop("is_holdout", *INPUT_COLUMNS)
+    return work.publish(f"{frequency.model_name}_holdout_scores", scores)
+
+
+def _fit_on_training_rows(
+    collection: DataFrame, frequency: Frequency, settings: Boosting
+) -> TreeEnsemble | None:
+    examples = collection_examples(collection, frequency).where("NOT is_holdout")
+    return fit_model(_stored(examples), frequency, settings)
 
 
 def _train_on_collection(work: Workspace, frequency: Frequency, settings: Boosting) -> DataFrame:
@@ -115,8 +127,7 @@ def retrain_and_forecast(
     collection = work.written(DAILY.table).read()
 
     def train() -> TreeEnsemble | None:
-        with cached(collection_examples(collection, DAILY).where("NOT is_holdout")) as examples:
-            model = fit_model(examples, DAILY, settings)
+        model = _fit_on_training_rows(collection, DAILY, settings)
         return model and work.registry().release(DAILY, model, work.read("sku_codes"))
 
     model, windows = together(spark, train, lambda: holdout_windows(collection, DAILY))
@@ -149,8 +160,7 @@ def choose_lags_and_forecast(
     work = Workspace(spark, inputs, output)
     collection = work.read(DAILY.table)
     chosen = DAILY.with_lags(strongest_lags(training_sales(collection), DAILY, max_lag, n_lags))
-    with cached(collection_examples(collection, chosen).where("NOT is_holdout")) as examples:
-        fitted = fit_model(examples, chosen, settings)
+    fitted = _fit_on_training_rows(collection, chosen, settings)
     if fitted is None:
         model, collection = TreeEnsemble(chosen.sales_lags, trees=()), collection.limit(0)
     else:
@@ -177,12 +187,12 @@ def tune_weekly_model(
     work = Workspace(spark, inputs, output)
     training = collection_examples(work.read(WEEKLY.table), WEEKLY).where("NOT is_holdout")
     is_validation = in_last_part(SERIES, VALIDATION_DIVISOR)
-    with cached(training.withColumn("is_validation", is_validation)) as examples:
-        fitting, validation = examples.where("NOT is_validation"), examples.where("is_validation")
-        counts = _count_sides(examples, "is_validation")
-        errors = validation_errors(fitting, validation, WEEKLY, depths, tree_counts)
-        depth, n_trees = best = min(errors, key=lambda size: (errors[size] or 0.0, size))
-        model = fit_model(examples, WEEKLY, Boosting(n_trees, depth))
+    examples = _stored(training.withColumn("is_validation", is_validation))
+    fitting, validation = examples.where("NOT is_validation"), examples.where("is_validation")
+    counts = _count_sides(examples, "is_validation")
+    errors = validation_errors(fitting, validation, WEEKLY, depths, tree_counts)
+    depth, n_trees = best = min(errors, key=lambda size: (errors[size] or 0.0, size))
+    model = fit_model(examples, WEEKLY, Boosting(n_trees, depth))
     if model is not None:
         work.registry().release(WEEKLY, model)
     rows = [(*size, *counts, error, size == best) for size, error in errors.items()]
@@ -210,15 +220,15 @@ def promote_model(
     def challenge(collection: DataFrame, frequency: Frequency) -> DataFrame:
         stored = serving_model(frequency)
         frequency = frequency.with_lags(stored.sales_lags)
-        with cached(collection_examples(collection, frequency)) as examples:
-            counts = _count_sides(examples, "is_holdout")
-            if not all(counts):
-                return small_table(spark, [], PROMOTION_SCHEMA)
-            fitted = fit_model(examples.where("NOT is_holdout"), frequency, settings)
-            version = registry.save(frequency, fitted)
-            candidate = registry.load(frequency, version)
-            rivals = one_step_prediction(stored), _previous_sales(), one_step_prediction(candidate)
-            errors = examples.where("is_holdout").agg(*map(rmse, rivals)).first()
+        examples = _stored(collection_examples(collection, frequency))
+        counts = _count_sides(examples, "is_holdout")
+        if not all(counts):
+            return small_table(spark, [], PROMOTION_SCHEMA)
+        fitted = fit_model(examples.where("NOT is_holdout"), frequency, settings)
+        version = registry.save(frequency, fitted)
+        candidate = registry.load(frequency, version)
+        rivals = one_step_prediction(stored), _previous_sales(), one_step_prediction(candidate)
+        errors = examples.where("is_holdout").agg(*map(rmse, rivals)).first()
         stored_rmse, _, candidate_rmse = errors
         is_promoted = candidate_rmse < stored_rmse
         if is_promoted:

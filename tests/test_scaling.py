@@ -5,6 +5,7 @@ import pyarrow as pa
 import pytest
 from pyspark.ml.functions import array_to_vector
 
+from shelfcast.cli import jobs
 from shelfcast.frequency import WEEKLY
 from shelfcast.models import boosting
 from shelfcast.models.training import Boosting, fit_model, from_mllib
@@ -44,3 +45,14 @@ def test_a_fit_on_blocks_grows_the_trees_that_mllib_does(spark, monkeypatch, cac
     monkeypatch.setattr(boosting, "MAX_COLLECTED_TASKS", 1)
     monkeypatch.setattr(boosting, "BLOCK_EXAMPLES", 100)
     assert fit_model(examples, WEEKLY, QUICK) == model
+
+
+FITTING_JOBS = [
+    ("train_daily_model", {"settings": Boosting(1, 1)}),
+]
+
+
+@pytest.mark.parametrize("name, options", FITTING_JOBS)
+def test_only_binned_blocks_are_cached(spark, small_tables, cached_schemas, name, options):
+    jobs()[name](spark, small_tables, **options)
+    assert cached_schemas == {"struct<bins:binary,sales:binary>"}
