@@ -50,6 +50,7 @@ def test_a_fit_on_blocks_grows_the_trees_that_mllib_does(spark, monkeypatch, cac
 FITTING_JOBS = [
     ("train_daily_model", {"settings": Boosting(1, 1)}),
     ("train_weekly_model", {"settings": Boosting(1, 1)}),
+    ("tune_weekly_model", {"depths": (1, 2), "tree_counts": (1,)}),
 ]
 
 
