@@ -51,6 +51,7 @@ FITTING_JOBS = [
     ("train_daily_model", {"settings": Boosting(1, 1)}),
     ("train_weekly_model", {"settings": Boosting(1, 1)}),
     ("tune_weekly_model", {"depths": (1, 2), "tree_counts": (1,)}),
+    ("choose_lags_and_forecast", {"settings": Boosting(1, 1)}),
 ]
 
 
