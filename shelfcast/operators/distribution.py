@@ -1,6 +1,7 @@
 """Keeping work evenly spread: hot keys, copies, checked broadcasts and long sorted runs."""
 
 from collections.abc import Iterator, Sequence
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
@@ -15,6 +16,9 @@ HOT_FACTOR = 4
 HOT_MIN_ROWS = 5_000
 MIN_BUCKETS = 64
 
+# About the most rows that one task should have to sort or aggregate.
+TASK_ROWS = 500_000
+
 # A hot key gets one more salt for this many rows, until it reaches every task several times.
 ROWS_PER_SALT = 2_000
 SALTS_PER_TASK = 4
@@ -28,15 +32,32 @@ def task_count(spark: SparkSession) -> int:
     return chosen_partitions(spark) or spark.sparkContext.defaultParallelism
 
 
-def has_hot_key(rows: DataFrame, keys: Sequence[str]) -> bool:
-    """Whether shuffling by `keys` would give one task far more than its share.
+def key_load(rows: DataFrame, keys: Sequence[str]) -> tuple[int, bool]:
+    """The row count, and whether shuffling by `keys` would give one task far more than its share.
 
     This reads the key columns only, and shuffles one count per hash bucket.
     """
     buckets = max(MIN_BUCKETS, task_count(rows.sparkSession))
     counted = rows.groupBy(F.pmod(F.hash(*keys), F.lit(buckets))).count()
     sizes = [bucket["count"] for bucket in counted.collect()]
-    return max(sizes, default=0) > max(HOT_MIN_ROWS, HOT_FACTOR * sum(sizes) / buckets)
+    return sum(sizes), max(sizes, default=0) > max(HOT_MIN_ROWS, HOT_FACTOR * sum(sizes) / buckets)
+
+
+def has_hot_key(rows: DataFrame, keys: Sequence[str]) -> bool:
+    """Whether shuffling by `keys` would give one task far more than its share."""
+    return key_load(rows, keys)[1]
+
+
+def partitioned(rows: DataFrame, keys: Sequence[str], n_rows: int) -> DataFrame:
+    """Partition by `keys`, for enough tasks that `n_rows` come to at most `TASK_ROWS` each.
+
+    Spark merges small partitions but never splits large ones, so their number is left to it only
+    while one task per core will do. Tables partitioned for the same `n_rows` line up.
+    """
+    spark = rows.sparkSession
+    width = min(spark.sparkContext.defaultParallelism, task_count(spark))
+    n_waves = ceil(n_rows / (TASK_ROWS * width))
+    return rows.repartition(n_waves * width, *keys) if n_waves > 1 else rows.repartition(*keys)
 
 
 def clustered(rows: DataFrame, order: Sequence[str]) -> DataFrame:
@@ -53,7 +74,8 @@ def cluster_unless_hot(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     With a hot key the rows stay where they are. Later aggregates then combine them before
     shuffling on their own, finer keys: more shuffles, but no overloaded task.
     """
-    return rows if has_hot_key(rows, keys) else rows.repartition(*keys)
+    n_rows, is_hot = key_load(rows, keys)
+    return rows if is_hot else partitioned(rows, keys, n_rows)
 
 
 def greatest_per_key(

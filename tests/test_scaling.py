@@ -1,5 +1,7 @@
 """What keeps the work of one task bounded as tables grow."""
 
+import re
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -9,8 +11,11 @@ from shelfcast.cli import jobs
 from shelfcast.frequency import WEEKLY
 from shelfcast.models import boosting
 from shelfcast.models.training import Boosting, fit_model, from_mllib
+from shelfcast.operators import distribution
 from shelfcast.operators.lags import INPUT_COLUMNS, feature_vector
 from shelfcast.schema import SALES
+from tests.comparing import assert_same_rows
+from tests.test_plans import plan
 
 QUICK = Boosting(n_trees=2, tree_depth=3)
 
@@ -59,3 +64,24 @@ FITTING_JOBS = [
 def test_only_binned_blocks_are_cached(spark, small_tables, cached_schemas, name, options):
     jobs()[name](spark, small_tables, **options)
     assert cached_schemas == {"struct<bins:binary,sales:binary>"}
+
+
+def stated_partitions(text: str) -> list[int]:
+    return [int(count) for count in re.findall(r"(\d+)\), REPARTITION_BY_NUM", text)]
+
+
+SERIES_JOBS = [
+    "rolling_price",
+]
+
+
+@pytest.mark.parametrize("name", SERIES_JOBS)
+def test_series_tasks_multiply_with_the_rows(spark, small_tables, monkeypatch, name):
+    counts = []
+    for task_rows in (10, 100):
+        monkeypatch.setattr(distribution, "TASK_ROWS", task_rows)
+        rows = jobs()[name](spark, small_tables)
+        counts.append(max(stated_partitions(plan(rows)), default=8))
+    assert counts[0] > 4 * counts[1]
+    monkeypatch.undo()
+    assert_same_rows(rows, jobs()[name](spark, small_tables))
