@@ -72,6 +72,7 @@ def stated_partitions(text: str) -> list[int]:
 
 SERIES_JOBS = [
     "rolling_price",
+    "densify_dates",
 ]
 
 
