@@ -73,6 +73,7 @@ def stated_partitions(text: str) -> list[int]:
 SERIES_JOBS = [
     "rolling_price",
     "densify_dates",
+    "rollup_daily",
 ]
 
 
