@@ -74,6 +74,7 @@ SERIES_JOBS = [
     "rolling_price",
     "densify_dates",
     "rollup_daily",
+    "rollup_weekly",
 ]
 
 
