@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from shelfcast.frequency import DAILY, Frequency
 from shelfcast.functions.dates import calendar_columns, countdown_columns, period_end
 from shelfcast.functions.numbers import finite
+from shelfcast.operators.distribution import partitioned
 from shelfcast.operators.grid import by_date
 from shelfcast.schema import DATE, PRICE, ROLLING_PRICES, SERIES
 
@@ -20,7 +21,7 @@ class RetailCalendar(NamedTuple):
     promotions: DataFrame
 
 
-def _promotion_starts(promotions: DataFrame, keys: list[str]) -> DataFrame:
+def _promotion_starts(promotions: DataFrame, keys: list[str], n_rows: int = 0) -> DataFrame:
     """Valid promotions combined by series and start date, so that the calendar bounds them."""
     starts = (
         promotions.dropna(subset=keys)
@@ -28,7 +29,7 @@ def _promotion_starts(promotions: DataFrame, keys: list[str]) -> DataFrame:
         .groupBy(*keys, "start_date")
         .agg(F.max("end_date").alias("end_date"), F.count("*").alias("n_promotions"))
     )
-    return starts.repartition(*keys)
+    return partitioned(starts, keys, n_rows)
 
 
 def promotion_spells(promotions: DataFrame) -> DataFrame:
@@ -50,14 +51,21 @@ def promotion_spells(promotions: DataFrame) -> DataFrame:
 
 
 def with_promotion_flag(
-    rows: DataFrame, promotions: DataFrame, frequency: Frequency = DAILY, keys: list[str] = SERIES
+    rows: DataFrame,
+    promotions: DataFrame,
+    frequency: Frequency = DAILY,
+    keys: list[str] = SERIES,
+    n_rows: int = 0,
 ) -> DataFrame:
     """Set `is_promotion` where a promotion of the series covers any day of the row's period.
 
     Promotion starts are sorted in among the series' rows, and the latest end so far is carried
     along. So overlaps cannot multiply rows, and an open end costs no more than a near one.
+    Given `n_rows`, both are partitioned for that many, which is free for rows that already are.
     """
-    starts = _promotion_starts(promotions, keys).selectExpr(
+    if n_rows:
+        rows = partitioned(rows, keys, n_rows)
+    starts = _promotion_starts(promotions, keys, n_rows).selectExpr(
         *keys, f"start_date AS {DATE}", "end_date AS promoted_until"
     )
     days_over = F.datediff(DATE, F.max("promoted_until").over(by_date(keys)))
@@ -80,10 +88,10 @@ def with_holiday_flag(
 
 
 def with_flags(
-    rows: DataFrame, calendar: RetailCalendar, frequency: Frequency = DAILY
+    rows: DataFrame, calendar: RetailCalendar, frequency: Frequency = DAILY, n_rows: int = 0
 ) -> DataFrame:
     """Set both the holiday and the promotion flag."""
-    rows = with_promotion_flag(rows, calendar.promotions, frequency)
+    rows = with_promotion_flag(rows, calendar.promotions, frequency, n_rows=n_rows)
     return with_holiday_flag(rows, calendar.holidays, frequency)
 
 

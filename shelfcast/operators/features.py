@@ -1,54 +1,63 @@
-"""Building, extending, repairing and merging feature collections."""
+"""Building, extending, repairing and merging feature collections.
+
+`n_rows` is the size of the input, such as its count of order lines, for which shuffles are sized.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.functions.numbers import finite, is_finite
-from shelfcast.operators.collection import current_rows
+from shelfcast.operators.collection import current_rows, keyed_rows
 from shelfcast.operators.covariates import (
     RetailCalendar,
     date_columns,
     rolling_price_columns,
     with_flags,
 )
-from shelfcast.operators.distribution import greatest_per_key
+from shelfcast.operators.distribution import greatest_per_key, partitioned
 from shelfcast.operators.grid import fill_gaps, weekly_totals, whole_series
 from shelfcast.schema import DATE, FEATURE_COLUMNS, LOAD_ID, PERIOD_KEY, PRICE, SALES, SERIES
 
 
-def _with_daily_covariates(days: DataFrame, calendar: RetailCalendar) -> DataFrame:
-    flagged = with_flags(days, calendar)
+def _with_daily_covariates(days: DataFrame, calendar: RetailCalendar, n_rows: int = 0) -> DataFrame:
+    flagged = with_flags(days, calendar, n_rows=n_rows)
     return flagged.withColumns(rolling_price_columns(SERIES)).withColumns(date_columns())
 
 
-def daily_features(totals: DataFrame, calendar: RetailCalendar) -> DataFrame:
+def daily_features(totals: DataFrame, calendar: RetailCalendar, n_rows: int = 0) -> DataFrame:
     """Gapless daily feature rows from daily totals."""
     days = fill_gaps(totals.select(*PERIOD_KEY, SALES, PRICE), SERIES)
-    return _with_daily_covariates(days, calendar).selectExpr(*FEATURE_COLUMNS)
+    return _with_daily_covariates(days, calendar, n_rows).selectExpr(*FEATURE_COLUMNS)
 
 
-def weekly_features(totals: DataFrame, calendar: RetailCalendar) -> DataFrame:
+def weekly_features(totals: DataFrame, calendar: RetailCalendar, n_rows: int = 0) -> DataFrame:
     """Weekly feature rows from daily totals. Date covariates are the Sunday's."""
-    days = with_flags(fill_gaps(totals.select(*PERIOD_KEY, SALES, PRICE), SERIES), calendar)
+    grid = fill_gaps(totals.select(*PERIOD_KEY, SALES, PRICE), SERIES)
+    days = with_flags(grid, calendar, n_rows=n_rows)
     weeks = weekly_totals(days, SERIES, flags=["is_holiday", "is_promotion"])
     derived = date_columns() | rolling_price_columns(SERIES)
     return weeks.withColumns(derived).selectExpr(*FEATURE_COLUMNS)
 
 
-def revised_features(totals: DataFrame, changed: DataFrame, calendar: RetailCalendar) -> DataFrame:
+def revised_features(
+    totals: DataFrame, changed: DataFrame, calendar: RetailCalendar, n_rows: int = 0
+) -> DataFrame:
     """The daily feature rows that can differ now that the `changed` days are among `totals`.
 
     Those are a series' rows after the last day with lines that precedes its first change.
     """
     first_changes = changed.groupBy(*SERIES).agg(F.min(DATE).alias("first_change"))
-    days = totals.select(*PERIOD_KEY, SALES, PRICE).join(first_changes, SERIES)
+    sold = partitioned(totals.select(*PERIOD_KEY, SALES, PRICE), SERIES, n_rows)
+    days = sold.join(first_changes, SERIES)
     last_intact = F.max(F.when(F.col(DATE) < F.col("first_change"), F.col(DATE)))
     grid = fill_gaps(days.withColumn("last_intact", last_intact.over(whole_series(SERIES))), SERIES)
-    revised = _with_daily_covariates(grid, calendar).where(f"({DATE} <= last_intact) IS NOT TRUE")
-    return revised.selectExpr(*FEATURE_COLUMNS)
+    rows = _with_daily_covariates(grid, calendar, n_rows)
+    return rows.where(f"({DATE} <= last_intact) IS NOT TRUE").selectExpr(*FEATURE_COLUMNS)
 
 
-def continued_features(ends: DataFrame, totals: DataFrame, calendar: RetailCalendar) -> DataFrame:
+def continued_features(
+    ends: DataFrame, totals: DataFrame, calendar: RetailCalendar, n_rows: int = 0
+) -> DataFrame:
     """The daily feature rows that carry stored series on from their `ends` through `totals`.
 
     Totals of days already stored are left out. A series that is not stored starts afresh.
@@ -62,9 +71,10 @@ def continued_features(ends: DataFrame, totals: DataFrame, calendar: RetailCalen
     # then to fill the rolling means.
     last_days = ends.selectExpr(*SERIES, f"last_date AS {DATE}", f"last_price AS {PRICE}")
     recent_days = ends.select(*SERIES, F.inline("recent_prices"))
-    grid = fill_gaps(new_days.unionByName(last_days, allowMissingColumns=True), SERIES)
+    known_days = new_days.unionByName(last_days, allowMissingColumns=True)
+    grid = fill_gaps(partitioned(known_days, SERIES, n_rows), SERIES)
     days = grid.where(F.isnotnull(SALES)).unionByName(recent_days, allowMissingColumns=True)
-    appended = _with_daily_covariates(days, calendar).where(F.isnotnull(SALES))
+    appended = _with_daily_covariates(days, calendar, n_rows).where(F.isnotnull(SALES))
     return appended.selectExpr(*FEATURE_COLUMNS)
 
 
@@ -84,7 +94,8 @@ def repaired_features(collection: DataFrame, calendar: RetailCalendar) -> DataFr
         finite(PRICE).alias(PRICE),
         stored_outcome.alias("outcome"),
     )
-    days = _with_daily_covariates(fill_gaps(stored, SERIES), calendar)
+    n_rows = keyed_rows(collection).count()
+    days = _with_daily_covariates(fill_gaps(stored, SERIES), calendar, n_rows)
     return days.selectExpr(*FEATURE_COLUMNS, "if(is_added, 'added', outcome) AS outcome")
 
 

@@ -116,16 +116,18 @@ class VersionedTable:
         Repeating it does no harm. The full version is never rewritten here: see `compact`.
         """
         with cached(rows):
-            if not rows.count():
-                return []
-            version = self._write(rows, CHANGE_KINDS[0])
+            return [self.add_change(rows)] if rows.count() else []
+
+    def add_change(self, rows: DataFrame) -> str:
+        """Like `upsert`, for a caller who knows that there are rows, which saves caching them."""
+        version = self._write(rows, CHANGE_KINDS[0])
         for kind, folded in zip(CHANGE_KINDS, CHANGE_KINDS[1:]):
             run = [name for name in self.live_versions() if _kind(name) == kind]
             if len(run) < self.fold_size:
                 break
             label = f"{folded}-{_first_covered(run[0]):0{NUMBER_DIGITS}d}"
             self._write(self._latest_changes(run), label)
-        return [version]
+        return version
 
     def compact(self) -> None:
         """Rewrite the state as one full version, if any change follows the last one."""

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from shelfcast.analysis.errors import tracking_signals
 from shelfcast.frequency import DAILY
 from shelfcast.operators.collection import as_documents
+from shelfcast.operators.distribution import sized_for_join
 from shelfcast.operators.features import revised_features
 from shelfcast.operators.lines import daily_totals, rejected_lines, usable_lines
 from shelfcast.operators.selection import Selection
@@ -65,15 +66,17 @@ def stream_daily_features(
     `feature_totals` and, for the series and days that a batch affects, `daily_features`.
     """
     work = Workspace(spark, inputs, output)
-    sku_codes, calendar = work.read("sku_codes"), work.calendar()
+    sku_codes, calendar = sized_for_join(work.read("sku_codes")), work.calendar()
     totals = daily_totals(usable_lines(work.stream("order_lines")), SKU_SERIES)
     stored_totals = work.keyed_table("feature_totals", totals.schema)
     collection = work.written(DAILY.table)
 
     def revise(changed: DataFrame) -> None:
         series = _of_changed_series(stored_totals, changed, SKU_SERIES).join(sku_codes, SKU)
-        revised = revised_features(series, changed.join(sku_codes, SKU), calendar)
-        collection.upsert(as_documents(revised))
+        spans = series.groupBy(*SERIES).agg(F.datediff(F.max(DATE), F.min(DATE)).alias("span"))
+        if n_days := spans.agg(F.sum(F.col("span") + 1)).first()[0]:
+            revised = revised_features(series, changed.join(sku_codes, SKU), calendar, n_days)
+            collection.add_change(as_documents(revised))
 
     writer = upserting(totals, stored_totals, then=revise)
     run_queries(work, every, state_partitions, feature_totals=writer)

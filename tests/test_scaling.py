@@ -14,7 +14,8 @@ from shelfcast.models.training import Boosting, fit_model, from_mllib
 from shelfcast.operators import distribution
 from shelfcast.operators.lags import INPUT_COLUMNS, feature_vector
 from shelfcast.schema import SALES
-from tests.comparing import assert_same_rows
+from shelfcast.sources.versioned import VersionedTable
+from tests.comparing import assert_same_rows, restated
 from tests.test_plans import plan
 
 QUICK = Boosting(n_trees=2, tree_depth=3)
@@ -88,3 +89,24 @@ def test_series_tasks_multiply_with_the_rows(spark, small_tables, monkeypatch, n
     assert counts[0] > 4 * counts[1]
     monkeypatch.undo()
     assert_same_rows(rows, jobs()[name](spark, small_tables))
+
+
+@pytest.fixture
+def written_plans(monkeypatch) -> dict[str, str]:
+    """The plan of each table's latest write, when a task takes only a few rows."""
+    plans, write = {}, VersionedTable._write
+
+    def record(table, rows, label):
+        plans[table.path.rpartition("/")[2]] = plan(rows)
+        return write(table, rows, label)
+
+    monkeypatch.setattr(VersionedTable, "_write", record)
+    monkeypatch.setattr(distribution, "TASK_ROWS", 200)
+    return plans
+
+
+def test_streamed_features_are_sized_and_not_cached(spark, small_tables, written_plans):
+    name = "stream_daily_features"
+    assert_same_rows(jobs()[name](spark, small_tables), restated(name, small_tables))
+    assert stated_partitions(written_plans["daily_features"])
+    assert "InMemoryTableScan" not in written_plans["daily_features"]
