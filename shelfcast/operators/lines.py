@@ -6,7 +6,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.functions.numbers import finite, is_finite
-from shelfcast.operators.distribution import cluster_unless_hot, fits_broadcast, without_copies
+from shelfcast.operators.distribution import (
+    fits_broadcast,
+    key_load,
+    partitioned,
+    sized_for_join,
+    without_copies,
+)
 from shelfcast.schema import CODE, DATE, PRICE, SALES, SERIES, SITE, SKU, SKU_SERIES
 
 
@@ -39,7 +45,7 @@ def rejected_lines(lines: DataFrame, sku_codes: DataFrame | None = None) -> Data
     columns = lines.columns
     requirements = _requirements()
     if sku_codes is not None:
-        lines = lines.join(sku_codes, SKU, "left")
+        lines = lines.join(sized_for_join(sku_codes), SKU, "left")
         requirements["unknown_sku"] = F.isnotnull(CODE)
     judged = lines.select(*columns, _first_unmet(requirements).alias("reason"))
     return without_copies(judged.where(F.isnotnull("reason")), "line_id")
@@ -51,12 +57,8 @@ def selling_days(lines: DataFrame) -> DataFrame:
     return days.select(*SKU_SERIES, F.col("ts").cast("date").alias(DATE)).distinct()
 
 
-def daily_totals(usable: DataFrame, keys: Sequence[str], **counted: Column) -> DataFrame:
-    """Units, mean list price and line count per series and day, from a table or a stream.
-
-    A line delivered twice counts once. Each condition in `counted` adds a column of that name
-    with the number of lines that meet it.
-    """
+def _totals(usable: DataFrame, keys: Sequence[str], **counted: Column) -> tuple[DataFrame, int]:
+    """Daily totals, and the number of lines that they are partitioned for; 0 for a stream."""
     lines = usable.select(
         *keys,
         DATE,
@@ -65,9 +67,11 @@ def daily_totals(usable: DataFrame, keys: Sequence[str], **counted: Column) -> D
         finite("price").alias("price"),
         *(condition.alias(name) for name, condition in counted.items()),
     )
+    n_lines = 0
     if not lines.isStreaming:
-        lines = cluster_unless_hot(lines, keys)
-    return (
+        n_lines, is_hot = key_load(lines, keys)
+        lines = lines if is_hot else partitioned(lines, keys, n_lines)
+    totals = (
         without_copies(lines, "line_id")
         .groupBy(*keys, DATE)
         .agg(
@@ -77,15 +81,26 @@ def daily_totals(usable: DataFrame, keys: Sequence[str], **counted: Column) -> D
             *(F.count_if(name).alias(name) for name in counted),
         )
     )
+    return totals, n_lines
+
+
+def daily_totals(usable: DataFrame, keys: Sequence[str], **counted: Column) -> DataFrame:
+    """Units, mean list price and line count per series and day, from a table or a stream.
+
+    A line delivered twice counts once. Each condition in `counted` adds a column of that name
+    with the number of lines that meet it.
+    """
+    return _totals(usable, keys, **counted)[0]
 
 
-def coded_totals(lines: DataFrame, sku_codes: DataFrame) -> DataFrame:
-    """Daily totals by site and SKU code, for the SKUs that the dictionary lists.
+def coded_totals(lines: DataFrame, sku_codes: DataFrame) -> tuple[DataFrame, int]:
+    """Daily totals by site and code for the SKUs in the dictionary, and the lines added up.
 
     A small dictionary is applied first, so that the totals come out partitioned by coded series.
     A large one takes a shuffle, and so is joined only once the lines have been added up.
     """
     usable = usable_lines(lines)
     if fits_broadcast(sku_codes.count()):
-        return daily_totals(usable.join(F.broadcast(sku_codes), SKU), SERIES)
-    return daily_totals(usable, SKU_SERIES).join(sku_codes, SKU).drop(SKU)
+        return _totals(usable.join(F.broadcast(sku_codes), SKU), SERIES)
+    totals, n_lines = _totals(usable, SKU_SERIES)
+    return totals.join(sku_codes, SKU).drop(SKU), n_lines

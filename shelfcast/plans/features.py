@@ -40,13 +40,15 @@ def extend_sku_codes(spark: SparkSession, inputs: Inputs, output: str | None = N
 
 
 def _build_collection(
-    work: Workspace, frequency: Frequency, derive: Callable[[DataFrame, RetailCalendar], DataFrame]
+    work: Workspace,
+    frequency: Frequency,
+    derive: Callable[[DataFrame, RetailCalendar, int], DataFrame],
 ) -> DataFrame:
     lines, sku_codes = work.read_all("order_lines", "sku_codes")
 
     def build() -> DataFrame:
-        totals = coded_totals(lines, sku_codes)
-        return work.publish_collection(frequency.table, derive(totals, work.calendar()))
+        totals, n_lines = coded_totals(lines, sku_codes)
+        return work.publish_collection(frequency.table, derive(totals, work.calendar(), n_lines))
 
     collection, _ = together(
         work.spark, build, lambda: work.publish("rejected_lines", rejected_lines(lines, sku_codes))
@@ -87,7 +89,7 @@ def refresh_daily_features(
     """
     work = Workspace(spark, inputs, output)
     lines, sku_codes = work.read_all("order_lines", "sku_codes")
-    collection, totals = together(
+    collection, (totals, n_lines) = together(
         spark,
         lambda: work.collection_copy(DAILY),
         lambda: coded_totals(lines, sku_codes),

@@ -110,3 +110,13 @@ def test_streamed_features_are_sized_and_not_cached(spark, small_tables, written
     assert_same_rows(jobs()[name](spark, small_tables), restated(name, small_tables))
     assert stated_partitions(written_plans["daily_features"])
     assert "InMemoryTableScan" not in written_plans["daily_features"]
+
+
+def test_built_features_keep_the_partitions_of_their_lines(spark, small_tables, written_plans):
+    name, session = "build_daily_features", spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    assert_same_rows(jobs()[name](session, small_tables), restated(name, small_tables))
+    of_lines, of_promotions = stated_partitions(written_plans["daily_features"])
+    assert of_lines == of_promotions
+    assert "Exchange " not in written_plans["daily_features"].partition("Union")[0]
+    assert "SortMergeJoin" not in written_plans["rejected_lines"]
