@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from shelfcast.frequency import HOLDOUT_DIVISOR, Frequency
 from shelfcast.functions.dates import count_grid_dates, date_block, is_on_grid
 from shelfcast.functions.numbers import is_finite
-from shelfcast.operators.distribution import HOT_MIN_ROWS, greatest_per_key, has_hot_key
+from shelfcast.operators.distribution import HOT_MIN_ROWS, greatest_per_key, key_load, partitioned
 from shelfcast.operators.grid import by_date, whole_series
 from shelfcast.operators.selection import rows_in_blocks
 from shelfcast.runtime import materialize
@@ -24,11 +24,11 @@ def keyed_rows(collection: DataFrame) -> DataFrame:
     return collection.where(" AND ".join(f"{name} IS NOT NULL" for name in PERIOD_KEY))
 
 
-def _latest_loads(rows: DataFrame, is_hot: bool) -> DataFrame:
+def _latest_loads(rows: DataFrame, n_rows: int, is_hot: bool) -> DataFrame:
     if is_hot:
         rows = greatest_per_key(rows, PERIOD_KEY, LOAD_ID, count=2)
     load_order = f"OVER (PARTITION BY {', '.join(SERIES)} ORDER BY {DATE}, {LOAD_ID})"
-    marked = rows.repartition(*SERIES).selectExpr(
+    marked = partitioned(rows, SERIES, n_rows).selectExpr(
         "*",
         f"lag({DATE}) {load_order} <=> {DATE} AS is_repeated",
         f"lead({DATE}) {load_order} <=> {DATE} AS is_replaced",
@@ -43,7 +43,7 @@ def current_rows(collection: DataFrame, columns: Sequence[str] = MEASURES) -> Da
     make one series hot, they are thinned out where they are read, before that shuffle.
     """
     rows = keyed_rows(collection).selectExpr(*PERIOD_KEY, LOAD_ID, *columns)
-    return _latest_loads(rows, has_hot_key(rows, SERIES))
+    return _latest_loads(rows, *key_load(rows, SERIES))
 
 
 def current_sales(collection: DataFrame, columns: Sequence[str] = ()) -> DataFrame:
@@ -156,12 +156,14 @@ def recent_rows(
     )
     n_wanted = F.col("n_holdout") + n_dates if plus_holdout else n_dates
     wanted = materialize(blocks.where(F.col("n_later") < n_wanted))
-    n_blocks, n_hot = wanted.selectExpr("count(*)", f"count_if(n_rows > {HOT_MIN_ROWS})").first()
+    n_blocks, n_rows, n_hot = wanted.selectExpr(
+        "count(*)", "coalesce(sum(n_rows), 0)", f"count_if(n_rows > {HOT_MIN_ROWS})"
+    ).first()
 
     rows = rows_in_blocks(collection, wanted.drop("n_rows", "n_later"), BLOCK_DAYS, n_blocks)
     n_after = F.count("*").over(whole_series(SERIES)) - F.row_number().over(by_date(SERIES))
     return (
-        _latest_loads(rows, is_hot=n_hot > 0)
+        _latest_loads(rows, n_rows, is_hot=n_hot > 0)
         .withColumn("is_holdout", n_after < F.col("n_holdout"))
         .drop("n_holdout")
     )

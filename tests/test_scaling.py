@@ -76,6 +76,7 @@ SERIES_JOBS = [
     "densify_dates",
     "rollup_daily",
     "rollup_weekly",
+    "tail_history",
 ]
 
 
