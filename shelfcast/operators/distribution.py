@@ -141,12 +141,16 @@ def fan_out(
     return left.join(right.hint("merge"), [*keys, "salt"], how).drop("salt")
 
 
+def file_count(rows: DataFrame) -> int:
+    """How many files the rows are read from."""
+    # Counted in the JVM, because fetching the names costs one call per file.
+    return len(rows._jdf.inputFiles())
+
+
 def spread(rows: DataFrame, key: str) -> DataFrame:
     """Give every core a share of rows that are costly to process but lie in only a few files."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    # Counted in the JVM, because fetching the names costs one call per file.
-    n_files = len(rows._jdf.inputFiles())
-    return rows.repartition(cores, key) if n_files < cores else rows
+    return rows.repartition(cores, key) if file_count(rows) < cores else rows
 
 
 def sorted_slices(rows: DataFrame, order_by: Sequence[str]) -> DataFrame:

@@ -6,24 +6,36 @@ from pyspark.sql import functions as F
 from shelfcast.frequency import Frequency
 from shelfcast.functions.dates import is_on_grid, periods_between
 from shelfcast.functions.numbers import covariate_vector, finite
-from shelfcast.operators.collection import current_rows, in_last_part
+from shelfcast.operators.collection import in_last_part, keyed_rows
+from shelfcast.operators.distribution import cluster_unless_hot, greatest_per_key
 from shelfcast.operators.grid import whole_series
 from shelfcast.operators.lags import lag_examples
 from shelfcast.operators.windows import pack_windows, window_steps
-from shelfcast.schema import CODE, COVARIATE_TYPES, COVARIATES, DATE, FREQUENCY, SALES
+from shelfcast.schema import (
+    CODE,
+    COVARIATE_TYPES,
+    COVARIATES,
+    DATE,
+    FREQUENCY,
+    LOAD_ID,
+    PERIOD_KEY,
+    SALES,
+)
 
 
 def pooled_periods(collection: DataFrame, frequency: Frequency) -> DataFrame:
     """A collection's sites pooled into one series per code, with `is_holdout` for its last tenth.
 
     Finite sales add up and finite prices are averaged; a whole-number covariate is its greatest.
+    Unless a code is hot, resolving reloads, pooling and the cut share one shuffle.
     """
     covariates = (
         (F.avg(finite(name)) if kind == "double" else F.max(name)).alias(name)
         for name, kind in COVARIATE_TYPES.items()
     )
+    loads = cluster_unless_hot(keyed_rows(collection).where(is_on_grid(DATE, frequency)), [CODE])
     return (
-        current_rows(collection.where(is_on_grid(DATE, frequency)))
+        greatest_per_key(loads, PERIOD_KEY, LOAD_ID)
         .groupBy(CODE, DATE)
         .agg(F.sum(finite(SALES)).alias(SALES), *covariates)
         .withColumn("is_holdout", in_last_part([CODE]))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from shelfcast.frequency import FREQUENCIES
 from shelfcast.functions.dates import parse_date
 from shelfcast.functions.numbers import finite
-from shelfcast.operators.distribution import spread
+from shelfcast.operators.distribution import file_count, sized_for_join, spread
 from shelfcast.schema import CODE, DATE, FEATURE_TYPES, FREQUENCY, SITE
 from shelfcast.sources.versioned import VersionedTable
 
@@ -91,7 +91,8 @@ def _below_headers(lines: DataFrame) -> DataFrame:
         .groupBy("file_id")
         .agg(F.min_by("line", "read_order").alias("header"))
     )
-    bound = lines.join(_with_positions(headers, F.col("header")), "file_id")
+    positions = _with_positions(headers, F.col("header"))
+    bound = lines.join(sized_for_join(positions, file_count(lines)), "file_id")
     return bound.where("line != header").select(*FILE_COLUMNS, "positions", "line")
 
 

@@ -13,6 +13,7 @@ from shelfcast.models import boosting
 from shelfcast.models.training import Boosting, fit_model, from_mllib
 from shelfcast.operators import distribution
 from shelfcast.operators.lags import INPUT_COLUMNS, feature_vector
+from shelfcast.operators.presplit import pooled_periods
 from shelfcast.schema import SALES
 from shelfcast.sources.versioned import VersionedTable
 from tests.comparing import assert_same_rows, restated
@@ -121,3 +122,11 @@ def test_built_features_keep_the_partitions_of_their_lines(spark, small_tables,
     assert of_lines == of_promotions
     assert "Exchange " not in written_plans["daily_features"].partition("Union")[0]
     assert "SortMergeJoin" not in written_plans["rejected_lines"]
+
+
+def test_exports_shuffle_their_rows_once(spark, small_tables):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    collection = session.read.parquet(f"{small_tables}/{WEEKLY.table}.parquet")
+    assert plan(pooled_periods(collection, WEEKLY)).count("Exchange ") == 1
+    assert "SortMergeJoin" not in plan(jobs()["export_presplit_files"](session, small_tables))
