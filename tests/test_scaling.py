@@ -59,6 +59,7 @@ FITTING_JOBS = [
     ("train_weekly_model", {"settings": Boosting(1, 1)}),
     ("tune_weekly_model", {"depths": (1, 2), "tree_counts": (1,)}),
     ("choose_lags_and_forecast", {"settings": Boosting(1, 1)}),
+    ("train_presplit_models", {"settings": Boosting(1, 1)}),
 ]
 
 
