@@ -10,12 +10,12 @@ from shelfcast.frequency import DAILY, FREQUENCIES, WEEKLY, Frequency
 from shelfcast.operators import features
 from shelfcast.operators.collection import as_documents
 from shelfcast.operators.covariates import RetailCalendar
-from shelfcast.operators.distribution import sized_for_join, without_copies
+from shelfcast.operators.distribution import cluster_unless_hot, sized_for_join, without_copies
 from shelfcast.operators.future import priced_ends
 from shelfcast.operators.lines import coded_totals, rejected_lines, usable_lines
 from shelfcast.operators.sku_codes import assign_codes, extend_codes, sold_skus
 from shelfcast.runtime import map_together, together
-from shelfcast.schema import DATE, LOAD_ID, SERIES, SKU
+from shelfcast.schema import DATE, LOAD_ID, SERIES, SKU, SKU_SERIES
 from shelfcast.sources.json_bodies import parse_changes
 from shelfcast.workspace import Inputs, Workspace
 
@@ -98,13 +98,13 @@ def refresh_daily_features(
 
     def set_aside() -> None:
         last_dates = sized_for_join(ends.select(*SERIES, "last_date"))
-        coded = usable_lines(lines).join(sku_codes, SKU)
+        coded = usable_lines(lines).join(sized_for_join(sku_codes), SKU)
         overdue = coded.join(last_dates, SERIES).where(f"{DATE} <= last_date")
         overdue = overdue.selectExpr(*lines.columns, "'already_stored' AS reason")
-        rejected = rejected_lines(lines, sku_codes).unionByName(without_copies(overdue, "line_id"))
-        work.publish("rejected_lines", rejected)
+        overdue = without_copies(cluster_unless_hot(overdue, SKU_SERIES), "line_id")
+        work.publish("rejected_lines", rejected_lines(lines, sku_codes).unionByName(overdue))
 
-    appended = as_documents(features.continued_features(ends, totals, work.calendar()))
+    appended = as_documents(features.continued_features(ends, totals, work.calendar(), n_lines))
     versions, _ = together(spark, lambda: collection.upsert(appended), set_aside)
     return collection.read_versions(*versions).drop(LOAD_ID)
 

@@ -131,3 +131,10 @@ def test_exports_shuffle_their_rows_once(spark, small_tables):
     collection = session.read.parquet(f"{small_tables}/{WEEKLY.table}.parquet")
     assert plan(pooled_periods(collection, WEEKLY)).count("Exchange ") == 1
     assert "SortMergeJoin" not in plan(jobs()["export_presplit_files"](session, small_tables))
+
+
+def test_a_refresh_sizes_both_of_its_writes(spark, small_tables, written_plans):
+    name = "refresh_daily_features"
+    assert_same_rows(jobs()[name](spark, small_tables), restated(name, small_tables))
+    assert stated_partitions(written_plans["rejected_lines"])
+    assert "Exchange " not in written_plans["daily_features"].partition("Union")[0]
