@@ -79,6 +79,7 @@ SERIES_JOBS = [
     "rollup_daily",
     "rollup_weekly",
     "tail_history",
+    "explain_forecasts",
 ]
 
 
