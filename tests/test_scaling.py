@@ -16,6 +16,7 @@ from shelfcast.operators.lags import INPUT_COLUMNS, feature_vector
 from shelfcast.operators.presplit import pooled_periods
 from shelfcast.schema import SALES
 from shelfcast.sources.versioned import VersionedTable
+from tests.building import day, dictionary, feature_row, line, write_tables
 from tests.comparing import assert_same_rows, restated
 from tests.test_plans import plan
 
@@ -134,8 +135,14 @@ def test_exports_shuffle_their_rows_once(spark, small_tables):
     assert "SortMergeJoin" not in plan(jobs()["export_presplit_files"](session, small_tables))
 
 
-def test_a_refresh_sizes_both_of_its_writes(spark, small_tables, written_plans):
-    name = "refresh_daily_features"
-    assert_same_rows(jobs()[name](spark, small_tables), restated(name, small_tables))
+def test_a_refresh_sizes_both_of_its_writes(spark, tmp_path, written_plans):
+    name, sites = "refresh_daily_features", [f"s{n}" for n in range(100)]
+    tables = write_tables(
+        tmp_path,
+        daily_features=[feature_row(site, 0, day(0)) for site in sites],
+        order_lines=[line(day(n), site=site) for site in sites for n in range(-30, 3)],
+        sku_codes=dictionary("A"),
+    )
+    assert_same_rows(jobs()[name](spark, tables), restated(name, tables))
     assert stated_partitions(written_plans["rejected_lines"])
     assert "Exchange " not in written_plans["daily_features"].partition("Union")[0]
