@@ -4,8 +4,9 @@ Examples wait between passes as blocks with one byte per input. MLlib grows the
 keeps several objects per example on the heap, and slows down sharply once they no longer fit.
 """
 
-from collections.abc import Iterator, Sequence
-from dataclasses import dataclass, replace
+from collections.abc import Iterator, Mapping, Sequence
+from dataclasses import dataclass
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -15,13 +16,29 @@ from pyspark.sql import DataFrame
 from shelfcast.models.ensemble import Node, Tree, TreeEnsemble
 from shelfcast.schema import SALES
 
-BLOCK_EXAMPLES = 30_000
+# Every pass copies the blocks several times on their way to Python. Blocks and Arrow batches this
+# small stay in the processor's cache; with large ones, the copying takes longer than the sums.
+BLOCK_EXAMPLES = 2_000
+PASS_BATCH_BYTES = 2_000_000
 
 # The sums of more tasks than this are added up by a shuffle before they reach the driver.
 MAX_COLLECTED_TASKS = 16
 
+# A smaller leaf is counted sooner than its sums are derived and then confirmed by a further pass.
+MIN_DERIVED_EXAMPLES = 200_000
+
+# Rounding moves the squared error of a split by far less than this share of all squared targets.
+ROUNDING_MARGIN = 1e-8
+
+# Picking out the examples that a pass needs pays up to this share of a block.
+MAX_PICKED_SHARE = 0.75
+
 SUMS_SCHEMA = "leaf bigint, task bigint, sums binary"
 
+# The way from the root to a node. Per split: its input, its last left bin, and whether to go left.
+Path = tuple[tuple[int, int, bool], ...]
+ROOT: Path = ()
+
 
 def _added_up(parts: pa.Table) -> pa.Table:
     """One row of sums per leaf. They are added in task order, so rounding is reproducible."""
@@ -32,6 +49,17 @@ def _added_up(parts: pa.Table) -> pa.Table:
     return pa.Table.from_pylist(rows, parts.schema)
 
 
+def _places(bins: np.ndarray, paths: Sequence[Path]) -> np.ndarray:
+    """Which of the paths to one level each example follows, counted from 1; 0 for none."""
+    places = np.zeros(bins.shape[1], np.min_scalar_type(len(paths)))
+    for place, path in enumerate(paths, 1):
+        reached = np.full_like(places, place)
+        for input_no, last_bin, goes_left in path:
+            reached *= bins[input_no] <= last_bin if goes_left else bins[input_no] > last_bin
+        places += reached
+    return places
+
+
 @dataclass(frozen=True)
 class BinnedExamples:
     """Rows of `blocks` hold many examples each: their `bins`, input by input, and their `sales`."""
@@ -43,66 +71,72 @@ class BinnedExamples:
     @classmethod
     def of(cls, points: DataFrame, n_tasks: int, n_bins: int) -> "BinnedExamples":
         """Pack rows of `bins` and `sales`, dealt to tasks and ordered by their `lot`."""
+        block_examples = BLOCK_EXAMPLES
 
-        def block(batches: list[pa.RecordBatch]) -> pa.RecordBatch:
-            rows = pa.Table.from_batches(batches)
-            bins = np.frombuffer(b"".join(rows["bins"].to_numpy()), bin_type(n_bins))
-            columns = {"bins": bins.reshape(len(rows), -1).T, SALES: rows[SALES].to_numpy()}
-            return pa.record_batch({name: [values.tobytes()] for name, values in columns.items()})
+        def block(rows: pa.RecordBatch) -> dict[str, bytes]:
+            joined = b"".join(rows["bins"].to_numpy(zero_copy_only=False))
+            bins = np.frombuffer(joined, bin_type(n_bins)).reshape(len(rows), -1)
+            return {"bins": bins.T.tobytes(), SALES: rows[SALES].to_numpy().tobytes()}
 
         def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            held = []
             for batch in batches:
-                held.append(batch)
-                if sum(map(len, held)) >= BLOCK_EXAMPLES:
-                    yield block(held)
-                    held = []
-            if held:
-                yield block(held)
+                starts = range(0, len(batch), block_examples)
+                blocks = [block(batch.slice(start, block_examples)) for start in starts]
+                yield pa.RecordBatch.from_pylist(blocks)
 
         dealt = points.repartition(n_tasks, "lot").sortWithinPartitions("lot").drop("lot")
         return cls(dealt.mapInArrow(pack, f"bins binary, {SALES} binary"), n_tasks, n_bins)
 
     def histograms(
-        self, model: TreeEnsemble, nodes: Sequence[Node], leaves: Sequence[int]
-    ) -> np.ndarray:
-        """Count, sum and sum of squares of the targets, by leaf, input and bin.
+        self, model: TreeEnsemble, wanted: Mapping[Path, Sequence[int]]
+    ) -> dict[Path, np.ndarray]:
+        """Per node, the count, sum and sum of squares of the targets, by input and bin.
 
-        `leaves` are positions in the tree `nodes`. The target is the sales for a model without
-        trees, and otherwise the negative gradient of its squared loss.
+        `wanted` lists the inputs that each node needs; its others may stay 0. The target is the
+        sales for a model without trees, and otherwise the negative gradient of its squared loss.
         """
-        n_leaves, n_inputs, n_bins = len(leaves), len(model.inputs), self.n_bins
-        # Examples in all other leaves share one further place, which is dropped.
-        places = {position: place for place, position in enumerate(leaves)}
-        placed = (node._replace(leaf_value=places.get(n, n_leaves)) for n, node in enumerate(nodes))
-        first_cell = replace(model, trees=(Tree(n_bins, tuple(placed)),))
+        n_inputs, n_bins = len(model.inputs), self.n_bins
+        paths = sorted(wanted, key=len)
+        levels = [list(level) for _, level in groupby(paths, len)]
+        inputs = [sorted({n for path in level for n in wanted[path]}) for level in levels]
+        # Examples in all other nodes of a level share its place 0, which is dropped.
+        n_places = max(map(len, levels)) + 1
 
         def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            counts = np.zeros((n_inputs, (n_leaves + 1) * n_bins))
+            counts = np.zeros((len(levels), n_inputs, n_places * n_bins))
             # As the two parts of a complex number, a target and its square are added in one step.
             powers = np.zeros(counts.shape, complex)
-            for bins, sales in (block for batch in batches for block in zip(*batch.columns)):
-                bins = np.frombuffer(bins.as_buffer(), bin_type(n_bins)).reshape(n_inputs, -1)
-                values = dict(zip(model.inputs, bins, strict=True))
-                targets = np.frombuffer(sales.as_buffer())
+            for batch in batches:
+                flat = (np.frombuffer(row.as_buffer(), bin_type(n_bins)) for row in batch["bins"])
+                bins = np.hstack([block.reshape(n_inputs, -1) for block in flat])
+                targets = np.hstack([np.frombuffer(row.as_buffer()) for row in batch[SALES]])
+                places = np.stack([_places(bins, level) for level in levels])
+                picked = np.flatnonzero(places.any(axis=0))
+                if len(picked) <= MAX_PICKED_SHARE * len(targets):
+                    bins, targets, places = (x.take(picked, -1) for x in (bins, targets, places))
                 if model.trees:
+                    values = dict(zip(model.inputs, bins, strict=True))
                     targets = 2 * (targets - model.predict(values))
                 terms = np.column_stack([targets, targets * targets]).view(complex).ravel()
-                starts = first_cell.predict(values).astype(np.intp)
-                for n, numbers in enumerate(bins):
-                    cells = starts + numbers
-                    counts[n] += np.bincount(cells, minlength=counts.shape[1])
-                    np.add.at(powers[n], cells, terms)
+                for level, starts in enumerate(places.astype(np.intp) * n_bins):
+                    for n in inputs[level]:
+                        cells = starts + bins[n]
+                        counts[level, n] += np.bincount(cells, minlength=counts.shape[-1])
+                        np.add.at(powers[level, n], cells, terms)
             sums = np.stack([counts, powers.real, powers.imag], axis=-1)
-            by_leaf = [part.tobytes() for part in np.hsplit(sums, n_leaves + 1)[:-1]]
-            task = [TaskContext.get().partitionId()] * n_leaves
-            yield pa.record_batch({"leaf": range(n_leaves), "task": task, "sums": by_leaf})
+            by_leaf = [
+                part.tobytes()
+                for level, of_level in zip(levels, sums, strict=True)
+                for part in np.hsplit(of_level, n_places)[1 : len(level) + 1]
+            ]
+            task = [TaskContext.get().partitionId()] * len(paths)
+            yield pa.record_batch({"leaf": range(len(paths)), "task": task, "sums": by_leaf})
 
         parts = self.blocks.mapInArrow(count, SUMS_SCHEMA)
         if self.n_tasks > MAX_COLLECTED_TASKS:
             parts = parts.groupBy("leaf").applyInArrow(_added_up, SUMS_SCHEMA)
-        totals = b"".join(_added_up(parts.toArrow())["sums"].to_pylist())
-        return np.frombuffer(totals).reshape(n_leaves, n_inputs, n_bins, 3)
+        totals = np.frombuffer(bytearray().join(_added_up(parts.toArrow())["sums"].to_pylist()))
+        return dict(zip(paths, totals.reshape(-1, n_inputs, n_bins, 3), strict=True))
 
 
 def bin_type(n_bins: int) -> np.dtype:
@@ -119,46 +153,123 @@ def _leaf(sums: np.ndarray) -> Node:
     return Node(leaf_value=float(sums[1] / sums[0]))
 
 
-def _best_split(
+def _splits(
     histogram: np.ndarray, variance: float, min_leaf_examples: int
-) -> tuple[int, int, np.ndarray] | None:
-    """The input and last left bin that lower a leaf's variance most, and both sides' sums."""
+) -> tuple[np.ndarray, np.ndarray]:
+    """By input and last left bin, how much a split lowers the variance, and both sides' sums.
+
+    A split that leaves too few examples on one side gains minus infinity.
+    """
     left = histogram.cumsum(axis=1)
     sides = np.stack([left, left[:, -1:] - left])
     counts = sides[..., 0]
     with np.errstate(all="ignore"):
         remaining = counts / counts.sum(axis=0) * _variance(sides)
         gains = variance - remaining[0] - remaining[1]
-    is_useful = (counts >= max(1, min_leaf_examples)).all(axis=0) & (gains > 0)
+    return np.where((counts >= max(1, min_leaf_examples)).all(axis=0), gains, -np.inf), sides
+
+
+def _best_split(
+    histogram: np.ndarray, variance: float, min_leaf_examples: int
+) -> tuple[int, int, np.ndarray] | None:
+    """The input and last left bin that lower a leaf's variance most, and both sides' sums."""
+    gains, sides = _splits(histogram, variance, min_leaf_examples)
+    is_useful = gains > 0
     if not is_useful.any():
         return None
     input_no, last_bin = np.unravel_index(np.where(is_useful, gains, 0).argmax(), gains.shape)
-    return input_no, last_bin, sides[:, input_no, last_bin]
+    return int(input_no), int(last_bin), sides[:, input_no, last_bin]
 
 
-def next_tree(
-    examples: BinnedExamples, model: TreeEnsemble, depth: int, min_leaf_examples: int
-) -> tuple[Node, ...]:
-    """The tree that fits what `model` leaves unexplained, with bin numbers as thresholds."""
-    histograms = examples.histograms(model, [Node()], [0])
-    filled_bins = [np.flatnonzero(counts) for counts in histograms[0, :, :, 0]]
-    growing = {0: histograms[0, 0].sum(axis=0)}
-    nodes = [_leaf(growing[0])]
-    for level in range(depth):
-        if level:
-            histograms = examples.histograms(model, nodes, list(growing))
+def _sibling(path: Path) -> Path:
+    input_no, last_bin, goes_left = path[-1]
+    return (*path[:-1], (input_no, last_bin, not goes_left))
+
+
+class _NodeHistograms:
+    """The histograms `known` for the nodes of one tree.
+
+    The larger side of a split is `derived`, as its parent less its sibling, so that a pass can skip
+    most examples. That rounds differently from counting, until `confirm` is called.
+    """
+
+    def __init__(self, examples: BinnedExamples, model: TreeEnsemble) -> None:
+        self.examples, self.model = examples, model
+        self.known: dict[Path, np.ndarray] = {}
+        self.derived: list[Path] = []
+        self._count({ROOT})
+
+    def _count(self, paths: set[Path]) -> None:
+        if missing := sorted(paths - self.known.keys()):
+            wanted = dict.fromkeys(missing, range(len(self.model.inputs)))
+            self.known |= self.examples.histograms(self.model, wanted)
+
+    def totals(self, path: Path) -> np.ndarray:
+        """The count, sum and sum of squares of a known node's targets."""
+        return self.known[path][0].sum(axis=0)
+
+    def gather(self, leaves: Mapping[Path, np.ndarray]) -> None:
+        """Make the leaves of one level known, given their totals, in one pass at most."""
+        sizes = {path: sums[0] for path, sums in leaves.items() if path not in self.known}
+        larger = [
+            path
+            for path, size in sizes.items()
+            if size >= MIN_DERIVED_EXAMPLES and 2 * size > self.totals(path[:-1])[0]
+        ]
+        self._count({_sibling(path) if path in larger else path for path in sizes})
+        for path in larger:
+            self.known[path] = self.known[path[:-1]] - self.known[_sibling(path)]
+        self.derived += larger
+
+    def confirm(self, min_leaf_examples: int) -> None:
+        """Count, in one pass, those inputs of the derived nodes that could give the best split."""
+
+        def contenders(path: Path) -> list[int]:
+            gains = _splits(self.known[path], 0.0, min_leaf_examples)[0].max(axis=1)
+            margin = ROUNDING_MARGIN * self.totals(ROOT)[2] / self.totals(path)[0]
+            is_beaten = gains < gains.max() - margin
+            return np.flatnonzero(~is_beaten).tolist()
+
+        wanted = {path: contenders(path) for path in self.derived}
+        for path, counted in self.examples.histograms(self.model, wanted).items():
+            self.known[path][wanted[path]] = counted[wanted[path]]
+        self.derived = []
+
+
+def _grow(histograms: _NodeHistograms, depth: int, min_leaf_examples: int) -> tuple[Node, ...]:
+    inputs = histograms.model.inputs
+    filled_bins = [np.flatnonzero(counts) for counts in histograms.known[ROOT][:, :, 0]]
+    growing, positions = {ROOT: histograms.totals(ROOT)}, {ROOT: 0}
+    nodes = [_leaf(growing[ROOT])]
+    for _ in range(depth):
+        histograms.gather(growing)
         leaves, growing = growing, {}
-        for (position, sums), histogram in zip(leaves.items(), histograms, strict=True):
-            if not (split := _best_split(histogram, _variance(sums), min_leaf_examples)):
+        for path, sums in leaves.items():
+            split = _best_split(histograms.known[path], _variance(sums), min_leaf_examples)
+            if not split:
                 continue
             input_no, last_bin, sides = split
             next_bin = filled_bins[input_no][filled_bins[input_no] > last_bin][0]
             midway = int(last_bin + next_bin) // 2
-            nodes[position] = Node(*model.inputs[input_no], midway, len(nodes), len(nodes) + 1)
-            for side in sides:
+            nodes[positions[path]] = Node(*inputs[input_no], midway, len(nodes), len(nodes) + 1)
+            for goes_left, side in zip((True, False), sides, strict=True):
                 if abs(_variance(side)) >= np.finfo(float).eps:
-                    growing[len(nodes)] = side
+                    child = (*path, (input_no, last_bin, goes_left))
+                    growing[child], positions[child] = side, len(nodes)
                 nodes.append(_leaf(side))
-        if not growing:
-            break
     return tuple(nodes)
+
+
+def next_tree(
+    examples: BinnedExamples, model: TreeEnsemble, depth: int, min_leaf_examples: int
+) -> tuple[Node, ...]:
+    """The tree that fits what `model` leaves unexplained, with bin numbers as thresholds.
+
+    It is grown again until it rests on counted sums alone, so deriving sums never changes it.
+    """
+    histograms = _NodeHistograms(examples, model)
+    nodes = _grow(histograms, depth, min_leaf_examples)
+    while histograms.derived:
+        histograms.confirm(min_leaf_examples)
+        nodes = _grow(histograms, depth, min_leaf_examples)
+    return nodes

@@ -1,7 +1,7 @@
 """Fitting gradient-boosted trees, and converting those fitted by MLlib to the stored form."""
 
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
 from itertools import product
 from math import ceil
@@ -15,11 +15,11 @@ from pyspark.sql import functions as F
 
 from shelfcast.frequency import Frequency
 from shelfcast.models.arrays import by_row
-from shelfcast.models.boosting import BinnedExamples, bin_type, next_tree
+from shelfcast.models.boosting import PASS_BATCH_BYTES, BinnedExamples, bin_type, next_tree
 from shelfcast.models.ensemble import ModelInput, Node, Tree, TreeEnsemble, model_inputs
 from shelfcast.models.scoring import one_step_prediction
 from shelfcast.operators.lags import feature_vector
-from shelfcast.runtime import cached, map_together, scratch_folder
+from shelfcast.runtime import arrow_batches_of, cached, map_together, materialize, scratch_folder
 from shelfcast.schema import SALES
 
 # The fit's tasks follow from the number of examples, never from the size of the cluster.
@@ -30,6 +30,8 @@ MAX_TASK_EXAMPLES = 1_000_000
 # limit it meets every bin that was fixed beforehand, and merges none.
 MLLIB_BIN_LIMIT = 2**15
 
+PACKED_SCHEMA = f"n_examples bigint, n_bytes bigint, inputs binary, {SALES} binary, lots binary"
+
 
 @dataclass(frozen=True)
 class Boosting:
@@ -74,27 +76,72 @@ def _bin_edges(values: np.ndarray, max_bins: int) -> np.ndarray:
     return distinct[below] / 2 + distinct[below + 1] / 2
 
 
+def _packed(examples: DataFrame) -> DataFrame:
+    """The examples computed once, and stored with their hashes as one row per Arrow batch.
+
+    Compressing a batch's inputs in one piece takes far less time than encoding each value.
+    """
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in filter(len, batches):
+            inputs = by_row(batch["inputs"])
+            block = {
+                "n_examples": len(batch),
+                "n_bytes": inputs.nbytes,
+                "inputs": pa.compress(inputs, "zstd", asbytes=True),
+                SALES: batch[SALES].to_numpy(zero_copy_only=False).tobytes(),
+                "lots": batch["lot"].to_numpy().tobytes(),
+            }
+            yield pa.RecordBatch.from_pylist([block])
+
+    points = examples.select(feature_vector().alias("inputs"), SALES, F.xxhash64("*").alias("lot"))
+    return materialize(points.mapInArrow(pack, PACKED_SCHEMA), "zstd")
+
+
+def _unpacked(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, ...]]:
+    """The inputs, sales and hashes in each packed row, with the examples as the last axis."""
+    for batch in batches:
+        for n_examples, n_bytes, inputs, sales, lots in zip(*batch.columns):
+            values = np.frombuffer(pa.decompress(inputs.as_buffer(), n_bytes.as_py(), "zstd"))
+            yield (
+                values.reshape(-1, n_examples.as_py()),
+                np.frombuffer(sales.as_py()),
+                np.frombuffer(lots.as_py(), np.int64),
+            )
+
+
+def _sample(packed: DataFrame, share: float) -> np.ndarray:
+    """The inputs of about a `share` of the examples, chosen by their hashes."""
+
+    def draw(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for inputs, _, lots in _unpacked(batches):
+            drawn = inputs[:, lots.view(np.uint64) >> 11 < share * 2**53]
+            if drawn.size:
+                yield pa.record_batch({"inputs": drawn.T.tolist()})
+
+    sample = packed.mapInArrow(draw, "inputs array<double>").toArrow()
+    return by_row(sample["inputs"].combine_chunks())
+
+
 def _binned(
-    examples: DataFrame, n_examples: int, settings: Boosting
+    packed: DataFrame, n_examples: int, settings: Boosting
 ) -> tuple[BinnedExamples, list[np.ndarray]]:
     """The examples with bin numbers as inputs, and the bin edges of each input.
 
     Bins, tasks and order all depend on the examples' values alone, so fits are reproducible.
     """
-    points = examples.select(feature_vector().alias("inputs"), SALES, F.xxhash64("*").alias("lot"))
-    is_sampled = F.shiftrightunsigned("lot", 11) < settings.bin_sample / n_examples * 2**53
-    sample = points.where(is_sampled).select("inputs").toArrow()["inputs"].combine_chunks()
-    edges = [_bin_edges(values, settings.max_bins) for values in by_row(sample)]
-
-    @F.arrow_udf("binary")
-    def bin_numbers(vectors: pa.Array) -> pa.Array:
-        found = list(map(np.searchsorted, edges, by_row(vectors)))
-        numbers = np.array(found, bin_type(settings.max_bins)).T
-        buffers = [None, pa.py_buffer(numbers.tobytes())]
-        rows = pa.Array.from_buffers(pa.binary(numbers[0].nbytes), len(numbers), buffers)
-        return rows.cast(pa.binary())
-
-    binned = points.select(bin_numbers("inputs").alias("bins"), SALES, "lot")
+    sample = _sample(packed, settings.bin_sample / n_examples)
+    edges = [_bin_edges(values, settings.max_bins) for values in sample]
+
+    def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for inputs, sales, lots in _unpacked(batches):
+            found = list(map(np.searchsorted, edges, inputs))
+            numbers = np.array(found, bin_type(settings.max_bins)).T
+            buffers = [None, pa.py_buffer(numbers.tobytes())]
+            rows = pa.Array.from_buffers(pa.binary(numbers[0].nbytes), len(numbers), buffers)
+            yield pa.record_batch({"bins": rows.cast(pa.binary()), SALES: sales, "lot": lots})
+
+    binned = packed.mapInArrow(number, f"bins binary, {SALES} double, lot bigint")
     n_tasks = max(MIN_TASKS, ceil(n_examples / MAX_TASK_EXAMPLES))
     return BinnedExamples.of(binned, n_tasks, settings.max_bins), edges
 
@@ -117,13 +164,14 @@ def fit_models(
 ) -> list[TreeEnsemble]:
     """Fit one model per candidate, side by side, on all `examples`; none if there are none.
 
-    All share the bins of the first. The examples are read several times, so pass them stored.
+    All share the bins of the first. The examples are read once.
     """
     spark = examples.sparkSession
-    n_examples = examples.count()
-    if n_examples == 0:
+    packed = _packed(examples)
+    n_examples = packed.agg(F.sum("n_examples")).first()[0]
+    if not n_examples:
         return []
-    binned, edges = _binned(examples, n_examples, candidates[0])
+    binned, edges = _binned(packed, n_examples, candidates[0])
 
     def fit(settings: Boosting) -> TreeEnsemble:
         model = TreeEnsemble(frequency.sales_lags, trees=())
@@ -135,7 +183,8 @@ def fit_models(
 
     with cached(binned.blocks, StorageLevel.DISK_ONLY) as blocks:
         blocks.count()
-        return map_together(spark, fit, candidates)
+        with arrow_batches_of(spark, PASS_BATCH_BYTES):
+            return map_together(spark, fit, candidates)
 
 
 def fit_model(examples: DataFrame, frequency: Frequency, settings: Boosting) -> TreeEnsemble | None:

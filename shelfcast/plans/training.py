@@ -68,7 +68,7 @@ def _fit_on_training_rows(
     collection: DataFrame, frequency: Frequency, settings: Boosting
 ) -> TreeEnsemble | None:
     examples = collection_examples(collection, frequency).where("NOT is_holdout")
-    return fit_model(_stored(examples), frequency, settings)
+    return fit_model(examples, frequency, settings)
 
 
 def _train_on_collection(work: Workspace, frequency: Frequency, settings: Boosting) -> DataFrame:

@@ -1,6 +1,7 @@
 """Scratch space that survives executor loss, and running independent Spark actions together."""
 
 import tempfile
+import threading
 import uuid
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
@@ -19,6 +20,12 @@ from shelfcast.session import is_local
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
+ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+# Per session, the limit that each open `arrow_batches_of` found, oldest first.
+_earlier_limits: dict[SparkSession, list[str | None]] = {}
+_limits_lock = threading.Lock()
+
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new folder name under the shared folder that `spark.checkpoint.dir` names.
@@ -54,6 +61,25 @@ def cached(
         rows.unpersist()
 
 
+@contextmanager
+def arrow_batches_of(spark: SparkSession, max_bytes: int) -> Iterator[None]:
+    """Limit the batches that tasks hand to Python, until the last such block on any thread ends."""
+    with _limits_lock:
+        _earlier_limits.setdefault(spark, []).append(spark.conf.get(ARROW_BATCH_BYTES, None))
+        spark.conf.set(ARROW_BATCH_BYTES, max_bytes)
+    try:
+        yield
+    finally:
+        with _limits_lock:
+            earlier = _earlier_limits[spark].pop()
+            if not _earlier_limits[spark]:
+                del _earlier_limits[spark]
+            if earlier is None:
+                spark.conf.unset(ARROW_BATCH_BYTES)
+            else:
+                spark.conf.set(ARROW_BATCH_BYTES, earlier)
+
+
 def small_table(spark: SparkSession, rows: Iterable[tuple], schema: str) -> DataFrame:
     """A few Python rows as a DataFrame, handed over by Arrow so that no Python task is needed."""
     layout = to_arrow_schema(StructType.fromDDL(schema))

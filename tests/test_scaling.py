@@ -14,6 +14,7 @@ from shelfcast.models.training import Boosting, fit_model, from_mllib
 from shelfcast.operators import distribution
 from shelfcast.operators.lags import INPUT_COLUMNS, feature_vector
 from shelfcast.operators.presplit import pooled_periods
+from shelfcast.runtime import ARROW_BATCH_BYTES
 from shelfcast.schema import SALES
 from shelfcast.sources.versioned import VersionedTable
 from tests.building import day, dictionary, feature_row, line, write_tables
@@ -55,6 +56,63 @@ def test_a_fit_on_blocks_grows_the_trees_that_mllib_does(spark, monkeypatch, cac
     assert fit_model(examples, WEEKLY, QUICK) == model
 
 
+@pytest.mark.parametrize("bulk_order", [0.0, 1e9])
+def test_deriving_the_larger_sides_grows_the_very_same_trees(spark, monkeypatch, bulk_order):
+    source = np.random.default_rng(4)
+    vectors = source.integers(0, 12, (3000, 34)).astype(float)
+    # Coarser and mirrored copies of an input give tied splits, between which rounding decides.
+    vectors[:, 1], vectors[:, 2] = vectors[:, 0] // 2, -vectors[:, 0]
+    labels = vectors[:, 1] ** 2 * vectors[:, 33] + source.normal(size=len(vectors))
+    labels[0] += bulk_order
+    inputs = dict(zip(INPUT_COLUMNS, map(list, np.hsplit(vectors, [4, 19]))))
+    examples = spark.createDataFrame(pa.table({SALES: labels, **inputs}))
+    n_added, histograms = [], boosting.BinnedExamples.histograms
+
+    def record(binned, model, wanted):
+        found = histograms(binned, model, wanted)
+        n_added[-1] += sum(histogram[..., 0].sum() for histogram in found.values())
+        return found
+
+    def fit(min_derived):
+        n_added.append(0)
+        monkeypatch.setattr(boosting, "MIN_DERIVED_EXAMPLES", min_derived)
+        return fit_model(examples, WEEKLY, Boosting(n_trees=3, tree_depth=4))
+
+    monkeypatch.setattr(boosting.BinnedExamples, "histograms", record)
+    assert fit(min_derived=1) == fit(min_derived=len(vectors))
+    if not bulk_order:
+        assert n_added[0] < 0.9 * n_added[1]
+
+
+def test_choosing_lags_stores_no_row_per_example(spark, small_tables, monkeypatch):
+    n_stored, writer = [], type(spark.range(0).write)
+    write = writer.parquet
+
+    def record(rows, path, **options):
+        write(rows, path, **options)
+        n_stored.append(spark.read.parquet(path).count())
+
+    monkeypatch.setattr(writer, "parquet", record)
+    jobs()["choose_lags_and_forecast"](spark, small_tables, settings=Boosting(1, 1))
+    n_days = spark.read.parquet(f"{small_tables}/daily_features.parquet").count()
+    assert 0 < sum(n_stored) < n_days / 5
+
+
+def test_passes_take_small_batches_and_leave_the_session_as_it_was(
+    spark, small_tables, monkeypatch
+):
+    session, limits, histograms = spark.newSession(), set(), boosting.BinnedExamples.histograms
+
+    def record(*arguments):
+        limits.add(session.conf.get(ARROW_BATCH_BYTES))
+        return histograms(*arguments)
+
+    monkeypatch.setattr(boosting.BinnedExamples, "histograms", record)
+    jobs()["train_presplit_models"](session, small_tables, settings=Boosting(1, 2))
+    assert limits == {str(boosting.PASS_BATCH_BYTES)}
+    assert session.conf.get(ARROW_BATCH_BYTES, None) is None
+
+
 FITTING_JOBS = [
     ("train_daily_model", {"settings": Boosting(1, 1)}),
     ("train_weekly_model", {"settings": Boosting(1, 1)}),
