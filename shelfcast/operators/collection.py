@@ -155,12 +155,19 @@ def recent_rows(
         F.floor(F.sum("n_dates").over(series) / HOLDOUT_DIVISOR).alias("n_holdout"),
     )
     n_wanted = F.col("n_holdout") + n_dates if plus_holdout else n_dates
-    wanted = materialize(blocks.where(F.col("n_later") < n_wanted))
-    n_blocks, n_rows, n_hot = wanted.selectExpr(
-        "count(*)", "coalesce(sum(n_rows), 0)", f"count_if(n_rows > {HOT_MIN_ROWS})"
+    is_wanted, is_hot = F.col("n_later") < n_wanted, F.col("n_rows") > HOT_MIN_ROWS
+    # Rows of a hot block can reach the join even if it is not wanted.
+    noted = materialize(blocks.where(is_wanted | is_hot))
+    n_blocks, n_rows, n_hot, n_hot_anywhere = noted.agg(
+        F.count_if(is_wanted),
+        F.coalesce(F.sum(F.when(is_wanted, F.col("n_rows"))), F.lit(0)),
+        F.count_if(is_wanted & is_hot),
+        F.count_if(is_hot),
     ).first()
 
-    rows = rows_in_blocks(collection, wanted.drop("n_rows", "n_later"), BLOCK_DAYS, n_blocks)
+    wanted = noted.where(is_wanted).drop("n_rows", "n_later")
+    n_spread = None if n_hot_anywhere else n_rows
+    rows = rows_in_blocks(collection, wanted, BLOCK_DAYS, n_blocks, n_spread)
     n_after = F.count("*").over(whole_series(SERIES)) - F.row_number().over(by_date(SERIES))
     return (
         _latest_loads(rows, n_rows, is_hot=n_hot > 0)

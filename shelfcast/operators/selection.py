@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.functions.dates import date_block
-from shelfcast.operators.distribution import fits_broadcast, sized_for_join
+from shelfcast.operators.distribution import fits_broadcast, partitioned, sized_for_join
 from shelfcast.schema import DATE, SERIES
 
 # Most sites that are listed in a filter for the scan. More are given as a range.
@@ -92,7 +92,11 @@ def _thinned(rows: DataFrame, blocks: DataFrame) -> DataFrame:
 
 
 def rows_in_blocks(
-    collection: DataFrame, blocks: DataFrame, block_days: int, max_blocks: int
+    collection: DataFrame,
+    blocks: DataFrame,
+    block_days: int,
+    max_blocks: int,
+    n_rows: int | None = None,
 ) -> DataFrame:
     """The rows in the wanted `blocks` of each series, joined with those blocks' other columns.
 
@@ -100,10 +104,14 @@ def rows_in_blocks(
     the `first_date` and `last_date` wanted; it should be cheap to compute again. Joining on blocks
     leaves Spark free to split the partition of a much reloaded series. If they can be broadcast,
     the collection is not shuffled at all, and otherwise only a little more than the result is.
+
+    Where no block is hot, give the result's `n_rows`, and that shuffle is sized for them instead.
     """
     rows = collection.withColumn("block", date_block(DATE, block_days))
     if not fits_broadcast(max_blocks):
         rows = _thinned(rows, blocks)
+        if n_rows is not None:
+            rows, blocks = (partitioned(side, BLOCK_KEY, n_rows) for side in (rows, blocks))
     return (
         rows.join(sized_for_join(blocks, max_blocks), BLOCK_KEY)
         .where(f"{DATE} BETWEEN first_date AND last_date")

@@ -154,6 +154,18 @@ def test_series_tasks_multiply_with_the_rows(spark, small_tables, monkeypatch, n
     assert_same_rows(rows, jobs()[name](spark, small_tables))
 
 
+def test_recent_rows_of_very_many_series_are_joined_in_sized_tasks(
+    spark, small_tables, monkeypatch
+):
+    expected = jobs()["explain_forecasts"](spark, small_tables)
+    monkeypatch.setattr(distribution, "BROADCAST_MAX_ROWS", 0)
+    monkeypatch.setattr(distribution, "TASK_ROWS", 20)
+    rows = jobs()["explain_forecasts"](spark, small_tables)
+    origins = re.findall(r"Exchange hashpartitioning\(.*block#\d+L?, \d+\), (\w+)", plan(rows))
+    assert origins == ["REPARTITION_BY_NUM"] * 4
+    assert_same_rows(rows, expected)
+
+
 @pytest.fixture
 def written_plans(monkeypatch) -> dict[str, str]:
     """The plan of each table's latest write, when a task takes only a few rows."""
