@@ -70,7 +70,8 @@ def continued_features(
     # Stored days take part without sales: first to start the grid and hand over their price,
     # then to fill the rolling means.
     last_days = ends.selectExpr(*SERIES, f"last_date AS {DATE}", f"last_price AS {PRICE}")
-    recent_days = ends.select(*SERIES, F.inline("recent_prices"))
+    # Partitioned like the grid, so that adding them does not shuffle the grid again.
+    recent_days = partitioned(ends, SERIES, n_rows).select(*SERIES, F.inline("recent_prices"))
     known_days = new_days.unionByName(last_days, allowMissingColumns=True)
     grid = fill_gaps(partitioned(known_days, SERIES, n_rows), SERIES)
     days = grid.where(F.isnotnull(SALES)).unionByName(recent_days, allowMissingColumns=True)
